@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import floor_divide
 from tickloom.functions.times import MINUTE, period_number
 from tickloom.operators.components import connected_components
+from tickloom.operators.lookup import lookup
 from tickloom.operators.picking import top_rows
 from tickloom.session import materialize
 
@@ -52,7 +53,7 @@ def unit_moves(
     sums = materialize(periods.agg(F.sum("log_return").alias("move"), F.count("*").alias("returns")))
     qualifies = (F.sum("returns") >= min_returns) & (F.max(F.abs(move)) > _SMALLEST_MOVE)
     lengths = sums.groupBy("symbol").agg(F.when(qualifies, F.sqrt(F.sum(move * move))).alias("length"))
-    scaled = sums.join(lengths.dropna(), "symbol")
+    scaled = lookup(sums, lengths.dropna(), ["symbol"])
     return materialize(scaled.select("symbol", "period", (move / F.col("length")).alias("move")))
 
 
@@ -103,7 +104,7 @@ def comovement_groups(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     links = edges.groupBy("node").agg(F.sum("links").alias("links"))
-    grouped = members.join(groups, "component").join(links, "node")
+    grouped = lookup(members, groups, ["component"]).join(links, "node")
     return grouped.select(F.col("node").alias("symbol"), "group_id", "group_size", "links")
 
 

@@ -72,14 +72,9 @@ def macd_trend(prices: DataFrame, fast: int = 12, slow: int = 26, signal: int =
         raise ValueError("Spans must be at least 2, and the signal's must differ from the others")
     spans = {"ema_fast": fast, "ema_slow": slow, "ema_signal": signal}
     decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
-
-    # Averaging the move since the first price makes every average start exactly at that price.
-    firsts = prices.groupBy("symbol").agg(F.min_by("price_usd", "event_timestamp").alias("first"))
-    move = F.col("price_usd") - F.col("first")
-    inputs = prices.join(firsts, "symbol").withColumns(
-        {name: (1 - decay) * move for name, decay in decays.items()}
-    )
-    averaged = decaying_sums(Series.by_time(inputs, ["symbol"], "event_timestamp"), decays)
+    price = F.col("price_usd")
+    inputs = prices.withColumns({name: (1 - decay) * price for name, decay in decays.items()})
+    averaged = decaying_sums(_price_series(inputs), decays, seed=price)
 
     def resmoothed(name: str) -> Column:
         inner, outer = decays[name], decays["ema_signal"]
@@ -88,8 +83,8 @@ def macd_trend(prices: DataFrame, fast: int = 12, slow: int = 26, signal: int =
     return averaged.select(
         *BAR_KEY,
         "price_usd",
-        (F.col("first") + F.col("ema_fast")).alias("ema_fast"),
-        (F.col("first") + F.col("ema_slow")).alias("ema_slow"),
+        "ema_fast",
+        "ema_slow",
         (F.col("ema_fast") - F.col("ema_slow")).alias("macd"),
         (resmoothed("ema_fast") - resmoothed("ema_slow")).alias("macd_signal"),
     )

@@ -10,6 +10,7 @@ from tickloom.functions.numbers import percent_of
 from tickloom.functions.statistics import correlation, varies
 from tickloom.functions.times import MINUTE
 from tickloom.operators.canonical import minute_returns, with_returns
+from tickloom.operators.lookup import lookup
 from tickloom.operators.series import Running, Series
 
 
@@ -50,7 +51,7 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     worst = peaked.groupBy("symbol").agg(deepest.alias("fall")).select("symbol", "fall.*")
 
     regained = (time > F.col("trough_at")) & (price >= F.col("peak_price"))
-    per_coin = prices.join(worst, "symbol").groupBy(*worst.columns)
+    per_coin = lookup(prices, worst, ["symbol"]).groupBy(*worst.columns)
     recovered = per_coin.agg(F.min(F.when(regained, time)).alias("recovered_at"))
     return recovered.fillna({"max_drawdown_pct": 0.0})
 
@@ -75,7 +76,7 @@ def market_beta(returns: DataFrame, min_returns: int = 30) -> DataFrame:
     market_returns = returns.groupBy("event_timestamp").agg(F.avg(own).alias(market))
     beta = F.when(varies(market), F.try_divide(F.covar_pop(own, market), F.var_pop(market)))
     unexplained = F.greatest(F.var_pop(own) - beta * F.covar_pop(own, market), F.lit(0.0))
-    per_coin = returns.join(market_returns, "event_timestamp").groupBy("symbol")
+    per_coin = lookup(returns, market_returns, ["event_timestamp"]).groupBy("symbol")
     fits = per_coin.agg(
         F.count("*").alias("return_count"),
         beta.alias("beta"),

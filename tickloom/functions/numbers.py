@@ -10,6 +10,8 @@ PERCENT_PLACES = 4
 
 # Spark's own cast also takes padded text, "NaN", "1d" and hexadecimal, none of which is a price.
 _DECIMAL_TEXT = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# Nearly all numbers are spelled like this, and these cannot overflow a double.
+_PLAIN_TEXT = r"\A-?\d{1,300}+(?:\.\d++)?\z"
 _INTEGER_TEXT = r"\A[+-]?\d++\z"
 
 
@@ -25,7 +27,8 @@ def is_usable_price(price: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that `text` spells, else null."""
-    return finite(F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_TEXT), number).when(text.rlike(_DECIMAL_TEXT), finite(number))
 
 
 def parse_whole_number(text: Column) -> Column:

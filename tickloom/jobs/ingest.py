@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.times import now_or
+from tickloom.operators.lookup import lookup
 from tickloom.operators.responses import candle_elements, candle_rows, market_rows
 from tickloom.session import materialize, run_together
 from tickloom.sources.lakes import DailyLake, snapshot_day
@@ -61,7 +62,7 @@ def ingest_candles(
     rows = candle_rows(elements, coins, now_or(now))
 
     def load_survivors() -> Load:
-        if rows.isEmpty():
+        if elements.where(F.col("reason").isNull()).isEmpty():
             raise NoCandlesError("No candle survived in any response")
         return file_and_load(rows, warehouse.candle_lake, warehouse.candles, skip_loaded)
 
@@ -77,12 +78,11 @@ def file_and_load(rows: DataFrame, lake: DailyLake, table: Table, skip_loaded: b
     With `skip_loaded`, a symbol and day that the table already holds is left out. Rows whose
     snapshot_date is not a real date have no folder, and go straight to the table.
     """
-    days, _ = run_together(
-        lake.spark, lambda: lake.partitions_of(rows), lambda: lake.replace_days(rows)
-    )
+    days, _ = run_together(lake.spark, lambda: _days_of(rows), lambda: lake.replace_days(rows))
     fresh = lake.read(days).unionByName(rows.where(snapshot_day().isNull()))
     if skip_loaded and not table.is_empty():
-        fresh = materialize(fresh.join(table.read().select(LOAD_KEY).distinct(), LOAD_KEY, "anti"))
+        loaded = _on_days(table.read(), days).select(LOAD_KEY).distinct()
+        fresh = materialize(lookup(fresh, loaded, LOAD_KEY, "left_anti"))
     table.append(fresh, keep_together=LOAD_KEY)
     table_rows = table.read().count()
     log.info("%s now holds %d rows", table.path, table_rows)
@@ -120,10 +120,8 @@ def run_daily_ingest(
     """
 
     def run_branch(name: str, ingest: Callable[..., Load], responses: DataFrame, table: Table):
-        if days is not None:
-            responses = responses.where(F.col("snapshot_date").isin(list(days)))
         load = partial(ingest, warehouse, coins=coins, now=now, skip_loaded=skip_loaded)
-        wanted = _landed_days(responses) if days is None else list(days)
+        wanted = _days_of(responses) if days is None else list(days)
         loads = _load_what_can_be_loaded(load, responses, wanted)
         return _report(name, wanted, loads, table)
 
@@ -135,8 +133,12 @@ def run_daily_ingest(
     return markets.unionByName(candles)
 
 
-def _landed_days(responses: DataFrame) -> list[str]:
-    return sorted(day for (day,) in responses.select("snapshot_date").distinct().collect())
+def _days_of(rows: DataFrame) -> list[str]:
+    return sorted(day for (day,) in rows.select("snapshot_date").distinct().collect())
+
+
+def _on_days(rows: DataFrame, days: list[str]) -> DataFrame:
+    return rows.where(F.col("snapshot_date").isin(days))
 
 
 def _load_what_can_be_loaded(
@@ -146,7 +148,7 @@ def _load_what_can_be_loaded(
     if not days:
         return []
     try:
-        return [load(responses.where(F.col("snapshot_date").isin(days)))]
+        return [load(_on_days(responses, days))]
     except NoCandlesError:
         log.error("No candle survived for %s", ", ".join(days))
         return []
@@ -163,7 +165,7 @@ def _report(branch: str, days: list[str], loads: list[Load], table: Table) -> Da
     counted = {
         "candidate_rows": [load.candidates for load in loads],
         "appended_rows": [load.appended for load in loads],
-        "table_rows": [table.read().where(F.col("snapshot_date").isin(days))],
+        "table_rows": [_on_days(table.read(), days)],
     }
     every_day = table.spark.tvf.explode(F.lit(days).cast("array<string>")).select(
         F.col("col").alias("snapshot_date"), F.lit(None).cast(schemas.STRING).alias("kind")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.numbers import is_usable_price
 from tickloom.functions.times import now_or
-from tickloom.operators.bars import BAR_KEY, price_bars
+from tickloom.operators.bars import BAR_KEY, TickOrder, price_bars
 from tickloom.operators.canonical import BAR_RANKING, distinct_candles
+from tickloom.operators.lookup import lookup
 from tickloom.operators.picking import keep_greatest
 from tickloom.operators.responses import CANDLE_PRICES, candle_elements, candle_rows
 from tickloom.operators.staging import stage_bars, stage_candles
@@ -19,14 +20,14 @@ from tickloom.sources.warehouse import Warehouse
 CANDLE_KEY = ["ticker", "candle_time"]
 
 
-def replay_ticks(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
+def replay_ticks(warehouse: Warehouse, ticks: DataFrame, order: TickOrder = "arrival") -> DataFrame:
     """Rebuild minute bars from archived ticks, late ones included, and upsert them.
 
     Only the hours that receive a bar are rewritten. Returns the bar table afterwards, with an
     `origin` of `replaced`, `inserted` or `kept`.
     """
     table = warehouse.bars
-    rebuilt = materialize(price_bars(ticks))
+    rebuilt = materialize(price_bars(ticks, order=order))
     stored = table.read(table.partitions_of(rebuilt)).select(BAR_KEY).distinct()
     matched = rebuilt.select(BAR_KEY).join(
         stored.withColumn("origin", F.lit("replaced")), BAR_KEY, "left"
@@ -51,7 +52,7 @@ def compact_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
         *BAR_KEY, F.col("row_id").alias("winner_id"), F.struct(*BAR_RANKING).alias("winner")
     )
     repeats_winner = F.struct(*BAR_RANKING) == F.col("winner")
-    losers = usable.join(contested, BAR_KEY).where(F.col("row_id") != F.col("winner_id"))
+    losers = lookup(usable, contested, BAR_KEY).where(F.col("row_id") != F.col("winner_id"))
     unusable = numbered.where(~is_usable_price(F.col("price_usd")))
     set_aside = losers.select(
         *schemas.BARS.names,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.bars import BAR_KEY
 from tickloom.operators.canonical import with_returns
+from tickloom.operators.lookup import lookup
 from tickloom.session import materialize
 
 # For a normal distribution, the 10th and 90th percentile lie this many deviations apart.
@@ -42,14 +43,14 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = 5.0, min_bars: int =
             "ticks": F.log1p(F.when(F.col("record_count") < 0, 0).otherwise(F.col("record_count"))),
         }
     )
-    scores = signals.join(materialize(_deciles(signals, min_bars)), "symbol").withColumns(
+    scores = lookup(signals, materialize(_deciles(signals, min_bars)), ["symbol"]).withColumns(
         {name: _robust_score(F.col(name), F.col(f"{name}_deciles")) for name in _SIGNALS}
     )
 
     furthest = F.greatest(
         *(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in _SIGNALS)
     )
-    scored = scores.join(_correlations(scores), "symbol").select(
+    scored = lookup(scores, _correlations(scores), ["symbol"]).select(
         *measured.columns,
         F.when(F.col("profiled"), _distance()).alias("anomaly_score"),
         F.when(F.col("profiled"), furthest["name"]).alias("main_signal"),

@@ -1,9 +1,8 @@
 """Groups of coins that are alike in volatility and trading activity."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.statistics import root_mean_square
@@ -13,6 +12,8 @@ from tickloom.session import materialize
 TRAITS = ["vol_pct", "coverage", "log_ticks"]
 
 _MAX_SEEDS = 20
+# Traits that agree to this many digits differ only by the order in which they were summed.
+_MEANINGFUL_DIGITS = 10
 
 
 def coin_traits(prices: DataFrame, min_returns: int = 30) -> DataFrame:
@@ -32,21 +33,29 @@ def coin_traits(prices: DataFrame, min_returns: int = 30) -> DataFrame:
 def cluster_coins(prices: DataFrame, clusters: int = 4) -> DataFrame:
     """k-means over the standardized `coin_traits`; cluster 0 is the calmest."""
     traits = materialize(coin_traits(prices))
-    possible = min(clusters, traits.select(TRAITS).distinct().count())
+    points = traits.withColumn("features", array_to_vector(F.array(*_standardized(traits))))
+    possible = min(clusters, points.select("features").distinct().count())
     if possible < 2:
         return traits.withColumn("cluster", F.lit(0))
 
-    assembler = VectorAssembler(inputCols=TRAITS, outputCol="traits")
-    scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
-    points = Pipeline(stages=[assembler, scaler]).fit(traits).transform(traits)
     model = _fit_without_empty_clusters(points, possible)
-
     volatilities = [centre[0] for centre in model.clusterCenters()]
     calmest_first = sorted(range(len(volatilities)), key=volatilities.__getitem__)
     cluster = F.array_position(F.lit(calmest_first), F.col("prediction")) - 1
     return model.transform(points).select("symbol", *TRAITS, cluster.cast("int").alias("cluster"))
 
 
+def _standardized(traits: DataFrame) -> list[Column]:
+    """Each trait at mean 0 and deviation 1, or 0 if all coins share it."""
+    moments = traits.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
+    return [
+        F.round((F.col(name) - mean) / deviation, _MEANINGFUL_DIGITS)
+        if deviation and deviation > abs(mean) * 10**-_MEANINGFUL_DIGITS
+        else F.lit(0.0)
+        for name, (mean, deviation) in zip(TRAITS, moments)
+    ]
+
+
 def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel:
     """An unlucky start can leave a cluster empty, so further seeds are tried until none is."""
     for seed in range(_MAX_SEEDS):

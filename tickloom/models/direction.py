@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import MINUTE, as_utc
 from tickloom.operators.bars import BAR_KEY
 from tickloom.operators.canonical import minute_returns
+from tickloom.operators.lookup import broadcast_if_small, lookup
 from tickloom.session import materialize
 
 # Returns are squashed on this scale, so that one bad print cannot pass for a move of the market.
@@ -36,7 +37,7 @@ def predict_bar_direction(prices: DataFrame, train_until: datetime) -> DataFrame
         return later.select(*BAR_KEY, "went_up", F.lit(0.5).alias("up_probability"))
 
     agreement = F.sum((2 * F.col("label") - 1) * F.col("market_move"))
-    following = materialize(
+    following = broadcast_if_small(
         training.groupBy("symbol").agg(
             (agreement / (F.count("*") + _HALF_TRUST_CASES)).alias("following")
         )
@@ -44,7 +45,7 @@ def predict_bar_direction(prices: DataFrame, train_until: datetime) -> DataFrame
 
     def with_following(rows: DataFrame) -> DataFrame:
         expected = F.zeroifnull("following") * F.col("market_move")
-        return rows.join(following, "symbol", "left").withColumn("expected_follow", expected)
+        return lookup(rows, following, ["symbol"], "left").withColumn("expected_follow", expected)
 
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     regression = LogisticRegression(regParam=0.001, tol=1e-5)
@@ -72,7 +73,7 @@ def _cases(prices: DataFrame) -> DataFrame:
         (F.col("event_timestamp") - MINUTE).alias("event_timestamp"),
         F.col("rose").alias("went_up"),
     )
-    cases = moves.drop("rose").join(outcomes, BAR_KEY).join(market, "event_timestamp")
+    cases = lookup(moves.drop("rose").join(outcomes, BAR_KEY), market, ["event_timestamp"])
     return cases.withColumns(
         {"unchanged": (F.col("move") == 0).cast("double"), "label": F.col("went_up").cast("double")}
     )

@@ -66,7 +66,7 @@ def _best_fit(days: DataFrame, coins: DataFrame) -> DataFrame:
         )
 
     def opening(beta: Column, index: Column) -> Column:
-        return handed_on(F.col("earlier"), beta, lambda day: day["endings"][index])
+        return handed_on(F.col("earlier"), beta, lambda day: day["endings"][index], F.lit(0.0))
 
     candidates = days.join(coins, "symbol")
     before = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.market import cap_category
-from tickloom.functions.times import MINUTE
+from tickloom.functions.times import MINUTE, micros
 from tickloom.operators.bars import BAR_KEY
 from tickloom.operators.picking import keep_greatest
+from tickloom.operators.series import with_recent_past
 from tickloom.operators.symbols import with_ticker
 
 # The bar made from the most ticks wins; the other columns, in order, only settle ties.
@@ -48,14 +49,16 @@ def minute_prices(staged_bars: DataFrame, coin: str = "symbol") -> DataFrame:
 def with_returns(prices: DataFrame, coin: str = "symbol") -> DataFrame:
     """Add `earlier_price`, from exactly one minute before, and the `log_return` since then.
 
-    Both are null after a gap. The join key is unique on both sides, so it cannot be skewed.
+    Both are null after a gap.
     """
-    earlier = prices.select(
-        coin,
-        (F.col("event_timestamp") + MINUTE).alias("event_timestamp"),
-        F.col("price_usd").alias("earlier_price"),
+    step = -micros(MINUTE)
+    paired = with_recent_past(
+        prices,
+        [coin],
+        "event_timestamp",
+        MINUTE,
+        lambda window: {"earlier_price": F.max("price_usd").over(window.rangeBetween(step, step))},
     )
-    paired = prices.join(earlier, [coin, "event_timestamp"], "left")
     return paired.withColumn("log_return", F.log(F.col("price_usd") / F.col("earlier_price")))
 
 

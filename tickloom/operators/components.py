@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import lookup
 from tickloom.session import materialize
 
 
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             return labels
         first = F.least(F.min(_ranked("neighbour", shuffle)), _ranked("node", shuffle))
-        merges = edges.groupBy("node").agg(first["name"]).toDF("old", "new")
+        merges = edges.groupBy("node").agg(first["name"])
         labels = materialize(_renamed(labels, "component", merges))
         edges = _renamed(_renamed(edges, "node", merges), "neighbour", merges)
 
@@ -37,5 +38,5 @@ def _ranked(node: str, shuffle: int) -> Column:
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    merged = rows.join(merges, F.col(column) == F.col("old"), "left")
-    return merged.withColumn(column, F.coalesce("new", column)).drop("old", "new")
+    merged = lookup(rows, merges.toDF(column, "new"), [column], "left")
+    return merged.withColumn(column, F.coalesce("new", column)).select(rows.columns)

@@ -8,12 +8,13 @@ from tickloom.functions.market import BEARISH, BULLISH, volatility_score
 from tickloom.functions.numbers import PERCENT_PLACES, percent_of
 from tickloom.functions.times import HOUR, floor_time
 from tickloom.operators.canonical import latest_snapshots
+from tickloom.operators.lookup import broadcast_if_small, lookup
 from tickloom.operators.symbols import SymbolMatch, match_dictionary, with_ticker
 
 
 def market_context(staged_markets: DataFrame, coins: DataFrame) -> DataFrame:
     """Each ticker's latest market data, under the names that it has beside a bar."""
-    return latest_snapshots(staged_markets, coins).select(
+    context = latest_snapshots(staged_markets, coins).select(
         "ticker",
         "name",
         "market_cap",
@@ -23,11 +24,12 @@ def market_context(staged_markets: DataFrame, coins: DataFrame) -> DataFrame:
         "fdv",
         "market_cap_category",
     )
+    return broadcast_if_small(context)
 
 
 def with_market_context(rows: DataFrame, context: DataFrame, coins: DataFrame) -> DataFrame:
     """Add the `market_context` of each row's symbol, null without one. `rows` may be a stream."""
-    return with_ticker(rows, coins).join(context, "ticker", "left").drop("ticker")
+    return lookup(with_ticker(rows, coins), context, ["ticker"], "left").drop("ticker")
 
 
 def price_mart(
@@ -90,9 +92,9 @@ def volatility_mart(
     """
     coins = match_dictionary(coins, match)
     hours = with_ticker(hourly_volatility(staged_bars), coins)
-    joined = hours.withColumn("candle_date", F.to_date("window_hour")).join(
-        daily_candle_metrics(staged_candles, coins), ["ticker", "candle_date"], "left"
-    )
+    dated = hours.withColumn("candle_date", F.to_date("window_hour"))
+    days = daily_candle_metrics(staged_candles, coins)
+    joined = lookup(dated, days, ["ticker", "candle_date"], "left")
     score = volatility_score(F.col("hourly_range_pct"), F.col("avg_candle_change_pct"))
     return joined.withColumn("composite_volatility_score", score).select(
         schemas.VOLATILITY_MART.names

@@ -33,6 +33,11 @@ def was_served() -> Column:
     return F.col("http_status").eqNullSafe(HTTPStatus.OK.value)
 
 
+def with_elements(responses: DataFrame) -> DataFrame:
+    """Add the body's `elements`: null unless the call succeeded and gave a complete JSON array."""
+    return with_json(responses, "elements", F.when(was_served(), F.col("body")), "array<variant>")
+
+
 def tracked_listings(responses: DataFrame, coins: DataFrame) -> DataFrame:
     """The last listing fetched of every tracked coin per snapshot day.
 
@@ -42,7 +47,7 @@ def tracked_listings(responses: DataFrame, coins: DataFrame) -> DataFrame:
     def field(name: str, kind: str = "string") -> Column:
         return F.try_variant_get("listing", f"$.{name}", kind)
 
-    pages = _with_elements(responses)
+    pages = with_elements(responses)
     listings = pages.select(
         "snapshot_date", *_FETCH_ORDER, F.posexplode("elements").alias("place", "listing")
     )
@@ -75,7 +80,7 @@ def top_markets(responses: DataFrame, coins: DataFrame, limit: int = 10) -> Data
 
 def inspect_candle_responses(responses: DataFrame) -> DataFrame:
     """Every response with its `elements`, their `candles` and how many of those are `kept`."""
-    return _with_candles(_with_elements(responses))
+    return _with_candles(with_elements(responses))
 
 
 def candle_elements(responses: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def candle_elements(responses: DataFrame) -> DataFrame:
     `bad_candle` for bad elements and `after_bad_candle` for the good ones lost behind it.
     Rejected elements keep their JSON text in `candle`.
     """
-    usable = _with_elements(responses).where(F.col("elements").isNotNull())
+    usable = with_elements(responses).where(F.col("elements").isNotNull())
     latest = keep_greatest(usable, ["coin_id", "snapshot_date"], _FETCH_ORDER, carry=["elements"])
     elements = _with_candles(latest).select(
         "response_id",
@@ -118,11 +123,6 @@ def candle_rows(elements: DataFrame, coins: DataFrame, loaded_at: datetime) -> D
     return surviving.withColumns(derived).select(schemas.CANDLES.names)
 
 
-def _with_elements(responses: DataFrame) -> DataFrame:
-    """Add the body's `elements`: null unless the call succeeded and gave a complete JSON array."""
-    return with_json(responses, "elements", F.when(was_served(), F.col("body")), "array<variant>")
-
-
 def _with_candles(responses: DataFrame) -> DataFrame:
     texts = F.transform("elements", lambda element: element.try_cast("array<string>"))
     candles = F.transform(F.transform(texts, _read_candle), _judge_candle)

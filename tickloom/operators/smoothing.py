@@ -18,23 +18,26 @@ from tickloom.operators.series import BLOCK, Series
 _MAX_SCALE_DIGITS = 150
 
 
-def handed_on(earlier: Column, decay: Column | float, ending: Callable[[Column], Column]) -> Column:
-    """The decaying sum that a block starts from.
+def handed_on(
+    earlier: Column, decay: Column | float, ending: Callable[[Column], Column], seed: Column
+) -> Column:
+    """The decaying sum that a block starts from, in a series that started from `seed`.
 
     `earlier` lists the blocks before it, oldest first, each with its `length`. `ending` picks from
     such an entry the sum that the block would end with had it started from zero.
     """
     return F.aggregate(
-        earlier,
-        F.lit(0.0),
-        lambda total, block: total * F.pow(decay, block["length"]) + ending(block),
+        earlier, seed, lambda total, block: total * F.pow(decay, block["length"]) + ending(block)
     )
 
 
-def decaying_sums(series: Series, decays: Mapping[str, float]) -> DataFrame:
+def decaying_sums(
+    series: Series, decays: Mapping[str, float], seed: Column | float = 0.0
+) -> DataFrame:
     """Replace each column named in `decays` by its decaying sum along the series.
 
-    Every decay must lie strictly between 0 and 1, and the keys and these columns must not be null.
+    The sum before a key's first row is that row's `seed`. Every decay must lie strictly between 0
+    and 1, and the keys and these columns must not be null.
     """
     chunk_rows = int(_MAX_SCALE_DIGITS / -math.log10(min(decays.values())))
     chunk = [*series.keys, BLOCK, "_chunk"]
@@ -56,19 +59,20 @@ def decaying_sums(series: Series, decays: Mapping[str, float]) -> DataFrame:
     )
 
     endings = from_zero.groupBy(*chunk).agg(
-        F.max(step).alias("length"), *(F.max_by(name, step).alias(name) for name in decays)
+        F.max(step).alias("length"),
+        F.min_by(F.lit(seed), step).alias("seed"),
+        *(F.max_by(name, step).alias(name) for name in decays),
     )
     before = Window.partitionBy(*series.keys).orderBy(BLOCK, "_chunk")
     earlier = F.collect_list(F.struct("length", *decays)).over(
         before.rowsBetween(Window.unboundedPreceding, -1)
     )
     starts = [
-        handed_on(F.col("earlier"), decay, itemgetter(name)).alias(name)
+        handed_on(F.col("earlier"), decay, itemgetter(name), F.col("seed")).alias(name)
         for name, decay in decays.items()
     ]
-    openings = endings.withColumn("earlier", earlier).select(
-        *chunk, F.struct(*starts).alias("_opening")
-    )
+    histories = endings.withColumns({"earlier": earlier, "seed": F.first("seed").over(before)})
+    openings = histories.select(*chunk, F.struct(*starts).alias("_opening"))
 
     corrected = {
         name: F.col(name) + F.col("_opening")[name] * F.pow(decay, step)

@@ -23,13 +23,15 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """Replace each message's body by the three tick fields, null where one is unreadable."""
-    decoded = evaluate_once(
-        with_json(messages, "tick", F.col("body"), _TICK_SHAPE),
-        symbol=json_text(F.col("tick.symbol")),
-        price_usd=parse_number(F.col("tick.price_usd")),
-        event_timestamp=parse_iso_time(F.col("tick.event_timestamp")),
-    )
-    return decoded.drop("body", "tick")
+    return _decode(messages).drop("body", "tick")
+
+
+def with_tick_outcome(messages: DataFrame) -> DataFrame:
+    """Every message with an `outcome`: `bad_json`, its first bad field's name, or `accepted`."""
+    outcome = F.when(F.col("tick").isNull(), "bad_json")
+    for field in TICK_FIELDS:
+        outcome = outcome.when(F.col(field).isNull(), f"bad_{field}")
+    return _decode(messages).select(*messages.columns, outcome.otherwise("accepted").alias("outcome"))
 
 
 def well_formed_ticks(messages: DataFrame, untimed_at_epoch: bool = False) -> DataFrame:
@@ -43,3 +45,12 @@ def well_formed_ticks(messages: DataFrame, untimed_at_epoch: bool = False) -> Da
         time = F.coalesce(time, F.timestamp_millis(F.lit(0)))
     ticks = decode_ticks(messages).withColumn("event_timestamp", time)
     return ticks.select("seq", *TICK_FIELDS).dropna(subset=TICK_FIELDS)
+
+
+def _decode(messages: DataFrame) -> DataFrame:
+    return evaluate_once(
+        with_json(messages, "tick", F.col("body"), _TICK_SHAPE),
+        symbol=json_text(F.col("tick.symbol")),
+        price_usd=parse_number(F.col("tick.price_usd")),
+        event_timestamp=parse_iso_time(F.col("tick.event_timestamp")),
+    )

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.maintenance import quarantine_trades
+from tickloom.operators.ticks import with_tick_outcome
 from tickloom.plans.inputs import Inputs, new_warehouse
 from tickloom.quality import feed_audits, suites, table_audits
 from tickloom.quality.rules import Rule, check
+from tickloom.sources.lakes import archived_lines
 
 
 def check_staged_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +47,22 @@ def trade_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_trades(new_warehouse(spark), messages, pairs)
 
 
+def tick_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The tick topic's messages by hour and outcome, to show what the bar stream skips."""
+    return feed_audits.outcomes_by_hour(with_tick_outcome(Inputs(spark, folder).read("tick_messages")))
+
+
+def bar_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the bar files by outcome, to show what a load would set aside and why."""
+    return feed_audits.bar_file_audit(archived_lines(Inputs(spark, folder).read("bar_files")))
+
+
+def market_response_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's failed listing pages, and the tracked coins that the day is missing."""
+    inputs = Inputs(spark, folder)
+    return feed_audits.market_response_audit(inputs.read("market_responses"), inputs.coins())
+
+
 def candle_response_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which candle responses failed or were cut short, and at what cost."""
     return feed_audits.candle_response_audit(Inputs(spark, folder).read("candle_responses"))

@@ -11,7 +11,7 @@ from tickloom.sources.warehouse import RawTables, Warehouse
 
 
 class Inputs(Dataset):
-    """A dataset's tables at each stage of cleaning. Everything is lazy."""
+    """A dataset's tables at each stage of cleaning."""
 
     def coins(self) -> DataFrame:
         return self.read("coins")

@@ -18,17 +18,26 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement, with everything it uses in its WITH clause."""
+    """The named file as one self-contained statement."""
+    return compose(_text(name))
+
+
+def compose(select: str) -> str:
+    """Put everything that a SELECT uses, directly or not, in a WITH clause before it."""
     parts: dict[str, str] = {}
-    _gather(name, parts)
-    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    _gather(select, parts)
+    parts["result"] = select
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM result"
+
+
+def _gather(select: str, parts: dict[str, str]) -> None:
+    for line in _USES.findall(select):
+        for name in line.split(", "):
+            _gather(_text(name), parts)
+            parts.setdefault(name, _text(name))
 
 
-def _gather(name: str, parts: dict[str, str]) -> None:
+def _text(name: str) -> str:
     (file,) = _FOLDER.rglob(f"{name}.sql")
-    text = file.read_text(encoding="utf-8")
-    for line in _USES.findall(text):
-        for used in line.split(", "):
-            _gather(used, parts)
-    parts.setdefault(name, text)
+    return file.read_text(encoding="utf-8")

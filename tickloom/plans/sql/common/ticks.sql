@@ -1,14 +1,3 @@
 -- The well-formed ticks.
-WITH fields AS (
-    SELECT seq, CASE WHEN json_valid(body) THEN body END::JSON AS doc,
-        doc ->> 'price_usd' AS price_text, doc ->> 'event_timestamp' AS time_text
-    FROM tick_messages
-)
-SELECT seq, doc ->> 'symbol' AS symbol,
-    try_cast(price_text AS DOUBLE) AS price_usd,
-    date_trunc('millisecond', try_cast(time_text AS TIMESTAMPTZ)) AS event_timestamp
-FROM fields
-WHERE json_type(doc, '$.symbol') = 'VARCHAR'
-    AND regexp_full_match(price_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(price_usd)
-    AND regexp_full_match(time_text, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
-    AND event_timestamp IS NOT NULL
+-- uses: judged_ticks
+SELECT seq, symbol, price_usd, event_timestamp FROM judged_ticks WHERE outcome = 'accepted'

@@ -1,26 +1,6 @@
 -- The lines of the bar files in which every field is of its kind.
-WITH lines AS (
-    SELECT unnest(string_split(content, chr(10))) AS line FROM bar_files
-), fields AS (
-    SELECT CASE WHEN json_valid(line) THEN line END::JSON AS doc,
-        json_extract_string(doc, ['price_usd', 'avg_price', 'min_price', 'max_price',
-            'price_stddev', 'open_price', 'close_price', 'record_count']) AS number_texts,
-        json_extract_string(doc, ['window_start', 'window_end', 'event_timestamp']) AS time_texts
-    FROM lines
-), typed AS (
-    SELECT *,
-        list_transform(number_texts, lambda x: CASE
-            WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(x AS DOUBLE))
-            THEN try_cast(x AS DOUBLE) END) AS n,
-        list_transform(time_texts, lambda x: CASE
-            WHEN regexp_full_match(x, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
-            THEN try_cast(x AS TIMESTAMPTZ) END) AS t
-    FROM fields
-)
-SELECT doc ->> 'symbol' AS symbol, n[1] AS price_usd, n[2] AS avg_price, n[3] AS min_price,
+-- uses: judged_lines
+SELECT symbol, n[1] AS price_usd, n[2] AS avg_price, n[3] AS min_price,
     n[4] AS max_price, n[5] AS price_stddev, n[6] AS open_price, n[7] AS close_price,
     n[8]::BIGINT AS record_count, t[1] AS window_start, t[2] AS window_end, t[3] AS event_timestamp
-FROM typed
-WHERE json_type(doc, '$.symbol') = 'VARCHAR' AND n[1] IS NOT NULL AND t[3] IS NOT NULL
-    AND list_count(n) = list_count(number_texts) AND list_count(t) = list_count(time_texts)
-    AND n[8] IS NOT DISTINCT FROM floor(n[8])
+FROM judged_lines WHERE outcome = 'loaded'

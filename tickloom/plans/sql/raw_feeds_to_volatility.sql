@@ -1,13 +1,15 @@
 -- The volatility mart over the bars of the trades and the candles of the responses.
 -- uses: trades_to_bar_table, fetched_candles
-WITH hours AS (
+WITH staged AS (
+    SELECT * REPLACE (upper(symbol) AS symbol) FROM trades_to_bar_table WHERE price_usd > 0
+), hours AS (
     SELECT symbol, date_trunc('hour', event_timestamp) AS window_hour,
         avg(price_stddev) AS avg_price_stddev,
         max(max_price) - min(min_price) AS hourly_range,
         round(100 * hourly_range / nullif(avg(avg_price), 0), 4) AS hourly_range_pct,
         count(*) AS window_count, avg(avg_price) AS hourly_avg_price,
         min(min_price) AS hourly_low, max(max_price) AS hourly_high
-    FROM trades_to_bar_table WHERE price_usd > 0
+    FROM staged
     GROUP BY symbol, window_hour
 ), shaped AS (
     SELECT upper(coalesce(ticker, symbol)) AS ticker, candle_time::TIMESTAMP::DATE AS candle_date,

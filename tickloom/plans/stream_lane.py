@@ -6,7 +6,7 @@ from tickloom import schemas
 from tickloom.operators.bars import price_bars
 from tickloom.operators.ticks import decode_ticks
 from tickloom.plans.inputs import Inputs, new_warehouse
-from tickloom.session import materialize, scratch_folder
+from tickloom.session import scratch_folder
 from tickloom.sources.lakes import BarLake, archived_lines
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import alerts, lane, windows
@@ -64,8 +64,7 @@ def stream_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_enriched_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Minute bars with market context, attached as each bar closes."""
     inputs = Inputs(spark, folder)
-    context = materialize(inputs.market_context())
-    bars = windows.enriched_bars(inputs.tick_stream(), context, inputs.coins())
+    bars = windows.enriched_bars(inputs.tick_stream(), inputs.market_context(), inputs.coins())
     return _stored(bars, "event_timestamp")
 
 

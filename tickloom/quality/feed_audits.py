@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, MINUTE, SECOND, floor_time
-from tickloom.operators.responses import inspect_candle_responses, was_served
+from tickloom.operators.bars import parse_bar_lines
+from tickloom.operators.responses import (
+    inspect_candle_responses,
+    tracked_listings,
+    was_served,
+    with_elements,
+)
 from tickloom.operators.series import Running, Series
 from tickloom.session import materialize
 
 
 def outcomes_by_hour(messages: DataFrame) -> DataFrame:
-    """How many feed messages had each `outcome` in each hour of arrival, and the first of them."""
+    """How many messages had each `outcome` in each hour of arrival, and the first of them."""
     hours = messages.groupBy(floor_time("received_at", HOUR).alias("received_hour"), "outcome")
     return hours.agg(F.count("*").alias("messages"), F.min("seq").alias("first_seq"))
 
@@ -38,6 +44,38 @@ def candle_response_audit(responses: DataFrame) -> DataFrame:
     )
 
 
+def market_response_audit(responses: DataFrame, coins: DataFrame) -> DataFrame:
+    """Per snapshot day: the pages that failed, and how many tracked coins were left unlisted.
+
+    A retry can make up for a failed page, so it is `missing_coins` that calls for a new fetch.
+    """
+    size = F.array_size("elements")
+    pages = with_elements(responses).groupBy("snapshot_date")
+    outcomes = pages.agg(
+        F.count("*").alias("responses"),
+        F.count_if(~was_served()).alias("http_errors"),
+        F.count_if(was_served() & size.isNull()).alias("bad_bodies"),
+        F.count_if(size == 0).alias("empty_pages"),
+    )
+    listings = tracked_listings(responses, coins).groupBy("snapshot_date")
+    listed = listings.agg(
+        F.count("*").alias("listed_coins"), F.count_if(F.col("price_usd") <= 0).alias("unpriced_coins")
+    )
+    tracked = coins.agg(F.count("*")).scalar()
+    audit = outcomes.join(listed, "snapshot_date", "left").fillna(0)
+    return audit.withColumn("missing_coins", tracked - F.col("listed_coins"))
+
+
+def bar_file_audit(lines: DataFrame) -> DataFrame:
+    """Lake lines by outcome, `loaded` or the reason for rejection, with the files they are in."""
+    judged = parse_bar_lines(lines).select("source_file", F.coalesce("reason", F.lit("loaded")).alias("outcome"))
+    return judged.groupBy("outcome").agg(
+        F.count("*").alias("lines"),
+        F.count_distinct("source_file").alias("files"),
+        F.min("source_file").alias("first_file"),
+    )
+
+
 def late_tick_audit(ticks: DataFrame, allowances: Sequence[int] = (10, 60, 600)) -> DataFrame:
     """Per coin, the ticks that a stream would drop under each allowance for disorder, in seconds.
 

@@ -6,15 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import lookup
+
 
 @dataclass(frozen=True)
 class Rule:
-    """An assertion: `failures` is an aggregate over the model, after `lookup` is joined to it."""
+    """An assertion: `failures` is an aggregate over the model, after `accepted` is joined to it."""
 
     column: str
     name: str
     failures: Column
-    lookup: DataFrame | None = None
+    accepted: DataFrame | None = None
 
 
 def not_null(*columns: str) -> list[Rule]:
@@ -33,10 +35,10 @@ def accepted_values(column: str, values: Sequence[str] | DataFrame) -> list[Rule
     """The column must be null or one of `values`: a short list, or a one-column table of any size."""
     if not isinstance(values, DataFrame):
         return [Rule(column, "accepted_values", F.count_if(~F.col(column).isin(*values)))]
-    accepted = f"{column}_accepted"
-    lookup = values.toDF(column).distinct().withColumn(accepted, F.lit(True))
-    failures = F.count_if(F.col(column).isNotNull() & F.col(accepted).isNull())
-    return [Rule(column, "accepted_values", failures, lookup)]
+    flag = f"{column}_accepted"
+    accepted = values.toDF(column).distinct().withColumn(flag, F.lit(True))
+    failures = F.count_if(F.col(column).isNotNull() & F.col(flag).isNull())
+    return [Rule(column, "accepted_values", failures, accepted)]
 
 
 def row_count_between(low: int, high: int) -> list[Rule]:
@@ -47,8 +49,8 @@ def row_count_between(low: int, high: int) -> list[Rule]:
 def check(model: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: column_name, rule, failures and passed, beside the model's row_count."""
     for rule in rules:
-        if rule.lookup is not None:
-            model = model.join(rule.lookup, rule.column, "left")
+        if rule.accepted is not None:
+            model = lookup(model, rule.accepted, [rule.column], "left")
     outcomes = [
         F.struct(
             F.lit(rule.column).alias("column_name"),

@@ -13,6 +13,7 @@ from tickloom.functions.times import MINUTE, SECOND, micros, period_number
 from tickloom.operators.asof import asof_join
 from tickloom.operators.bars import BAR_KEY
 from tickloom.operators.canonical import minute_prices
+from tickloom.operators.lookup import lookup
 from tickloom.operators.series import Series
 from tickloom.operators.symbols import with_ticker
 from tickloom.session import materialize
@@ -35,7 +36,7 @@ def symbol_match_audit(
     }
     audit = with_ticker(count(staged_bars, "symbol", "bars"), coins)
     for name, (rows, key) in sources.items():
-        audit = audit.join(count(rows, key, name), key, "left")
+        audit = lookup(audit, count(rows, key, name), [key], "left")
     return audit.select("symbol", "ticker", "bars", *sources).fillna(0)
 
 

@@ -19,11 +19,18 @@ TABLE_SCHEMAS = {
     "ohlc_candles": schemas.CANDLES,
 }
 
-_MESSAGE_TABLES = ("trade_messages", "tick_messages")
+_JSON_TABLES = (
+    "trade_messages",
+    "tick_messages",
+    "bar_files",
+    "market_responses",
+    "candle_responses",
+)
 
-# Spark reads at least 4 MiB per task, which is seconds of parsing when it is compressed JSON.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_MESSAGE_BYTES_PER_TASK = 256 * 1024
+# Spark reads at least 4 MiB per task, which is many seconds of parsing when it is compressed JSON.
+# A table of at least the first size, but under the second per core, would leave most cores idle.
+_WORTH_SPREADING_BYTES = 128 * 1024
+_BUSY_CORE_BYTES = 2 * 1024 * 1024
 
 
 class Dataset:
@@ -49,10 +56,11 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Deal out a message table that is too small to give every core a split of its own."""
-        if table not in _MESSAGE_TABLES:
+        """Deal out a table of JSON texts that is too small to give most cores a split."""
+        if table not in _JSON_TABLES:
             return rows
+        cores = self.spark.sparkContext.defaultParallelism
         size = size_in_bytes(self.spark, self._path(table))
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _MESSAGE_BYTES_PER_TASK)
-        splits = size // _SMALLEST_SPLIT_BYTES + 1
-        return rows.repartition(tasks, "seq") if tasks > 2 * splits else rows
+        if _WORTH_SPREADING_BYTES <= size < cores * _BUSY_CORE_BYTES:
+            return rows.repartition(cores, rows.columns[0])
+        return rows

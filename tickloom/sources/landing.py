@@ -44,6 +44,21 @@ def read_trade_messages(spark: SparkSession, landing: str, streaming: bool = Fal
     return reader.schema(schemas.TRADE_MESSAGES).json(f"{landing}/trades", mode="FAILFAST")
 
 
+def read_bare_trade_messages(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
+    """Feed messages logged as they came, one body per line.
+
+    They count as received when their file was written. They have no seq, so bars made from them
+    must open and close by event time.
+    """
+    reader = spark.readStream if streaming else spark.read
+    return reader.text(f"{landing}/trades").select(
+        F.lit(None).cast(schemas.LONG).alias("seq"),
+        F.lit(None).cast(schemas.STRING).alias("channel"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_market_responses(spark: SparkSession, landing: str) -> DataFrame:
     """Market listings of all landed days; a filter on snapshot_date skips the other folders."""
     return _responses(spark, f"{landing}/markets", schemas.MARKET_RESPONSES, ["snapshot_date"])

@@ -66,6 +66,19 @@ class Table:
         """Create the table, empty, if it is missing."""
         make_folder(self.spark, self.path)
 
+    def register(self, name: str) -> None:
+        """List the table in the session's catalog, or bring the listed partitions up to date."""
+        self.create()
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._stored_schema().toDDL()}) "
+            f"USING parquet {layout} LOCATION :path",
+            args={"name": name, "path": self.path},
+        )
+        if self.partition_by:
+            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+        self.spark.catalog.refreshTable(name)
+
     def is_empty(self) -> bool:
         """Whether the table is missing or holds no data file."""
         return not has_data(self.spark, self.path)
@@ -73,8 +86,7 @@ class Table:
     def scan(self) -> DataFrame:
         """The rows stored now, with the partition columns for filters to prune on."""
         self.create()
-        labels = dict.fromkeys(self.partition_by, schemas.STRING)
-        return self.spark.read.schema(schemas.declare(self.schema, **labels)).parquet(self.path)
+        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now, or those of some partitions, under the declared schema."""
@@ -121,6 +133,9 @@ class Table:
             rows = rows.unionByName(stored.join(rows, list(keys), "left_anti"))
         self.replace_partitions(rows)
 
+    def _stored_schema(self) -> StructType:
+        return schemas.declare(self.schema, **dict.fromkeys(self.partition_by, schemas.STRING))
+
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", scope)
         writer.mode("overwrite").parquet(self.path)

@@ -77,6 +77,20 @@ class Warehouse:
         for table in (self.bars, self.markets, self.candles, self.price_mart, self.volatility_mart):
             table.create()
 
+    def register(self, prefix: str) -> None:
+        """List the raw tables and marts for SQL users, in `<prefix>_raw` and `<prefix>_mart`."""
+        layers = {
+            "raw": {"bars": self.bars, "markets": self.markets, "candles": self.candles},
+            "mart": {"prices": self.price_mart, "volatility": self.volatility_mart},
+        }
+        for layer, tables in layers.items():
+            self.spark.sql(
+                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
+                args={"name": f"{prefix}_{layer}", "path": f"{self.root}/catalog/{layer}"},
+            )
+            for name, table in tables.items():
+                table.register(f"{prefix}_{layer}.{name}")
+
     def raw_tables(self, coins: DataFrame) -> RawTables:
         """The raw tables as they are now, with the dictionary of tracked coins."""
         bars = self.bars.scan().drop("source_file")

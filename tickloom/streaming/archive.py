@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom import schemas
+from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.trades import first_deliveries
 from tickloom.sources.storage import HourlyTable, Table, hour_label
 from tickloom.streaming.runner import for_each_batch
@@ -36,25 +37,22 @@ class TradeArchive:
 
     def add(self, delivery: DataFrame) -> None:
         """Append the first copy of each trade that the archive lacks."""
-        fresh = first_deliveries(delivery, ["price_usd", "event_timestamp"])
-        if not self.trades.is_empty():
-            known = self.trades.read(self.hours_to_search(delivery)).withColumns(_identity())
-            fresh = fresh.withColumns(_identity()).join(known, ["pair", *_identity()], "left_anti")
+        ranges = broadcast_if_small(_id_ranges(delivery))
+        fresh = first_deliveries(delivery, ["price_usd", "event_timestamp"]).withColumns(_identity())
+        if hours := self.hours_to_search(ranges):
+            stored = self.trades.read(hours).withColumns(_identity())
+            known = _overlapping(stored, "number", "number", ranges)
+            fresh = fresh.join(known, ["pair", *_identity()], "left_anti")
         # Ranges go first: one without its trades only costs a lookup, but not the other way round.
-        self.id_ranges.append(_ranges(delivery, hour_label(F.col("event_timestamp")).alias("hour")))
+        self.id_ranges.append(ranges)
         self.trades.append(fresh)
 
-    def hours_to_search(self, delivery: DataFrame) -> list[str]:
-        """The archived hours in which some pair's ids overlap its ids in `delivery`."""
-        stored, delivered = self.id_ranges.read(), _ranges(delivery)
-        overlap = [
-            stored["pair"] == delivered["pair"],
-            stored["has_id"] == delivered["has_id"],
-            stored["least"] <= delivered["greatest"],
-            stored["greatest"] >= delivered["least"],
-        ]
-        hours = stored.join(delivered, overlap, "left_semi").select("hour").distinct()
-        return sorted(hour for (hour,) in hours.collect())
+    def hours_to_search(self, ranges: DataFrame) -> list[str]:
+        """The archived hours in which some pair's ids overlap the given id ranges."""
+        if self.id_ranges.is_empty():
+            return []
+        hours = _overlapping(self.id_ranges.read(), "least", "greatest", ranges).select("hour")
+        return sorted(hour for (hour,) in hours.distinct().collect())
 
 
 def _identity() -> dict[str, Column]:
@@ -62,6 +60,17 @@ def _identity() -> dict[str, Column]:
     return {"has_id": F.col("trade_id").isNotNull(), "number": F.coalesce("trade_id", "seq")}
 
 
-def _ranges(trades: DataFrame, *per: Column) -> DataFrame:
-    groups = trades.withColumns(_identity()).groupBy("pair", "has_id", *per)
+def _id_ranges(trades: DataFrame) -> DataFrame:
+    hour = hour_label(F.col("event_timestamp")).alias("hour")
+    groups = trades.withColumns(_identity()).groupBy("pair", "has_id", hour)
     return groups.agg(F.min("number").alias("least"), F.max("number").alias("greatest"))
+
+
+def _overlapping(rows: DataFrame, first: str, last: str, ranges: DataFrame) -> DataFrame:
+    overlap = [
+        rows["pair"] == ranges["pair"],
+        rows["has_id"] == ranges["has_id"],
+        rows[first] <= ranges["greatest"],
+        rows[last] >= ranges["least"],
+    ]
+    return rows.join(ranges, overlap, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.operators.bars import BAR_WIDTH, parse_bar_lines, price_bars
+from tickloom.operators.bars import BAR_WIDTH, TickOrder, parse_bar_lines, price_bars
 from tickloom.operators.ticks import encode_ticks, well_formed_ticks
 from tickloom.operators.trades import well_formed_trades
 from tickloom.session import run_together
@@ -35,10 +35,11 @@ def bar_writer(
     lake: BarLake,
     width: str = BAR_WIDTH,
     disorder: str = ALLOWED_DISORDER,
+    order: TickOrder = "arrival",
 ) -> DataStreamWriter:
     """Write each bar to the lake once, when its window closes. Later ticks for it are dropped."""
     ticks = with_watermark(well_formed_ticks(tick_messages), disorder)
-    return lake.writer(price_bars(ticks, width))
+    return lake.writer(price_bars(ticks, width, order))
 
 
 def bar_loader(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -75,13 +76,14 @@ class StreamLane:
         topic: Topic | None = None,
         lake: BarLake | None = None,
         progress: str | None = None,
+        order: TickOrder = "arrival",
     ):
         topic = topic or warehouse.tick_topic
         lake = lake or warehouse.bar_lake
         progress = progress or warehouse.progress
         self._stages = {
             f"{progress}/publish_ticks": tick_publisher(trade_messages, pairs, topic),
-            f"{progress}/write_bars": bar_writer(topic.stream(), lake),
+            f"{progress}/write_bars": bar_writer(topic.stream(), lake, order=order),
             f"{progress}/load_bars": bar_loader(lake.stream_lines(), warehouse),
         }
 
