@@ -1,4 +1,4 @@
-"""A dataset full of odd rows. Everything in it, corrupted text included, is made up for the tests."""
+"""A dataset full of odd rows. All of it, corrupted text included, is made up for the tests."""
 
 import json
 import math
@@ -15,7 +15,12 @@ ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 2e7]
 ODD_NUMBERS = [None, "", "n/a", "1,250.5", " 1", "1d", "0x10", "NaN", math.nan, "1e999", True, [1]]
 ODD_NUMBERS += ["0", "-1", "+2.5", ".5", "1E2", 3, 1e-9]
 ODD_TIMES = [None, "", "2026", "08:15:00", "2026-02-30T08:00:00", "2026-03-12", 1773302400000]
-ODD_TIMES += ["2026-03-12T24:00:00", "2026-03-12T08:00:00\n", "2026-03-12T08:00", "2026-3-12 8:00:00"]
+ODD_TIMES += [
+    "2026-03-12T24:00:00",
+    "2026-03-12T08:00:00\n",
+    "2026-03-12T08:00",
+    "2026-3-12 8:00:00",
+]
 ODD_TIMES += ["2026-03-12 08:00:00Z", "2026-03-12T05:00:00.9999999-03:00", "2026-03-12T08:00:01.5"]
 ODD_DAYS = ["yesterday", "2026-02-30", "2026-3-9", "", "2026-03-09T00:00:00"]
 
@@ -38,7 +43,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 def _spoil(chance: random.Random, row: dict, rate: float, **choices: list) -> dict:
-    odd = {name: chance.choice(values) for name, values in choices.items() if chance.random() < rate}
+    odd = {
+        name: chance.choice(values) for name, values in choices.items() if chance.random() < rate
+    }
     return row | odd
 
 
@@ -71,7 +78,18 @@ def _trade_messages(chance: random.Random) -> list[dict]:
             p=ODD_NUMBERS,
             q=ODD_NUMBERS,
             t=[None, "x", 1.5, "12", 13.0, -4, 2**64],
-            T=[None, 0, "0", "", "soon", -1, 1.5, data["T"] * 1000, str(data["T"]), float(data["T"])],
+            T=[
+                None,
+                0,
+                "0",
+                "",
+                "soon",
+                -1,
+                1.5,
+                data["T"] * 1000,
+                str(data["T"]),
+                float(data["T"]),
+            ],
             m=[None, "true", 1],
         )
         envelope = _spoil(chance, {"stream": "s", "data": data}, 0.03, data=[None, "", [data], 5])
@@ -88,7 +106,12 @@ def _tick_messages(chance: random.Random) -> list[dict]:
         price = 0.1 if symbol == "flat" else round(chance.gauss(100, 0.7), 1)
         tick = {"symbol": symbol, "price_usd": price, "event_timestamp": time.isoformat()}
         tick = _spoil(
-            chance, tick, 0.04, symbol=[None, "", 7], price_usd=ODD_NUMBERS, event_timestamp=ODD_TIMES
+            chance,
+            tick,
+            0.04,
+            symbol=[None, "", 7],
+            price_usd=ODD_NUMBERS,
+            event_timestamp=ODD_TIMES,
         )
         body = _body(chance, tick)
         for _ in range(400 if len(rows) == 0 else 1):
@@ -224,7 +247,9 @@ def _market_responses(chance: random.Random) -> list[dict]:
         row |= {"current_price": 1.25, "market_cap": chance.choice([5, 10**12]), "total_volume": 9}
         row |= {"market_cap_rank": chance.choice([3, 4.9]), "price_change_percentage_24h": -1.5}
         odd = dict.fromkeys(["current_price", "market_cap", "market_cap_rank"], ODD_NUMBERS)
-        row = _spoil(chance, row, 0.25, id=[None, "Alpha", "other"], symbol=[None], name=[None], **odd)
+        row = _spoil(
+            chance, row, 0.25, id=[None, "Alpha", "other"], symbol=[None], name=[None], **odd
+        )
         return chance.choice([row] * 9 + [None, json.dumps(row), [row]])
 
     return _responses(chance, [[listing() for _ in range(5)] for _ in range(40)], ["unused"])

@@ -34,12 +34,16 @@ def rsi_atr(candles: list[dict]) -> list[dict]:
 
     def smoothed(measure) -> list[float | None]:
         values = [measure(row, earlier["close"]) for earlier, row in pairwise(candles)]
-        means = accumulate(values[14:], lambda mean, x: (13 * mean + x) / 14, initial=sum(values[:14]) / 14)
+        means = accumulate(
+            values[14:], lambda mean, x: (13 * mean + x) / 14, initial=sum(values[:14]) / 14
+        )
         return [None] * 14 + list(means)
 
     gains = smoothed(lambda row, p: max(row["close"] - p, 0.0))
     losses = smoothed(lambda row, p: max(p - row["close"], 0.0))
-    ranges = smoothed(lambda row, p: max(row["high"] - row["low"], abs(row["high"] - p), abs(row["low"] - p)))
+    ranges = smoothed(
+        lambda row, p: max(row["high"] - row["low"], abs(row["high"] - p), abs(row["low"] - p))
+    )
 
     def strength(gain: float | None, loss: float | None) -> float | None:
         if gain is None:

@@ -26,7 +26,9 @@ def millis(moment: datetime) -> int:
     return round(moment.timestamp() * 1000)
 
 
-def frame(spark: SparkSession, schema: StructType | str, rows: list[dict] | list[tuple]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: StructType | str, rows: list[dict] | list[tuple]
+) -> DataFrame:
     """Rows as a DataFrame in which every column may be null."""
     return spark.createDataFrame(_table(schema, rows))
 

@@ -47,7 +47,9 @@ def stated(folder: str, name: str) -> pa.Table:
     return run_sql(folder, statement(name))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table, slack: Mapping[str, float] = {}) -> None:
+def assert_same_table(
+    actual: DataFrame, expected: pa.Table, slack: Mapping[str, float] = {}
+) -> None:
     """The same columns and types, and the same rows in any order."""
     table = actual.toArrow()
     assert table.schema.names == expected.schema.names
@@ -55,17 +57,25 @@ def assert_same_table(actual: DataFrame, expected: pa.Table, slack: Mapping[str,
     assert_same_rows(table.to_pylist(), expected.to_pylist(), slack)
 
 
-def assert_same_rows(actual: list[dict], expected: list[dict], slack: Mapping[str, float] = {}) -> None:
-    """The same rows in any order. Doubles agree to nine digits, or within their column's `slack`."""
+def assert_same_rows(
+    actual: list[dict], expected: list[dict], slack: Mapping[str, float] = {}
+) -> None:
+    """The same rows in any order. Doubles agree to nine digits, or within a column's `slack`."""
     assert len(actual) == len(expected)
 
     def order(row: dict) -> list:
-        values = sorted(row.items(), key=lambda item: (isinstance(item[1], float), item[0] in slack))
-        return [f"{value + 0:.8e}" if isinstance(value, float) else str(value) for _, value in values]
+        values = sorted(
+            row.items(), key=lambda item: (isinstance(item[1], float), item[0] in slack)
+        )
+        return [
+            f"{value + 0:.8e}" if isinstance(value, float) else str(value) for _, value in values
+        ]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert got.keys() == wanted.keys()
-        different = [name for name in got if not _close(got[name], wanted[name], slack.get(name, 1e-9))]
+        different = [
+            name for name in got if not _close(got[name], wanted[name], slack.get(name, 1e-9))
+        ]
         assert not different, f"{different} differ:\n{got}\n{wanted}"
 
 

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tests.support.building import DAY, at, millis, trade_message
 from tests.support.comparing import tuples
 from tickloom.cli import main
@@ -13,7 +15,9 @@ def land(path, text):
 
 
 def log_trades(path, *trades):
-    lines = [json.dumps(trade_message(*trade), default=lambda time: time.isoformat()) for trade in trades]
+    lines = [
+        json.dumps(trade_message(*trade), default=lambda time: time.isoformat()) for trade in trades
+    ]
     land(path, "\n".join(lines))
 
 
@@ -33,7 +37,8 @@ def test_a_day_of_operation(spark, tmp_path, warehouse):
 
     assert main(["replay", *folders]) == 0
     assert main(["compact", warehouse.root]) == 0
-    assert tuples(warehouse.compact_bars.read(), "event_timestamp", "record_count")[0] == (at("10:01"), 2)
+    compacted = tuples(warehouse.compact_bars.read(), "event_timestamp", "record_count")
+    assert compacted == [(at("10:01"), 2), (at("10:02"), 1)]
 
     assert main(["ingest", *folders]) == 0
     assert main(["ingest", *folders, "--day", "2026-04-16"]) == 1
@@ -55,3 +60,11 @@ def test_queries_can_be_listed_and_run(spark, sample, tmp_path, capsys):
     assert "market_cap_ranking" in capsys.readouterr().out
     assert main(["query", "market_cap_ranking", sample, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 100
+
+
+def test_a_query_gets_the_options_that_it_takes(spark, sample, tmp_path):
+    output = str(tmp_path / "out")
+    assert main(["query", "event_time_bars", sample, "--width", "1 day", "--output", output]) == 0
+    assert set(tuples(spark.read.parquet(output), "window_end")) == {(at("2026-03-13T00:00"),)}
+    with pytest.raises(SystemExit, match="does not take: width"):
+        main(["query", "live_prices", sample, "--width", "1 day"])

@@ -4,9 +4,9 @@ import random
 
 import pytest
 
+from tests.support.brute_force import grouped
 from tests.support.building import frame
 from tests.support.comparing import assert_same_table, records, stated, tuples
-from tests.support.brute_force import grouped
 from tickloom.analytics import comovement
 from tickloom.operators.components import connected_components
 from tickloom.plans.inputs import Inputs
@@ -51,4 +51,6 @@ def test_components_of_long_chains(spark):
     edges = [pair for chain in chains for pair in zip(chain, [*chain[1:], chain[-1]])]
     found = connected_components(frame(spark, "node string, neighbour string", edges))
     components = grouped(records(found, "node"), "component").values()
-    assert [[row["node"] for row in rows] for rows in components] == [sorted(chain) for chain in chains]
+    assert [[row["node"] for row in rows] for rows in components] == [
+        sorted(chain) for chain in chains
+    ]

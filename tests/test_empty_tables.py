@@ -22,7 +22,9 @@ def empty(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", [name for name in ready_made_queries() if name not in NEED_CANDLES])
+@pytest.mark.parametrize(
+    "name", [name for name in ready_made_queries() if name not in NEED_CANDLES]
+)
 def test_no_rows_in_gives_no_rows_out(spark, empty, name):
     assert len(ready_made_queries()[name](spark, empty).collect()) == FIXED_SIZES.get(name, 0)
 

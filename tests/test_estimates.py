@@ -26,7 +26,9 @@ def test_feed_latency(spark, dataset):
     trades = [row for row in records(stated(dataset, "trades")) if row["outcome"] == "accepted"]
     for trade in trades:
         arrival = trade["received_at"]
-        trade["delay"] = millis(arrival - timedelta(microseconds=arrival.microsecond % 1000)) - trade["trade_ms"]
+        trade["delay"] = millis(
+            arrival - timedelta(microseconds=arrival.microsecond % 1000)
+        ) - trade["trade_ms"]
         trade["period"] = arrival.replace(minute=arrival.minute // 10 * 10, second=0, microsecond=0)
     periods = grouped(trades, "period")
 

@@ -38,14 +38,18 @@ def test_a_rerun_replaces_its_lake_day(spark, warehouse, skip_loaded, stored):
     load = ingest.ingest_markets(warehouse, again, coins, skip_loaded=skip_loaded)
     assert load.table_rows == stored
     assert tuples(warehouse.market_lake.read(), "symbol") == [("BIT",), ("SOL",)]
-    assert all(name.startswith("year=2026/month=04/day=15/") for name in data_files(warehouse.market_lake.path))
+    assert all(
+        name.startswith("year=2026/month=04/day=15/")
+        for name in data_files(warehouse.market_lake.path)
+    )
 
 
 def test_rejected_candles_are_set_aside_once(spark, warehouse):
     responses = candles(spark, (DAY, [CANDLE, None, CANDLE]))
     for _ in range(2):
         assert ingest.ingest_candles(warehouse, responses, read_coins(spark)).table_rows == 1
-    assert tuples(warehouse.rejected_candles.read(), "position", "coin_id", "snapshot_date", "reason") == [
+    rejected = warehouse.rejected_candles.read()
+    assert tuples(rejected, "position", "coin_id", "snapshot_date", "reason") == [
         (1, "bitcoin", DAY, "bad_candle"),
         (2, "bitcoin", DAY, "after_bad_candle"),
     ]
@@ -60,7 +64,10 @@ def test_no_surviving_candle_is_an_error(spark, warehouse):
 def test_a_failed_branch_does_not_stop_the_other(spark, warehouse):
     landed = (listings(spark, (EVE, "bitcoin"), (DAY, "bitcoin")), candles(spark, (DAY, [])))
     report = ingest.run_daily_ingest(warehouse, *landed, read_coins(spark), days=[DAY])
-    assert tuples(report, *REPORT) == [("candles", DAY, 0, 0, 0, "failed"), ("markets", DAY, 1, 1, 1, "ok")]
+    assert tuples(report, *REPORT) == [
+        ("candles", DAY, 0, 0, 0, "failed"),
+        ("markets", DAY, 1, 1, 1, "ok"),
+    ]
 
     backfill = ingest.run_daily_ingest(warehouse, *landed, read_coins(spark))
     assert tuples(backfill.where("branch = 'markets'"), *REPORT) == [
@@ -74,7 +81,9 @@ def test_a_day_that_cannot_be_read_does_not_stop_the_others(spark, warehouse, tm
     listings(spark, (EVE, "bitcoin"), (DAY, "bitcoin")).write.parquet(path)
     unreadable = F.when(F.col("snapshot_date") == EVE, F.raise_error("unreadable"))
     markets = spark.read.parquet(path).withColumn("body", unreadable.otherwise(F.col("body")))
-    report = ingest.run_daily_ingest(warehouse, markets, candles(spark, (EVE, [CANDLE])), read_coins(spark))
+    report = ingest.run_daily_ingest(
+        warehouse, markets, candles(spark, (EVE, [CANDLE])), read_coins(spark)
+    )
     assert tuples(report, *REPORT) == [
         ("candles", EVE, 1, 1, 1, "ok"),
         ("markets", EVE, 0, 0, 0, "failed"),

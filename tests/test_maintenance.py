@@ -13,13 +13,22 @@ TICKS = "seq long, symbol string, price_usd double, event_timestamp timestamp"
 
 
 def test_a_replay_rewrites_only_the_hours_that_it_has_bars_for(spark, warehouse):
-    stored = [bar("09:30"), bar("10:01"), bar("10:01", 5.0), bar("10:01", symbol="Bitcoin"), bar("10:30", -1.0)]
+    stored = [
+        bar("09:30"),
+        bar("10:01"),
+        bar("10:01", 5.0),
+        bar("10:01", symbol="Bitcoin"),
+        bar("10:30", -1.0),
+    ]
     warehouse.bars.append(frame(spark, schemas.BARS, stored))
     first_hour = min(data_files(warehouse.bars.path).items())
-    ticks = frame(spark, TICKS, [(1, "bitcoin", 7.0, at("10:00:30")), (2, "bitcoin", 8.0, at("11:00"))])
+    ticks = frame(
+        spark, TICKS, [(1, "bitcoin", 7.0, at("10:00:30")), (2, "bitcoin", 8.0, at("11:00"))]
+    )
 
     for origin in ("inserted", "replaced"):
-        assert tuples(maintenance.replay_ticks(warehouse, ticks), "event_timestamp", "price_usd", "origin") == [
+        merged = maintenance.replay_ticks(warehouse, ticks)
+        assert tuples(merged, "event_timestamp", "price_usd", "origin") == [
             (at("09:30"), 100, "kept"),
             (at("10:01"), 7, "replaced"),
             (at("10:01"), 100, "kept"),
@@ -31,7 +40,13 @@ def test_a_replay_rewrites_only_the_hours_that_it_has_bars_for(spark, warehouse)
 
 def test_compaction_gives_every_row_it_drops_a_reason(spark, warehouse):
     winner = bar("10:00", 2.0, record_count=9, avg_price=math.nan)
-    rows = [winner, winner | {"symbol": "Bitcoin"}, bar("10:00", 3.0), bar("10:01", 0.0), bar("10:02")]
+    rows = [
+        winner,
+        winner | {"symbol": "Bitcoin"},
+        bar("10:00", 3.0),
+        bar("10:01", 0.0),
+        bar("10:02"),
+    ]
     compacted = maintenance.compact_bars(warehouse, frame(spark, schemas.BARS, rows))
     assert tuples(compacted, "price_usd", "avg_price", "copies") == [(2, None, 3), (100, 100, 1)]
     assert tuples(warehouse.set_aside_bars.read(), "price_usd", "reason") == [
@@ -57,7 +72,9 @@ def test_restating_candles_again_changes_only_the_action(spark, warehouse):
     responses = frame(spark, schemas.CANDLE_RESPONSES, [response(1, body, coin_id="bitcoin")])
 
     for actions in (["updated", "inserted"], ["unchanged", "unchanged"]):
-        history = records(maintenance.restate_candles(warehouse, responses, read_coins(spark)), "candle_time")
+        history = records(
+            maintenance.restate_candles(warehouse, responses, read_coins(spark)), "candle_time"
+        )
         assert [row["action"] for row in history] == ["kept", *actions]
         assert [row["open"] for row in history] == [None, 1, 1]
     assert first_day in data_files(warehouse.candle_history.path).items()

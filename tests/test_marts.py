@@ -62,7 +62,8 @@ def markets(spark):
 @pytest.mark.parametrize(("order", "first"), [("arrival", (100, 104)), ("event_time", (102, 98))])
 def test_open_and_close_follow_the_chosen_order(spark, order, first):
     result = price_bars(ticks_of(spark, TICKS), order=order)
-    assert tuples(result, "window_end", "open_price", "close_price", "avg_price", "price_stddev") == [
+    figures = ("open_price", "close_price", "avg_price", "price_stddev")
+    assert tuples(result, "window_end", *figures) == [
         (at("10:01"), *first, 101, 2.236068),
         (at("10:02"), 104, 106, 105, 1),
     ]
@@ -105,10 +106,13 @@ def test_a_cap_on_a_limit_takes_the_higher_tier(markets):
     ]
 
 
-@pytest.mark.parametrize(("match", "context"), [("ticker", (1, "large_cap")), ("literal", (None, None))])
+@pytest.mark.parametrize(
+    ("match", "context"), [("ticker", (1, "large_cap")), ("literal", (None, None))]
+)
 def test_price_mart(spark, bars, markets, match, context):
     mart = marts.price_mart(bars, markets, read_coins(spark), match)
-    assert tuples(mart, "symbol", "market_cap_rank", "market_cap_category") == [("BITCOIN", *context)] * 2
+    enriched = tuples(mart, "symbol", "market_cap_rank", "market_cap_category")
+    assert enriched == [("BITCOIN", *context)] * 2
 
 
 @pytest.mark.parametrize(

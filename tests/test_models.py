@@ -26,11 +26,15 @@ MOVES = "symbol string, period long, move double"
 
 def assert_top_eigenvector(result, matrix):
     rows = records(result, "symbol")
-    loadings, eigenvalue = np.array([row["loading"] for row in rows]), np.linalg.eigvalsh(matrix)[-1]
+    loadings, eigenvalue = np.array([row["loading"] for row in rows]), np.linalg.eigvalsh(
+        matrix
+    )[-1]
     assert np.linalg.norm(loadings) == pytest.approx(1, abs=1e-9)
     assert loadings.sum() >= -1e-12
     assert np.linalg.norm(matrix @ loadings - eigenvalue * loadings) <= 1e-6 * eigenvalue
-    assert [row["explained_share"] for row in rows] == pytest.approx([eigenvalue / len(rows)] * len(rows))
+    assert [row["explained_share"] for row in rows] == pytest.approx(
+        [eigenvalue / len(rows)] * len(rows)
+    )
 
 
 def with_other_future(prices, start):
@@ -53,16 +57,22 @@ def test_factor_is_the_top_eigenvector(spark, dataset):
 def test_factor_without_a_clear_market(spark, moves):
     moves = np.array(moves) / np.linalg.norm(moves, axis=1, keepdims=True)
     rows = [(f"C{coin:02}", period, move) for (coin, period), move in np.ndenumerate(moves)]
-    assert_top_eigenvector(factor.market_factor_loadings(frame(spark, MOVES, rows)), moves @ moves.T)
+    assert_top_eigenvector(
+        factor.market_factor_loadings(frame(spark, MOVES, rows)), moves @ moves.T
+    )
 
 
 def test_garch_fits_at_least_as_well_as_any_point_of_a_coarse_grid(spark, dataset):
-    by_coin = brute_force.grouped(records(stated(dataset, "minute_returns"), "event_timestamp"), "symbol")
+    by_coin = brute_force.grouped(
+        records(stated(dataset, "minute_returns"), "event_timestamp"), "symbol"
+    )
     histories = {coin: [row["log_return"] for row in rows] for coin, rows in by_coin.items()}
     grid = [(alpha / 20, beta / 20) for alpha in range(20) for beta in range(20 - alpha)]
 
     fits = records(learning.garch_volatility(spark, dataset), "symbol")
-    eligible = sorted(coin for coin, values in histories.items() if len(values) >= 50 and any(values))
+    eligible = sorted(
+        coin for coin, values in histories.items() if len(values) >= 50 and any(values)
+    )
     assert [fit["symbol"] for fit in fits] == eligible
     for fit in fits:
         returns = histories[fit["symbol"]]
@@ -85,7 +95,12 @@ def test_volatility_forecast_covers_every_later_case(spark, dataset):
     }
     baseline = statistics.median(value for (_, hour), value in cases.items() if hour < TRAIN_UNTIL)
     expected = [
-        {"symbol": symbol, "window_hour": hour, "actual_vol_pct": value, "baseline_vol_pct": baseline}
+        {
+            "symbol": symbol,
+            "window_hour": hour,
+            "actual_vol_pct": value,
+            "baseline_vol_pct": baseline,
+        }
         for (symbol, hour), value in cases.items()
         if hour >= TRAIN_UNTIL
     ]
@@ -118,9 +133,16 @@ def test_direction_covers_every_later_case(spark, dataset):
     bars = records(stated(dataset, "bars"))
     prices = {(row["symbol"], row["event_timestamp"]): row["price_usd"] for row in bars}
     expected = [
-        {"symbol": symbol, "event_timestamp": time, "went_up": prices[symbol, time + MINUTE] > price}
+        {
+            "symbol": symbol,
+            "event_timestamp": time,
+            "went_up": prices[symbol, time + MINUTE] > price,
+        }
         for (symbol, time), price in prices.items()
-        if time >= TRAIN_UNTIL and {(symbol, time - MINUTE), (symbol, time + MINUTE)} <= prices.keys()
+        if time >= TRAIN_UNTIL and {
+            (symbol, time - MINUTE),
+            (symbol, time + MINUTE),
+        } <= prices.keys()
     ]
     result = records(learning.predict_bar_direction(spark, dataset))
     assert all(0 <= row.pop("up_probability") <= 1 for row in result)
@@ -149,7 +171,8 @@ def test_direction_does_not_see_later_bars(spark, awkward):
 def test_models_without_training_data_fall_back(spark):
     rows = [bar(TRAIN_UNTIL + step * MINUTE, 100.0 + step % 2) for step in range(6)]
     prices = frame(spark, schemas.BARS, rows)
-    assert tuples(direction.predict_bar_direction(prices, TRAIN_UNTIL), "up_probability") == [(0.5,)] * 4
+    chances = direction.predict_bar_direction(prices, TRAIN_UNTIL)
+    assert tuples(chances, "up_probability") == [(0.5,)] * 4
     forecast = volatility_forecast.forecast_hourly_volatility(minute_returns(prices), TRAIN_UNTIL)
     assert tuples(forecast, "baseline_vol_pct") == [(0.0,)]
 
@@ -157,11 +180,12 @@ def test_models_without_training_data_fall_back(spark):
 def test_clusters_are_tight_and_stable(spark, dataset):
     bars = stated(dataset, "bars").to_pandas()
     returns = stated(dataset, "minute_returns").to_pandas().groupby("symbol")["log_return"]
+    log_ticks = np.log1p(bars["record_count"].fillna(0).clip(0))
     expected = pd.DataFrame(
         {
             "vol_pct": returns.agg(lambda values: 100 * np.sqrt(np.mean(values**2))),
             "coverage": bars.groupby("symbol").size() / bars["event_timestamp"].nunique(),
-            "log_ticks": np.log1p(bars["record_count"].fillna(0).clip(0)).groupby(bars["symbol"]).mean(),
+            "log_ticks": log_ticks.groupby(bars["symbol"]).mean(),
         }
     ).loc[returns.size().loc[lambda size: size >= 30].index]
 
@@ -200,7 +224,13 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
             spread = price * (abs(move) + size * chance.uniform(0.3, 1))
             count = round(ticks * math.exp(chance.gauss(0, 0.2) + 0.3 * abs(move) / size))
             rows.append(
-                bar(at("10:00") + step * MINUTE, price, symbol, max_price=price + spread, record_count=count)
+                bar(
+                    at("10:00") + step * MINUTE,
+                    price,
+                    symbol,
+                    max_price=price + spread,
+                    record_count=count,
+                )
             )
     # Each fault would be ordinary for the wild coin, or harmless in a single column.
     rows[50]["max_price"] *= 1.02
@@ -214,7 +244,9 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     assert result.count() == len(rows)
     flagged = tuples(result.where("is_anomaly"), "symbol", "event_timestamp", "main_signal")
     planted = {50: "range", 150: "ticks", 250: "range", 399: "return"}
-    assert flagged == [("calm", rows[i]["event_timestamp"], signal) for i, signal in planted.items()]
+    assert flagged == [
+        ("calm", rows[i]["event_timestamp"], signal) for i, signal in planted.items()
+    ]
     assert tuples(result.where("anomaly_score IS NULL"), "symbol") == [("new",)]
 
 

@@ -23,7 +23,10 @@ NOT_TIMES += ["2026-04-15T24:00:00", "2026-04-15T10:30:00 UTC", " 2026-04-15T10:
 @pytest.mark.parametrize(
     ("parse", "expected"),
     [
-        (parse_number, {"1.50": 1.5, "-2": -2.0, "1e-3": 0.001, ".5": 0.5} | dict.fromkeys(NOT_NUMBERS)),
+        (
+            parse_number,
+            {"1.50": 1.5, "-2": -2.0, "1e-3": 0.001, ".5": 0.5} | dict.fromkeys(NOT_NUMBERS),
+        ),
         (
             parse_whole_number,
             {"7": 7, "7.0": 7, "0.7e1": 7, str(2**63 - 1): 2**63 - 1}
@@ -48,7 +51,9 @@ NOT_TIMES += ["2026-04-15T24:00:00", "2026-04-15T10:30:00 UTC", " 2026-04-15T10:
 )
 def test_only_strict_spellings_are_read(spark, parse, expected):
     texts = frame(spark, "text string", [(text,) for text in expected])
-    assert dict(tuples(texts.withColumn("value", parse(F.col("text"))), "text", "value")) == expected
+    assert dict(
+        tuples(texts.withColumn("value", parse(F.col("text"))), "text", "value")
+    ) == expected
 
 
 def test_json_must_be_one_complete_value(spark):
@@ -78,7 +83,8 @@ def test_every_trade_message_gets_its_first_applicable_outcome(spark):
     messages, pairs = frame(spark, schemas.TRADE_MESSAGES, rows), read_pairs(spark)
 
     assert dict(tuples(trades.with_outcome(messages, pairs), "body", "outcome")) == outcomes
-    assert tuples(trades.well_formed_trades(messages, pairs), "seq", *ticks.TICK_FIELDS, "trade_id") == [
+    well_formed = trades.well_formed_trades(messages, pairs)
+    assert tuples(well_formed, "seq", *ticks.TICK_FIELDS, "trade_id") == [
         (0, "bitcoin", 100.5, at("10:00:20"), 7),
         (1, "ethereum", 20.0, at("12:00"), None),
         (2, "cardano", 0.0, at("12:00"), None),
@@ -86,8 +92,13 @@ def test_every_trade_message_gets_its_first_applicable_outcome(spark):
 
 
 def test_ticks_survive_the_wire_exactly(spark):
-    rows = [(1, 'é"\n🪙', 0.1 + 0.2, at("10:00:00.000001")), (2, "", -1e-300, at("9999-12-31T23:59:59"))]
-    original = frame(spark, "seq long, symbol string, price_usd double, event_timestamp timestamp", rows)
+    rows = [
+        (1, 'é"\n🪙', 0.1 + 0.2, at("10:00:00.000001")),
+        (2, "", -1e-300, at("9999-12-31T23:59:59")),
+    ]
+    original = frame(
+        spark, "seq long, symbol string, price_usd double, event_timestamp timestamp", rows
+    )
     encoded = ticks.encode_ticks(original)
 
     first = records(encoded, "seq")[0]
@@ -103,7 +114,10 @@ def test_ticks_survive_the_wire_exactly(spark):
 
 def test_a_tick_without_a_readable_time_is_dropped_or_dated_at_the_epoch(spark):
     timed = tick_message(1, "10:00:00.123999", "1.5")
-    untimed = timed | {"seq": 2, "body": '{"symbol": "a", "price_usd": 1, "event_timestamp": "soon"}'}
+    untimed = timed | {
+        "seq": 2,
+        "body": '{"symbol": "a", "price_usd": 1, "event_timestamp": "soon"}',
+    }
     messages = frame(spark, schemas.TICK_MESSAGES, [timed, untimed])
     kept = (1, 1.5, at("10:00:00.123"))
     columns = ("seq", "price_usd", "event_timestamp")
@@ -129,8 +143,17 @@ def test_a_rejected_bar_line_names_its_fault(spark):
 
 
 def test_the_first_bad_candle_ends_only_its_own_response(spark):
-    first, bad, last = [1776247200000, 1, 2, 0.5, 1.5], [1776249000000, None, 2, 1, 1], [1776250800007, 1, 2, 1, 2]
-    rows = [response(1, [first, bad, last], coin_id="bitcoin"), response(2, [last], coin_id="other")]
+    first, bad, last = [1776247200000, 1, 2, 0.5, 1.5], [1776249000000, None, 2, 1, 1], [
+        1776250800007,
+        1,
+        2,
+        1,
+        2,
+    ]
+    rows = [
+        response(1, [first, bad, last], coin_id="bitcoin"),
+        response(2, [last], coin_id="other"),
+    ]
     elements = responses.candle_elements(frame(spark, schemas.CANDLE_RESPONSES, rows))
 
     candles = responses.candle_rows(elements, read_coins(spark), at("12:00"))
@@ -149,4 +172,6 @@ def test_missing_listing_values_become_zero_or_empty(spark):
     page = '[{"id": "cardano", "current_price": 1, "current_price": "0.25", "market_cap": NaN}]'
     landed = frame(spark, schemas.MARKET_RESPONSES, [response(1, page)])
     rows = responses.market_rows(landed, read_coins(spark), at("12:00"))
-    assert tuples(rows, "symbol", "name", "price_usd", "market_cap", "rank") == [("", "", 0.25, 0.0, 0)]
+    assert tuples(rows, "symbol", "name", "price_usd", "market_cap", "rank") == [
+        ("", "", 0.25, 0.0, 0)
+    ]

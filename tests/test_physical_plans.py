@@ -69,7 +69,9 @@ def test_series_queries_scan_the_bars_once_and_join_only_on_keys(spark, sample,
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
 
 
-def test_filters_and_columns_reach_the_scan_and_rows_are_reduced_before_shuffles(spark, sample, plan_of):
+def test_filters_and_columns_reach_the_scan_and_rows_are_reduced_before_shuffles(
+    spark, sample, plan_of
+):
     plan = plan_of(ready_made_queries()["live_prices"](spark, sample))
     assert "GreaterThan(price_usd,0.0)" in plan
     assert "avg_price" not in plan
@@ -85,12 +87,16 @@ def test_a_time_range_reads_only_its_hours(spark, warehouse):
             # Damaged on purpose: reading either file would fail the query.
             with open(f"{warehouse.bars.path}/{name}", "w") as file:
                 file.write("not parquet")
-    trend = dashboard.price_trend(stage_bars(warehouse.bars.scan()), at("10:00"), at("11:00"), ["bitcoin"])
+    trend = dashboard.price_trend(
+        stage_bars(warehouse.bars.scan()), at("10:00"), at("11:00"), ["bitcoin"]
+    )
     assert tuples(trend, "symbol", "event_timestamp") == [("BITCOIN", at("10:00"))]
 
 
 @pytest.mark.parametrize(("limit", "broadcasts"), [(10**6, 1), (100, 0)])
-def test_market_context_is_broadcast_only_when_it_measures_small(crowded, sample, plan_of, limit, broadcasts):
+def test_market_context_is_broadcast_only_when_it_measures_small(
+    crowded, sample, plan_of, limit, broadcasts
+):
     crowded.conf.set(BROADCAST_BYTES_SETTING, limit)
     mart = Inputs(crowded, sample).price_mart()
     assert plan_of(mart).count("BroadcastHashJoin") == broadcasts
@@ -108,7 +114,11 @@ def test_a_lookup_splits_a_hot_key(crowded, plan_of):
 
 def test_a_hot_hour_is_written_by_several_tasks(crowded, tmp_path):
     table = Warehouse(crowded, str(tmp_path)).bars
-    columns = {"symbol": F.lit("hot"), "price_usd": F.xxhash64("id"), "event_timestamp": F.lit(at("10:00"))}
+    columns = {
+        "symbol": F.lit("hot"),
+        "price_usd": F.xxhash64("id"),
+        "event_timestamp": F.lit(at("10:00")),
+    }
     table.append(crowded.range(0, 40_000, numPartitions=8).withColumns(columns))
     assert len(data_files(table.path)) > 1
     assert table.read().count() == 40_000

@@ -39,7 +39,9 @@ def test_macd_of_a_day_with_far_more_prices_than_minutes(spark):
 
 
 def test_macd_forgets_a_far_off_first_price(spark):
-    prices = history("A", [1e12] + [1 + index % 7 / 100 for index in range(900)], timedelta(hours=1))
+    prices = history(
+        "A", [1e12] + [1 + index % 7 / 100 for index in range(900)], timedelta(hours=1)
+    )
     result = indicators.macd_trend(frame(spark, PRICES, prices))
     assert_same_rows(records(result), brute_force.macd(prices))
 

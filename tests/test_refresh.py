@@ -110,13 +110,24 @@ def test_every_kind_of_rule_can_fail_and_nulls_fail_only_not_null(spark):
 
 
 def test_running_both_lanes_again_changes_no_table(spark, warehouse, tmp_path):
-    deliver(tmp_path, "trade_messages", [trade_message(1, "10:00:10", 100), trade_message(2, "10:02", 1)])
+    deliver(
+        tmp_path,
+        "trade_messages",
+        [trade_message(1, "10:00:10", 100), trade_message(2, "10:02", 1)],
+    )
     candles = [response(1, [[1776247200000, 100, 110, 95, 105]], coin_id="bitcoin")]
 
     def run():
-        lane = StreamLane(Dataset(spark, str(tmp_path)).stream("trade_messages"), read_pairs(spark), warehouse)
-        feeds_to_volatility(warehouse, lane, frame(spark, schemas.CANDLE_RESPONSES, candles), read_coins(spark))
-        return [records(table.read()) for table in (warehouse.bars, warehouse.candles, warehouse.volatility_mart)]
+        lane = StreamLane(
+            Dataset(spark, str(tmp_path)).stream("trade_messages"), read_pairs(spark), warehouse
+        )
+        feeds_to_volatility(
+            warehouse, lane, frame(spark, schemas.CANDLE_RESPONSES, candles), read_coins(spark)
+        )
+        return [
+            records(table.read())
+            for table in (warehouse.bars, warehouse.candles, warehouse.volatility_mart)
+        ]
 
     tables = run()
     assert [row["composite_volatility_score"] for row in tables[-1]] == [5.0]

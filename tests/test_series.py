@@ -17,17 +17,25 @@ from tickloom.operators.series import BLOCK, Running, Series, with_recent_past
 
 POINTS = "key string, time timestamp, value double"
 
-# Hours around the epoch, so that block numbers of both signs occur.
-points = st.dictionaries(
-    st.tuples(st.sampled_from("ab"), st.integers(-150, 150)),
-    st.none() | st.integers(-5, 5).map(float),
-    min_size=25,
-    max_size=60,
-).map(lambda found: [(key, at("1970-01-01T00:00") + hours * HOUR, value) for (key, hours), value in found.items()])
+
+@st.composite
+def scattered_points(draw):
+    """Hours on both sides of the epoch, so that block numbers of both signs occur."""
+    places = st.tuples(st.sampled_from("ab"), st.integers(-150, 150))
+    values = st.none() | st.integers(-5, 5).map(float)
+    found = draw(st.dictionaries(places, values, min_size=25, max_size=60))
+    epoch = at("1970-01-01T00:00")
+    return [(key, epoch + hours * HOUR, value) for (key, hours), value in found.items()]
+
+
+points = scattered_points()
 
 both_cuts = pytest.mark.parametrize(
     "cut",
-    [lambda rows: Series.by_time(rows, ["key"], "time"), lambda rows: Series.by_sort(rows, ["key"], ["time"])],
+    [
+        lambda rows: Series.by_time(rows, ["key"], "time"),
+        lambda rows: Series.by_sort(rows, ["key"], ["time"]),
+    ],
     ids=["by time", "by sort"],
 )
 
@@ -53,7 +61,9 @@ def test_running_aggregates_carry_across_blocks(spark, cut, values):
     )
     whole = Window.partitionBy("key").orderBy("time")
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
-    plain = rows.withColumns({"total": F.sum("value").over(whole), "peak": F.max("value").over(earlier)})
+    plain = rows.withColumns(
+        {"total": F.sum("value").over(whole), "peak": F.max("value").over(earlier)}
+    )
     assert_same_rows(records(result), records(plain))
 
 
@@ -73,7 +83,9 @@ def test_the_recent_past_is_visible_across_blocks(spark, values):
 def test_asof_join_finds_the_latest_match(spark, max_age, questions, answers):
     def match(key, time):
         oldest = time - (max_age or timedelta(days=999))
-        known = [(when, fact) for other, when, fact in answers if other == key and oldest <= when <= time]
+        known = [
+            (when, fact) for other, when, fact in answers if other == key and oldest <= when <= time
+        ]
         return max(known, default=(None, None))
 
     left, right = frame(spark, POINTS, questions * 2), frame(spark, POINTS, answers)

@@ -25,7 +25,9 @@ SLACK = {
     "volatility_ranking": MART_SLACK,
     "raw_feeds_to_volatility": {
         **MART_SLACK,
-        **dict.fromkeys(["avg_price_stddev", "hourly_avg_price", "hourly_low", "hourly_high"], 1.01e-6),
+        **dict.fromkeys(
+            ["avg_price_stddev", "hourly_avg_price", "hourly_low", "hourly_high"], 1.01e-6
+        ),
         "hourly_range": 2.01e-6,
     },
 }

@@ -20,7 +20,12 @@ def test_a_missing_table_reads_as_empty(warehouse):
 
 
 def test_rows_are_partitioned_by_hour_and_clustered_by_symbol(spark, warehouse):
-    rows = [bar("10:30", symbol="c"), bar("10:59", symbol="a"), bar("10:00", symbol="b"), bar("11:00")]
+    rows = [
+        bar("10:30", symbol="c"),
+        bar("10:59", symbol="a"),
+        bar("10:00", symbol="b"),
+        bar("11:00"),
+    ]
     warehouse.bars.append(frame(spark, schemas.BARS, rows))
     assert warehouse.bars.partitions() == ["2026-04-15-10", "2026-04-15-11"]
     assert warehouse.bars.newest_hour() == at("11:00")
@@ -41,13 +46,16 @@ def test_append_missing_completes_a_partial_load_and_keeps_repeats(spark, wareho
     warehouse.bars.append(frame(spark, schemas.BARS, rows[:1]))
     for _ in range(2):
         warehouse.bars.append_missing(frame(spark, schemas.BARS, rows))
-    assert tuples(warehouse.bars.read(), "event_timestamp") == [(at("10:00"),)] * 2 + [(at("11:00"),)]
+    assert tuples(warehouse.bars.read(), "event_timestamp") == [(at("10:00"),)] * 2 + [
+        (at("11:00"),)
+    ]
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert first.startswith(named)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

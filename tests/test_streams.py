@@ -150,7 +150,10 @@ def test_live_prices_ignore_older_ticks_and_count_each_once(spark, run, tmp_path
 
     others = [(f"coin{number}", 1, at("09:00"), 1, 1, 1) for number in range(9)]
     opening = [(20 + number, "09:00", 1, f"coin{number}") for number in range(9)]
-    assert step((5, "10:00", 7), (6, "10:01", -1), *opening) == [("bitcoin", 7, at("10:00"), 7, 7, 1), *others]
+    assert step((5, "10:00", 7), (6, "10:01", -1), *opening) == [
+        ("bitcoin", 7, at("10:00"), 7, 7, 1),
+        *others,
+    ]
     fail_once_after(monkeypatch, table, "upsert")
     with pytest.raises(StreamingQueryException):
         step((9, "2020-01-01T00:00", 9), (4, "10:00", 3))
@@ -173,7 +176,9 @@ def test_the_archive_recognizes_redeliveries_after_restarts(spark, run, tmp_path
     fail_once_after(monkeypatch, archive.trades, "append")
     with pytest.raises(StreamingQueryException):
         step(trade_message(4, "11:00", 1, "ETHUSDT", t=7), trade_message(7, "11:00", 1))
-    assert step(trade_message(8, "2027-01-01T00:00", 5, t=7), trade_message(9, "12:00", 1, t=3)) == [1, 3, 4, 7, 9]
+    assert step(
+        trade_message(8, "2027-01-01T00:00", 5, t=7), trade_message(9, "12:00", 1, t=3)
+    ) == [1, 3, 4, 7, 9]
 
 
 def test_the_archive_searches_only_hours_with_overlapping_ids(spark, tmp_path):
@@ -187,7 +192,9 @@ def test_the_archive_searches_only_hours_with_overlapping_ids(spark, tmp_path):
     assert archive.hours_to_search(delivered) == ["2026-04-15-10"]
 
 
-def test_alerts_compare_with_a_minute_that_closed_in_an_earlier_run(spark, run, tmp_path, monkeypatch):
+def test_alerts_compare_with_a_minute_that_closed_in_an_earlier_run(
+    spark, run, tmp_path, monkeypatch
+):
     table = alerts.alert_table(spark, str(tmp_path / "alerts"))
 
     def step(*ticks):
@@ -219,7 +226,9 @@ def test_a_pause_of_exactly_a_minute_continues_a_session(run, tmp_path):
     assert tuples(tables[-1].read(), "open_price", "close_price", "ticks") == [(1, 2, 2), (3, 3, 1)]
 
 
-def test_hourly_volatility_is_the_same_when_ticks_arrive_in_several_runs(spark, run, tmp_path, awkward):
+def test_hourly_volatility_is_the_same_when_ticks_arrive_in_several_runs(
+    spark, run, tmp_path, awkward
+):
     tables = []
 
     def writer(stream):
@@ -228,7 +237,9 @@ def test_hourly_volatility_is_the_same_when_ticks_arrive_in_several_runs(spark,
         return tables[-1].writer()
 
     messages = {row["seq"]: row for row in records(Dataset(spark, awkward).read("tick_messages"))}
-    in_time_order = [messages[row["seq"]] for row in records(stated(awkward, "ticks"), "event_timestamp")]
+    in_time_order = [
+        messages[row["seq"]] for row in records(stated(awkward, "ticks"), "event_timestamp")
+    ]
     for start in range(0, len(in_time_order), 300):
         run("tick_messages", in_time_order[start : start + 300], writer)
     assert_same_table(tables[-1].read(), stated(awkward, "stream_hourly_volatility"))

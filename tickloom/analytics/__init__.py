@@ -1 +1 @@
-"""Market analytics on the one-row-per-key views of `operators.canonical` and on trades and ticks."""
+"""Market analytics on trades, ticks and the one-row-per-key views of `operators.canonical`."""

@@ -50,9 +50,12 @@ def unit_moves(
     """
     move = F.col("move")
     periods = returns.groupBy("symbol", period_number("event_timestamp", period).alias("period"))
-    sums = materialize(periods.agg(F.sum("log_return").alias("move"), F.count("*").alias("returns")))
+    sums = materialize(
+        periods.agg(F.sum("log_return").alias("move"), F.count("*").alias("returns"))
+    )
     qualifies = (F.sum("returns") >= min_returns) & (F.max(F.abs(move)) > _SMALLEST_MOVE)
-    lengths = sums.groupBy("symbol").agg(F.when(qualifies, F.sqrt(F.sum(move * move))).alias("length"))
+    length = F.when(qualifies, F.sqrt(F.sum(move * move)))
+    lengths = sums.groupBy("symbol").agg(length.alias("length"))
     scaled = lookup(sums, lengths.dropna(), ["symbol"])
     return materialize(scaled.select("symbol", "period", (move / F.col("length")).alias("move")))
 
@@ -93,7 +96,9 @@ def comovement_groups(
     def local_groups(block: _Block) -> Iterator[pd.DataFrame]:
         symbols, linked = _adjacency(block, min_correlation)
         links = linked.sum(axis=1)
-        found = pd.DataFrame({"node": symbols, "neighbour": symbols[_roots(linked)], "links": links})
+        found = pd.DataFrame(
+            {"node": symbols, "neighbour": symbols[_roots(linked)], "links": links}
+        )
         yield found if block.on_diagonal else found[links > 0]
 
     edges = materialize(
@@ -123,11 +128,12 @@ def _reduce_blocks(
     rosters = seats.groupBy("tile").agg(F.sort_array(F.collect_list("symbol")).alias("roster"))
 
     cell = F.col("seat") * _PANEL_PERIODS + F.pmod("period", F.lit(_PANEL_PERIODS)).cast("int")
+    entry = F.struct(cell.alias("cells"), F.col("move").alias("moves"))
     panels = (
         moves.join(seats, "symbol")
         .groupBy("tile", floor_divide(F.col("period"), _PANEL_PERIODS).alias("day"))
-        .agg(F.collect_list(F.struct(cell.alias("cells"), F.col("move").alias("moves"))).alias("all"))
-        .select("tile", "day", "all.cells", "all.moves")
+        .agg(F.collect_list(entry).alias("entries"))
+        .select("tile", "day", "entries.cells", "entries.moves")
     )
 
     parts = rosters.unionByName(panels, allowMissingColumns=True)

@@ -118,14 +118,15 @@ def tier_dominance(snapshots: DataFrame) -> DataFrame:
         F.max(cap).alias("top_cap"),
     )
     total = F.col("total_cap")
-    day_total = F.max(F.when(F.col(TIER) == ALL_TIERS, total))
+    same_day = Window.partitionBy("snapshot_date")
+    day_total = F.max(F.when(F.col(TIER) == ALL_TIERS, total)).over(same_day)
     return totals.select(
         "snapshot_date",
         TIER,
         "coin_count",
         "total_cap",
         "total_volume",
-        percent_of(total, day_total.over(Window.partitionBy("snapshot_date"))).alias("cap_share_pct"),
+        percent_of(total, day_total).alias("cap_share_pct"),
         "top_ticker",
         percent_of(F.col("top_cap"), total).alias("top_share_pct"),
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import percent_of
+from tickloom.functions.numbers import percent_change
 from tickloom.functions.statistics import correlation, varies
 from tickloom.functions.times import MINUTE
 from tickloom.operators.canonical import minute_returns, with_returns
@@ -37,23 +37,30 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     time, price = F.col("event_timestamp"), F.col("price_usd")
     candidate = F.struct(price.alias("peak_price"), time.alias("peak_at"))
     peaked = Series.by_time(prices, ["symbol"], "event_timestamp").with_running(
-        peak=Running(F.max, candidate)
+        peak=Running(F.max, candidate, inclusive=False)
     )
-    drawdown = percent_of(F.col("peak.peak_price") - price, F.col("peak.peak_price"))
-    fall = F.struct(
-        drawdown.alias("max_drawdown_pct"),
-        "peak.peak_at",
-        "peak.peak_price",
-        time.alias("trough_at"),
-        price.alias("trough_price"),
-    )
-    deepest = F.min_by(F.when(drawdown > 0, fall), F.struct(-drawdown, time))
-    worst = peaked.groupBy("symbol").agg(deepest.alias("fall")).select("symbol", "fall.*")
 
-    regained = (time > F.col("trough_at")) & (price >= F.col("peak_price"))
-    per_coin = lookup(prices, worst, ["symbol"]).groupBy(*worst.columns)
-    recovered = per_coin.agg(F.min(F.when(regained, time)).alias("recovered_at"))
-    return recovered.fillna({"max_drawdown_pct": 0.0})
+    # The prices that follow one peak all lie below it, up to the one that regains it.
+    peak_price = F.col("peak.peak_price")
+    fall = F.struct(percent_change(price, peak_price).alias("change"), time, price)
+    episodes = peaked.groupBy("symbol", "peak").agg(
+        F.min(F.when(price < peak_price, fall)).alias("trough"),
+        F.min(F.when(price >= peak_price, time)).alias("recovered_at"),
+    )
+    episode = F.struct("peak", "trough", "recovered_at")
+    return (
+        episodes.groupBy("symbol")
+        .agg(F.min_by(episode, "trough").alias("worst"))
+        .select(
+            "symbol",
+            F.zeroifnull(-F.col("worst.trough.change")).alias("max_drawdown_pct"),
+            "worst.peak.peak_at",
+            "worst.peak.peak_price",
+            F.col("worst.trough.event_timestamp").alias("trough_at"),
+            F.col("worst.trough.price_usd").alias("trough_price"),
+            "worst.recovered_at",
+        )
+    )
 
 
 def return_quantiles(
@@ -66,7 +73,9 @@ def return_quantiles(
         F.count("*").alias("return_count"),
         estimates.alias("estimates"),
     )
-    quantiles = [F.col("estimates")[i].alias(f"q{percent:02}") for i, percent in enumerate(percents)]
+    quantiles = [
+        F.col("estimates")[i].alias(f"q{percent:02}") for i, percent in enumerate(percents)
+    ]
     return scopes.select("scope", "symbol", "return_count", *quantiles)
 
 

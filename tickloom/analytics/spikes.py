@@ -28,7 +28,8 @@ def price_spikes(
         F.min("price_usd").alias("min_price"),
         F.max("price_usd").alias("max_price"),
     )
-    spikes = windows.where(high > min_ratio * low).withColumn("range_pct", percent_change(high, low))
+    ranged = windows.withColumn("range_pct", percent_change(high, low))
+    spikes = ranged.where(high > min_ratio * low)
     return with_market_context(spikes, context, coins).select(
         *spikes.columns, "market_cap_rank", "market_cap", "daily_price_change_pct"
     )
@@ -39,7 +40,8 @@ def outlier_ticks(ticks: DataFrame, reach: int = 5, tolerance: float = 0.03) ->
     price, median = F.col("price_usd"), F.col("local_median")
 
     def neighbourhood(window: WindowSpec) -> dict[str, Column]:
-        return {"nearby": F.sort_array(F.collect_list(price).over(window.rowsBetween(-reach, reach)))}
+        nearby = F.collect_list(price).over(window.rowsBetween(-reach, reach))
+        return {"nearby": F.sort_array(nearby)}
 
     series = Series.by_sort(materialize(ticks), ["symbol"], ["event_timestamp", "seq"])
     surrounded = series.with_neighbours(neighbourhood, before=reach, after=reach)
@@ -48,7 +50,9 @@ def outlier_ticks(ticks: DataFrame, reach: int = 5, tolerance: float = 0.03) ->
     reason = F.when(price <= 0, "not_positive").when(
         F.abs(price - median) > tolerance * median, "far_from_median"
     )
-    judged = surrounded.withColumn("local_median", lower / 2 + upper / 2).withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).select(
-        "seq", "symbol", "event_timestamp", "price_usd", "local_median", "reason"
+    return (
+        surrounded.withColumn("local_median", lower / 2 + upper / 2)
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select("seq", "symbol", "event_timestamp", "price_usd", "local_median", "reason")
     )

@@ -39,9 +39,10 @@ def turnover_bars(trades: DataFrame, bar_dollars: int = 10_000) -> DataFrame:
     """Cut each coin's trades into bars of `bar_dollars` of turnover, without splitting a trade.
 
     Turnover is summed in whole units, because with doubles the bar that a trade falls in would
-    depend on the order of the additions. Sums beyond 1e22 dollars overflow and fail the job.
+    depend on the order of the additions. A trade too large to count in 38 digits, 1e22 dollars or
+    an amount of 1e19, is a bad print: it stays in its bar but adds no turnover.
     """
-    units = _amount_units("price_text") * _amount_units("quantity_text")
+    units = F.try_multiply(_amount_units("price_text"), _amount_units("quantity_text"))
     executed = _executed(trades.withColumn("units", units), "units")
     order = ["event_timestamp", "seq"]
     narrow = executed.select("symbol", *order, "price_usd", "units")

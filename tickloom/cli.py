@@ -32,6 +32,14 @@ _SHARED_ARGUMENTS = {
     "--bare": {"help": "trade logs hold only message bodies, without seq", "action": "store_true"},
 }
 
+_QUERY_OPTIONS = {
+    "start": {"help": "first time of a range", "type": datetime.fromisoformat},
+    "end": {"help": "first time after a range", "type": datetime.fromisoformat},
+    "symbols": {"help": "coins to show", "nargs": "+"},
+    "width": {"help": 'width of a bar, such as "15 minutes"'},
+    "train_until": {"help": "end of a model's training period", "type": datetime.fromisoformat},
+}
+
 
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Carry landed trade messages through ticks and lake files into the bar table."""
@@ -90,7 +98,11 @@ def compact(spark: SparkSession, args: Namespace) -> bool:
 
 def query(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made query on a dataset folder."""
-    result = ready_made_queries()[args.name](spark, args.dataset)
+    function = ready_made_queries()[args.name]
+    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} does not take: {', '.join(sorted(unknown))}")
+    result = function(spark, args.dataset, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -141,6 +153,8 @@ def _parser() -> ArgumentParser:
     arguments.add_argument("name", choices=ready_made_queries(), metavar="name")
     arguments.add_argument("dataset", help="folder with one <table>.parquet per table")
     arguments.add_argument("--output", help="new folder to write the result to, as Parquet")
+    for name, details in _QUERY_OPTIONS.items():
+        arguments.add_argument(f"--{name.replace('_', '-')}", **details)
 
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser

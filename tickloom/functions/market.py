@@ -41,4 +41,8 @@ def volatility_score(range_pct: Column, change_pct: Column) -> Column:
 
 def price_direction(price: Column, previous: Column) -> Column:
     """`up`, `down` or `flat` against the previous price; null without one."""
-    return F.when(price > previous, "up").when(price < previous, "down").when(price == previous, "flat")
+    return (
+        F.when(price > previous, "up")
+        .when(price < previous, "down")
+        .when(price == previous, "flat")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def varies(column: str) -> Column:
-    """Whether a group holds two different values. A variance can be tiny but not 0 if it doesn't."""
+    """Whether a group holds two different values, which a variance of about 0 leaves open."""
     return F.min(column) < F.max(column)
 
 

@@ -37,7 +37,7 @@ def parse_iso_date(text: Column) -> Column:
 
 def from_epoch_millis(millis: Column) -> Column:
     """The instant for epoch milliseconds from 1970 to 9999, else null."""
-    return F.when(millis.between(0, MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
+    return F.timestamp_millis(F.when(millis.between(0, MAX_EPOCH_MILLIS), millis))
 
 
 def iso_text(time: Column) -> Column:

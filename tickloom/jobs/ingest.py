@@ -80,10 +80,12 @@ def file_and_load(rows: DataFrame, lake: DailyLake, table: Table, skip_loaded: b
     """
     days, _ = run_together(lake.spark, lambda: _days_of(rows), lambda: lake.replace_days(rows))
     fresh = lake.read(days).unionByName(rows.where(snapshot_day().isNull()))
-    if skip_loaded and not table.is_empty():
+    may_be_loaded = skip_loaded and not table.is_empty()
+    if may_be_loaded:
         loaded = _on_days(table.read(), days).select(LOAD_KEY).distinct()
         fresh = materialize(lookup(fresh, loaded, LOAD_KEY, "left_anti"))
-    table.append(fresh, keep_together=LOAD_KEY)
+    if not (may_be_loaded and fresh.isEmpty()):
+        table.append(fresh, keep_together=LOAD_KEY)
     table_rows = table.read().count()
     log.info("%s now holds %d rows", table.path, table_rows)
     return Load(rows, fresh, table_rows)
@@ -98,9 +100,12 @@ def refile_days(lake: DailyLake, rows: DataFrame) -> DataFrame:
     old_days, new_days = lake.partitions(), lake.partitions_of(rows)
     lake.replace_days(rows)
     day = F.col("snapshot_date")
-    state = F.when(~day.isin(new_days), "kept").when(day.isin(old_days), "replaced").otherwise("added")
+    written = F.when(day.isin(old_days), "replaced").otherwise("added")
+    state = F.when(day.isin(new_days), written).otherwise("kept")
     per_day = lake.read().groupBy(day)
-    stock = per_day.agg(F.count("*").alias("row_count"), F.count_distinct("symbol").alias("symbols"))
+    stock = per_day.agg(
+        F.count("*").alias("row_count"), F.count_distinct("symbol").alias("symbols")
+    )
     return stock.withColumns({"state": state, "snapshot_date": snapshot_day()})
 
 

@@ -1,4 +1,4 @@
-"""Repairs and upkeep: replaying ticks, compacting bars, restating candles, quarantining messages."""
+"""Upkeep: replaying ticks, compacting bars, restating candles, quarantining messages."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, now_or
@@ -102,7 +102,7 @@ def refresh_marts(warehouse: Warehouse, raw: RawTables, refresh: Refresh = Refre
         partial(refresh_volatility_mart, warehouse, raw, refresh),
     )
 
-    def hours(name: str, mart: HourlyTable, bars, start: datetime | None) -> DataFrame:
+    def hours(name: str, mart: HourlyTable, bars: Column, start: datetime | None) -> DataFrame:
         hour = F.date_trunc("hour", mart.time).alias("mart_hour")
         stored = mart.read().groupBy(F.lit(name).alias("mart"), hour)
         rewritten = F.lit(True) if start is None else F.col("mart_hour") > start - HOUR
@@ -114,7 +114,9 @@ def refresh_marts(warehouse: Warehouse, raw: RawTables, refresh: Refresh = Refre
     )
 
 
-def refresh_warehouse(warehouse: Warehouse, raw: RawTables, refresh: Refresh = Refresh()) -> DataFrame:
+def refresh_warehouse(
+    warehouse: Warehouse, raw: RawTables, refresh: Refresh = Refresh()
+) -> DataFrame:
     """Refresh the marts, run all assertions and return one summary row per model.
 
     Failed assertions neither stop the run nor remove rows. The full report is kept in
@@ -134,7 +136,8 @@ def refresh_warehouse(warehouse: Warehouse, raw: RawTables, refresh: Refresh = R
         for name, rows in models.items()
     ]
     report = reduce(DataFrame.unionByName, reports)
-    warehouse.assertion_report.overwrite(report.withColumn("refreshed_at", F.lit(now_or(refresh.now))))
+    refreshed_at = F.lit(now_or(refresh.now))
+    warehouse.assertion_report.overwrite(report.withColumn("refreshed_at", refreshed_at))
     per_model = warehouse.assertion_report.read().groupBy("model", "row_count")
     return per_model.agg(
         F.count("*").alias("assertions"),

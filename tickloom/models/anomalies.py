@@ -35,7 +35,7 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = 5.0, min_bars: int =
         "record_count": F.col("record_count"),
     }
     measured = materialize(with_returns(bars).withColumns(figures).select(*BAR_KEY, *figures))
-    # Roots and logarithms make the skewed sizes roughly normal. A swapped high and low stays negative.
+    # Roots and logarithms make the sizes roughly normal. A swapped high and low stays negative.
     signals = measured.withColumns(
         {
             "return": F.sqrt(F.abs("return_pct")),
@@ -72,7 +72,10 @@ def _robust_score(value: Column, deciles: Column) -> Column:
 
 def _correlations(scores: DataFrame) -> DataFrame:
     capped = scores.withColumns(
-        {name: F.greatest(F.least(name, F.lit(_SCORE_CAP)), F.lit(-_SCORE_CAP)) for name in _SIGNALS}
+        {
+            name: F.greatest(F.least(name, F.lit(_SCORE_CAP)), F.lit(-_SCORE_CAP))
+            for name in _SIGNALS
+        }
     )
 
     def correlation(first: Column, second: Column) -> Column:

@@ -48,8 +48,9 @@ def _top_eigenvector(
         state = materialize(_extend(state, by_symbol, by_period))
         products = _inner_products(state, size=min(step + 1, 3))
         eigenvalue, weights = _best_blend(products["vectors"], products["mixed"])
-        residual_square = weights @ products["images"] @ weights - eigenvalue**2
-        if residual_square <= (tolerance * eigenvalue) ** 2:
+        residual = _blend("images", weights) - eigenvalue * _blend("vectors", weights)
+        (residual_length,) = state.agg(F.sqrt(F.sum(residual**2))).first()
+        if residual_length <= tolerance * eigenvalue:
             sign = 1 if weights @ products["sums"] >= 0 else -1
             return state.select(
                 "symbol",
@@ -59,7 +60,7 @@ def _top_eigenvector(
         kept = [weights, [0.0, *weights[1:]]] if step else [weights]
         state = state.select(
             "symbol",
-            (_blend("images", weights) - eigenvalue * _blend("vectors", weights)).alias("probe"),
+            residual.alias("probe"),
             F.array(*(_blend("vectors", blend) for blend in kept)).alias("vectors"),
             F.array(*(_blend("images", blend) for blend in kept)).alias("images"),
         )
@@ -90,7 +91,6 @@ def _inner_products(state: DataFrame, size: int) -> dict[str, np.ndarray]:
     totals = state.agg(
         matrix("vectors", "vectors").alias("vectors"),
         matrix("vectors", "images").alias("mixed"),
-        matrix("images", "images").alias("images"),
         sums(F.lit(1.0), "vectors").alias("sums"),
         F.count("*").alias("coins"),
     )

@@ -6,7 +6,6 @@ share of the likelihood needs no other day.
 """
 
 from collections.abc import Iterator
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,9 @@ MAX_PERSISTENCE = 0.999
 _COARSE_STEP = 5
 _FINE_STEP = 1
 
-_DAY_FITS = "symbol string, day date, alpha double, beta double, log_likelihood double, variance double"
+_DAY_FITS = (
+    "symbol string, day date, alpha double, beta double, log_likelihood double, variance double"
+)
 
 
 def garch_volatility(returns: DataFrame, min_returns: int = 50) -> DataFrame:
@@ -43,8 +44,10 @@ def garch_volatility(returns: DataFrame, min_returns: int = 50) -> DataFrame:
     coins = totals.where((F.col("return_count") >= min_returns) & (F.col("mean_square") > 0))
 
     everywhere = _grid(F.lit(0), F.lit(99), _COARSE_STEP)
-    coarse = materialize(_best_fit(days, coins.withColumns({"alphas": everywhere, "betas": everywhere})))
-    nearby = coarse.select(*coins.columns, _around("alpha").alias("alphas"), _around("beta").alias("betas"))
+    coarse = _best_fit(days, coins.withColumns({"alphas": everywhere, "betas": everywhere}))
+    nearby = materialize(coarse).select(
+        *coins.columns, _around("alpha").alias("alphas"), _around("beta").alias("betas")
+    )
     return _best_fit(days, nearby)
 
 
@@ -62,7 +65,9 @@ def _best_fit(days: DataFrame, coins: DataFrame) -> DataFrame:
 
     def from_zero(beta: Column) -> Column:
         return F.aggregate(
-            "squares", F.lit(0.0), lambda total, square: beta * total + square - F.col("mean_square")
+            "squares",
+            F.lit(0.0),
+            lambda total, square: beta * total + square - F.col("mean_square"),
         )
 
     def opening(beta: Column, index: Column) -> Column:
@@ -91,7 +96,8 @@ def _fit_days(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         fits = [_fit_day(day) for day in frame.itertuples()]
         keys = frame.loc[frame.index.repeat([len(fit["alpha"]) for fit in fits]), ["symbol", "day"]]
-        yield keys.assign(**{name: np.concatenate([*map(itemgetter(name), fits)]) for name in fits[0]})
+        columns = {name: np.concatenate([fit[name] for fit in fits]) for name in fits[0]}
+        yield keys.assign(**columns)
 
 
 def _fit_day(day) -> dict[str, np.ndarray]:

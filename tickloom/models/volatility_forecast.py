@@ -33,11 +33,10 @@ def forecast_hourly_volatility(
     """
     hours = returns.groupBy("symbol", floor_time("event_timestamp", HOUR).alias("window_hour"))
     volatility = F.when(F.count("*") >= min_returns, 100 * root_mean_square("log_return"))
-    cases = materialize(
-        hours.agg(volatility.alias("actual_vol_pct"), F.log(volatility + _CALM).alias("level")).dropna()
-    )
+    measured = hours.agg(volatility.alias("actual_vol_pct")).dropna()
+    cases = materialize(measured.withColumn("level", F.log(F.col("actual_vol_pct") + _CALM)))
     in_training = F.col("window_hour") < F.lit(as_utc(train_until))
-    median = exact_median(cases.where(in_training), [], "actual_vol_pct", "median").first()["median"]
+    (median,) = exact_median(cases.where(in_training), [], "actual_vol_pct", "median").first()
     baseline = median or 0.0
 
     features = materialize(_with_features(cases, first_level=math.log(baseline + _CALM)))

@@ -82,7 +82,9 @@ def candle_table(
 
 def price_change_ranking(latest_snapshots: DataFrame) -> DataFrame:
     """All coins, ranked by their 24-hour price change; those without one come last."""
-    changes = latest_snapshots.select("ticker", "name", "snapshot_date", "price_usd", "price_change")
+    changes = latest_snapshots.select(
+        "ticker", "name", "snapshot_date", "price_usd", "price_change"
+    )
     return Series.by_sort(changes, [], [F.desc("price_change"), "ticker"]).with_position()
 
 

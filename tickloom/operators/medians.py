@@ -5,17 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import BLOCK, Series
+from tickloom.operators.series import BLOCK, Series, block_rows
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per key, the middle value or the mean of the middle two, as column `name`; nulls are skipped.
+    """Per key, the middle value or the mean of the middle two, as column `name`.
 
-    Spark's own `median` gathers a group's distinct values in the memory of one task. Here they are
-    counted and sorted into blocks, the block totals tell which blocks hold the middle, and only
-    those are looked into. The keys must not be null.
+    Null values are skipped, and the keys must not be null. Spark's own `median` gathers a group's
+    values in the memory of one task, so it is used only after all groups have measured small.
     """
-    counts = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    rows = rows.dropna(subset=[value])
+    (largest,) = rows.groupBy(*keys).count().agg(F.zeroifnull(F.max("count"))).first()
+    if largest <= block_rows(rows.sparkSession):
+        return rows.groupBy(*keys).agg(F.median(value).alias(name))
+    return _middle_values(rows, keys, value).groupBy(*keys).agg(F.avg(value).alias(name))
+
+
+def _middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Sort the counted values into blocks, and look only into the blocks that hold the middle."""
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_count"))
     values = Series.by_sort(counts, keys, [value]).rows
 
     # An entry spans (before, before + count]; it is a middle one if half the total touches that.
@@ -32,9 +40,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     ).where(holds_middle)
 
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(value)
-    middle_values = (
+    return (
         values.join(middle_blocks.drop("_count"), [*keys, BLOCK])
         .withColumn("_before", before + F.sum(count).over(in_block) - count)
         .where(holds_middle)
     )
-    return middle_values.groupBy(*keys).agg(F.avg(value).alias(name))

@@ -21,7 +21,8 @@ def keep_greatest(
     rank = F.struct(*ranking)
     winner = F.max_by(F.struct(*ranking, *carry), rank) if carry else F.max(rank)
     named = [total.alias(name) for name, total in totals.items()]
-    return rows.groupBy(*keys).agg(winner.alias("winner"), *named).select(*keys, "winner.*", *totals)
+    groups = rows.groupBy(*keys).agg(winner.alias("winner"), *named)
+    return groups.select(*keys, "winner.*", *totals)
 
 
 def top_rows(

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_divide
@@ -28,9 +28,14 @@ _LENT = "_lent"
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
+def block_rows(spark: SparkSession) -> int:
+    """How many rows of one key may be brought together in one task."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 @dataclass(frozen=True)
 class Running:
-    """An aggregate from the start of a series to each row, or with `inclusive` off, to the row before.
+    """An aggregate over all of a series' earlier rows and, if `inclusive`, the row itself.
 
     `aggregate` must also combine its own partial results, as sum, product, min and max do.
     """
@@ -52,7 +57,7 @@ class Series:
     def by_time(
         cls, rows: DataFrame, keys: Sequence[str], time: str, width: timedelta = DAY
     ) -> "Series":
-        """Cut by the calendar, at no cost. For one row per key and step of a clock, such as bars."""
+        """Cut by the calendar, at no cost. For one row per key and clock step, such as bars."""
         return cls(rows.withColumn(BLOCK, period_number(time, width)), keys, time)
 
     @classmethod
@@ -64,10 +69,10 @@ class Series:
         The sort samples `rows` before it shuffles them, so materialize them first if their last
         step is costly. The result is materialized, because a second sort could cut elsewhere.
         """
-        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         placed = materialize(ranges.withColumn(_PLACE, F.monotonically_increasing_id()))
-        return cls(placed.withColumn(BLOCK, floor_divide(F.col(_PLACE), block_rows)), keys, _PLACE)
+        block = floor_divide(F.col(_PLACE), block_rows(rows.sparkSession))
+        return cls(placed.withColumn(BLOCK, block), keys, _PLACE)
 
     def with_neighbours(self, columns: WindowColumns, before: int = 0, after: int = 0) -> DataFrame:
         """Add window `columns` that look at most `before` rows back and `after` rows ahead."""
@@ -113,7 +118,9 @@ class Series:
         copies = edges.withColumn("_reached", reached).withColumn(BLOCK, F.explode("_reached"))
         return copies.drop("_depth", "_reached")
 
-    def _evaluate(self, rows: DataFrame, lent: list[DataFrame], columns: WindowColumns) -> DataFrame:
+    def _evaluate(
+        self, rows: DataFrame, lent: list[DataFrame], columns: WindowColumns
+    ) -> DataFrame:
         rows = rows.withColumn(_LENT, F.lit(False))
         for extra in lent:
             rows = rows.unionByName(extra.withColumn(_LENT, F.lit(True)), allowMissingColumns=True)

@@ -79,4 +79,4 @@ def decaying_sums(
         for name, decay in decays.items()
     }
     helpers = [BLOCK, "_index", "_chunk", "_step", "_opening"]
-    return from_zero.join(openings, chunk).withColumns(corrected).drop(*helpers)
+    return from_zero.join(openings, chunk, "left").withColumns(corrected).drop(*helpers)

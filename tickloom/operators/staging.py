@@ -47,5 +47,8 @@ def stage_candles(candles: DataFrame) -> DataFrame:
 
 def _clean(rows: DataFrame, schema: StructType, price: str) -> DataFrame:
     usable = rows.where(F.col("symbol").isNotNull() & is_usable_price(F.col(price)))
-    numbers = {name: finite(F.col(name)) for name in schemas.double_columns(schema) if name != price}
-    return usable.withColumns({"symbol": F.upper("symbol"), **numbers})
+    others = [name for name in schemas.double_columns(schema) if name != price]
+    # A symbol that provably is not null spares later joins their inferred null checks. Those would
+    # make two uses of one scan differ, and Spark would then run it twice.
+    symbol = F.coalesce(F.upper("symbol"), F.lit(""))
+    return usable.withColumns({"symbol": symbol, **{name: finite(F.col(name)) for name in others}})

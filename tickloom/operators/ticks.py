@@ -31,7 +31,8 @@ def with_tick_outcome(messages: DataFrame) -> DataFrame:
     outcome = F.when(F.col("tick").isNull(), "bad_json")
     for field in TICK_FIELDS:
         outcome = outcome.when(F.col(field).isNull(), f"bad_{field}")
-    return _decode(messages).select(*messages.columns, outcome.otherwise("accepted").alias("outcome"))
+    judged = _decode(messages).withColumn("outcome", outcome.otherwise("accepted"))
+    return judged.select(*messages.columns, "outcome")
 
 
 def well_formed_ticks(messages: DataFrame, untimed_at_epoch: bool = False) -> DataFrame:

@@ -49,7 +49,9 @@ def trade_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def tick_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The tick topic's messages by hour and outcome, to show what the bar stream skips."""
-    return feed_audits.outcomes_by_hour(with_tick_outcome(Inputs(spark, folder).read("tick_messages")))
+    return feed_audits.outcomes_by_hour(
+        with_tick_outcome(Inputs(spark, folder).read("tick_messages"))
+    )
 
 
 def bar_file_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,13 +20,15 @@ def forecast_hourly_volatility(
     spark: SparkSession, folder: str, train_until: datetime = DEFAULT_TRAIN_UNTIL
 ) -> DataFrame:
     """Forecast and actual volatility for every coin and hour after the training period."""
-    return volatility_forecast.forecast_hourly_volatility(Inputs(spark, folder).returns(), train_until)
+    return volatility_forecast.forecast_hourly_volatility(
+        Inputs(spark, folder).returns(), train_until
+    )
 
 
 def predict_bar_direction(
     spark: SparkSession, folder: str, train_until: datetime = DEFAULT_TRAIN_UNTIL
 ) -> DataFrame:
-    """The chance of a higher next close, and the outcome, for every bar after the training period."""
+    """The chance of a higher next close, and the outcome, for every bar after training."""
     return direction.predict_bar_direction(Inputs(spark, folder).prices(), train_until)
 
 

@@ -9,7 +9,8 @@ WITH counts AS (
         count(*) FILTER (market_cap_category IS NULL) AS "market_cap_category not_null",
         count(*) FILTER (symbol NOT IN (SELECT upper(ticker) FROM coins))
             AS "symbol accepted_values",
-        count(*) FILTER (market_cap_category NOT IN ('large_cap', 'mid_cap', 'small_cap', 'micro_cap'))
+        count(*) FILTER (market_cap_category
+                NOT IN ('large_cap', 'mid_cap', 'small_cap', 'micro_cap'))
             AS "market_cap_category accepted_values",
         count(*) FILTER (price_usd NOT BETWEEN 0.001 AND 1e7) AS "price_usd between",
         count(*) FILTER (market_cap NOT BETWEEN 0 AND 1e13) AS "market_cap between",

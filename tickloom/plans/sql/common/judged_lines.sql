@@ -27,6 +27,7 @@ SELECT object_path, doc ->> 'symbol' AS symbol, n, t,
         WHEN json_type(doc, '$.symbol') IS DISTINCT FROM 'VARCHAR' THEN 'bad_symbol'
         ELSE coalesce('bad_' || list_filter(names, lambda name, place:
             if(place <= 8, n[place] IS NULL, t[place - 8] IS NULL)
-            AND (texts[place] IS NOT NULL OR name IN ('price_usd', 'event_timestamp')))[1], 'loaded')
+            AND (texts[place] IS NOT NULL OR name IN ('price_usd', 'event_timestamp'))
+        )[1], 'loaded')
     END AS outcome
 FROM typed

@@ -7,7 +7,8 @@ WITH documents AS (
         doc ->> '$.data.s' AS s, doc ->> '$.data.p' AS p, doc ->> '$.data.q' AS q,
         doc ->> '$.data.t' AS id_text, doc ->> '$.data.T' AS time_text,
         list_transform([p, q, id_text, time_text], lambda x:
-            CASE WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(x AS DOUBLE))
+            CASE WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                AND isfinite(try_cast(x AS DOUBLE))
                 THEN try_cast(x AS DOUBLE) END) AS numbers
     FROM documents
 )
@@ -17,7 +18,8 @@ SELECT seq, received_at, pair, coin_id AS symbol, p AS price_text, q AS quantity
     CASE WHEN numbers[3] = floor(numbers[3]) THEN try_cast(id_text AS BIGINT) END AS trade_id,
     CASE WHEN numbers[4] = floor(numbers[4]) AND numbers[4] BETWEEN 0 AND 253402300799999
         THEN numbers[4]::BIGINT END AS trade_ms,
-    CASE WHEN json_type(doc, '$.data.m') = 'BOOLEAN' THEN (doc ->> '$.data.m') = 'true' END AS seller,
+    CASE WHEN json_type(doc, '$.data.m') = 'BOOLEAN'
+        THEN (doc ->> '$.data.m') = 'true' END AS seller,
     CASE
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
         WHEN coalesce(s, '') = '' OR coalesce(p, '') = '' THEN 'missing_field'

@@ -6,7 +6,8 @@ WITH documents AS (
     SELECT * EXCLUDE (body, doc), coalesce(json_type(doc) = 'ARRAY', false) AS usable,
         list_transform(json_extract(doc, '$[*]'), lambda element:
             list_transform(json_extract_string(element, '$[*]'), lambda x: CASE
-                WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(x AS DOUBLE))
+                WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                    AND isfinite(try_cast(x AS DOUBLE))
                 THEN try_cast(x AS DOUBLE) END)) AS elements
     FROM documents
 )

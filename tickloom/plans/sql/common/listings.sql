@@ -12,7 +12,8 @@ SELECT snapshot_date, coin_id,
         json_extract_string(listing, ['current_price', 'market_cap', 'total_volume',
             'price_change_percentage_24h', 'market_cap_rank', 'fully_diluted_valuation']),
         lambda x: CASE
-            WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(x AS DOUBLE))
+            WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                AND isfinite(try_cast(x AS DOUBLE))
             THEN try_cast(x AS DOUBLE) ELSE 0 END) AS numbers
 FROM objects JOIN coins ON coin_id = (listing ->> 'id')
 QUALIFY 1 = row_number() OVER (PARTITION BY snapshot_date, coin_id

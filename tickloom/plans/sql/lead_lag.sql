@@ -4,7 +4,8 @@ WITH busiest AS (
     SELECT symbol FROM bars GROUP BY symbol
     ORDER BY sum(coalesce(record_count, 0)) DESC, symbol LIMIT 1
 ), led AS (
-    SELECT *, unnest(range(-5, 6))::INT AS lag_minutes FROM minute_returns JOIN busiest USING (symbol)
+    SELECT *, unnest(range(-5, 6))::INT AS lag_minutes
+    FROM minute_returns JOIN busiest USING (symbol)
 )
 SELECT own.symbol, lag_minutes, led.symbol AS leader, count(*) AS pairs,
     CASE WHEN count(DISTINCT own.log_return) > 1 AND count(DISTINCT led.log_return) > 1

@@ -2,11 +2,13 @@
 -- uses: bars
 WITH widened AS (
     SELECT *, unnest([5, 60, 1440]) AS width_minutes,
-        CASE WHEN record_count > 0 AND avg_price + price_stddev IS NOT NULL THEN record_count END AS n
+        CASE WHEN record_count > 0 AND avg_price + price_stddev IS NOT NULL
+            THEN record_count END AS n
     FROM bars
 ), placed AS (
     SELECT *, to_minutes(width_minutes)
-        + time_bucket(to_minutes(width_minutes), event_timestamp - INTERVAL 1 MICROSECOND) AS period_end
+        + time_bucket(to_minutes(width_minutes), event_timestamp - INTERVAL 1 MICROSECOND)
+        AS period_end
     FROM widened
 ), centred AS (
     SELECT *, sum(n * avg_price) OVER period / sum(n) OVER period AS mean

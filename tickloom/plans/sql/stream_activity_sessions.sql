@@ -5,7 +5,8 @@ WITH marked AS (
         > lag(event_timestamp) OVER (PARTITION BY symbol ORDER BY event_timestamp, seq) AS starts
     FROM ticks
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY symbol ORDER BY event_timestamp, seq) AS burst
+    SELECT *,
+        count(*) FILTER (starts) OVER (PARTITION BY symbol ORDER BY event_timestamp, seq) AS burst
     FROM marked
 )
 SELECT symbol, min(event_timestamp) AS first_at, max(event_timestamp) AS last_at, count(*) AS ticks,

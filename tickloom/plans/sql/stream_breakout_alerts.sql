@@ -8,7 +8,8 @@ WITH priced AS (
     FROM priced GROUP BY ALL
 )
 SELECT DISTINCT ON (symbol, window_start, direction) symbol, window_start,
-    CASE WHEN price_usd > 1.005 * prior_high THEN 'up' WHEN price_usd < 0.995 * prior_low THEN 'down'
+    CASE WHEN price_usd > 1.005 * prior_high THEN 'up'
+        WHEN price_usd < 0.995 * prior_low THEN 'down'
     END AS direction,
     seq, event_timestamp, price_usd, prior_low, prior_high
 FROM priced JOIN ranges USING (symbol, window_start)

@@ -1,7 +1,8 @@
 -- Closed minute bars with the latest snapshot of their ticker.
 -- uses: ticks, latest_snapshots
 WITH minutes AS (
-    SELECT upper(symbol) AS symbol, date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE AS bar_end,
+    SELECT upper(symbol) AS symbol,
+        date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE AS bar_end,
         arg_max(price_usd, seq) AS closing, count(*) AS record_count
     FROM ticks GROUP BY ALL
 )

@@ -1,7 +1,8 @@
 -- Closed hours of the minute bars with a positive close.
 -- uses: ticks
 WITH minutes AS (
-    SELECT upper(symbol) AS symbol, date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE AS bar_end,
+    SELECT upper(symbol) AS symbol,
+        date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE AS bar_end,
         avg(price_usd) AS mean, stddev_pop(price_usd) AS deviation,
         min(price_usd) AS low, max(price_usd) AS high
     FROM ticks GROUP BY ALL HAVING arg_max(price_usd, seq) > 0

@@ -18,7 +18,9 @@ def publish_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a tick for every well-formed trade, and read the topic back."""
     inputs, work = Inputs(spark, folder), scratch_folder(spark, "ticks")
     topic = FolderTopic(spark, f"{work}/topic")
-    publisher = lane.tick_publisher(inputs.stream("trade_messages"), inputs.read("coin_pairs"), topic)
+    publisher = lane.tick_publisher(
+        inputs.stream("trade_messages"), inputs.read("coin_pairs"), topic
+    )
     drain(publisher, f"{work}/progress")
     return decode_ticks(topic.read())
 

@@ -47,7 +47,9 @@ def build_volatility_mart(spark: SparkSession, folder: str) -> DataFrame:
 def price_mart_by_spelling(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched-price mart without the coin dictionary: only equal spellings match."""
     inputs = Inputs(spark, folder)
-    return marts.price_mart(inputs.staged_bars(), inputs.staged_markets(), inputs.coins(), "literal")
+    return marts.price_mart(
+        inputs.staged_bars(), inputs.staged_markets(), inputs.coins(), "literal"
+    )
 
 
 def volatility_mart_by_spelling(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +67,7 @@ def warehouse_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_feeds_to_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """Run trade messages and candle responses into an empty warehouse, and read its volatility mart."""
+    """Run both raw feeds into an empty warehouse, and read its volatility mart."""
     inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
     lane = StreamLane(inputs.stream("trade_messages"), inputs.read("coin_pairs"), warehouse)
     feeds_to_volatility(warehouse, lane, inputs.read("candle_responses"), inputs.coins())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, MINUTE, SECOND, floor_time
@@ -16,6 +16,8 @@ from tickloom.operators.responses import (
 from tickloom.operators.series import Running, Series
 from tickloom.session import materialize
 
+_MASK_BITS = 64
+
 
 def outcomes_by_hour(messages: DataFrame) -> DataFrame:
     """How many messages had each `outcome` in each hour of arrival, and the first of them."""
@@ -59,7 +61,8 @@ def market_response_audit(responses: DataFrame, coins: DataFrame) -> DataFrame:
     )
     listings = tracked_listings(responses, coins).groupBy("snapshot_date")
     listed = listings.agg(
-        F.count("*").alias("listed_coins"), F.count_if(F.col("price_usd") <= 0).alias("unpriced_coins")
+        F.count("*").alias("listed_coins"),
+        F.count_if(F.col("price_usd") <= 0).alias("unpriced_coins"),
     )
     tracked = coins.agg(F.count("*")).scalar()
     audit = outcomes.join(listed, "snapshot_date", "left").fillna(0)
@@ -68,7 +71,9 @@ def market_response_audit(responses: DataFrame, coins: DataFrame) -> DataFrame:
 
 def bar_file_audit(lines: DataFrame) -> DataFrame:
     """Lake lines by outcome, `loaded` or the reason for rejection, with the files they are in."""
-    judged = parse_bar_lines(lines).select("source_file", F.coalesce("reason", F.lit("loaded")).alias("outcome"))
+    judged = parse_bar_lines(lines).select(
+        "source_file", F.coalesce("reason", F.lit("loaded")).alias("outcome")
+    )
     return judged.groupBy("outcome").agg(
         F.count("*").alias("lines"),
         F.count_distinct("source_file").alias("files"),
@@ -101,16 +106,35 @@ def late_tick_audit(ticks: DataFrame, allowances: Sequence[int] = (10, 60, 600))
 
 
 def trade_id_gaps(trades: DataFrame) -> DataFrame:
-    """Ranges of trade ids that are missing between each pair's least and greatest id."""
-    ids = trades.select("pair", "symbol", "trade_id").dropna().distinct()
-    paired = Series.by_sort(ids, ["pair"], ["trade_id"]).with_neighbours(
-        lambda window: {"previous_id": F.lag("trade_id").over(window)}, before=1
+    """Ranges of trade ids that are missing between each pair's least and greatest id.
+
+    Ids are nearly dense, so they are folded into 64-bit masks before the shuffle, and only the
+    unbroken runs in those masks are sorted.
+    """
+    trade_id, seen = F.col("trade_id"), F.col("seen")
+    bit = trade_id.bitwiseAND(_MASK_BITS - 1)
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    identified = trades.where(trade_id.isNotNull())
+    masks = identified.groupBy("pair", "symbol", (trade_id - bit).alias("base")).agg(
+        F.bit_or(flag).alias("seen")
+    )
+
+    def ids_without(neighbours: Column) -> Column:
+        edges = seen.bitwiseAND(F.bitwise_not(neighbours))
+        bits = F.filter(F.lit(list(range(_MASK_BITS))), lambda bit: F.getbit(edges, bit) == 1)
+        return F.transform(bits, lambda bit: F.col("base") + bit)
+
+    bounds = F.arrays_zip(
+        ids_without(F.shiftleft(seen, 1)), ids_without(F.shiftrightunsigned(seen, 1))
+    )
+    runs = masks.select("pair", "symbol", F.inline(bounds).alias("first_id", "last_id"))
+    paired = Series.by_sort(runs, ["pair"], ["first_id"]).with_neighbours(
+        lambda window: {"first_missing": F.lag("last_id").over(window) + 1}, before=1
     )
-    first_missing, next_seen = F.col("previous_id") + 1, F.col("trade_id")
-    return paired.where(first_missing < next_seen).select(
+    return paired.where(F.col("first_missing") < F.col("first_id")).select(
         "pair",
         "symbol",
-        first_missing.alias("first_missing"),
-        (next_seen - 1).alias("last_missing"),
-        F.try_subtract(next_seen, first_missing).alias("missing_trades"),
+        "first_missing",
+        (F.col("first_id") - 1).alias("last_missing"),
+        F.try_subtract("first_id", "first_missing").alias("missing_trades"),
     )

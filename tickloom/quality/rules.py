@@ -32,7 +32,7 @@ def between(low: float, high: float, *columns: str) -> list[Rule]:
 
 
 def accepted_values(column: str, values: Sequence[str] | DataFrame) -> list[Rule]:
-    """The column must be null or one of `values`: a short list, or a one-column table of any size."""
+    """The column must be null or one of `values`: a short list, or a table of one column."""
     if not isinstance(values, DataFrame):
         return [Rule(column, "accepted_values", F.count_if(~F.col(column).isin(*values)))]
     flag = f"{column}_accepted"

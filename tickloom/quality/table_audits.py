@@ -57,7 +57,9 @@ def bar_consistency_audit(staged_bars: DataFrame) -> DataFrame:
         "out_of_range": F.sum(F.when(reduce(or_, outside), copies).otherwise(0)),
         "bad_windows": F.sum(F.when(wrong_window, copies).otherwise(0)),
     }
-    minutes = versions.groupBy(*BAR_KEY).agg(*(total.alias(name) for name, total in figures.items()))
+    minutes = versions.groupBy(*BAR_KEY).agg(
+        *(total.alias(name) for name, total in figures.items())
+    )
     days = minutes.groupBy("symbol", F.to_date(time).alias("event_date"))
     return days.agg(*(F.sum(name).alias(name) for name in figures))
 
@@ -92,7 +94,7 @@ def bar_gaps(staged_bars: DataFrame) -> DataFrame:
 def source_freshness(
     staged_bars: DataFrame, staged_markets: DataFrame, staged_candles: DataFrame, coins: DataFrame
 ) -> DataFrame:
-    """Per ticker, its newest bar, snapshot and candle, and how far each trails the newest of all."""
+    """Each ticker's newest bar, snapshot and candle, and how far they trail the newest of all."""
     clocks = {
         "last_bar_at": (staged_bars, "event_timestamp"),
         "last_snapshot_date": (staged_markets, "snapshot_date"),

@@ -17,7 +17,9 @@ BOOLEAN = T.BooleanType()
 BINARY = T.BinaryType()
 
 
-def declare(*bases: T.StructType, required: Sequence[str] = (), **columns: T.DataType) -> T.StructType:
+def declare(
+    *bases: T.StructType, required: Sequence[str] = (), **columns: T.DataType
+) -> T.StructType:
     """A schema of the fields of `bases` followed by `columns`, nullable unless `required`."""
     added = [T.StructField(name, kind, name not in required) for name, kind in columns.items()]
     return T.StructType([field for base in bases for field in base] + added)

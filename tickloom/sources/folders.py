@@ -29,7 +29,9 @@ def partition_values(spark: SparkSession, path: str, columns: Sequence[str]) ->
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder; 0 if it is missing."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
 
 
 def _is_data(name: str) -> bool:

@@ -44,7 +44,9 @@ def read_trade_messages(spark: SparkSession, landing: str, streaming: bool = Fal
     return reader.schema(schemas.TRADE_MESSAGES).json(f"{landing}/trades", mode="FAILFAST")
 
 
-def read_bare_trade_messages(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
+def read_bare_trade_messages(
+    spark: SparkSession, landing: str, streaming: bool = False
+) -> DataFrame:
     """Feed messages logged as they came, one body per line.
 
     They count as received when their file was written. They have no seq, so bars made from them

@@ -113,6 +113,8 @@ class Table:
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows that are not stored yet, so that repeating a load adds nothing twice."""
+        if rows.isEmpty():
+            return
         if not self.is_empty():
             rows = self._conform(rows).exceptAll(self.read(self.partitions_of(rows)))
         self.append(rows)

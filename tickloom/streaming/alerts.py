@@ -49,7 +49,7 @@ def price_levels(ticks: DataFrame) -> DataFrame:
 
 
 def first_breakouts(levels: DataFrame, above: float = 1.005, below: float = 0.995) -> DataFrame:
-    """Per minute, the first tick over `above` times the prior high or under `below` times the low."""
+    """Each minute's first tick over `above` times the prior high, and under `below` its low."""
     level = F.col("level")
     ranges = levels.where(level.isNull()).select(
         *_MINUTE_KEY, F.col("low").alias("prior_low"), F.col("high").alias("prior_high")

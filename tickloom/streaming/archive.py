@@ -28,7 +28,9 @@ class TradeArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.trades = HourlyTable(spark, f"{path}/trades", schemas.ARCHIVED_TRADES, cluster_by="pair")
+        self.trades = HourlyTable(
+            spark, f"{path}/trades", schemas.ARCHIVED_TRADES, cluster_by="pair"
+        )
         self.id_ranges = Table(spark, f"{path}/id_ranges", _ID_RANGES, cluster_by=["pair"])
 
     def writer(self, trades: DataFrame) -> DataStreamWriter:
@@ -38,7 +40,9 @@ class TradeArchive:
     def add(self, delivery: DataFrame) -> None:
         """Append the first copy of each trade that the archive lacks."""
         ranges = broadcast_if_small(_id_ranges(delivery))
-        fresh = first_deliveries(delivery, ["price_usd", "event_timestamp"]).withColumns(_identity())
+        fresh = first_deliveries(delivery, ["price_usd", "event_timestamp"]).withColumns(
+            _identity()
+        )
         if hours := self.hours_to_search(ranges):
             stored = self.trades.read(hours).withColumns(_identity())
             known = _overlapping(stored, "number", "number", ranges)

@@ -94,5 +94,6 @@ class StreamLane:
     def start(self, interval: str) -> list[StreamingQuery]:
         """Keep all stages running, each looking for new input every `interval`."""
         return [
-            keep_running(writer, checkpoint, interval) for checkpoint, writer in self._stages.items()
+            keep_running(writer, checkpoint, interval)
+            for checkpoint, writer in self._stages.items()
         ]
