@@ -117,6 +117,19 @@ def test_volatility_forecast_beats_the_median_on_later_hours(spark, sample):
     assert model_error <= 0.9 * baseline_error
 
 
+def test_a_bad_print_in_training_hardly_moves_the_forecasts(spark, sample):
+    prices = Inputs(spark, sample).prices()
+    (first_minute,) = records(prices.agg(F.min("event_timestamp").alias("time")))
+    factor_of_error = F.when(F.col("event_timestamp") == first_minute["time"], 1000).otherwise(1)
+    misprinted = prices.withColumn("price_usd", F.col("price_usd") * factor_of_error)
+
+    def mean_forecast(rows):
+        result = volatility_forecast.forecast_hourly_volatility(minute_returns(rows), TRAIN_UNTIL)
+        return result.agg(F.avg("predicted_vol_pct")).first()[0]
+
+    assert mean_forecast(misprinted) == pytest.approx(mean_forecast(prices), rel=0.1)
+
+
 def test_volatility_forecast_does_not_see_its_own_hour(spark, awkward):
     prices = Inputs(spark, awkward).prices()
 

@@ -17,6 +17,9 @@ from tickloom.session import materialize
 
 # Added to a volatility, in percent, so that an hour without any move still has a logarithm.
 _CALM = 0.001
+# One bad print can multiply an hour's volatility by a thousand. For learning it is held to this
+# many times the upper quartile of the hour's absolute returns.
+_MAX_QUARTILES = 2
 # What the last observed hour says about the coming one fades over this many hours without data.
 _MEMORY_HOURS = 4
 _HISTORY_BLOCK = 60 * DAY
@@ -31,10 +34,7 @@ def forecast_hourly_volatility(
     for a new coin, and learns how much of the coin's and the market's latest deviation from their
     usual levels carries over. The baseline to beat is the median of the training hours.
     """
-    hours = returns.groupBy("symbol", floor_time("event_timestamp", HOUR).alias("window_hour"))
-    volatility = F.when(F.count("*") >= min_returns, 100 * root_mean_square("log_return"))
-    measured = hours.agg(volatility.alias("actual_vol_pct")).dropna()
-    cases = materialize(measured.withColumn("level", F.log(F.col("actual_vol_pct") + _CALM)))
+    cases = materialize(_cases(returns, min_returns))
     in_training = F.col("window_hour") < F.lit(as_utc(train_until))
     (median,) = exact_median(cases.where(in_training), [], "actual_vol_pct", "median").first()
     baseline = median or 0.0
@@ -59,6 +59,18 @@ def forecast_hourly_volatility(
     )
 
 
+def _cases(returns: DataFrame, min_returns: int) -> DataFrame:
+    """Each coin's hours with their volatility, and the log `level` that the model learns from."""
+    volatility = 100 * root_mean_square("log_return")
+    upper_quartile = 100 * F.percentile_approx(F.abs("log_return"), 0.75)
+    credible = F.least(volatility, _MAX_QUARTILES * upper_quartile)
+    hours = returns.groupBy("symbol", floor_time("event_timestamp", HOUR).alias("window_hour"))
+    return hours.agg(
+        F.when(F.count("*") >= min_returns, volatility).alias("actual_vol_pct"),
+        F.log(credible + _CALM).alias("level"),
+    ).dropna()
+
+
 def _with_features(cases: DataFrame, first_level: float) -> DataFrame:
     market = cases.groupBy("window_hour").agg(F.avg("level").alias("level"))
     both = _with_history(cases, ["symbol"], "coin").join(
