@@ -38,6 +38,13 @@ def test_macd_of_a_day_with_far_more_prices_than_minutes(spark):
     assert_same_rows(records(result), brute_force.macd(prices))
 
 
+def test_macd_of_a_history_longer_than_any_weight_lasts(spark):
+    chance = random.Random(4)
+    prices = history("A", [chance.uniform(90, 110) for _ in range(30_000)], timedelta(minutes=7))
+    result = indicators.macd_trend(frame(spark, PRICES, prices))
+    assert_same_rows(records(result), brute_force.macd(prices))
+
+
 def test_macd_forgets_a_far_off_first_price(spark):
     prices = history(
         "A", [1e12] + [1 + index % 7 / 100 for index in range(900)], timedelta(hours=1)

@@ -23,12 +23,12 @@ def with_json(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame
     `from_json` stops at the end of the first value and ignores whatever follows. Framing the text
     in an outer document makes the parser read all of it before it can reach the closing field.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    schema = f"items array<{shape}>, closed boolean, corrupt string"
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+    schema = f"value {shape}, closed boolean, corrupt string"
     parsed = evaluate_once(rows, **{name: F.from_json(framed, schema, _PARSER_OPTIONS)})
     frame = F.col(name)
-    complete = frame["closed"] & frame["corrupt"].isNull() & (F.size(frame["items"]) == 1)
-    return parsed.withColumn(name, F.when(complete, F.get(frame["items"], 0)))
+    complete = frame["closed"] & frame["corrupt"].isNull()
+    return parsed.withColumn(name, F.when(complete, frame["value"]))
 
 
 def json_text(value: Column) -> Column:

@@ -9,10 +9,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.smoothing import handed_on
+from tickloom.operators.smoothing import opening_sums
 from tickloom.session import materialize
 
 MAX_PERSISTENCE = 0.999
@@ -70,16 +70,11 @@ def _best_fit(days: DataFrame, coins: DataFrame) -> DataFrame:
             lambda total, square: beta * total + square - F.col("mean_square"),
         )
 
-    def opening(beta: Column, index: Column) -> Column:
-        return handed_on(F.col("earlier"), beta, lambda day: day["endings"][index], F.lit(0.0))
-
     candidates = days.join(coins, "symbol")
-    before = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        candidates.withColumn("endings", F.transform("betas", from_zero))
-        .withColumn("earlier", F.collect_list(F.struct("length", "endings")).over(before))
-        .select("symbol", "day", F.transform("betas", opening).alias("openings"))
+    blocks = candidates.withColumns(
+        {"seed": F.lit(0.0), "decays": F.col("betas"), "endings": F.transform("betas", from_zero)}
     )
+    openings = opening_sums(blocks, ["symbol"], ["day"], slowest_decay=MAX_PERSISTENCE)
     day_fits = candidates.join(openings, ["symbol", "day"]).mapInPandas(_fit_days, _DAY_FITS)
 
     fits = day_fits.groupBy("symbol", "alpha", "beta").agg(

@@ -5,8 +5,7 @@ zero and be corrected afterwards by what the earlier blocks hand on, decayed by
 """
 
 import math
-from collections.abc import Callable, Mapping
-from operator import itemgetter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,19 +15,8 @@ from tickloom.operators.series import BLOCK, Series
 
 # Inside a chunk, values are scaled by decay ** -step; this bounds that factor's power of ten.
 _MAX_SCALE_DIGITS = 150
-
-
-def handed_on(
-    earlier: Column, decay: Column | float, ending: Callable[[Column], Column], seed: Column
-) -> Column:
-    """The decaying sum that a block starts from, in a series that started from `seed`.
-
-    `earlier` lists the blocks before it, oldest first, each with its `length`. `ending` picks from
-    such an entry the sum that the block would end with had it started from zero.
-    """
-    return F.aggregate(
-        earlier, seed, lambda total, block: total * F.pow(decay, block["length"]) + ending(block)
-    )
+# A weight below ten to the minus this is exactly zero as a double.
+_UNDERFLOW_DIGITS = 324
 
 
 def decaying_sums(
@@ -39,7 +27,7 @@ def decaying_sums(
     The sum before a key's first row is that row's `seed`. Every decay must lie strictly between 0
     and 1, and the keys and these columns must not be null.
     """
-    chunk_rows = int(_MAX_SCALE_DIGITS / -math.log10(min(decays.values())))
+    chunk_rows = _rows_to_decay(min(decays.values()), _MAX_SCALE_DIGITS)
     chunk = [*series.keys, BLOCK, "_chunk"]
     index = F.row_number().over(Window.partitionBy(*series.keys, BLOCK).orderBy(series.order)) - 1
     rows = series.rows.withColumn("_index", index).withColumns(
@@ -58,25 +46,49 @@ def decaying_sums(
         }
     )
 
-    endings = from_zero.groupBy(*chunk).agg(
+    chunks = from_zero.groupBy(*chunk).agg(
         F.max(step).alias("length"),
         F.min_by(F.lit(seed), step).alias("seed"),
-        *(F.max_by(name, step).alias(name) for name in decays),
+        F.lit(list(decays.values())).alias("decays"),
+        F.array(*(F.max_by(name, step) for name in decays)).alias("endings"),
     )
-    before = Window.partitionBy(*series.keys).orderBy(BLOCK, "_chunk")
-    earlier = F.collect_list(F.struct("length", *decays)).over(
-        before.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    starts = [
-        handed_on(F.col("earlier"), decay, itemgetter(name), F.col("seed")).alias(name)
-        for name, decay in decays.items()
-    ]
-    histories = endings.withColumns({"earlier": earlier, "seed": F.first("seed").over(before)})
-    openings = histories.select(*chunk, F.struct(*starts).alias("_opening"))
+    openings = opening_sums(chunks, series.keys, [BLOCK, "_chunk"], max(decays.values()))
 
     corrected = {
-        name: F.col(name) + F.col("_opening")[name] * F.pow(decay, step)
-        for name, decay in decays.items()
+        name: F.col(name) + F.col("openings")[place] * F.pow(decay, step)
+        for place, (name, decay) in enumerate(decays.items())
     }
-    helpers = [BLOCK, "_index", "_chunk", "_step", "_opening"]
+    helpers = [BLOCK, "_index", "_chunk", "_step", "openings"]
     return from_zero.join(openings, chunk, "left").withColumns(corrected).drop(*helpers)
+
+
+def opening_sums(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], slowest_decay: float
+) -> DataFrame:
+    """The decaying sums that each block of a series starts from, as the array `openings`.
+
+    `blocks` has a row per block: its `length`, an array of `decays`, the `endings` that these sums
+    would reach in it from zero, and the `seed` that they start from if it is its key's first.
+    """
+    history = Window.partitionBy(*keys).orderBy(*order)
+    end, length = F.col("end"), F.col("length")
+    placed = blocks.withColumns(
+        {"end": F.sum(length).over(history), "seed": F.first("seed").over(history)}
+    )
+    memory = _rows_to_decay(slowest_decay, _UNDERFLOW_DIGITS)
+    remembered = Window.partitionBy(*keys).orderBy(end).rangeBetween(-memory, 0)
+    recalled = placed.withColumn(
+        "recent", F.collect_list(F.struct(end, "endings")).over(remembered)
+    ).withColumn("earlier", F.coalesce(F.lag("recent").over(history), F.array()))
+
+    def opening(decay: Column, place: Column) -> Column:
+        def add(total: Column, block: Column) -> Column:
+            return total + block["endings"][place] * F.pow(decay, end - length - block["end"])
+
+        return F.aggregate("earlier", F.col("seed") * F.pow(decay, end - length), add)
+
+    return recalled.select(*keys, *order, F.transform("decays", opening).alias("openings"))
+
+
+def _rows_to_decay(decay: float, digits: int) -> int:
+    return math.ceil(digits / -math.log10(decay))

@@ -9,12 +9,15 @@ from tickloom.functions.numbers import parse_number, parse_whole_number
 from tickloom.functions.payloads import evaluate_once, json_boolean, json_text, with_json
 from tickloom.functions.times import from_epoch_millis
 
-# The feed's fields: pair, price, quantity, trade id, trade time and whether the seller initiated.
-_WIRE_FIELDS = "struct<s:variant, p:string, q:string, t:string, T:string, m:variant>"
-# Spark looks up fields without regard to case, so `t` and `T` are renamed by position.
-_NAMED_FIELDS = (
-    "struct<pair:variant, price:string, quantity:string, id:string, time:string, seller:variant>"
-)
+# The fields of a message's `data` object, how each is read, and the column that it becomes.
+_WIRE_FIELDS = {
+    "s:variant": "pair_value",
+    "p:string": "price_text",
+    "q:string": "quantity_text",
+    "t:string": "id_text",
+    "T:string": "time_text",
+    "m:variant": "seller_value",
+}
 
 REJECTIONS = ("bad_json", "missing_field", "unknown_pair", "bad_price", "bad_time")
 
@@ -32,14 +35,14 @@ def well_formed_trades(messages: DataFrame, pairs: DataFrame) -> DataFrame:
         "seq",
         "received_at",
         "pair",
-        parse_whole_number(F.col("data.id")).alias("trade_id"),
+        parse_whole_number(F.col("id_text")).alias("trade_id"),
         F.col("coin_id").alias("symbol"),
         "price_usd",
         "event_timestamp",
         "trade_ms",
-        F.col("data.price").alias("price_text"),
-        F.col("data.quantity").alias("quantity_text"),
-        json_boolean(F.col("data.seller")).alias("seller_initiated"),
+        "price_text",
+        "quantity_text",
+        json_boolean(F.col("seller_value")).alias("seller_initiated"),
     )
 
 
@@ -48,7 +51,7 @@ def with_outcome(messages: DataFrame, pairs: DataFrame) -> DataFrame:
     # A message whose `data` is not an object fails the typed parse, yet may well be valid JSON.
     unparsed = F.when(F.col("envelope").isNull(), F.col("body"))
     decoded = with_json(_decode(messages), "any_object", unparsed, "struct<data:string>")
-    pair_text, price_text = F.col("data.pair").cast("string"), F.col("data.price")
+    pair_text, price_text = F.col("pair_value").cast("string"), F.col("price_text")
     has_fields = F.coalesce((pair_text != "") & (price_text != ""), F.lit(False))
     outcome = (
         F.when(F.col("envelope").isNull() & F.col("any_object").isNull(), "bad_json")
@@ -74,14 +77,16 @@ def first_deliveries(trades: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _decode(messages: DataFrame) -> DataFrame:
-    parsed = with_json(messages, "envelope", F.col("body"), f"struct<data:{_WIRE_FIELDS}>")
-    named = evaluate_once(parsed, data=F.col("envelope.data").cast(_NAMED_FIELDS))
+    shape = f"struct<data:struct<{', '.join(_WIRE_FIELDS)}>>"
+    parsed = with_json(messages, "envelope", F.col("body"), shape)
+    # Spark looks up names without regard to case, so `t` and `T` are told apart by position.
+    named = parsed.select("*", "envelope.data.*").toDF(*parsed.columns, *_WIRE_FIELDS.values())
     typed = evaluate_once(
         named,
-        pair=json_text(F.col("data.pair")),
-        price_usd=parse_number(F.col("data.price")),
-        trade_ms=parse_whole_number(F.col("data.time")),
+        pair=json_text(F.col("pair_value")),
+        price_usd=parse_number(F.col("price_text")),
+        trade_ms=parse_whole_number(F.col("time_text")),
     )
-    untimed = F.col("data.time").isNull() | (F.col("trade_ms") == 0)
+    untimed = F.col("time_text").isNull() | (F.col("trade_ms") == 0)
     time = F.when(untimed, F.col("received_at")).otherwise(from_epoch_millis(F.col("trade_ms")))
     return typed.withColumn("event_timestamp", time)
