@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the datasets that they run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import HealthCheck, Phase, settings
 from tests.support.awkward import awkward_tables
 from tests.support.building import write_dataset
 from tickloom.operators.series import BLOCK_ROWS_SETTING
+from tickloom.plans.catalog import ready_made_queries
 from tickloom.session import build_session
 from tickloom.sources.warehouse import Warehouse
 
@@ -32,6 +34,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
             # Tiny blocks make even small inputs cross many block boundaries.
             BLOCK_ROWS_SETTING: "7",
         },
@@ -52,6 +55,34 @@ def awkward(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A dataset without any rows."""
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """The Arrow result of the ready-made query `name` on the dataset fixture `source`.
+
+    Small queries mostly wait for Spark to plan and schedule, so those of all selected tests in the
+    module are started ahead of time, a few at once.
+    """
+
+    def run(name: str, folder: str):
+        return ready_made_queries()[name](spark, folder).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["source"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        futures = {
+            (name, source): pool.submit(run, name, request.getfixturevalue(source))
+            for name, source in cases
+        }
+        yield lambda name, source: futures[name, source].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def dataset(request) -> str:
     return request.getfixturevalue(request.param)

@@ -22,7 +22,7 @@ MART_SLACK = {**CANDLE_SLACK, "hourly_range_pct": 1.01e-4, "composite_volatility
 
 def records(result: DataFrame | pa.Table, *order: str) -> list[dict]:
     """A result's rows as dictionaries, with times in UTC, sorted by the `order` columns."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _fetched(result)
     if order:
         table = table.sort_by([(name, "ascending") for name in order])
     return table.to_pylist()
@@ -48,10 +48,10 @@ def stated(folder: str, name: str) -> pa.Table:
 
 
 def assert_same_table(
-    actual: DataFrame, expected: pa.Table, slack: Mapping[str, float] = {}
+    actual: DataFrame | pa.Table, expected: pa.Table, slack: Mapping[str, float] = {}
 ) -> None:
     """The same columns and types, and the same rows in any order."""
-    table = actual.toArrow()
+    table = _fetched(actual)
     assert table.schema.names == expected.schema.names
     assert table.schema.types == expected.schema.types
     assert_same_rows(table.to_pylist(), expected.to_pylist(), slack)
@@ -79,6 +79,10 @@ def assert_same_rows(
         assert not different, f"{different} differ:\n{got}\n{wanted}"
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _close(got, wanted, slack: float) -> bool:
     if not (isinstance(got, float) and isinstance(wanted, float)):
         return got == wanted

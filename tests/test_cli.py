@@ -1,12 +1,14 @@
 """A day's operation through the command line, from a landing folder to checked marts."""
 
 import json
+import re
 
 import pytest
 
 from tests.support.building import DAY, at, millis, trade_message
 from tests.support.comparing import tuples
 from tickloom.cli import main
+from tickloom.jobs.dashboard import Dashboard
 
 
 def land(path, text):
@@ -21,7 +23,7 @@ def log_trades(path, *trades):
     land(path, "\n".join(lines))
 
 
-def test_a_day_of_operation(spark, tmp_path, warehouse):
+def test_a_day_of_operation(spark, tmp_path, warehouse, capsys):
     landing = tmp_path / "landing"
     listing = {"id": "bitcoin", "symbol": "btc", "current_price": 100, "market_cap_rank": 1}
     land(landing / f"markets/snapshot_date={DAY}/page.json", json.dumps([listing], indent=2))
@@ -47,6 +49,27 @@ def test_a_day_of_operation(spark, tmp_path, warehouse):
     assert tuples(mart, "symbol", "composite_volatility_score") == [("BITCOIN", 7.0)]
     assert tuples(spark.table("day_raw.markets"), "symbol") == [("BTC",)]
 
+    assert main(["restate", *folders, "--day", DAY]) == 0
+    assert tuples(warehouse.candle_history.read(), "ticker", "close") == [("BTC", 105)]
+    for name in Dashboard.PANELS:
+        capsys.readouterr()
+        options = ["--end", f"{DAY}T11:00"] if name == "price_trend" else []
+        assert main(["panel", warehouse.root, name, *options]) == 0
+        assert re.search("BITCOIN|BTC", capsys.readouterr().out)
+
+
+def test_the_feed_is_archived_quarantined_and_watched(tmp_path, warehouse):
+    trades = [(1, "10:00:10", 100), (2, "10:01:10", 110), (3, "10:02:10", 111), (4, "10:03", "n/a")]
+    log_trades(tmp_path / "trades/feed.jsonl", *trades)
+    for command in ("archive", "quarantine", "stream"):
+        assert main([command, str(tmp_path), warehouse.root]) == 0
+    assert main(["watch", warehouse.root]) == 0
+
+    assert tuples(warehouse.trades.read(), "seq") == [(1,), (2,), (3,)]
+    assert tuples(warehouse.rejected_trades.read(), "seq", "outcome") == [(4, "bad_price")]
+    assert tuples(warehouse.live_prices.read(), "symbol", "price_usd") == [("bitcoin", 111)]
+    assert tuples(warehouse.alerts.read(), "seq", "direction") == [(2, "up")]
+
 
 def test_bare_trade_logs_give_bars_by_event_time(tmp_path, warehouse):
     trades = [(1, "10:00:30", 1), (2, "10:00:10", 2), (3, "10:01:10", 3)]

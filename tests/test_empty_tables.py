@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.support.building import write_dataset
 from tickloom.jobs.ingest import NoCandlesError
 from tickloom.plans.catalog import ready_made_queries
 
@@ -16,20 +15,15 @@ FIXED_SIZES = {
     "warehouse_refresh_run": 5,
 }
 
+pytestmark = pytest.mark.parametrize("source", ["empty"])
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
 
-
-@pytest.mark.parametrize(
-    "name", [name for name in ready_made_queries() if name not in NEED_CANDLES]
-)
-def test_no_rows_in_gives_no_rows_out(spark, empty, name):
-    assert len(ready_made_queries()[name](spark, empty).collect()) == FIXED_SIZES.get(name, 0)
+@pytest.mark.parametrize("name", sorted(ready_made_queries().keys() - NEED_CANDLES))
+def test_no_rows_in_gives_no_rows_out(result_of, source, name):
+    assert result_of(name, source).num_rows == FIXED_SIZES.get(name, 0)
 
 
 @pytest.mark.parametrize("name", NEED_CANDLES)
-def test_a_candle_load_without_candles_fails(spark, empty, name):
+def test_a_candle_load_without_candles_fails(result_of, source, name):
     with pytest.raises(NoCandlesError):
-        ready_made_queries()[name](spark, empty)
+        result_of(name, source)

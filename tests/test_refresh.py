@@ -1,5 +1,7 @@
 """Incremental mart refreshes, and the assertions that follow them."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.support.building import DAY, at, bar, data_files, deliver, frame, response, trade_message
@@ -57,11 +59,21 @@ def test_a_long_stop_leaves_a_hole_only_without_catching_up(warehouse, catch_up,
     assert mart_times(warehouse) == stored
 
 
-def test_a_full_refresh_drops_hours_that_have_no_bars_any_more(spark, warehouse):
-    refresh_price_mart(warehouse, with_bars(warehouse, "00:30", "06:00"))
-    warehouse.bars.overwrite(frame(spark, schemas.BARS, []))
-    refresh_price_mart(warehouse, with_bars(warehouse, "01:30"), Refresh(NOW, full=True))
-    assert mart_times(warehouse) == ["01:30"]
+def test_a_full_refresh_rebuilds_old_hours_and_keeps_expired_ones(spark, warehouse):
+    raw = with_bars(warehouse, "00:30", "01:30", "06:00")
+    refresh_price_mart(warehouse, raw)
+    bars = frame(spark, schemas.BARS, [bar("01:45"), bar("06:00")])
+    refresh_price_mart(warehouse, replace(raw, bars=bars), Refresh(NOW, full=True))
+    assert mart_times(warehouse) == ["00:30", "01:45", "06:00"]
+
+
+def test_a_failed_full_refresh_leaves_the_mart_as_it_was(spark, warehouse):
+    raw = with_bars(warehouse, "00:30")
+    refresh_price_mart(warehouse, raw)
+    bars = frame(spark, schemas.BARS, [bar("00:40"), bar("00:50", event_timestamp=None)])
+    with pytest.raises(Exception, match="Required column event_timestamp"):
+        refresh_price_mart(warehouse, replace(raw, bars=bars), Refresh(NOW, full=True))
+    assert mart_times(warehouse) == ["00:30"]
 
 
 def test_an_incremental_volatility_refresh_equals_a_full_one(spark, warehouse):
@@ -90,7 +102,7 @@ def test_an_empty_warehouse_fails_only_the_row_counts(spark, warehouse):
         ("staged_markets", 11, 0),
         ("volatility_mart", 14, 1),
     ]
-    assert warehouse.assertion_report.read().count() == 62
+    assert warehouse.assertion_reports.read().count() == 62
     views = {table.name for table in spark.catalog.listTables() if table.isTemporary}
     assert {model for (model,) in tuples(summary, "model")} <= views
 

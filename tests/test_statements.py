@@ -1,7 +1,10 @@
 """Every query that has a plain SQL statement returns what the statement does."""
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 
+from tests.support.building import at
 from tests.support.comparing import (
     BAR_SLACK,
     CANDLE_SLACK,
@@ -9,7 +12,6 @@ from tests.support.comparing import (
     assert_same_table,
     stated,
 )
-from tickloom.plans.catalog import ready_made_queries
 from tickloom.plans.sql import statement_names
 
 SLACK = {
@@ -31,17 +33,21 @@ SLACK = {
         "hourly_range": 2.01e-6,
     },
 }
+FETCHED_ROWS = {"ingest_markets": "fetched_markets", "ingest_candles": "fetched_candles"}
+
+pytestmark = pytest.mark.parametrize("source", ["sample", "awkward"])
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_query_returns_what_its_statement_does(spark, dataset, name):
-    result = ready_made_queries()[name](spark, dataset)
-    assert_same_table(result, stated(dataset, name), SLACK.get(name, {}))
+def test_query_returns_what_its_statement_does(request, result_of, source, name):
+    expected = stated(request.getfixturevalue(source), name)
+    assert_same_table(result_of(name, source), expected, SLACK.get(name, {}))
 
 
-@pytest.mark.parametrize(
-    ("name", "rows"), [("ingest_markets", "fetched_markets"), ("ingest_candles", "fetched_candles")]
-)
-def test_ingest_stores_the_fetched_rows(spark, dataset, name, rows):
-    table = ready_made_queries()[name](spark, dataset)
-    assert_same_table(table.drop("ingested_at"), stated(dataset, rows))
+@pytest.mark.parametrize("name", FETCHED_ROWS)
+def test_ingest_stores_the_fetched_rows_with_the_time_of_loading(request, result_of, source, name):
+    table = result_of(name, source)
+    expected = stated(request.getfixturevalue(source), FETCHED_ROWS[name])
+    assert_same_table(table.drop_columns("ingested_at"), expected)
+    (loaded_at,) = set(table["ingested_at"].to_pylist())
+    assert timedelta(0) <= datetime.now(timezone.utc) - at(loaded_at) < timedelta(hours=1)

@@ -17,7 +17,7 @@ from tickloom.sources.dataset import Dataset
 from tickloom.sources.landing import read_pairs
 from tickloom.streaming import alerts, lane, live_prices, windows
 from tickloom.streaming.archive import TradeArchive
-from tickloom.streaming.runner import drain
+from tickloom.streaming.runner import drain, keep_running
 from tickloom.streaming.sinks import StreamTable
 
 
@@ -101,7 +101,10 @@ def test_the_whole_lane_resumes_without_losing_or_doubling_bars(spark, tmp_path,
 def test_the_lane_can_keep_running(spark, tmp_path, warehouse):
     deliver(tmp_path, "trade_messages", [trade_message(1, "10:00:10", 1)])
     feed = Dataset(spark, str(tmp_path)).stream("trade_messages")
-    stages = lane.StreamLane(feed, read_pairs(spark), warehouse).start("100 milliseconds")
+    writers = lane.StreamLane(feed, read_pairs(spark), warehouse).stages
+    stages = [
+        keep_running(writer, folder, "100 milliseconds") for folder, writer in writers.items()
+    ]
     try:
         stages[0].processAllAvailable()
         arriving = frame(spark, schemas.TRADE_MESSAGES, [trade_message(2, "10:01:10", 2)])
@@ -137,8 +140,8 @@ def test_a_replayed_load_adds_nothing_twice(warehouse, monkeypatch):
     assert (Path(rejected["source_file"]).name, rejected["line"]) == ("a.jsonl", line[:20])
 
 
-def test_live_prices_ignore_older_ticks_and_count_each_once(spark, run, tmp_path, monkeypatch):
-    table = live_prices.live_price_table(spark, str(tmp_path / "live"))
+def test_live_prices_ignore_older_ticks_and_count_each_once(run, warehouse, monkeypatch):
+    table = warehouse.live_prices
 
     def step(*ticks):
         run(
@@ -160,8 +163,8 @@ def test_live_prices_ignore_older_ticks_and_count_each_once(spark, run, tmp_path
     assert step() == [("bitcoin", 7, at("10:00"), 3, 9, 3), *others]
 
 
-def test_the_archive_recognizes_redeliveries_after_restarts(spark, run, tmp_path, monkeypatch):
-    archive = TradeArchive(spark, str(tmp_path / "archive"))
+def test_the_archive_recognizes_redeliveries_after_restarts(spark, run, warehouse, monkeypatch):
+    archive = TradeArchive(warehouse)
 
     def step(*messages):
         run(
@@ -181,21 +184,19 @@ def test_the_archive_recognizes_redeliveries_after_restarts(spark, run, tmp_path
     ) == [1, 3, 4, 7, 9]
 
 
-def test_the_archive_searches_only_hours_with_overlapping_ids(spark, tmp_path):
+def test_the_archive_searches_only_hours_with_overlapping_ids(spark, warehouse):
     def trades(*ids_and_times):
         rows = [(number, "P", number, "p", 1.0, at(time)) for number, time in ids_and_times]
         return frame(spark, schemas.ARCHIVED_TRADES, rows)
 
-    archive = TradeArchive(spark, str(tmp_path))
+    archive = TradeArchive(warehouse)
     archive.add(trades((1, "08:00"), (2, "09:00"), (3, "10:00")))
     delivered = frame(spark, archive.id_ranges.schema, [("P", True, "2026-04-15-15", 3, 4)])
     assert archive.hours_to_search(delivered) == ["2026-04-15-10"]
 
 
-def test_alerts_compare_with_a_minute_that_closed_in_an_earlier_run(
-    spark, run, tmp_path, monkeypatch
-):
-    table = alerts.alert_table(spark, str(tmp_path / "alerts"))
+def test_alerts_compare_with_a_minute_that_closed_in_an_earlier_run(run, warehouse, monkeypatch):
+    table = warehouse.alerts
 
     def step(*ticks):
         run(

@@ -8,19 +8,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom import schemas
 from tickloom.jobs import maintenance
+from tickloom.jobs.dashboard import Dashboard
 from tickloom.jobs.ingest import run_daily_ingest
 from tickloom.jobs.refresh import Refresh, refresh_warehouse
 from tickloom.operators.bars import TickOrder
+from tickloom.operators.ticks import well_formed_ticks
 from tickloom.operators.trades import well_formed_trades
 from tickloom.plans.catalog import ready_made_queries
 from tickloom.session import build_session
 from tickloom.sources import landing
-from tickloom.sources.topics import KafkaTopic
+from tickloom.sources.topics import KafkaTopic, Topic
 from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.alerts import alert_writer
+from tickloom.streaming.archive import TradeArchive
 from tickloom.streaming.lane import StreamLane
+from tickloom.streaming.live_prices import live_price_updater
+from tickloom.streaming.runner import drain, keep_running
 
 _SHOWN_ROWS = 100
 
@@ -30,6 +37,10 @@ _SHARED_ARGUMENTS = {
     "--coins": {"help": "Parquet table of coin_id and ticker (default: five large coins)"},
     "--pairs": {"help": "Parquet table of pair and coin_id (default: five large coins)"},
     "--bare": {"help": "trade logs hold only message bodies, without seq", "action": "store_true"},
+    "--every": {"help": 'keep running at an interval such as "10 seconds" (default: drain once)'},
+    "--kafka": {"help": "bootstrap servers, if the tick topic is on Kafka"},
+    "--topic": {"help": "name of the Kafka topic", "default": "ticks"},
+    "--day": {"help": "snapshot day as YYYY-MM-DD; repeatable (default: all)", "action": "append"},
 }
 
 _QUERY_OPTIONS = {
@@ -44,15 +55,29 @@ _QUERY_OPTIONS = {
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Carry landed trade messages through ticks and lake files into the bar table."""
     messages, order = _feed(spark, args, streaming=True)
-    topic = KafkaTopic(spark, args.kafka, args.topic, "earliest") if args.kafka else None
     pairs, warehouse = landing.read_pairs(spark, args.pairs), Warehouse(spark, args.warehouse)
-    lane = StreamLane(messages, pairs, warehouse, topic, order=order)
-    if args.every:
-        lane.start(args.every)
-        spark.streams.awaitAnyTermination()
-    else:
-        lane.drain()
-    return True
+    lane = StreamLane(messages, pairs, warehouse, _topic(warehouse, args), order=order)
+    return _run_streams(spark, lane.stages, args.every)
+
+
+def watch(spark: SparkSession, args: Namespace) -> bool:
+    """Keep the live price table and the breakout alerts up to date from the tick topic."""
+    warehouse = Warehouse(spark, args.warehouse)
+    ticks = well_formed_ticks(_topic(warehouse, args).stream())
+    writers = {
+        f"{warehouse.progress}/live_prices": live_price_updater(ticks, warehouse.live_prices),
+        f"{warehouse.progress}/alerts": alert_writer(ticks, warehouse.alerts),
+    }
+    return _run_streams(spark, writers, args.every)
+
+
+def archive(spark: SparkSession, args: Namespace) -> bool:
+    """Archive each landed trade once, however often it was delivered."""
+    warehouse = Warehouse(spark, args.warehouse)
+    messages = landing.read_trade_messages(spark, args.landing, streaming=True)
+    trades = well_formed_trades(messages, landing.read_pairs(spark, args.pairs))
+    writers = {f"{warehouse.progress}/archive": TradeArchive(warehouse).writer(trades)}
+    return _run_streams(spark, writers, args.every)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> bool:
@@ -79,6 +104,32 @@ def refresh(spark: SparkSession, args: Namespace) -> bool:
     return summary.where(~F.col("passed")).isEmpty()
 
 
+def panel(spark: SparkSession, args: Namespace) -> bool:
+    """Show one of the dashboard's panels from the warehouse's tables."""
+    dashboard = Dashboard(Warehouse(spark, args.warehouse), landing.read_coins(spark, args.coins))
+    _show(getattr(dashboard, args.name)(**_options(getattr(Dashboard, args.name), args)))
+    return True
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> bool:
+    """Set aside the landed trade messages that give no tick, and count all by outcome."""
+    messages, _ = _feed(spark, args, streaming=False)
+    pairs, warehouse = landing.read_pairs(spark, args.pairs), Warehouse(spark, args.warehouse)
+    outcomes = maintenance.quarantine_trades(warehouse, messages, pairs)
+    _show(outcomes.groupBy("outcome").agg(F.sum("messages").alias("messages")))
+    return True
+
+
+def restate(spark: SparkSession, args: Namespace) -> bool:
+    """Upsert the landed candles into the candle history, replacing restated ones."""
+    responses = landing.read_candle_responses(spark, args.landing)
+    if args.day:
+        responses = responses.where(F.col("snapshot_date").isin(args.day))
+    coins, warehouse = landing.read_coins(spark, args.coins), Warehouse(spark, args.warehouse)
+    _show(maintenance.restate_candles(warehouse, responses, coins).groupBy("action").count())
+    return True
+
+
 def replay(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild bars from all landed trades, late ones included, and upsert them."""
     messages, order = _feed(spark, args, streaming=False)
@@ -99,10 +150,7 @@ def compact(spark: SparkSession, args: Namespace) -> bool:
 def query(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made query on a dataset folder."""
     function = ready_made_queries()[args.name]
-    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name))}
-    if unknown := options.keys() - inspect.signature(function).parameters.keys():
-        raise SystemExit(f"{args.name} does not take: {', '.join(sorted(unknown))}")
-    result = function(spark, args.dataset, **options)
+    result = function(spark, args.dataset, **_options(function, args))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -133,13 +181,10 @@ def _parser() -> ArgumentParser:
             arguments.add_argument(name, **_SHARED_ARGUMENTS[name])
         return arguments
 
-    arguments = command(stream, "landing", "warehouse", "--pairs", "--bare")
-    arguments.add_argument("--every", help='keep running at an interval such as "10 seconds"')
-    arguments.add_argument("--kafka", help="bootstrap servers, to hand ticks on through Kafka")
-    arguments.add_argument("--topic", default="ticks", help="name of the Kafka topic")
-
-    arguments = command(ingest, "landing", "warehouse", "--coins")
-    arguments.add_argument("--day", action="append", help="YYYY-MM-DD; repeatable (default: all)")
+    command(stream, "landing", "warehouse", "--pairs", "--bare", "--every", "--kafka", "--topic")
+    command(watch, "warehouse", "--every", "--kafka", "--topic")
+    command(archive, "landing", "warehouse", "--pairs", "--every")
+    command(ingest, "landing", "warehouse", "--coins", "--day")
 
     arguments = command(refresh, "warehouse", "--coins")
     arguments.add_argument("--now", type=datetime.fromisoformat, help="ISO time to look back from")
@@ -148,13 +193,18 @@ def _parser() -> ArgumentParser:
 
     command(replay, "landing", "warehouse", "--pairs", "--bare")
     command(compact, "warehouse")
-
-    arguments = command(query)
-    arguments.add_argument("name", choices=ready_made_queries(), metavar="name")
-    arguments.add_argument("dataset", help="folder with one <table>.parquet per table")
-    arguments.add_argument("--output", help="new folder to write the result to, as Parquet")
-    for name, details in _QUERY_OPTIONS.items():
-        arguments.add_argument(f"--{name.replace('_', '-')}", **details)
+    command(restate, "landing", "warehouse", "--coins", "--day")
+    command(quarantine, "landing", "warehouse", "--pairs", "--bare")
+
+    panels = command(panel, "warehouse", "--coins")
+    panels.add_argument("name", choices=Dashboard.PANELS)
+    queries = command(query)
+    queries.add_argument("name", choices=ready_made_queries(), metavar="name")
+    queries.add_argument("dataset", help="folder with one <table>.parquet per table")
+    queries.add_argument("--output", help="new folder to write the result to, as Parquet")
+    for arguments in (panels, queries):
+        for name, details in _QUERY_OPTIONS.items():
+            arguments.add_argument(f"--{name.replace('_', '-')}", **details)
 
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser
@@ -166,5 +216,32 @@ def _feed(spark: SparkSession, args: Namespace, streaming: bool) -> tuple[DataFr
     return landing.read_trade_messages(spark, args.landing, streaming), "arrival"
 
 
+def _topic(warehouse: Warehouse, args: Namespace) -> Topic:
+    if args.kafka:
+        return KafkaTopic(warehouse.spark, args.kafka, args.topic, starting_offsets="earliest")
+    return warehouse.tick_topic
+
+
+def _run_streams(
+    spark: SparkSession, writers: dict[str, DataStreamWriter], every: str | None
+) -> bool:
+    """Drain the writers in turn, or keep them all running until one of them fails."""
+    for checkpoint, writer in writers.items():
+        if every:
+            keep_running(writer, checkpoint, every)
+        else:
+            drain(writer, checkpoint)
+    if every:
+        spark.streams.awaitAnyTermination()
+    return True
+
+
+def _options(function: Callable, args: Namespace) -> dict:
+    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} does not take: {', '.join(sorted(unknown))}")
+    return options
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

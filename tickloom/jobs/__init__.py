@@ -1 +1 @@
-"""Batch jobs that change a warehouse. Every one of them can safely be run again."""
+"""Batch jobs on a warehouse. Every one of them can safely be run again."""

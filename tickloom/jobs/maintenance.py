@@ -61,8 +61,8 @@ def compact_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
 
     run_together(
         warehouse.spark,
-        lambda: warehouse.compact_bars.overwrite(winners),
-        lambda: warehouse.set_aside_bars.overwrite(set_aside),
+        lambda: warehouse.compact_bars.replace_partitions(winners),
+        lambda: warehouse.set_aside_bars.replace_partitions(set_aside),
     )
     return warehouse.compact_bars.read()
 

@@ -1,9 +1,9 @@
 """The transformation job: staging views over the raw tables, both marts, then the assertions."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tickloom.operators import marts, staging
 from tickloom.operators.symbols import SymbolMatch
 from tickloom.quality.rules import check
 from tickloom.quality.suites import MODEL_RULES
-from tickloom.session import run_together
+from tickloom.session import materialize, run_together
 from tickloom.sources.storage import HourlyTable, in_time_range
 from tickloom.sources.warehouse import RawTables, Warehouse
 
@@ -21,13 +21,16 @@ from tickloom.sources.warehouse import RawTables, Warehouse
 PRICE_LOOKBACK = 2 * HOUR
 VOLATILITY_LOOKBACK = 6 * HOUR
 
+# View names belong to the session, so another job could redefine one just before it is read.
+_VIEW_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class Refresh:
-    """How to refresh a mart.
+    """How to refresh a mart. An hour whose raw bars are gone, say by expiry, is always kept.
 
     now: the time that look-backs count from; the current time by default.
-    full: rebuild everything. A mart that is missing or empty is always built whole.
+    full: rebuild every hour. A mart that is missing or empty is always built whole.
     catch_up: start no later than the mart's newest hour, so that a long stop leaves no hole.
     whole_hours: start on the hour. Without it the first hour keeps only its later bars.
     match: how bars find their market and candle rows.
@@ -72,7 +75,7 @@ def refresh_price_mart(
     start = refresh.start(warehouse.price_mart, PRICE_LOOKBACK)
     bars = in_time_range(staged_bars(raw.bars), "event_timestamp", start)
     rows = marts.price_mart(bars, staged_markets(raw.markets), raw.coins, refresh.match)
-    _writer(warehouse.price_mart, start)(rows)
+    warehouse.price_mart.replace_partitions(rows)
     return start
 
 
@@ -87,7 +90,7 @@ def refresh_volatility_mart(
         # An hour takes its whole day's candles, including those from before the start.
         candles = candles.where(F.col("candle_date") >= start.date())
     rows = marts.volatility_mart(bars, candles, raw.coins, refresh.match)
-    _writer(warehouse.volatility_mart, start)(rows)
+    warehouse.volatility_mart.replace_partitions(rows)
     return start
 
 
@@ -119,8 +122,8 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Refresh the marts, run all assertions and return one summary row per model.
 
-    Failed assertions neither stop the run nor remove rows. The full report is kept in
-    `warehouse.assertion_report`, and all five models are left registered as views.
+    Failed assertions neither stop the run nor remove rows. Each refresh's full report is kept in
+    `warehouse.assertion_reports`, and all five models are left registered as views.
     """
     warehouse.create()
     refresh_marts(warehouse, raw, refresh)
@@ -135,10 +138,12 @@ def refresh_warehouse(
         check(rows, MODEL_RULES[name](raw.coins)).withColumn("model", F.lit(name))
         for name, rows in models.items()
     ]
-    report = reduce(DataFrame.unionByName, reports)
     refreshed_at = F.lit(now_or(refresh.now))
-    warehouse.assertion_report.overwrite(report.withColumn("refreshed_at", refreshed_at))
-    per_model = warehouse.assertion_report.read().groupBy("model", "row_count")
+    report = materialize(
+        reduce(DataFrame.unionByName, reports).withColumn("refreshed_at", refreshed_at)
+    )
+    warehouse.assertion_reports.replace_partitions(report)
+    per_model = report.groupBy("model", "row_count")
     return per_model.agg(
         F.count("*").alias("assertions"),
         F.count_if(~F.col("passed")).alias("failed_assertions"),
@@ -147,10 +152,7 @@ def refresh_warehouse(
     )
 
 
-def _writer(mart: HourlyTable, start: datetime | None) -> Callable[[DataFrame], None]:
-    return mart.overwrite if start is None else mart.replace_partitions
-
-
 def _view(name: str, rows: DataFrame) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    with _VIEW_LOCK:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)

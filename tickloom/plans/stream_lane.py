@@ -77,10 +77,9 @@ def stream_hourly_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_breakout_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Each minute's first tick above or below the range of the minute before."""
-    work = scratch_folder(spark, "alerts")
-    table = alerts.alert_table(spark, f"{work}/table")
-    drain(alerts.alert_writer(Inputs(spark, folder).tick_stream(), table), f"{work}/progress")
-    return table.read()
+    ticks, warehouse = Inputs(spark, folder).tick_stream(), new_warehouse(spark)
+    drain(alerts.alert_writer(ticks, warehouse.alerts), warehouse.progress)
+    return warehouse.alerts.read()
 
 
 def _stored(stream: DataFrame, time: str) -> DataFrame:

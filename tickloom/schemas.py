@@ -205,6 +205,8 @@ ARCHIVED_TRADES = declare(
     required=["seq", "pair", "event_timestamp"],
 )
 
+TRADE_ID_RANGES = declare(pair=STRING, has_id=BOOLEAN, hour=STRING, least=LONG, greatest=LONG)
+
 BREAKOUT_ALERTS = declare(
     symbol=STRING,
     window_start=TIMESTAMP,

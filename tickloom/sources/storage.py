@@ -1,7 +1,8 @@
 """Parquet tables with a declared schema, time partitions and files clustered by coin.
 
-A table has one writer at a time. Replacing partitions is all-or-nothing per partition folder, not
-across folders, so every job that does it can be run again to finish an interrupted run.
+A table has one writer at a time. A write becomes visible only once all its tasks have succeeded,
+so a failed job or a lost executor leaves the table as it was. That last step moves files one after
+another, though, and a reader can catch it half done. Nothing here ever clears a whole table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -119,13 +120,12 @@ class Table:
             rows = self._conform(rows).exceptAll(self.read(self.partitions_of(rows)))
         self.append(rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole contents."""
-        self._overwrite(rows, "static")
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that `rows` fall in, and leave the others' files untouched."""
-        self._overwrite(rows, "dynamic")
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions to replace")
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put `rows` in place of all stored rows with their keys, which must fix the partition."""
@@ -138,10 +138,6 @@ class Table:
     def _stored_schema(self) -> StructType:
         return schemas.declare(self.schema, **dict.fromkeys(self.partition_by, schemas.STRING))
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").parquet(self.path)
-
     def _writer(self, rows: DataFrame, keep_together: Sequence[str] = ()) -> DataFrameWriter:
         rows = self._conform(rows).withColumns(self.partition_by)
         if keep_together:

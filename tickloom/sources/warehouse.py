@@ -11,6 +11,8 @@ from tickloom.sources.lakes import BarLake, DailyLake
 from tickloom.sources.storage import HourlyTable, Table
 from tickloom.sources.topics import FolderTopic
 
+_LIVE_PRICE_BUCKETS = 4
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -57,6 +59,22 @@ class Warehouse:
             spark, f"{root}/curated/trade_sketches", schemas.TRADE_SKETCHES, time="received_hour"
         )
 
+        # Coins are hashed into buckets, so that an update rewrites only the buckets it touches.
+        bucket = F.pmod(F.xxhash64("symbol"), F.lit(_LIVE_PRICE_BUCKETS)).cast("string")
+        self.live_prices = Table(
+            spark, f"{root}/live/prices", schemas.LIVE_PRICES, {"bucket": bucket}
+        )
+        self.alerts = HourlyTable(
+            spark, f"{root}/live/alerts", schemas.BREAKOUT_ALERTS, time="window_start"
+        )
+
+        self.trades = HourlyTable(
+            spark, f"{root}/archive/trades", schemas.ARCHIVED_TRADES, cluster_by="pair"
+        )
+        self.trade_id_ranges = Table(
+            spark, f"{root}/archive/id_ranges", schemas.TRADE_ID_RANGES, cluster_by=["pair"]
+        )
+
         self.rejected_trades = HourlyTable(
             spark, f"{root}/rejects/trades", schemas.REJECTED_TRADES, "received_at", "outcome"
         )
@@ -66,10 +84,14 @@ class Warehouse:
         self.rejected_candles = Table(
             spark, f"{root}/rejects/candles", schemas.REJECTED_CANDLES, cluster_by=["coin_id"]
         )
-        self.set_aside_bars = Table(spark, f"{root}/rejects/bars", schemas.SET_ASIDE_BARS)
+        self.set_aside_bars = HourlyTable(spark, f"{root}/rejects/bars", schemas.SET_ASIDE_BARS)
 
-        self.assertion_report = Table(
-            spark, f"{root}/quality/assertions", schemas.ASSERTION_REPORT, cluster_by=["model"]
+        self.assertion_reports = Table(
+            spark,
+            f"{root}/quality/assertions",
+            schemas.ASSERTION_REPORT,
+            partition_by={"part_refresh": F.date_format("refreshed_at", "yyyy-MM-dd-HHmmss")},
+            cluster_by=["model"],
         )
 
     def create(self) -> None:

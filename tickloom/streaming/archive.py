@@ -1,23 +1,16 @@
 """An archive that holds each trade once, however often and however late it is redelivered."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom import schemas
 from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.trades import first_deliveries
-from tickloom.sources.storage import HourlyTable, Table, hour_label
+from tickloom.sources.storage import hour_label
+from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runner import for_each_batch
 
-_ID_RANGES = schemas.declare(
-    pair=schemas.STRING,
-    has_id=schemas.BOOLEAN,
-    hour=schemas.STRING,
-    least=schemas.LONG,
-    greatest=schemas.LONG,
-)
-
 
 class TradeArchive:
     """Trades by hour, beside the range of ids that each pair has in each hour.
@@ -27,11 +20,9 @@ class TradeArchive:
     hold an earlier copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.trades = HourlyTable(
-            spark, f"{path}/trades", schemas.ARCHIVED_TRADES, cluster_by="pair"
-        )
-        self.id_ranges = Table(spark, f"{path}/id_ranges", _ID_RANGES, cluster_by=["pair"])
+    def __init__(self, warehouse: Warehouse):
+        self.trades = warehouse.trades
+        self.id_ranges = warehouse.trade_id_ranges
 
     def writer(self, trades: DataFrame) -> DataStreamWriter:
         """A sink that archives a stream of well-formed trades."""
@@ -40,13 +31,11 @@ class TradeArchive:
     def add(self, delivery: DataFrame) -> None:
         """Append the first copy of each trade that the archive lacks."""
         ranges = broadcast_if_small(_id_ranges(delivery))
-        fresh = first_deliveries(delivery, ["price_usd", "event_timestamp"]).withColumns(
-            _identity()
-        )
+        fresh = first_deliveries(delivery, ["price_usd", "event_timestamp"])
         if hours := self.hours_to_search(ranges):
             stored = self.trades.read(hours).withColumns(_identity())
             known = _overlapping(stored, "number", "number", ranges)
-            fresh = fresh.join(known, ["pair", *_identity()], "left_anti")
+            fresh = fresh.withColumns(_identity()).join(known, ["pair", *_identity()], "left_anti")
         # Ranges go first: one without its trades only costs a lookup, but not the other way round.
         self.id_ranges.append(ranges)
         self.trades.append(fresh)

@@ -6,7 +6,7 @@ resumed or run on its own.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.operators.bars import BAR_WIDTH, TickOrder, parse_bar_lines, price_bars
 from tickloom.operators.ticks import encode_ticks, well_formed_ticks
@@ -20,7 +20,6 @@ from tickloom.streaming.runner import (
     StreamReport,
     drain,
     for_each_batch,
-    keep_running,
     with_watermark,
 )
 
@@ -66,6 +65,7 @@ class StreamLane:
     """All three stages behind one entry point.
 
     The topic, the lake and the progress folder lie inside the warehouse unless they are given.
+    `stages` maps each stage's checkpoint to its writer, in order, for `keep_running`.
     """
 
     def __init__(
@@ -81,7 +81,7 @@ class StreamLane:
         topic = topic or warehouse.tick_topic
         lake = lake or warehouse.bar_lake
         progress = progress or warehouse.progress
-        self._stages = {
+        self.stages = {
             f"{progress}/publish_ticks": tick_publisher(trade_messages, pairs, topic),
             f"{progress}/write_bars": bar_writer(topic.stream(), lake, order=order),
             f"{progress}/load_bars": bar_loader(lake.stream_lines(), warehouse),
@@ -89,11 +89,4 @@ class StreamLane:
 
     def drain(self) -> list[StreamReport]:
         """Carry everything that is waiting through all stages, then stop."""
-        return [drain(writer, checkpoint) for checkpoint, writer in self._stages.items()]
-
-    def start(self, interval: str) -> list[StreamingQuery]:
-        """Keep all stages running, each looking for new input every `interval`."""
-        return [
-            keep_running(writer, checkpoint, interval)
-            for checkpoint, writer in self._stages.items()
-        ]
+        return [drain(writer, checkpoint) for checkpoint, writer in self.stages.items()]
