@@ -13,6 +13,9 @@ from tickloom.operators.canonical import minute_returns, with_returns
 from tickloom.operators.lookup import lookup
 from tickloom.operators.series import Running, Series
 
+# What is left of a variance after a perfect fit, which a square root would blow up.
+_ROUNDING_NOISE = 1e-14
+
 
 def realized_volatility(bars: DataFrame) -> DataFrame:
     """Daily volatility in percent from minute returns and, after Parkinson, from minute ranges."""
@@ -84,7 +87,8 @@ def market_beta(returns: DataFrame, min_returns: int = 30) -> DataFrame:
     own, market = "log_return", "market_return"
     market_returns = returns.groupBy("event_timestamp").agg(F.avg(own).alias(market))
     beta = F.when(varies(market), F.try_divide(F.covar_pop(own, market), F.var_pop(market)))
-    unexplained = F.greatest(F.var_pop(own) - beta * F.covar_pop(own, market), F.lit(0.0))
+    remainder = F.var_pop(own) - beta * F.covar_pop(own, market)
+    unexplained = F.when(remainder > _ROUNDING_NOISE * F.var_pop(own), remainder).otherwise(0.0)
     per_coin = lookup(returns, market_returns, ["event_timestamp"]).groupBy("symbol")
     fits = per_coin.agg(
         F.count("*").alias("return_count"),

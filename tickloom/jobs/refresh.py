@@ -99,11 +99,7 @@ def refresh_marts(warehouse: Warehouse, raw: RawTables, refresh: Refresh = Refre
 
     Returns, per mart and stored hour, its rows, the bars behind them and whether it was rewritten.
     """
-    price_start, volatility_start = run_together(
-        warehouse.spark,
-        partial(refresh_price_mart, warehouse, raw, refresh),
-        partial(refresh_volatility_mart, warehouse, raw, refresh),
-    )
+    price_start, volatility_start = _refresh_both(warehouse, raw, refresh)
 
     def hours(name: str, mart: HourlyTable, bars: Column, start: datetime | None) -> DataFrame:
         hour = F.date_trunc("hour", mart.time).alias("mart_hour")
@@ -126,7 +122,7 @@ def refresh_warehouse(
     `warehouse.assertion_reports`, and all five models are left registered as views.
     """
     warehouse.create()
-    refresh_marts(warehouse, raw, refresh)
+    _refresh_both(warehouse, raw, refresh)
     models = {
         "staged_bars": staged_bars(raw.bars),
         "staged_markets": staged_markets(raw.markets),
@@ -152,6 +148,14 @@ def refresh_warehouse(
     )
 
 
+def _refresh_both(warehouse: Warehouse, raw: RawTables, refresh: Refresh) -> list[datetime | None]:
+    return run_together(
+        warehouse.spark,
+        partial(refresh_price_mart, warehouse, raw, refresh),
+        partial(refresh_volatility_mart, warehouse, raw, refresh),
+    )
+
+
 def _view(name: str, rows: DataFrame) -> DataFrame:
     with _VIEW_LOCK:
         rows.createOrReplaceTempView(name)

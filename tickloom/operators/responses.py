@@ -80,7 +80,11 @@ def top_markets(responses: DataFrame, coins: DataFrame, limit: int = 10) -> Data
 
 def inspect_candle_responses(responses: DataFrame) -> DataFrame:
     """Every response with its `elements`, their `candles` and how many of those are `kept`."""
-    return _with_candles(with_elements(responses))
+    texts = F.transform("elements", lambda element: element.try_cast("array<string>"))
+    candles = F.transform(F.transform(texts, _read_candle), _judge_candle)
+    first_bad = F.nullifzero(F.array_position(F.col("candles.good"), False))
+    kept = F.coalesce((first_bad - 1).cast("int"), F.array_size("candles"))
+    return evaluate_once(with_elements(responses), candles=candles).withColumn("kept", kept)
 
 
 def candle_elements(responses: DataFrame) -> DataFrame:
@@ -90,25 +94,21 @@ def candle_elements(responses: DataFrame) -> DataFrame:
     `bad_candle` for bad elements and `after_bad_candle` for the good ones lost behind it.
     Rejected elements keep their JSON text in `candle`.
     """
-    usable = with_elements(responses).where(F.col("elements").isNotNull())
-    latest = keep_greatest(usable, ["coin_id", "snapshot_date"], _FETCH_ORDER, carry=["elements"])
-    elements = _with_candles(latest).select(
-        "response_id",
-        "coin_id",
-        "snapshot_date",
-        "kept",
-        F.posexplode(F.arrays_zip("elements", "candles")).alias("position", "entry"),
+    kept, position = F.col("kept"), F.col("position")
+    usable = inspect_candle_responses(responses).where(F.col("elements").isNotNull())
+    split = usable.withColumn("rejects", F.slice("elements", kept + 1, F.array_size("elements")))
+    latest = keep_greatest(
+        split, ["coin_id", "snapshot_date"], _FETCH_ORDER, carry=["candles", "kept", "rejects"]
     )
-    rejected = F.col("position") >= F.col("kept")
-    fault = F.when(F.col("entry.candles.good"), "after_bad_candle").otherwise("bad_candle")
-    return elements.select(
+    fault = F.when(F.col("parsed.good"), "after_bad_candle").otherwise("bad_candle")
+    return latest.select("*", F.posexplode("candles").alias("position", "parsed")).select(
         "response_id",
         "coin_id",
         "snapshot_date",
         "position",
-        *(F.col(f"entry.candles.{name}") for name in ("time", *CANDLE_PRICES)),
-        F.when(rejected, F.to_json("entry.elements")).alias("candle"),
-        F.when(rejected, fault).alias("reason"),
+        *(F.col(f"parsed.{name}") for name in ("time", *CANDLE_PRICES)),
+        F.to_json(F.get("rejects", position - kept)).alias("candle"),
+        F.when(position >= kept, fault).alias("reason"),
     )
 
 
@@ -123,14 +123,6 @@ def candle_rows(elements: DataFrame, coins: DataFrame, loaded_at: datetime) -> D
     return surviving.withColumns(derived).select(schemas.CANDLES.names)
 
 
-def _with_candles(responses: DataFrame) -> DataFrame:
-    texts = F.transform("elements", lambda element: element.try_cast("array<string>"))
-    candles = F.transform(F.transform(texts, _read_candle), _judge_candle)
-    first_bad = F.nullifzero(F.array_position(F.col("candles.good"), False))
-    kept = F.coalesce(first_bad - 1, F.array_size("candles"))
-    return evaluate_once(evaluate_once(responses, candles=candles), kept=kept)
-
-
 def _read_candle(texts: Column) -> Column:
     time = from_epoch_millis(parse_whole_number(F.get(texts, 0)))
     prices = [parse_number(F.get(texts, i)).alias(name) for i, name in enumerate(CANDLE_PRICES, 1)]

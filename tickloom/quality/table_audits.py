@@ -24,20 +24,25 @@ def symbol_match_audit(
 ) -> DataFrame:
     """For each bar symbol, the market and candle rows found by its spelling and by its ticker."""
 
-    def count(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias(name))
-
-    sources = {
-        "literal_snapshots": (staged_markets, "symbol"),
-        "literal_candles": (staged_candles, "symbol"),
-        "ticker_snapshots": (with_ticker(staged_markets, coins), "ticker"),
-        "ticker_candles": (with_ticker(staged_candles, coins), "ticker"),
-        "coins_with_ticker": (coins.withColumn("ticker", F.upper("ticker")), "ticker"),
-    }
-    audit = with_ticker(count(staged_bars, "symbol", "bars"), coins)
-    for name, (rows, key) in sources.items():
-        audit = lookup(audit, count(rows, key, name), [key], "left")
-    return audit.select("symbol", "ticker", "bars", *sources).fillna(0)
+    def per_symbol(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("symbol").agg(F.count("*").alias(name))
+
+    def per_ticker(rows: DataFrame, name: str) -> DataFrame:
+        symbols = with_ticker(per_symbol(rows, name), coins)
+        return symbols.groupBy("ticker").agg(F.sum(name).alias(name))
+
+    listed = coins.groupBy(F.upper("ticker").alias("ticker"))
+    audit = with_ticker(per_symbol(staged_bars, "bars"), coins).select("symbol", "ticker", "bars")
+    for counts in (
+        per_symbol(staged_markets, "literal_snapshots"),
+        per_symbol(staged_candles, "literal_candles"),
+        per_ticker(staged_markets, "ticker_snapshots"),
+        per_ticker(staged_candles, "ticker_candles"),
+        listed.agg(F.count("*").alias("coins_with_ticker")),
+    ):
+        key, name = counts.columns
+        audit = lookup(audit, counts, [key], "left").select(*audit.columns, name)
+    return audit.fillna(0)
 
 
 def bar_consistency_audit(staged_bars: DataFrame) -> DataFrame:

@@ -28,9 +28,8 @@ _JSON_TABLES = (
 )
 
 # Spark reads at least 4 MiB per task, which is many seconds of parsing when it is compressed JSON.
-# A table of at least the first size, but under the second per core, would leave most cores idle.
-_WORTH_SPREADING_BYTES = 128 * 1024
-_BUSY_CORE_BYTES = 2 * 1024 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_WORTH_A_TASK_BYTES = 40 * 1024
 
 
 class Dataset:
@@ -59,8 +58,7 @@ class Dataset:
         """Deal out a table of JSON texts that is too small to give most cores a split."""
         if table not in _JSON_TABLES:
             return rows
-        cores = self.spark.sparkContext.defaultParallelism
         size = size_in_bytes(self.spark, self._path(table))
-        if _WORTH_SPREADING_BYTES <= size < cores * _BUSY_CORE_BYTES:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+        splits = size // _SMALLEST_SPLIT_BYTES + 1
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
+        return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * splits else rows
