@@ -38,9 +38,11 @@ def test_a_day_of_operation(spark, tmp_path, warehouse, capsys):
     assert tuples(warehouse.bars.read(), "record_count") == [(1,)]
 
     assert main(["replay", *folders]) == 0
+    log_trades(landing / "trades/next.jsonl", (4, "10:02:10", 100))
+    assert main(["stream", *folders]) == 0
     assert main(["compact", warehouse.root]) == 0
-    compacted = tuples(warehouse.compact_bars.read(), "event_timestamp", "record_count")
-    assert compacted == [(at("10:01"), 2), (at("10:02"), 1)]
+    compacted = tuples(warehouse.compact_bars.read(), "event_timestamp", "record_count", "copies")
+    assert compacted == [(at("10:01"), 2, 1), (at("10:02"), 1, 1)]
 
     assert main(["ingest", *folders]) == 0
     assert main(["ingest", *folders, "--day", "2026-04-16"]) == 1

@@ -117,6 +117,16 @@ def test_the_lane_can_keep_running(spark, tmp_path, warehouse):
     assert tuples(warehouse.bars.read(), "event_timestamp", "price_usd") == [(at("10:01"), 1.0)]
 
 
+def test_files_that_the_bar_stream_never_committed_are_not_loaded(run, warehouse):
+    lake, ticks = warehouse.bar_lake, [tick_message(1, "10:00", 1), tick_message(2, "10:02", 1)]
+    run("tick_messages", ticks, lambda stream: lane.bar_writer(stream, lake))
+    committed = Path(lake.path, *data_files(lake.path))
+    committed.with_name("part-of-a-lost-task.json").write_text(committed.read_text())
+
+    drain(lane.bar_loader(lake.stream_lines(), warehouse), warehouse.progress)
+    assert warehouse.bars.read().count() == 1
+
+
 def test_a_replayed_load_adds_nothing_twice(warehouse, monkeypatch):
     line = json.dumps(bar("10:00"), default=lambda time: time.isoformat())
     folder = Path(warehouse.bar_lake.path, "2026/04/15/10")

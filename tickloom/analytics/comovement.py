@@ -23,7 +23,7 @@ from tickloom.functions.times import MINUTE, period_number
 from tickloom.operators.components import connected_components
 from tickloom.operators.lookup import lookup
 from tickloom.operators.picking import top_rows
-from tickloom.session import materialize
+from tickloom.session import materialize, spread_out
 
 TILE_COINS = 1024
 
@@ -140,7 +140,7 @@ def _reduce_blocks(
     copies = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     block = F.least("tile", "other").cast("long") * tiles + F.greatest("tile", "other")
     # Rosters have no day, so they sort ahead of their block's panels.
-    routed = copies.withColumn("block", block).repartition("block")
+    routed = spread_out(copies.withColumn("block", block), "block")
     ordered = routed.sortWithinPartitions("block", "day", "tile")
 
     def reduce_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

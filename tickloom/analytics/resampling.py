@@ -15,23 +15,37 @@ def multi_width_bars(bars: DataFrame, widths: Sequence[int] = (5, 60, 1440)) ->
     """Roll distinct minute bars up to each width in minutes, weighting them by their ticks.
 
     A period includes its end, since bars are stamped with theirs. The deviation is that of all
-    the period's ticks. It is taken around the finished mean, which a sum of squares could not
-    match for precision.
+    the period's ticks.
     """
-    time, mean, deviation = F.col("event_timestamp"), F.col("avg_price"), F.col("price_stddev")
+    minutes = bars.withColumns(
+        {
+            "period_end": F.col("event_timestamp"),
+            "close_price": F.col("price_usd"),
+            "bars": F.lit(1),
+        }
+    )
+    # Shrinking the rows to the widths' common divisor first leaves fewer to copy for each width.
+    return _roll_up(_roll_up(minutes, [math.gcd(*widths)]), widths)
+
+
+def _roll_up(bars: DataFrame, widths: Sequence[int]) -> DataFrame:
+    time, mean, deviation = F.col("bar_end"), F.col("avg_price"), F.col("price_stddev")
     # Every period lies within one span, so a single shuffle by span serves all widths.
-    spans = bars.withColumn("span", ceil_time(time, math.lcm(*widths) * MINUTE))
+    span = ceil_time(time, math.lcm(*widths) * MINUTE)
+    spans = bars.withColumnRenamed("period_end", "bar_end").withColumn("span", span)
     periods = [
         F.struct(
             F.lit(width).alias("width_minutes"), ceil_time(time, width * MINUTE).alias("period_end")
         )
         for width in widths
     ]
-    placed = spans.repartition("symbol", "span").select("*", F.inline(F.array(*periods)))
+    gathered = spans.drop("width_minutes").repartition("symbol", "span")
+    placed = gathered.select("*", F.inline(F.array(*periods)))
     period = ["symbol", "span", "width_minutes", "period_end"]
 
     weighable = (F.col("record_count") > 0) & mean.isNotNull() & deviation.isNotNull()
     ticks = F.when(weighable, F.col("record_count"))
+    # Deviations are taken around the finished mean; a plain sum of squares would lose their digits.
     whole_period = Window.partitionBy(*period)
     period_mean = F.sum(ticks * mean).over(whole_period) / F.sum(ticks).over(whole_period)
     offset = mean - F.col("period_mean")
@@ -41,10 +55,10 @@ def multi_width_bars(bars: DataFrame, widths: Sequence[int] = (5, 60, 1440)) ->
 
     figures = {
         "open_price": F.min_by("open_price", time),
-        "close_price": F.max_by("price_usd", time),
+        "close_price": F.max_by("close_price", time),
         "min_price": F.min("min_price"),
         "max_price": F.max("max_price"),
-        "bars": F.count("*"),
+        "bars": F.sum("bars"),
         "record_count": F.sum(ticks),
         "avg_price": weighted(mean),
         "price_stddev": F.sqrt(weighted(deviation * deviation + offset * offset)),

@@ -131,10 +131,11 @@ def restate(spark: SparkSession, args: Namespace) -> bool:
 
 
 def replay(spark: SparkSession, args: Namespace) -> bool:
-    """Rebuild bars from all landed trades, late ones included, and upsert them."""
+    """Rebuild the closed minutes from all landed trades, late ones included, and upsert them."""
     messages, order = _feed(spark, args, streaming=False)
     trades = well_formed_trades(messages, landing.read_pairs(spark, args.pairs))
-    merged = maintenance.replay_ticks(Warehouse(spark, args.warehouse), trades, order)
+    warehouse = Warehouse(spark, args.warehouse)
+    merged = maintenance.replay_ticks(warehouse, maintenance.closed_ticks(warehouse, trades), order)
     _show(merged.groupBy("origin").count())
     return True
 

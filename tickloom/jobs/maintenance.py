@@ -20,6 +20,13 @@ from tickloom.sources.warehouse import Warehouse
 CANDLE_KEY = ["ticker", "candle_time"]
 
 
+def closed_ticks(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
+    """The ticks up to the newest stored bar. The stream will still append the later minutes."""
+    newest_hour = warehouse.bars.read(warehouse.bars.partitions()[-1:])
+    stored_until = newest_hour.agg(F.max("event_timestamp")).scalar()
+    return ticks.where(F.col("event_timestamp") < stored_until)
+
+
 def replay_ticks(warehouse: Warehouse, ticks: DataFrame, order: TickOrder = "arrival") -> DataFrame:
     """Rebuild minute bars from archived ticks, late ones included, and upsert them.
 

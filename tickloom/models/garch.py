@@ -12,8 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.smoothing import opening_sums
-from tickloom.session import materialize
+from tickloom.session import materialize, spread_out
 
 MAX_PERSISTENCE = 0.999
 
@@ -30,8 +31,9 @@ def garch_volatility(returns: DataFrame, min_returns: int = 50) -> DataFrame:
     """Each coin's fitted alpha and beta, and its volatility in percent for the next minute."""
     percent = 100 * F.col("log_return")
     timed_square = F.struct("event_timestamp", (percent * percent).alias("square"))
+    dated = spread_out(returns.withColumn("day", F.to_date("event_timestamp")), "symbol", "day")
     days = materialize(
-        returns.groupBy("symbol", F.to_date("event_timestamp").alias("day")).agg(
+        dated.groupBy("symbol", "day").agg(
             F.sort_array(F.collect_list(timed_square))["square"].alias("squares"),
             F.count("*").alias("length"),
             F.sum(percent * percent).alias("total"),
@@ -44,11 +46,8 @@ def garch_volatility(returns: DataFrame, min_returns: int = 50) -> DataFrame:
     coins = totals.where((F.col("return_count") >= min_returns) & (F.col("mean_square") > 0))
 
     everywhere = _grid(F.lit(0), F.lit(99), _COARSE_STEP)
-    coarse = _best_fit(days, coins.withColumns({"alphas": everywhere, "betas": everywhere}))
-    nearby = materialize(coarse).select(
-        *coins.columns, _around("alpha").alias("alphas"), _around("beta").alias("betas")
-    )
-    return _best_fit(days, nearby)
+    coarse = _best_fit(days, coins, everywhere, everywhere)
+    return _best_fit(days, coarse, _around("alpha"), _around("beta"))
 
 
 def _grid(first: Column, last: Column, step: int) -> Column:
@@ -60,7 +59,7 @@ def _around(parameter: str) -> Column:
     return _grid(F.greatest(centre - reach, F.lit(0)), centre + reach, _FINE_STEP)
 
 
-def _best_fit(days: DataFrame, coins: DataFrame) -> DataFrame:
+def _best_fit(days: DataFrame, coins: DataFrame, alphas: Column, betas: Column) -> DataFrame:
     """For each coin, the allowed combination of its `alphas` and `betas` that fits best."""
 
     def from_zero(beta: Column) -> Column:
@@ -70,12 +69,14 @@ def _best_fit(days: DataFrame, coins: DataFrame) -> DataFrame:
             lambda total, square: beta * total + square - F.col("mean_square"),
         )
 
-    candidates = days.join(coins, "symbol")
+    coins = broadcast_if_small(coins)
+    candidates = days.join(coins, "symbol").withColumns({"alphas": alphas, "betas": betas})
     blocks = candidates.withColumns(
         {"seed": F.lit(0.0), "decays": F.col("betas"), "endings": F.transform("betas", from_zero)}
     )
     openings = opening_sums(blocks, ["symbol"], ["day"], slowest_decay=MAX_PERSISTENCE)
-    day_fits = candidates.join(openings, ["symbol", "day"]).mapInPandas(_fit_days, _DAY_FITS)
+    opened = spread_out(candidates, "symbol", "day").join(openings, ["symbol", "day"], "left")
+    day_fits = opened.mapInPandas(_fit_days, _DAY_FITS)
 
     fits = day_fits.groupBy("symbol", "alpha", "beta").agg(
         F.sum("log_likelihood").alias("log_likelihood"),

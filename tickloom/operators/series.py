@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_divide
-from tickloom.functions.times import DAY, period_number
+from tickloom.functions.times import DAY, HOUR, period_number
 from tickloom.session import materialize
 
 BLOCK_ROWS_SETTING = "spark.tickloom.series.blockRows"
@@ -135,7 +135,7 @@ def with_recent_past(
     The window is ordered by `time` in microseconds, ready for `rangeBetween`. Rows near the end of
     a block are lent to the next one; blocks are wide enough to keep that to a quarter of the rows.
     """
-    width = max(DAY, 4 * reach)
+    width = max(HOUR, 4 * reach)
     own = period_number(time, width)
     blocks = F.sequence(own, period_number(F.col(time) + reach, width))
     spread = rows.withColumn(BLOCK, F.explode(blocks)).withColumn(_LENT, F.col(BLOCK) != own)

@@ -86,6 +86,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but costly to process; Spark would merge them by their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time. All run to their end before a failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:

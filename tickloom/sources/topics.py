@@ -40,7 +40,11 @@ class FolderTopic:
 
 
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. A retried task may publish a record twice."""
+    """A Kafka topic; needs Spark's Kafka connector.
+
+    A retried task may publish a record twice. A backlog is published in no particular order, so
+    let the publisher finish one before a windowed stream reads it.
+    """
 
     def __init__(
         self, spark: SparkSession, servers: str, name: str, starting_offsets: str = "latest"

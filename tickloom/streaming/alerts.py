@@ -20,7 +20,7 @@ def alert_writer(ticks: DataFrame, table: HourlyTable) -> DataStreamWriter:
 
 
 def price_levels(ticks: DataFrame) -> DataFrame:
-    """What is needed to judge a coin's minute, all emitted together when that minute closes.
+    """What is needed to check a coin's minute, all emitted together when that minute closes.
 
     Each minute is the second half of a two-minute window. Its ticks are grouped by price `level`,
     since only the first tick at a price can be the first to break out. The ticks of the first half

@@ -36,7 +36,7 @@ class TradeArchive:
             stored = self.trades.read(hours).withColumns(_identity())
             known = _overlapping(stored, "number", "number", ranges)
             fresh = fresh.withColumns(_identity()).join(known, ["pair", *_identity()], "left_anti")
-        # Ranges go first: one without its trades only costs a lookup, but not the other way round.
+        # Ranges go first: one without its trades costs a lookup, while the reverse doubles trades.
         self.id_ranges.append(ranges)
         self.trades.append(fresh)
 
