@@ -91,6 +91,14 @@ def test_every_trade_message_gets_its_first_applicable_outcome(spark):
     ]
 
 
+def test_a_symbol_must_be_text_even_if_it_is_spelled_like_another_value(spark):
+    others = [7, -1.5e30, True, [], {"a": 1}, float("nan")]
+    texts = ["1inch", '"quoted"', *map(json.dumps, others)]
+    messages = [tick_message(seq, "10:00", 1, symbol) for seq, symbol in enumerate(texts + others)]
+    decoded = ticks.well_formed_ticks(frame(spark, schemas.TICK_MESSAGES, messages))
+    assert tuples(decoded, "seq", "symbol") == list(enumerate(texts))
+
+
 def test_ticks_survive_the_wire_exactly(spark):
     rows = [
         (1, 'é"\n🪙', 0.1 + 0.2, at("10:00:00.000001")),

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import parse_number
-from tickloom.functions.payloads import evaluate_once, json_text, with_json
+from tickloom.functions.payloads import evaluate_once, if_json_text, with_json
 from tickloom.functions.times import ISO_TIME_FORMAT, MILLISECOND, floor_time, parse_iso_time
 
 TICK_FIELDS = ("symbol", "price_usd", "event_timestamp")
 
 # The price is read as text because a quoted number counts too.
-_TICK_SHAPE = "struct<symbol:variant, price_usd:string, event_timestamp:string>"
+_TICK_SHAPE = "struct<symbol:string, price_usd:string, event_timestamp:string>"
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def well_formed_ticks(messages: DataFrame, untimed_at_epoch: bool = False) -> Da
 def _decode(messages: DataFrame) -> DataFrame:
     return evaluate_once(
         with_json(messages, "tick", F.col("body"), _TICK_SHAPE),
-        symbol=json_text(F.col("tick.symbol")),
+        symbol=if_json_text(F.col("tick.symbol"), F.col("body"), "$.symbol"),
         price_usd=parse_number(F.col("tick.price_usd")),
         event_timestamp=parse_iso_time(F.col("tick.event_timestamp")),
     )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import parse_number, parse_whole_number
-from tickloom.functions.payloads import evaluate_once, json_boolean, json_text, with_json
+from tickloom.functions.payloads import evaluate_once, if_json_text, json_boolean, with_json
 from tickloom.functions.times import from_epoch_millis
 
 # The fields of a message's `data` object, how each is read, and the column that it becomes.
 _WIRE_FIELDS = {
-    "s:variant": "pair_value",
+    "s:string": "pair_text",
     "p:string": "price_text",
     "q:string": "quantity_text",
     "t:string": "id_text",
@@ -51,7 +51,7 @@ def with_outcome(messages: DataFrame, pairs: DataFrame) -> DataFrame:
     # A message whose `data` is not an object fails the typed parse, yet may well be valid JSON.
     unparsed = F.when(F.col("envelope").isNull(), F.col("body"))
     decoded = with_json(_decode(messages), "any_object", unparsed, "struct<data:string>")
-    pair_text, price_text = F.col("pair_value").cast("string"), F.col("price_text")
+    pair_text, price_text = F.col("pair_text"), F.col("price_text")
     has_fields = F.coalesce((pair_text != "") & (price_text != ""), F.lit(False))
     outcome = (
         F.when(F.col("envelope").isNull() & F.col("any_object").isNull(), "bad_json")
@@ -83,7 +83,7 @@ def _decode(messages: DataFrame) -> DataFrame:
     named = parsed.select("*", "envelope.data.*").toDF(*parsed.columns, *_WIRE_FIELDS.values())
     typed = evaluate_once(
         named,
-        pair=json_text(F.col("pair_value")),
+        pair=if_json_text(F.col("pair_text"), F.col("body"), "$.data.s"),
         price_usd=parse_number(F.col("price_text")),
         trade_ms=parse_whole_number(F.col("time_text")),
     )
