@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
-_SPELLED_OUT_VALUE = r'\A(?:[{\["]|(?:-?\d[\d.eE+-]*+|true|false)\z)'
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -37,16 +36,6 @@ def json_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def if_json_text(field: Column, document: Column, path: str) -> Column:
-    """A `field` that was parsed as a string, if the value at `path` really is a JSON string.
-
-    The parser spells out any other value too. Reading every row as a variant would tell them
-    apart, but it is cheaper to look again at the few whose spelling leaves a doubt.
-    """
-    value = F.try_variant_get(F.try_parse_json(document), path, "variant")
-    return F.when(field.rlike(_SPELLED_OUT_VALUE), json_text(value)).otherwise(field)
-
-
 def json_boolean(value: Column) -> Column:
     """The value of a variant that is a bare `true` or `false`; null for any other kind."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
