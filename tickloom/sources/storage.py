@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tickloom import schemas
 from tickloom.functions.times import MICROSECOND, as_utc
-from tickloom.sources.folders import has_data, make_folder, partition_values
+from tickloom.sources.folders import has_data, make_folder, partition_values, qualified
 
 HOUR_PARTITION = "part_hour"
 
@@ -74,7 +74,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._stored_schema().toDDL()}) "
             f"USING parquet {layout} LOCATION :path",
-            args={"name": name, "path": self.path},
+            args={"name": name, "path": qualified(self.spark, self.path)},
         )
         if self.partition_by:
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.session import configure
+from tickloom.sources.folders import qualified
 from tickloom.sources.lakes import BarLake, DailyLake
 from tickloom.sources.storage import HourlyTable, Table
 from tickloom.sources.topics import FolderTopic
@@ -105,10 +106,11 @@ class Warehouse:
             "raw": {"bars": self.bars, "markets": self.markets, "candles": self.candles},
             "mart": {"prices": self.price_mart, "volatility": self.volatility_mart},
         }
+        catalog = qualified(self.spark, f"{self.root}/catalog")
         for layer, tables in layers.items():
             self.spark.sql(
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-                args={"name": f"{prefix}_{layer}", "path": f"{self.root}/catalog/{layer}"},
+                args={"name": f"{prefix}_{layer}", "path": f"{catalog}/{layer}"},
             )
             for name, table in tables.items():
                 table.register(f"{prefix}_{layer}.{name}")
