@@ -53,6 +53,15 @@ def test_append_missing_completes_a_partial_load_and_keeps_repeats(spark, wareho
     ]
 
 
+def test_only_whole_and_existing_partition_names_are_read(spark, warehouse):
+    rows = [{"symbol": "A", "snapshot_date": day} for day in ("2026-04-14", "2026-04-15")]
+    lake = warehouse.market_lake
+    lake.replace_days(frame(spark, schemas.MARKETS, rows))
+    unknown = ["2026-04-16", "2026", "2026-04", "2026-04-*", "2026-04-15/..", ""]
+    assert lake.read(unknown).isEmpty()
+    assert tuples(lake.read(["2026-04-15"] * 2 + unknown), "snapshot_date") == [("2026-04-15",)]
+
+
 def test_a_warehouse_at_a_relative_path_can_be_listed_in_the_catalog(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path))
     for count, time in enumerate(["10:00", "11:00"], 1):

@@ -17,6 +17,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of the paths that exist, each once."""
+    located = {path: _locate(spark, path) for path in paths}
+    return [path for path, (file_system, place) in located.items() if file_system.exists(place)]
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists and holds anything that Spark would read."""
     file_system, location = _locate(spark, path)
@@ -45,5 +51,5 @@ def _is_data(name: str) -> bool:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

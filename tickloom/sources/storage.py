@@ -5,8 +5,10 @@ so a failed job or a lost executor leaves the table as it was. That last step mo
 another, though, and a reader can catch it half done. Nothing here ever clears a whole table.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,13 @@ from pyspark.sql.types import StructField, StructType
 
 from tickloom import schemas
 from tickloom.functions.times import MICROSECOND, as_utc
-from tickloom.sources.folders import has_data, make_folder, partition_values, qualified
+from tickloom.sources.folders import existing, has_data, make_folder, partition_values, qualified
 
 HOUR_PARTITION = "part_hour"
 
+# A partition is named by the numbers in its folder path, joined by dashes.
+_PARTITION_NAME = re.compile(r"[0-9+-]+")
+
 
 def hour_label(time: Column) -> Column:
     """The name of the hourly partition that holds `time`. Names sort in time order."""
@@ -45,8 +50,8 @@ def in_time_range(
 class Table:
     """A folder of Parquet files.
 
-    `partition_by` names each folder level and derives its text from a row. Inside a file, rows
-    are sorted by `cluster_by`, so a filter on a coin skips most row groups.
+    `partition_by` names each folder level and derives its date or number from a row, as text.
+    Inside a file, rows are sorted by `cluster_by`, so a filter on a coin skips most row groups.
     """
 
     def __init__(
@@ -90,11 +95,15 @@ class Table:
         return self.spark.read.schema(self._stored_schema()).parquet(self.path)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows stored now, or those of some partitions, under the declared schema."""
-        rows = self.scan()
-        if partitions is not None and self.partition_by:
-            rows = rows.where(F.concat_ws("-", *self.partition_by).isin(list(partitions)))
-        return rows.select(self.schema.names)
+        """The rows stored now, or those of some partitions, under the declared schema.
+
+        Named partitions are opened directly. A stream that looks into its latest hours after every
+        batch could not afford to list the whole table each time.
+        """
+        if partitions is None or not self.partition_by:
+            return self.scan().select(self.schema.names)
+        folders = [self._folder(name) for name in partitions if _PARTITION_NAME.fullmatch(name)]
+        return self.spark.read.schema(self.schema).parquet(*existing(self.spark, folders))
 
     def partitions(self) -> list[str]:
         """Names of a partitioned table's stored partitions, from its folder names alone."""
@@ -135,6 +144,11 @@ class Table:
             rows = rows.unionByName(stored.join(rows, list(keys), "left_anti"))
         self.replace_partitions(rows)
 
+    def _folder(self, partition: str) -> str:
+        values = partition.split("-", len(self.partition_by) - 1)
+        levels = zip_longest(self.partition_by, values, fillvalue="")
+        return "/".join([self.path, *(f"{column}={value}" for column, value in levels)])
+
     def _stored_schema(self) -> StructType:
         return schemas.declare(self.schema, **dict.fromkeys(self.partition_by, schemas.STRING))
 
