@@ -1,12 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookup import lookup
-from tickloom.session import materialize
+from tickloom.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,19 +18,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     quarter of the nodes each time, however long the chains are. A component's label is one of its
     nodes, but no particular one.
     """
-    labels = _both_ways(edges).select("node", F.col("node").alias("component")).distinct()
+    passes = []
     for shuffle in count():
-        edges = materialize(_both_ways(edges.where(F.col("node") != F.col("neighbour"))).distinct())
-        if edges.isEmpty():
-            return labels
+        edges = stored(_both_ways(edges).distinct(), "edges")
+        if passes and edges.isEmpty():
+            break
         first = F.least(F.min(_ranked("neighbour", shuffle)), _ranked("node", shuffle))
-        merges = edges.groupBy("node").agg(first["name"])
-        labels = materialize(_renamed(labels, "component", merges))
+        merges = stored(edges.groupBy("node").agg(first["name"].alias("component")), "merges")
+        passes.append(merges)
         edges = _renamed(_renamed(edges, "node", merges), "neighbour", merges)
+        edges = edges.where(F.col("node") < F.col("neighbour"))
+    return reduce(lambda later, earlier: _renamed(earlier, "component", later), reversed(passes))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("node", "neighbour").union(edges.select("neighbour", "node"))
+    back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    return edges.select(F.inline(F.array(F.struct("node", "neighbour"), back)))
 
 
 def _ranked(node: str, shuffle: int) -> Column:

@@ -26,6 +26,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hot coin's ticks are merged into sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A batch of long texts grows many times over once Python has split it into words.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 STARTUP_SETTINGS = {
@@ -86,6 +88,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, as a compressed table whose true size Spark knows when it plans.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. In a loop
+    their digits alone grow exponentially, so loops with joins must cut their lineage this way.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are small but costly to process; Spark would merge them by their size."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,10 +1,12 @@
 """A folder of market data: one Parquet file or folder per table, named `<table>.parquet`."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.session import configure
-from tickloom.sources.folders import size_in_bytes
+from tickloom.sources.folders import file_sizes
 
 TABLE_SCHEMAS = {
     "coins": schemas.COINS,
@@ -55,10 +57,15 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Deal out a table of JSON texts that is too small to give most cores a split."""
-        if table not in _JSON_TABLES:
-            return rows
-        size = size_in_bytes(self.spark, self._path(table))
-        splits = size // _SMALLEST_SPLIT_BYTES + 1
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-        return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * splits else rows
+        return spread_if_small(rows, self._path(table)) if table in _JSON_TABLES else rows
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the costly rows read from `path` if it is too small to give most cores a split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    enough = cores * _SMALLEST_SPLIT_BYTES // 2
+    sizes = list(islice(file_sizes(rows.sparkSession, path), cores // 2 + 1))
+    tasks = min(cores, sum(sizes) // _WORTH_A_TASK_BYTES)
+    if sum(sizes) >= enough or tasks <= 2 * len(sizes):
+        return rows
+    return rows.repartition(tasks, rows.columns[0])

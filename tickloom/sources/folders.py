@@ -1,6 +1,6 @@
 """Folder lookups through Hadoop's file system layer, so any path that Spark can read works."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -38,12 +38,14 @@ def partition_values(spark: SparkSession, path: str, columns: Sequence[str]) ->
     return [[level.split("=")[1] for level in found.split("/")[-len(columns) :]] for found in paths]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder; 0 if it is missing."""
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The sizes of the data files at or below a path, listed only as far as they are asked for."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return 0
-    return file_system.getContentSummary(location).getLength()
+    if file_system.exists(location):
+        files = file_system.listFiles(location, True)
+        while files.hasNext():
+            if _is_data((file := files.next()).getPath().getName()):
+                yield file.getLen()
 
 
 def _is_data(name: str) -> bool:
