@@ -1,9 +1,12 @@
 """Strict JSON parsing that happens once per row."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_SEAL = f"seal{secrets.token_hex(6)}"
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -18,17 +21,23 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_json(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
-    """Add `text` parsed as the Spark type `shape`; null unless it is one complete such value.
+    """Add `text` parsed as the struct or array `shape`; null unless it is one complete such value.
 
-    `from_json` stops at the end of the first value and ignores whatever follows. Framing the text
-    in an outer document makes the parser read all of it before it can reach the closing field.
+    `from_json` stops at the end of the first value and ignores whatever follows. So the text is
+    framed as the first of two elements, and counts only if the second is a seal that no text can
+    guess. Whatever would add to the frame, or close it early, puts the seal out of its place.
     """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    schema = f"value {shape}, closed boolean, corrupt string"
-    parsed = evaluate_once(rows, **{name: F.from_json(framed, schema, _PARSER_OPTIONS)})
     frame = F.col(name)
-    complete = frame["closed"] & frame["corrupt"].isNull()
-    return parsed.withColumn(name, F.when(complete, frame["value"]))
+    value, second = F.get(frame[_SEAL], 0), F.get(frame[_SEAL], 1)
+    if shape.startswith("struct<"):
+        shape, seal = f"{shape[:-1]}, {_SEAL}:boolean>", f'{{"{_SEAL}":true}}'
+        value, sealed = value.dropFields(_SEAL), second[_SEAL]
+    else:
+        seal, sealed = f'["{_SEAL}"]', F.get(second, 0).cast("string") == _SEAL
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    schema = f"{_SEAL} array<{shape}>, corrupt string"
+    parsed = evaluate_once(rows, **{name: F.from_json(framed, schema, _PARSER_OPTIONS)})
+    return parsed.withColumn(name, F.when(sealed & frame["corrupt"].isNull(), value))
 
 
 def json_text(value: Column) -> Column:
