@@ -227,6 +227,12 @@ def test_every_distinct_kind_of_coin_gets_a_cluster(spark, kinds):
     assert set(tuples(result, "cluster")) == {(cluster,) for cluster in range(kinds)}
 
 
+def test_clustering_fails_when_it_runs_out_of_seeds(spark, sample, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_SEEDS", 0)
+    with pytest.raises(RuntimeError, match="clusters empty"):
+        learning.cluster_coins(spark, sample)
+
+
 def test_planted_faults_get_the_highest_anomaly_scores(spark):
     chance, rows = random.Random(8), []
     for symbol, size, ticks in [("calm", 0.0005, 400), ("wild", 0.02, 20)]:

@@ -61,5 +61,5 @@ def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel
     for seed in range(_MAX_SEEDS):
         model = KMeans(k=clusters, seed=seed, maxIter=100).fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"Each of {_MAX_SEEDS} seeds left one of {clusters} clusters empty")

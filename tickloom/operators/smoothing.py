@@ -15,6 +15,9 @@ from tickloom.operators.series import BLOCK, Series
 
 # Inside a chunk, values are scaled by decay ** -step; this bounds that factor's power of ten.
 _MAX_SCALE_DIGITS = 150
+# Values that this would overflow are summed apart, divided by an exact power of two.
+_HUGE = 1e140
+_HEADROOM = 2.0**560
 # A weight below ten to the minus this is exactly zero as a double.
 _UNDERFLOW_DIGITS = 324
 
@@ -39,11 +42,18 @@ def decaying_sums(
 
     step = F.col("_step")
     so_far = Window.partitionBy(*chunk).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+
+    def within_chunk(value: Column, decay: float) -> Column:
+        def decayed(part: Column) -> Column:
+            scaled = F.sum(part * F.pow(decay, 1 - step)).over(so_far)
+            return F.zeroifnull(scaled * F.pow(decay, step - 1))
+
+        is_huge = F.abs(value) > _HUGE
+        huge = decayed(F.when(is_huge, value / _HEADROOM)) * _HEADROOM
+        return decayed(F.when(~is_huge, value)) + huge
+
     from_zero = rows.withColumns(
-        {
-            name: F.sum(F.col(name) * F.pow(decay, 1 - step)).over(so_far) * F.pow(decay, step - 1)
-            for name, decay in decays.items()
-        }
+        {name: within_chunk(F.col(name), decay) for name, decay in decays.items()}
     )
 
     chunks = from_zero.groupBy(*chunk).agg(
