@@ -2,7 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 
 from tests.support.brute_force import grouped
 from tests.support.building import frame
@@ -45,6 +48,20 @@ def test_a_market_that_moves_as_one_is_one_group(spark):
     assert tuples(groups, "group_id", "group_size", "links") == [("C000", 300, 299)] * 300
 
 
+def test_a_hundred_coins_are_multiplied_by_several_tasks(spark, monkeypatch):
+    tasks = spark.sparkContext.accumulator(np.zeros(8), AddingAccumulatorParam(np.zeros(8)))
+    multiply = comovement._multiply
+
+    def noting_its_task(parts):
+        tasks.add(np.eye(8)[TaskContext.get().partitionId()])
+        return multiply(parts)
+
+    monkeypatch.setattr(comovement, "_multiply", noting_its_task)
+    moves = frame(spark, MOVES, [(f"C{coin}", coin % 7, 1.0) for coin in range(100)])
+    assert comovement.correlated_peers(moves).count() == 300
+    assert np.count_nonzero(tasks.value) >= 4
+
+
 def test_components_of_long_chains(spark):
     names = [f"N{number:03}" for number in range(150)]
     chains = [names[:100], random.Random(1).sample(names[100:149], 49), names[149:]]

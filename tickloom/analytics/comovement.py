@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_divide
@@ -27,6 +27,7 @@ from tickloom.session import materialize, spread_out
 
 TILE_COINS = 1024
 
+_FEWEST_TILE_COINS = 8
 _PANEL_PERIODS = 288
 _SMALLEST_MOVE = 1e-12
 
@@ -121,7 +122,7 @@ def _reduce_blocks(
 ) -> DataFrame:
     """Apply `reducer` to every block on or above the diagonal of the correlation matrix."""
     symbols = moves.select("symbol").distinct()
-    tiles = max(1, math.ceil(symbols.count() / tile_coins))
+    tiles = _count_tiles(moves.sparkSession, symbols.count(), tile_coins)
     seats = symbols.withColumn("tile", F.pmod(F.hash("symbol"), F.lit(tiles))).withColumn(
         "seat", F.row_number().over(Window.partitionBy("tile").orderBy("symbol")) - 1
     )
@@ -151,6 +152,13 @@ def _reduce_blocks(
     return ordered.mapInPandas(reduce_partition, schema)
 
 
+def _count_tiles(spark: SparkSession, coins: int, tile_coins: int) -> int:
+    """Enough tiles to bound their size, and with few coins enough to give every task a block."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    to_share_out = min(math.sqrt(2 * tasks), coins / _FEWEST_TILE_COINS)
+    return math.ceil(max(1, coins / tile_coins, to_share_out))
+
+
 def _multiply(parts: Iterator) -> _Block:
     """Sum the products of two tiles' panels over the days that both have."""
     rosters, correlations, waiting_day, waiting = {}, 0.0, None, None

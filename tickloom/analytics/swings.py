@@ -1,87 +1,131 @@
 """Turning points of each coin's price: highs and lows confirmed by a reversal.
 
-Finding them is a walk through the prices whose every step depends on the one before. The walk can
-still be cut into pieces. Call a price an anchor if it is the first of its day to stand a full
-reversal above that day's low so far. Whatever came earlier, the walk leaves an anchor tracking
-that very price as its high, so the stretches between anchors can be walked independently.
+Finding them is a walk through the prices whose every step depends on the one before. Yet a few of
+a day's prices, its outline, leave any walk in the same state as the whole day does. Walking only
+the outlines tells each day the state that it starts from, and then all days are walked at once.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from math import inf
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from tickloom.operators.series import Running, Series
-from tickloom.session import materialize
+from tickloom.operators.series import Series
+from tickloom.session import materialize, spread_out
 
-_SWINGS = (
-    "symbol string, kind string, turned_at timestamp, price_usd double, confirmed_at timestamp"
-)
+_STATE = "last_kind: string, high: double, high_at: long, low: double, low_at: long"
+_SWINGS = "array<struct<kind: string, turned_at: long, price_usd: double, confirmed_at: long>>"
+
+
+@dataclass
+class _Walk:
+    """The kind of the last turning point, and the extremes that may become the next one."""
+
+    last_kind: str | None = None
+    high: float = 0.0
+    high_at: int = 0
+    low: float = inf
+    low_at: int = 0
+
+    def advance(self, times: Iterable[int], prices: Iterable[float], reversal: float) -> list:
+        """Walk on, and return (kind, turned_at, price, confirmed_at) of each point confirmed."""
+        fall, rise, points = 1 - reversal, 1 + reversal, []
+        for now, price in zip(times, prices):
+            if self.last_kind != "peak" and price <= fall * self.high:
+                points.append(("peak", self.high_at, self.high, now))
+                self.last_kind, self.low = "peak", inf
+            elif self.last_kind != "trough" and price >= rise * self.low:
+                points.append(("trough", self.low_at, self.low, now))
+                self.last_kind, self.high = "trough", 0.0
+            if price > self.high:
+                self.high, self.high_at = price, now
+            if price < self.low:
+                self.low, self.low_at = price, now
+        return points
 
 
 def price_swings(prices: DataFrame, reversal: float = 0.01) -> DataFrame:
     """Each coin's confirmed peaks and troughs, which alternate, numbered from 1."""
-    fall, rise = 1 - reversal, 1 + reversal
-
-    def walk_stretch(stretch: pa.Table) -> pa.Table:
-        stretch = stretch.sort_by("event_timestamp")
-        from_anchor = stretch["anchor"][0].is_valid
-        points = _walk(stretch["price_usd"].to_pylist(), fall, rise, from_anchor)
-        shape = pa.struct({"kind": pa.string(), "turned": pa.int64(), "confirmed": pa.int64()})
-        kinds, turned, confirmed = pa.array(list(points), shape).flatten()
-        return pa.table(
-            {
-                "symbol": stretch["symbol"].take(turned),
-                "kind": kinds,
-                "turned_at": stretch["event_timestamp"].take(turned),
-                "price_usd": stretch["price_usd"].take(turned),
-                "confirmed_at": stretch["event_timestamp"].take(confirmed),
-            }
-        )
-
-    stretches = _stretches(prices, fall, rise).groupBy("symbol", "anchor")
-    swings = materialize(stretches.applyInArrow(walk_stretch, _SWINGS))
+    days = outlined_days(prices, reversal)
+    swings_type = to_arrow_type(DataType.fromDDL(_SWINGS))
+
+    @F.arrow_udf(_SWINGS)
+    def walk(states: pa.Array, times: pa.Array, values: pa.Array) -> pa.Array:
+        each_day = zip(states.to_pylist(), _lists(times), _lists(values))
+        found = [_Walk(**state).advance(*path, reversal) for state, *path in each_day]
+        return pa.array(found, swings_type)
+
+    started = days.join(_opening_states(days, reversal), ["symbol", "day"])
+    points = started.select("symbol", F.inline(walk("state", "times", "prices")))
+    times = {name: F.timestamp_micros(name) for name in ("turned_at", "confirmed_at")}
+    swings = materialize(points.withColumns(times))
     numbered = Series.by_time(swings, ["symbol"], "confirmed_at").with_position("swing_no")
     return numbered.select("symbol", "swing_no", "kind", "turned_at", "price_usd", "confirmed_at")
 
 
-def _stretches(prices: DataFrame, fall: float, rise: float) -> DataFrame:
-    """Prices labelled with the anchor that starts their stretch; an anchor also ends one."""
-    time, price, low, high = map(F.col, ("event_timestamp", "price_usd", "low", "high"))
-    day = Window.partitionBy("symbol", "day").orderBy(time)
-    earlier_today = day.rowsBetween(Window.unboundedPreceding, -1)
-    ranged = prices.select("symbol", time, price, F.to_date(time).alias("day")).withColumns(
-        {"low": F.min(price).over(earlier_today), "high": F.max(price).over(earlier_today)}
-    )
-    # Inside a range narrower than a reversal a price can neither confirm nor set an extreme.
-    # Leaving those out keeps the stretches of coins that hardly move, and so lack anchors, short.
-    idle = low.isNotNull() & price.between(low, high) & (high < rise * low)
-    rebounded = low <= fall * price
-    anchor = F.when(rebounded & (F.count_if(rebounded).over(earlier_today) == 0), time)
-    marked = ranged.where(~idle).select("symbol", time, price, anchor.alias("own_anchor"))
-
-    labelled = Series.by_time(marked, ["symbol"], "event_timestamp").with_running(
-        last_anchor=Running(F.max, F.col("own_anchor"), inclusive=False)
+def outlined_days(prices: DataFrame, reversal: float) -> DataFrame:
+    """Per symbol and day, its `times` and `prices` in order and the positions of its `outline`."""
+
+    @F.arrow_udf("array<int>")
+    def outline(days: pa.Array) -> pa.Array:
+        positions = [_outline(day.values.to_numpy(), reversal) for day in days]
+        return pa.array(positions, pa.list_(pa.int32()))
+
+    time = F.unix_micros("event_timestamp")
+    point = F.struct(time.alias("times"), F.col("price_usd").alias("prices"))
+    dated = prices.select("symbol", F.to_date("event_timestamp").alias("day"), point.alias("point"))
+    per_day = spread_out(dated, "symbol", "day").groupBy("symbol", "day")
+    days = per_day.agg(F.sort_array(F.collect_list("point")).alias("path"))
+    days = days.select("symbol", "day", "path.times", "path.prices")
+    return materialize(days.withColumn("outline", outline("prices")))
+
+
+def _outline(prices: np.ndarray, reversal: float) -> Sequence[int]:
+    """Positions whose prices alone leave any walk tracking what all of `prices` would."""
+    lows = np.minimum.accumulate(prices)
+    low_at = np.searchsorted(-lows, -lows)
+    # Whatever came earlier, a walk leaves the first price that is more than a full fall above the
+    # low so far with that price as its high. From there on it goes the way of a new walk.
+    if len(anchors := np.flatnonzero(lows <= (1 - reversal) * prices)):
+        anchor, walk = anchors[0], _Walk("trough")
+        points = walk.advance(range(anchor, len(prices)), prices[anchor:].tolist(), reversal)
+        tracked = walk.high_at if walk.last_kind == "trough" else walk.low_at
+        turns = [low_at[anchor], *(turned for _, turned, _, _ in points), tracked]
+        rebounds = np.flatnonzero(prices[turns[:-1]] <= (1 - reversal) * prices[turns[1:]])
+        return turns[rebounds[-1] :]
+    # Without one, only the extremes matter, and those rare rises that just confirm a trough.
+    rises = np.flatnonzero(prices >= (1 + reversal) * lows)
+    _, firsts = np.unique([prices[rises], lows[rises]], axis=1, return_index=True)
+    return sorted({prices.argmin(), prices.argmax(), *rises[firsts], *low_at[rises]})
+
+
+def _opening_states(days: DataFrame, reversal: float) -> DataFrame:
+    """The `state` of each coin's walk at the start of each of its days."""
+    schema = DataType.fromDDL(f"symbol string, day date, state struct<{_STATE}>")
+    state_type = to_arrow_type(schema["state"].dataType)
+
+    def carry(history: pa.Table) -> pa.Table:
+        history, walk, states = history.sort_by("day"), _Walk(), []
+        for path in zip(_lists(history["times"]), _lists(history["prices"])):
+            states.append(asdict(walk))
+            walk.advance(*path, reversal)
+        column = pa.array(states, state_type)
+        return history.select(["symbol", "day"]).append_column("state", column)
+
+    outlines = days.select(
+        "symbol",
+        "day",
+        F.transform("outline", lambda place: F.col("times")[place]).alias("times"),
+        F.transform("outline", lambda place: F.col("prices")[place]).alias("prices"),
     )
-    anchors = F.concat(F.array("last_anchor"), F.array_compact(F.array("own_anchor")))
-    return labelled.select("symbol", time, price, F.explode(anchors).alias("anchor"))
-
-
-def _walk(
-    prices: Sequence[float], fall: float, rise: float, from_anchor: bool
-) -> Iterator[tuple[str, int, int]]:
-    """Yield each turning point's kind, its position and that of the price that confirms it."""
-    last_kind = "trough" if from_anchor else None
-    highest = lowest = 0
-    for now, price in enumerate(prices):
-        if last_kind != "peak" and price <= fall * prices[highest]:
-            yield "peak", highest, now
-            last_kind, lowest = "peak", now
-        elif last_kind != "trough" and price >= rise * prices[lowest]:
-            yield "trough", lowest, now
-            last_kind, highest = "trough", now
-        if price > prices[highest]:
-            highest = now
-        if price < prices[lowest]:
-            lowest = now
+    return outlines.groupBy("symbol").applyInArrow(carry, schema)
+
+
+def _lists(column: pa.Array | pa.ChunkedArray) -> Iterable[list]:
+    return (values.tolist() for values in column.to_numpy(zero_copy_only=False))
