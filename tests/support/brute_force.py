@@ -2,7 +2,8 @@
 
 import math
 from collections import defaultdict
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
+from statistics import fmean
 
 
 def grouped(rows: list[dict], *keys: str) -> dict:
@@ -83,6 +84,27 @@ def swings(prices: list[dict]) -> list[dict]:
     return found
 
 
+def trend_rules(prices: list[dict]) -> list[dict]:
+    values = [row["price_usd"] for row in prices]
+    results = []
+    for fast, slow in product((5, 10, 20), (30, 60, 120)):
+        holds = wants = False
+        equities, trades = [1.0], 0
+        for now, (before, price) in enumerate(pairwise(values), 2):
+            equities.append(equities[-1] * (price / before if holds else 1))
+            if wants != holds:
+                holds, trades = wants, trades + 1
+                equities[-1] *= 0.999
+            means = [fmean(values[max(now - length, 0) : now]) for length in (fast, slow)]
+            wants = now >= slow and means[0] > 1.000000001 * means[1]
+        results.append(
+            {"symbol": prices[0]["symbol"], "fast_bars": fast, "slow_bars": slow, "trades": trades}
+            | {"final_equity": equities[-1], "least_equity": min(equities)}
+            | {"hold_equity": values[-1] / values[0]}
+        )
+    return results
+
+
 def garch(returns: list[float], alpha: float, beta: float) -> tuple[float, float]:
     """The log-likelihood and the next volatility."""
     squares = [(100 * value) ** 2 for value in returns]

@@ -2,13 +2,15 @@
 
 import random
 from datetime import timedelta
+from itertools import accumulate
+from operator import mul
 
 import pytest
 
 from tests.support import brute_force
 from tests.support.building import at, frame
 from tests.support.comparing import assert_same_rows, records, stated
-from tickloom.analytics import indicators, swings
+from tickloom.analytics import backtests, indicators, swings
 from tickloom.plans import coin_analytics
 
 PRICES = "symbol string, event_timestamp timestamp, price_usd double"
@@ -53,6 +55,13 @@ def test_macd_forgets_a_far_off_first_price(spark):
     assert_same_rows(records(result), brute_force.macd(prices))
 
 
+def test_macd_follows_the_recurrence_past_a_huge_price(spark):
+    values = [1e200 if index == 1300 else 100.0 for index in range(3000)]
+    prices = history("A", values, timedelta(minutes=1))
+    result = indicators.macd_trend(frame(spark, PRICES, prices))
+    assert_same_rows(records(result), brute_force.macd(prices))
+
+
 def test_macd_refuses_a_signal_span_that_equals_another(spark):
     with pytest.raises(ValueError, match="signal"):
         indicators.macd_trend(frame(spark, PRICES, []), fast=9)
@@ -80,3 +89,39 @@ def test_swings_of_prices_that_hover_around_the_reversal_across_many_days(spark)
         prices += history(f"C{coin}", chance.choices(choices, k=60), step)
     result = swings.price_swings(frame(spark, PRICES, prices))
     assert_same_rows(records(result), per_coin(prices, "symbol", brute_force.swings))
+
+
+def test_swings_of_walks_whose_steps_only_just_confirm_or_miss(spark):
+    chance = random.Random(6)
+    steps = [0.9899, 0.99, 0.99003, 0.99007, 0.99996, 1, 1.00004, 1.01, 1.01003, 1.01008, 1.0102]
+    prices = []
+    for coin in range(1500):
+        moves = chance.choices(chance.sample(steps, chance.randint(2, 5)), k=30)
+        step = timedelta(hours=chance.choice([2, 4, 7]))
+        prices += history(f"C{coin}", list(accumulate(moves, mul, initial=100.0)), step)
+    result = swings.price_swings(frame(spark, PRICES, prices))
+    assert_same_rows(records(result), per_coin(prices, "symbol", brute_force.swings))
+
+
+def test_no_group_holds_a_coin_that_falls_for_thirty_days(spark):
+    values = [100 * 0.999999**minute for minute in range(30 * 1440)]
+    prices = frame(spark, PRICES, history("A", values, timedelta(minutes=1)))
+    days = swings.outlined_days(prices, 0.01)
+    assert days.selectExpr("max(size(prices))", "sum(size(outline))").first() == (1440, 60)
+    (peak,) = records(swings.price_swings(prices))
+    confirmed = at("00:00") + timedelta(minutes=next(n for n, v in enumerate(values) if v <= 99))
+    assert (peak["turned_at"], peak["confirmed_at"]) == (at("00:00"), confirmed)
+
+
+def test_trend_rules(spark, dataset):
+    prices = records(stated(dataset, "bars"), "event_timestamp")
+    result = coin_analytics.backtest_trend_rules(spark, dataset)
+    assert_same_rows(records(result), per_coin(prices, "symbol", brute_force.trend_rules))
+
+
+def test_trend_rules_whose_means_span_many_blocks(spark):
+    chance = random.Random(7)
+    values = list(accumulate((chance.uniform(0.97, 1.03) for _ in range(700)), mul))
+    prices = history("A", values, timedelta(hours=7))
+    result = backtests.backtest_trend_rules(frame(spark, PRICES, prices))
+    assert_same_rows(records(result), brute_force.trend_rules(prices))

@@ -6,14 +6,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import parse_number
+from tickloom.functions.numbers import percent_of
 from tickloom.functions.times import HOUR, MINUTE, floor_time
 from tickloom.operators.series import Running, Series
-from tickloom.operators.trades import first_deliveries
+from tickloom.operators.trades import first_deliveries, was_executed
 
-# Exact turnover takes price and quantity to 8 places, and is counted in units of 1e-16 dollars.
+# Exact turnover takes price and quantity to 8 places, so a dollar has 1e16 units.
 _AMOUNT_PLACES = 8
-_UNITS_PER_DOLLAR = 10 ** (2 * _AMOUNT_PLACES)
+_PARTS = 10**_AMOUNT_PLACES
+_UNITS_PER_DOLLAR = _PARTS**2
 
 # A distinct-count sketch has 2**14 registers: at most 16 KiB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -38,21 +39,23 @@ def trade_flow_bars(trades: DataFrame, width: timedelta = MINUTE) -> DataFrame:
 def turnover_bars(trades: DataFrame, bar_dollars: int = 10_000) -> DataFrame:
     """Cut each coin's trades into bars of `bar_dollars` of turnover, without splitting a trade.
 
-    Turnover is summed in whole units, because with doubles the bar that a trade falls in would
-    depend on the order of the additions. A trade too large to count in 38 digits, 1e22 dollars or
-    an amount of 1e19, is a bad print: it stays in its bar but adds no turnover.
+    Turnover is summed exactly, as whole dollars and units of a dollar, because with doubles the
+    bar that a trade falls in would depend on the order of the additions. A trade of 1e28 dollars
+    or more, or one whose bar number needs more than 64 bits, fails the query by its seq.
     """
-    units = F.try_multiply(_amount_units("price_text"), _amount_units("quantity_text"))
-    executed = _executed(trades.withColumn("units", units), "units")
+    executed = _executed(trades.withColumns(_exact_turnover()), "dollars", "units")
     order = ["event_timestamp", "seq"]
-    narrow = executed.select("symbol", *order, "price_usd", "units")
+    dollars = _or_fail(F.col("dollars"), "turnover").alias("dollars")
+    narrow = executed.select("symbol", *order, "price_usd", dollars, "units")
     summed = Series.by_sort(narrow, ["symbol"], order).with_running(
+        earlier_dollars=Running(F.sum, F.col("dollars"), inclusive=False),
         earlier_units=Running(F.sum, F.col("units"), inclusive=False),
         trade_no=Running(F.sum, F.lit(1)),
     )
-    bar_units = F.lit(str(bar_dollars * _UNITS_PER_DOLLAR)).cast("decimal(38, 0)")
-    bar_no = F.call_function("div", F.zeroifnull("earlier_units"), bar_units).alias("bar_no")
-    return summed.groupBy("symbol", bar_no).agg(
+    earlier = F.col("earlier_dollars") + _quotient(F.col("earlier_units"), _UNITS_PER_DOLLAR)
+    bar_no = _or_fail(_quotient(F.zeroifnull(earlier), bar_dollars).try_cast("long"), "bar number")
+    turnover = F.sum("dollars").cast("double") + F.sum("units").cast("double") / _UNITS_PER_DOLLAR
+    return summed.groupBy("symbol", bar_no.alias("bar_no")).agg(
         F.min("event_timestamp").alias("first_at"),
         F.max("event_timestamp").alias("last_at"),
         F.min_by("price_usd", "trade_no").alias("open_price"),
@@ -60,10 +63,30 @@ def turnover_bars(trades: DataFrame, bar_dollars: int = 10_000) -> DataFrame:
         F.min("price_usd").alias("min_price"),
         F.max("price_usd").alias("max_price"),
         F.count("*").alias("trades"),
-        (F.sum("units").cast("double") / _UNITS_PER_DOLLAR).alias("turnover_usd"),
+        turnover.alias("turnover_usd"),
     )
 
 
+def pair_price_divergence(trades: DataFrame, limit_pct: float = 0.5) -> DataFrame:
+    """The minutes in which the volume-weighted prices of two pairs of one coin are far apart.
+
+    Bars mix all of a coin's pairs, so in these minutes they show a range that no market had.
+    """
+    minute = floor_time("event_timestamp", MINUTE).alias("window_start")
+    volume = F.sum("quantity")
+    vwap = F.sum(F.col("price_usd") * F.col("quantity")) / volume
+    per_pair = _executed(trades).groupBy("symbol", minute, "pair")
+    figures = per_pair.agg(F.count("*").alias("trades"), volume.alias("volume"), vwap.alias("vwap"))
+    key, own = figures.columns[:2], figures.columns[2:]
+    first, second = (figures.toDF(*key, *(f"{name}_{side}" for name in own)) for side in "ab")
+    compared = first.join(second, key).where(F.col("pair_a") < F.col("pair_b"))
+    a, b = F.col("vwap_a"), F.col("vwap_b")
+    divergence = percent_of(b - a, (a + b) / 2)
+    both = (f"{name}_{side}" for name in own for side in "ab")
+    apart = compared.where(F.abs(divergence) > limit_pct)
+    return apart.select(*key, *both, divergence.alias("divergence_pct"))
+
+
 def feed_latency(
     trades: DataFrame,
     period: timedelta = 10 * MINUTE,
@@ -116,13 +139,39 @@ def distinct_trade_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _executed(trades: DataFrame, extra: str) -> DataFrame:
-    """First deliveries with a positive price and quantity, keeping the column `extra` too."""
-    sized = trades.withColumn("quantity", parse_number(F.col("quantity_text")))
-    first = first_deliveries(sized, ["event_timestamp", "price_usd", "quantity", extra])
-    return first.where((F.col("price_usd") > 0) & (F.col("quantity") > 0))
+def _executed(trades: DataFrame, *extra: str) -> DataFrame:
+    """First deliveries with a positive price and quantity, keeping the `extra` columns too."""
+    first = first_deliveries(trades, ["event_timestamp", "price_usd", "quantity", *extra])
+    return first.where(was_executed())
+
+
+def _exact_turnover() -> dict[str, Column]:
+    """Price times quantity by long multiplication, since the product may need over 38 digits."""
+    price, quantity = (
+        F.col(text).try_cast(f"decimal(38, {_AMOUNT_PLACES})")
+        for text in ("price_text", "quantity_text")
+    )
+    price_parts = (price % 1 * _PARTS).cast("long")
+    quantity_parts = (quantity % 1 * _PARTS).cast("long")
+    wholes = F.try_multiply(F.floor(price), F.floor(quantity))
+    parts = F.try_add(
+        F.try_multiply(F.floor(price), quantity_parts),
+        F.try_multiply(F.floor(quantity), price_parts),
+    )
+    dollars = F.try_add(wholes, _quotient(parts, _PARTS))
+    units = (parts % _PARTS).cast("long") * _PARTS + price_parts * quantity_parts
+    vanishes = F.when((price == 0) | (quantity == 0), 0)
+    return {
+        "dollars": vanishes.otherwise(dollars).try_cast("decimal(28, 0)"),
+        "units": vanishes.otherwise(units).cast("decimal(18, 0)"),
+    }
+
+
+def _quotient(number: Column, divisor: int) -> Column:
+    """Whole-number division of a decimal; Spark's `div` would cut the result to 64 bits."""
+    return F.try_divide(number - number % divisor, F.lit(divisor)).cast("decimal(38, 0)")
 
 
-def _amount_units(text: str) -> Column:
-    amount = F.col(text).try_cast(f"decimal(27, {_AMOUNT_PLACES})")
-    return (amount * 10**_AMOUNT_PLACES).cast("decimal(27, 0)")
+def _or_fail(value: Column, what: str) -> Column:
+    message = F.format_string(f"The {what} of trade seq %s of %s is too large", "seq", "symbol")
+    return F.coalesce(value, F.raise_error(message))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import parse_number, parse_whole_number
@@ -42,6 +42,7 @@ def well_formed_trades(messages: DataFrame, pairs: DataFrame) -> DataFrame:
         "trade_ms",
         "price_text",
         "quantity_text",
+        parse_number(F.col("quantity_text")).alias("quantity"),
         json_boolean(F.col("seller_value")).alias("seller_initiated"),
     )
 
@@ -65,6 +66,11 @@ def with_outcome(messages: DataFrame, pairs: DataFrame) -> DataFrame:
     return decoded.join(pairs, "pair", "left").select(*messages.columns, outcome.alias("outcome"))
 
 
+def was_executed() -> Column:
+    """Whether a trade moved anything: its price and its quantity are both above zero."""
+    return (F.col("price_usd") > 0) & (F.col("quantity") > 0)
+
+
 def first_deliveries(trades: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the least seq of each pair and trade id; trades without an id all stay.
 

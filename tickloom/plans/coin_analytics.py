@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import indicators, resampling, risk, swings
+from tickloom.analytics import backtests, indicators, resampling, risk, swings
 from tickloom.plans.inputs import Inputs
 
 
@@ -59,3 +59,8 @@ def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The tails of one-minute returns, per coin and for the market."""
     return risk.return_quantiles(Inputs(spark, folder).returns())
+
+
+def backtest_trend_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine moving-average rules on every coin, with trading costs, against simply holding it."""
+    return backtests.backtest_trend_rules(Inputs(spark, folder).prices())

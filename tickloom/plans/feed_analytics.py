@@ -16,6 +16,11 @@ def turnover_bars(spark: SparkSession, folder: str) -> DataFrame:
     return trading.turnover_bars(Inputs(spark, folder).trades())
 
 
+def pair_price_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """The minutes in which two pairs of one coin trade over half a percent apart."""
+    return trading.pair_price_divergence(Inputs(spark, folder).trades("trade_log"))
+
+
 def approx_feed_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How late trades arrive, per ten minutes."""
     return trading.feed_latency(Inputs(spark, folder).trades())

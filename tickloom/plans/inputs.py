@@ -20,8 +20,8 @@ class Inputs(Dataset):
         names = ("minute_bars", "market_snapshots", "ohlc_candles", "coins")
         return RawTables(*map(self.read, names))
 
-    def trades(self) -> DataFrame:
-        return well_formed_trades(self.read("trade_messages"), self.read("coin_pairs"))
+    def trades(self, feed: str = "trade_messages") -> DataFrame:
+        return well_formed_trades(self.read(feed), self.read("coin_pairs"))
 
     def ticks(self) -> DataFrame:
         return well_formed_ticks(self.read("tick_messages"))

@@ -2,7 +2,7 @@
 
 These statements say what a query returns as directly as they can, with no regard for scale. The
 tests compare each query with its statement. A file's `-- uses:` line names the other files that it
-reads from.
+reads from. A line `-- reads TABLE as: SELECT` puts other rows in a table's place, for all of them.
 """
 
 import re
@@ -10,6 +10,7 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_READS = re.compile(r"^-- reads (\w+) as: (.+)$", re.MULTILINE)
 
 
 def statement_names() -> list[str]:
@@ -24,7 +25,7 @@ def statement(name: str) -> str:
 
 def compose(select: str) -> str:
     """Put everything that a SELECT uses, directly or not, in a WITH clause before it."""
-    parts: dict[str, str] = {}
+    parts = dict(_READS.findall(select))
     _gather(select, parts)
     parts["result"] = select
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items())

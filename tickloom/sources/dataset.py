@@ -13,6 +13,8 @@ TABLE_SCHEMAS = {
     "coin_pairs": schemas.COIN_PAIRS,
     "trade_messages": schemas.TRADE_MESSAGES,
     "tick_messages": schemas.TICK_MESSAGES,
+    "trade_log": schemas.TRADE_MESSAGES,
+    "tick_log": schemas.TICK_MESSAGES,
     "bar_files": schemas.BAR_FILES,
     "minute_bars": schemas.BARS,
     "market_responses": schemas.MARKET_RESPONSES,
@@ -24,6 +26,8 @@ TABLE_SCHEMAS = {
 _JSON_TABLES = (
     "trade_messages",
     "tick_messages",
+    "trade_log",
+    "tick_log",
     "bar_files",
     "market_responses",
     "candle_responses",
