@@ -5,7 +5,7 @@ import math
 import random
 from datetime import timedelta
 
-from tests.support.building import at, bar, millis, response
+from tests.support.building import at, bar, millis, response, tick_message
 
 COINS = {"alpha": "AAA", "beta": "BBB", "twin": "BBB", "gamma": "ggg", "flat": "FLT", "idle": "IDL"}
 PAIRS = {"AAAUSD": "alpha", "AAAUSDC": "alpha", "BBBUSD": "beta", "FLTUSD": "flat", "7": "idle"}
@@ -39,6 +39,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "ohlc_candles": _candles(chance),
         "market_responses": _market_responses(chance),
         "candle_responses": _candle_responses(chance),
+        "trade_log": _trade_messages(chance),
+        "tick_log": _tick_log(chance),
     }
 
 
@@ -116,6 +118,21 @@ def _tick_messages(chance: random.Random) -> list[dict]:
         body = _body(chance, tick)
         for _ in range(400 if len(rows) == 0 else 1):
             rows.append({"seq": 3 * len(rows), "shard": 0, "received_at": now, "body": body})
+    for time, price in {"23:50:10": 100, "23:51:10": 110, "23:59:59.999": 90}.items():
+        rows.append(tick_message(3 * len(rows), f"1969-12-31T{time}", price, "alpha"))
+    return rows
+
+
+def _tick_log(chance: random.Random) -> list[dict]:
+    """Ticks of several days, some dated around 1970 and some well after their arrival."""
+    rows = []
+    for start in ("2026-03-09T23:55:00", "2026-03-11T11:55:00"):
+        for step in range(120):
+            now = at(start) + timedelta(seconds=5 * step)
+            lead = chance.choice([0, 0, 0, -70, -700, 10, 10.001, 420, 3e8, -now.timestamp() - 5])
+            time = f"{now + timedelta(seconds=lead):%Y-%m-%dT%H:%M:%S.%f}"
+            price, symbol = chance.randint(-1, 9), chance.choice(SPELLINGS[:3])
+            rows.append(tick_message(len(rows), time, price, symbol) | {"received_at": now})
     return rows
 
 

@@ -5,8 +5,9 @@ import re
 
 import pytest
 
-from tests.support.building import DAY, at, millis, trade_message
+from tests.support.building import DAY, at, bar, frame, millis, trade_message
 from tests.support.comparing import tuples
+from tickloom import schemas
 from tickloom.cli import main
 from tickloom.jobs.dashboard import Dashboard
 
@@ -50,16 +51,38 @@ def test_a_day_of_operation(spark, tmp_path, warehouse, capsys):
     mart = spark.table("day_mart.volatility")
     assert tuples(mart, "symbol", "composite_volatility_score") == [("BITCOIN", 7.0)]
     assert tuples(spark.table("day_raw.markets"), "symbol") == [("BTC",)]
+    assert tuples(spark.table("day_staging.candles"), "candle_direction") == [("bullish",)]
+    assert main(["refresh", warehouse.root, "--steps", "assertions", "--models", "price_mart"]) == 0
 
     assert main(["restate", *folders, "--day", DAY]) == 0
     assert tuples(warehouse.candle_history.read(), "ticker", "close") == [("BTC", 105)]
     for name in Dashboard.PANELS:
         capsys.readouterr()
         options = ["--end", f"{DAY}T11:00"] if name == "price_trend" else []
-        assert main(["panel", warehouse.root, name, *options]) == 0
+        assert main(["panel", warehouse.root, name, *options, "--symbols", "btc"]) == 0
         assert re.search("BITCOIN|BTC", capsys.readouterr().out)
 
 
+def test_a_long_panel_arrives_whole(spark, tmp_path, warehouse, capsys):
+    bars = [bar("10:00", symbol=f"coin{number}") for number in range(150)]
+    warehouse.bars.append(frame(spark, schemas.BARS, bars))
+    assert main(["panel", warehouse.root, "live_prices"]) == 0
+    assert capsys.readouterr().out.count("COIN") == 150
+    assert main(["panel", warehouse.root, "live_prices", "--output", str(tmp_path / "one")]) == 0
+    assert main(["dashboard", warehouse.root, str(tmp_path / "all")]) == 0
+    for folder in ("one", "all/live_prices"):
+        assert spark.read.parquet(str(tmp_path / folder)).count() == 150
+
+
+def test_the_lane_can_set_trades_from_the_future_aside(tmp_path, warehouse):
+    messages = [trade_message(seq, f"10:0{seq}:10", seq) for seq in (1, 2)]
+    messages.append(trade_message(3, "10:02:20", 3, T=millis(at("2036-01-01T00:00"))))
+    land(tmp_path / "trades/feed.jsonl", "\n".join(json.dumps(m, default=str) for m in messages))
+    assert main(["stream", str(tmp_path), warehouse.root, "--max-lead", "10"]) == 0
+    assert tuples(warehouse.bars.read(), "price_usd") == [(1,)]
+    assert tuples(warehouse.rejected_ticks.read(), "seq") == [(3,)]
+
+
 def test_the_feed_is_archived_quarantined_and_watched(tmp_path, warehouse):
     trades = [(1, "10:00:10", 100), (2, "10:01:10", 110), (3, "10:02:10", 111), (4, "10:03", "n/a")]
     log_trades(tmp_path / "trades/feed.jsonl", *trades)
@@ -93,3 +116,5 @@ def test_a_query_gets_the_options_that_it_takes(spark, sample, tmp_path):
     assert set(tuples(spark.read.parquet(output), "window_end")) == {(at("2026-03-13T00:00"),)}
     with pytest.raises(SystemExit, match="does not take: width"):
         main(["query", "live_prices", sample, "--width", "1 day"])
+    with pytest.raises(SystemExit, match="needs --start"):
+        main(["query", "price_trend", sample])

@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from tests.support.building import at, bar, data_files, frame, millis, response, trade_message
 from tests.support.comparing import assert_same_rows, records, tuples
 from tickloom import schemas
@@ -47,21 +49,38 @@ def test_compaction_gives_every_row_it_drops_a_reason(spark, warehouse):
         bar("10:01", 0.0),
         bar("10:02"),
     ]
-    compacted = maintenance.compact_bars(warehouse, frame(spark, schemas.BARS, rows))
-    assert tuples(compacted, "price_usd", "avg_price", "copies") == [(2, None, 3), (100, 100, 1)]
-    assert tuples(warehouse.set_aside_bars.read(), "price_usd", "reason") == [
-        (0, "unusable_price"),
-        (2, "exact_repeat"),
-        (3, "conflicting_bar"),
+    done = maintenance.compact_bars(warehouse, frame(spark, schemas.BARS, rows + rows[1:4]))
+    assert tuples(done.bars, "price_usd", "avg_price", "copies") == [(2, None, 5), (100, 100, 1)]
+    assert tuples(done.set_aside, "price_usd", "reason", "copies") == [
+        (0, "unusable_price", 2),
+        (2, "exact_repeat", 2),
+        (3, "conflicting_bar", 2),
     ]
 
 
 def test_compaction_accounts_for_all_rows_and_is_stable(spark, warehouse, awkward):
     bars = Dataset(spark, awkward).read("minute_bars")
-    compacted = maintenance.compact_bars(warehouse, bars).drop("copies")
-    once = records(compacted)
-    assert len(once) + warehouse.set_aside_bars.read().count() == bars.count()
-    assert_same_rows(records(maintenance.compact_bars(warehouse, compacted).drop("copies")), once)
+    done = maintenance.compact_bars(warehouse, bars)
+    once = records(done.bars.drop("copies"))
+    assert len(once) + sum(row["copies"] for row in records(done.set_aside)) == bars.count()
+    again = maintenance.compact_bars(warehouse, done.bars)
+    assert_same_rows(records(again.bars.drop("copies")), once)
+    assert again.set_aside.isEmpty()
+
+
+def test_a_compaction_reports_nothing_of_an_earlier_one(spark, warehouse):
+    def compact(*hours):
+        done = maintenance.compact_bars(warehouse, warehouse.bars.scan(), *map(at, hours))
+        return tuples(done.bars, "price_usd"), tuples(done.set_aside, "reason")
+
+    warehouse.bars.append(frame(spark, schemas.BARS, [bar("09:30", 1), *[bar("10:01", 2)] * 2]))
+    assert compact() == ([(1,), (2,)], [("exact_repeat",)])
+    first_hour = min(data_files(warehouse.compact_bars.path).items())
+    maintenance.replay_ticks(warehouse, frame(spark, TICKS, [(1, "bitcoin", 7.0, at("10:00:30"))]))
+    assert compact("10:00", "11:00") == ([(7,)], [])
+    assert first_hour in data_files(warehouse.compact_bars.path).items()
+    with pytest.raises(ValueError, match="on the hour"):
+        compact("10:30")
 
 
 def test_restating_candles_again_changes_only_the_action(spark, warehouse):

@@ -1,11 +1,14 @@
 """Reading numbers, times and messages. The corrupted texts here are made up for the tests."""
 
 import json
+import random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support.building import at, frame, response, tick_message
+from tests.support.building import at, frame, response, tick_message, trade_message
 from tests.support.comparing import records, tuples
 from tickloom import schemas
 from tickloom.functions.numbers import parse_number, parse_whole_number
@@ -67,6 +70,44 @@ def test_json_must_be_one_complete_value(spark):
     )
 
 
+@pytest.mark.parametrize(("shape", "kind"), [("struct<a:string>", dict), ("array<variant>", list)])
+@given(seed=st.integers())
+def test_exactly_the_texts_that_python_loads_are_complete(spark, shape, kind, seed):
+    def loads(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), kind)
+        except ValueError:
+            return False
+
+    chance = random.Random(seed)
+    pieces = ['{"a":1}', "[1]", "{}", "[]", "null", '"x":', '"value":', "true", *'{}[],,:" \n']
+    texts = {"".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(3000)}
+    parsed = with_json(frame(spark, "text string", list(zip(texts))), "v", F.col("text"), shape)
+    complete = {text for (text,) in tuples(parsed.where("v IS NOT NULL"), "text")}
+    assert complete == set(filter(loads, texts))
+
+
+@pytest.mark.parametrize(
+    "form", ["%s", '%s,"x":1', '%s,"closed":true} junk', 'null,"value":%s', '%s],"x":[1', "%s]}"]
+)
+def test_no_reader_takes_a_body_that_only_continues_a_frame(spark, form):
+    def spoiled(schema, row):
+        return frame(spark, schema, [row | {"body": form % row["body"]}])
+
+    tick = spoiled(schemas.TICK_MESSAGES, tick_message(1, "10:00", 1))
+    trade = spoiled(schemas.TRADE_MESSAGES, trade_message(1, "10:00", 1))
+    listing = spoiled(schemas.MARKET_RESPONSES, response(1, [{"id": "bitcoin"}]))
+    candle = spoiled(schemas.CANDLE_RESPONSES, response(1, [[0, 1, 1, 1, 1]], coin_id="bitcoin"))
+    accepted = [
+        ticks.well_formed_ticks(tick),
+        trades.well_formed_trades(trade, read_pairs(spark)),
+        parse_bar_lines(tick.select(F.col("body").alias("line"))).where("reason IS NULL"),
+        responses.tracked_listings(listing, read_coins(spark)),
+        responses.candle_elements(candle),
+    ]
+    assert [rows.count() for rows in accepted] == [form == "%s"] * 5
+
+
 def test_every_trade_message_gets_its_first_applicable_outcome(spark):
     outcomes = {
         '{"data":{"s":"BTCUSDT","p":"100.5","t":7,"T":1776247220000}}': "accepted",
@@ -107,7 +148,7 @@ def test_ticks_survive_the_wire_exactly(spark):
     original = frame(
         spark, "seq long, symbol string, price_usd double, event_timestamp timestamp", rows
     )
-    encoded = ticks.encode_ticks(original)
+    encoded = ticks.encode_ticks(original.withColumn("received_at", F.current_timestamp()))
 
     first = records(encoded, "seq")[0]
     assert first["key"].decode() == rows[0][1]

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tests.support.building import at, bar, data_files, frame
 from tests.support.comparing import assert_same_table, stated, tuples
 from tickloom import schemas
-from tickloom.operators import dashboard
+from tickloom.jobs.dashboard import Dashboard
+from tickloom.operators import dashboard, marts
 from tickloom.operators.lookup import BROADCAST_BYTES_SETTING, lookup
 from tickloom.operators.staging import stage_bars
 from tickloom.plans.catalog import ready_made_queries
 from tickloom.plans.inputs import Inputs
 from tickloom.session import configure
+from tickloom.sources.landing import read_coins
 from tickloom.sources.warehouse import Warehouse
 
 
@@ -79,6 +81,27 @@ def test_filters_and_columns_reach_the_scan_and_rows_are_reduced_before_shuffles
     assert re.search(r"WindowGroupLimit .* 2, Partial", plan)
 
 
+@pytest.mark.parametrize(("name", "limit"), [("live_prices", 2), ("candle_table", 48)])
+def test_panels_limit_each_coin_before_the_first_shuffle(spark, sample, plan_of, name, limit):
+    plan = plan_of(ready_made_queries()[name](spark, sample))
+    _, below_first_shuffle = plan.split("Exchange hashpartitioning")
+    assert re.search(rf"WindowGroupLimit .*dense_rank.* {limit}, Partial", below_first_shuffle)
+
+
+def test_the_volatility_ranking_joins_candles_only_to_the_latest_hours(spark, sample, plan_of):
+    inputs = Inputs(spark, sample)
+    latest = marts.latest_volatility(inputs.staged_bars(), inputs.staged_candles(), inputs.coins())
+    plan = plan_of(latest)
+    assert re.search(r"Join .*candle_date", plan).start() < plan.index("WindowGroupLimit")
+
+
+@pytest.mark.parametrize("name", ["live_prices", "market_cap_ranking", "candle_table"])
+def test_chosen_coins_reach_the_scan_in_all_their_spellings(spark, warehouse, capsys, name):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    getattr(Dashboard(warehouse, read_coins(spark), ["btc"]), name)().explain()
+    assert re.search(r"PushedFilters: .*In\(symbol_key, \[BITCOIN,BTC\]\)", capsys.readouterr().out)
+
+
 def test_a_time_range_reads_only_its_hours(spark, warehouse):
     rows = [bar("09:59"), bar("10:00"), bar("10:00", symbol="other"), bar("11:00")]
     warehouse.bars.append(frame(spark, schemas.BARS, rows))

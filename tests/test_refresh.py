@@ -1,6 +1,7 @@
 """Incremental mart refreshes, and the assertions that follow them."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,7 @@ from tickloom.jobs.refresh import (
     refresh_price_mart,
     refresh_volatility_mart,
     refresh_warehouse,
+    run_steps,
 )
 from tickloom.quality import rules
 from tickloom.sources.dataset import Dataset
@@ -93,6 +95,32 @@ def test_an_incremental_volatility_refresh_equals_a_full_one(spark, warehouse):
     assert_same_rows(incremental, records(warehouse.volatility_mart.read()))
 
 
+def test_an_incremental_refresh_reads_no_older_candles(spark, warehouse):
+    times = [f"{DAY}T00:00:00", "2026-04-14T23:30:00-01:00", "2026-04-14T23:30:00", "noon"]
+    candles = [("BTC", time, 100.0, 110.0, 95.0, 105.0, DAY) for time in times]
+    warehouse.candles.append(frame(spark, schemas.CANDLES, candles))
+    refresh_volatility_mart(warehouse, with_bars(warehouse, "01:10"))
+    for name in data_files(warehouse.candles.path):
+        if DAY not in name:
+            # Damaged on purpose: reading either file would fail the refresh.
+            Path(warehouse.candles.path, name).write_text("not parquet")
+    refresh_volatility_mart(warehouse, with_bars(warehouse, "07:00"), Refresh(NOW))
+    assert tuples(warehouse.volatility_mart.read(), "total_candles") == [(2,), (2,)]
+
+
+def test_each_step_does_only_its_own_work(warehouse):
+    raw = with_bars(warehouse, "06:30")
+    assert run_steps(warehouse, raw, ["volatility_mart"]) is None
+    assert warehouse.price_mart.is_empty() and warehouse.assertion_reports.is_empty()
+
+    files, raw = data_files(warehouse.volatility_mart.path), with_bars(warehouse, "07:10")
+    report = run_steps(warehouse, raw, ["assertions"], models=["staged_bars", "volatility_mart"])
+    assert set(tuples(report, "model", "row_count")) == {("staged_bars", 2), ("volatility_mart", 1)}
+    assert data_files(warehouse.volatility_mart.path) == files
+    with pytest.raises(ValueError, match="no step or model tests"):
+        run_steps(warehouse, raw, ["tests"])
+
+
 def test_an_empty_warehouse_fails_only_the_row_counts(spark, warehouse):
     summary = refresh_warehouse(warehouse, warehouse.raw_tables(read_coins(spark)), Refresh(NOW))
     assert tuples(summary, "model", "assertions", "failed_assertions") == [

@@ -25,6 +25,7 @@ SLACK = {
     "build_volatility_mart": MART_SLACK,
     "volatility_mart_by_spelling": MART_SLACK,
     "volatility_ranking": MART_SLACK,
+    "dashboard_refresh_run": {"value": MART_SLACK["composite_volatility_score"]},
     "raw_feeds_to_volatility": {
         **MART_SLACK,
         **dict.fromkeys(

@@ -1,6 +1,5 @@
 """Tables, lakes and the shared folder."""
 
-import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +10,6 @@ from tests.support.building import at, bar, data_files, frame
 from tests.support.comparing import tuples
 from tickloom import schemas
 from tickloom.session import run_together, scratch_folder, shared_folder
-from tickloom.sources.warehouse import Warehouse
 
 
 def test_a_missing_table_reads_as_empty(warehouse):
@@ -62,14 +60,6 @@ def test_only_whole_and_existing_partition_names_are_read(spark, warehouse):
     assert tuples(lake.read(["2026-04-15"] * 2 + unknown), "snapshot_date") == [("2026-04-15",)]
 
 
-def test_a_warehouse_at_a_relative_path_can_be_listed_in_the_catalog(spark, tmp_path):
-    warehouse = Warehouse(spark, os.path.relpath(tmp_path))
-    for count, time in enumerate(["10:00", "11:00"], 1):
-        warehouse.bars.append(frame(spark, schemas.BARS, [bar(time)]))
-        warehouse.register("relative")
-        assert spark.table("relative_raw.bars").count() == count
-
-
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second

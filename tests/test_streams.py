@@ -1,6 +1,8 @@
 """Streams across stops, late data and failures. Each `drain` is a run of its own."""
 
 import json
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -18,6 +20,7 @@ from tickloom.sources.landing import read_pairs
 from tickloom.streaming import alerts, lane, live_prices, windows
 from tickloom.streaming.archive import TradeArchive
 from tickloom.streaming.runner import drain, keep_running
+from tickloom.streaming.settlement import SettlingArchive
 from tickloom.streaming.sinks import StreamTable
 
 
@@ -72,6 +75,55 @@ def test_windows_survive_restarts_and_late_ticks_are_dropped(run, warehouse):
     assert data_files(lake.path) == files
 
 
+def test_a_guarded_stream_outlives_a_tick_from_the_future(spark, run, warehouse, tmp_path):
+    lake, lead = warehouse.bar_lake, timedelta(seconds=10)
+
+    def step(*messages):
+        report = run("tick_messages", messages, lambda s: lane.bar_writer(s, lake, max_lead=lead))
+        inbox = Dataset(spark, str(tmp_path / "inbox")).stream("tick_messages")
+        drain(lane.early_tick_writer(inbox, warehouse.rejected_ticks, lead), warehouse.progress)
+        return report.set_aside, report.late_groups
+
+    arrival = {"received_at": at("10:00:20"), "message_key": "key"}
+    far, barely = (
+        tick_message(seq, moment, 9) | arrival
+        for seq, moment in [(2, "2036-04-15T10:00"), (3, "10:00:30.001")]
+    )
+    assert step(tick_message(1, "10:00:30", 1) | arrival, far, barely) == (2, 0)
+    assert step(tick_message(4, "10:00:40", 2), tick_message(5, "10:01:10", 3)) == (0, 0)
+    assert step(tick_message(6, "10:00:50", 4)) == (0, 1)
+    assert tuples(lake.read(), "window_end", "record_count", "price_usd") == [(at("10:01"), 2, 2)]
+    reason = {"reason": "dated_after_arrival"}
+    assert records(warehouse.rejected_ticks.read(), "seq") == [far | reason, barely | reason]
+
+
+def test_windows_of_any_age_close_and_odd_widths_are_refused(run, warehouse):
+    lake = warehouse.bar_lake
+    moments = ["0001-01-01T00:00:10", "1969-12-31T23:50:10", "1969-12-31T23:55:00"]
+    ticks = [tick_message(seq, moment, 1) for seq, moment in enumerate(moments)]
+    run("tick_messages", ticks, lambda stream: lane.bar_writer(stream, lake))
+    assert tuples(lake.read(), "window_start") == [(at(moment[:16]),) for moment in moments[:2]]
+    with pytest.raises(ValueError, match="17 minutes"):
+        run("tick_messages", [], lambda stream: lane.bar_writer(stream, lake, "17 minutes"))
+
+
+def test_a_running_stream_logs_late_ticks(spark, tmp_path, warehouse, caplog):
+    deliver(tmp_path, "tick_messages", [tick_message(1, "10:05", 1)])
+    stream = Dataset(spark, str(tmp_path)).stream("tick_messages")
+    writer = lane.bar_writer(stream, warehouse.bar_lake)
+    query = keep_running(writer, warehouse.progress, "0 seconds")
+    try:
+        query.processAllAvailable()
+        late = frame(spark, schemas.TICK_MESSAGES, [tick_message(2, "10:00", 1)])
+        late.write.mode("append").parquet(str(tmp_path / "tick_messages.parquet"))
+        deadline = time.monotonic() + 60
+        while "late ticks" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    assert "dropped 1 groups of late ticks" in caplog.text
+
+
 def test_bars_are_json_lines_in_the_folder_of_their_end(run, warehouse):
     ticks = [tick_message(1, "23:59:30", 1), tick_message(2, "2026-04-16T00:00:10", 1)]
     run("tick_messages", ticks, lambda stream: lane.bar_writer(stream, warehouse.bar_lake))
@@ -128,7 +180,7 @@ def test_files_that_the_bar_stream_never_committed_are_not_loaded(run, warehouse
 
 
 def test_a_replayed_load_adds_nothing_twice(warehouse, monkeypatch):
-    line = json.dumps(bar("10:00"), default=lambda time: time.isoformat())
+    line = json.dumps(bar("10:00"), default=lambda moment: moment.isoformat())
     folder = Path(warehouse.bar_lake.path, "2026/04/15/10")
     folder.mkdir(parents=True)
     # The cut-off line is made up for the test.
@@ -137,7 +189,7 @@ def test_a_replayed_load_adds_nothing_twice(warehouse, monkeypatch):
     def load():
         drain(lane.bar_loader(warehouse.bar_lake.stream_lines(), warehouse), warehouse.progress)
 
-    fail_once_after(monkeypatch, warehouse.bars, "append_missing")
+    fail_once_after(monkeypatch, warehouse.bars, "append_batch")
     with pytest.raises(StreamingQueryException, match="lost the connection"):
         load()
     (folder / "b.jsonl").write_text(line)
@@ -150,6 +202,30 @@ def test_a_replayed_load_adds_nothing_twice(warehouse, monkeypatch):
     assert (Path(rejected["source_file"]).name, rejected["line"]) == ("a.jsonl", line[:20])
 
 
+def test_only_a_replayed_batch_reads_stored_bars_and_rejects(warehouse, monkeypatch):
+    line = json.dumps(bar("10:00"), default=lambda moment: moment.isoformat())
+    folder, tables = Path(warehouse.bar_lake.path), (warehouse.bars, warehouse.rejected_bar_lines)
+    folder.mkdir(parents=True)
+
+    def load(*names):
+        for name in names:
+            # The broken line is made up for the test.
+            (folder / name).write_text(f"{line}\nbroken")
+        drain(lane.bar_loader(warehouse.bar_lake.stream_lines(), warehouse), warehouse.progress)
+
+    load("first.jsonl")
+    with monkeypatch.context() as blindfold:
+        for table in tables:
+            blindfold.setattr(table, "read", None)
+            blindfold.setattr(table, "scan", None)
+        load("second.jsonl")
+    fail_once_after(monkeypatch, warehouse.bars, "append")
+    with pytest.raises(StreamingQueryException, match="lost the connection"):
+        load("third.jsonl")
+    load()
+    assert [table.read().count() for table in tables] == [3, 3]
+
+
 def test_live_prices_ignore_older_ticks_and_count_each_once(run, warehouse, monkeypatch):
     table = warehouse.live_prices
 
@@ -196,7 +272,7 @@ def test_the_archive_recognizes_redeliveries_after_restarts(spark, run, warehous
 
 def test_the_archive_searches_only_hours_with_overlapping_ids(spark, warehouse):
     def trades(*ids_and_times):
-        rows = [(number, "P", number, "p", 1.0, at(time)) for number, time in ids_and_times]
+        rows = [(number, "P", number, "p", 1.0, at(moment)) for number, moment in ids_and_times]
         return frame(spark, schemas.ARCHIVED_TRADES, rows)
 
     archive = TradeArchive(warehouse)
@@ -205,6 +281,42 @@ def test_the_archive_searches_only_hours_with_overlapping_ids(spark, warehouse):
     assert archive.hours_to_search(delivered) == ["2026-04-15-10"]
 
 
+def test_id_ranges_do_not_grow_with_the_number_of_batches(spark, warehouse, monkeypatch):
+    archive = TradeArchive(warehouse)
+    monkeypatch.setattr(archive.trades, "read", None)
+    for number in range(3):
+        trade = (number, "P", number, "p", 1.0, at("08:00"))
+        archive.add(frame(spark, schemas.ARCHIVED_TRADES, [trade]))
+    assert tuples(archive.id_ranges.read(), "least", "greatest") == [(0, 2)]
+    assert tuples(archive.highest_ids.read(), "pair", "highest") == [("P", 2)]
+    assert len(data_files(archive.id_ranges.path)) == 1
+
+
+def test_a_late_trade_restates_only_its_own_day(spark, run, warehouse, monkeypatch):
+    archive, eve = SettlingArchive(warehouse), "2026-04-14"
+
+    def step(*messages):
+        run(
+            "trade_messages",
+            messages,
+            lambda stream: archive.writer(well_formed_trades(stream, read_pairs(spark))),
+        )
+
+    step(trade_message(1, f"{eve}T23:00", 10, t=1, q=2), trade_message(2, "09:00", 20, t=5, q=1))
+    today = max(data_files(archive.days.path).items())
+    late = trade_message(3, f"{eve}T08:00", 4, t=0, q=0.5) | {"received_at": at("09:01")}
+    again, void = trade_message(4, f"{eve}T23:30", 99, t=1, q=2), trade_message(5, "09:02", 1, q=0)
+    fail_once_after(monkeypatch, archive.hours, "replace_partitions")
+    with pytest.raises(StreamingQueryException):
+        step(late, again, void)
+    step()
+    assert tuples(archive.days.read(), *schemas.TRADING_FIGURES.names) == [
+        (4, 10, 4, 10, 2, 2.5, 22, 1),
+        (20, 20, 20, 20, 1, 1, 20, 0),
+    ]
+    assert today in data_files(archive.days.path).items()
+
+
 def test_alerts_compare_with_a_minute_that_closed_in_an_earlier_run(run, warehouse, monkeypatch):
     table = warehouse.alerts
 
@@ -217,7 +329,7 @@ def test_alerts_compare_with_a_minute_that_closed_in_an_earlier_run(run, warehou
         return tuples(table.read(), "direction", "seq", "prior_low", "prior_high")
 
     assert step((1, "10:00:10", 100), (2, "10:00:50", 101), (3, "10:01:40", 110)) == []
-    fail_once_after(monkeypatch, table, "append_missing")
+    fail_once_after(monkeypatch, table, "append_batch")
     with pytest.raises(StreamingQueryException):
         step((4, "10:01:05", 102), (5, "10:01:50", 99), (6, "10:02:10", 100))
     assert step() == [("down", 5, 100, 101), ("up", 4, 100, 101)]
@@ -259,7 +371,7 @@ def test_hourly_volatility_is_the_same_when_ticks_arrive_in_several_runs(
 def test_kafka_rows_carry_the_arrival_order_in_a_header(spark):
     sent = topics.to_kafka_rows(frame(spark, schemas.TOPIC_RECORDS, [(b"a", b"{}", 2**40)]))
     foreign = sent.withColumn("headers", F.lit(None))
-    received = sent.unionByName(foreign).withColumn("offset", F.lit(12))
+    received = sent.unionByName(foreign).withColumns({"offset": F.lit(12), "timestamp": F.now()})
     assert tuples(topics.from_kafka_rows(received), "seq", "message_key", "body") == [
         (12, "a", "{}"),
         (2**40, "a", "{}"),

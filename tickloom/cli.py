@@ -1,20 +1,22 @@
 """Run the coin-market jobs against a warehouse, or a ready-made query against a dataset."""
 
+import csv
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom import schemas
 from tickloom.jobs import maintenance
-from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.dashboard import Dashboard, refresh_dashboard
 from tickloom.jobs.ingest import run_daily_ingest
-from tickloom.jobs.refresh import Refresh, refresh_warehouse
+from tickloom.jobs.publish import Databases, publish_catalog
+from tickloom.jobs.refresh import MODELS, STEPS, Refresh, run_steps, summarize_assertions
 from tickloom.operators.bars import TickOrder
 from tickloom.operators.ticks import well_formed_ticks
 from tickloom.operators.trades import well_formed_trades
@@ -28,8 +30,7 @@ from tickloom.streaming.archive import TradeArchive
 from tickloom.streaming.lane import StreamLane
 from tickloom.streaming.live_prices import live_price_updater
 from tickloom.streaming.runner import drain, keep_running
-
-_SHOWN_ROWS = 100
+from tickloom.streaming.settlement import SettlingArchive
 
 _SHARED_ARGUMENTS = {
     "landing": {"help": "folder that the collectors write to"},
@@ -41,22 +42,25 @@ _SHARED_ARGUMENTS = {
     "--kafka": {"help": "bootstrap servers, if the tick topic is on Kafka"},
     "--topic": {"help": "name of the Kafka topic", "default": "ticks"},
     "--day": {"help": "snapshot day as YYYY-MM-DD; repeatable (default: all)", "action": "append"},
+    "--output": {"help": "new folder to write the result to, as Parquet (default: print it)"},
+    "--symbols": {"help": "coins to show (default: all)", "nargs": "+"},
+    "--start": {"help": "first time of a range", "type": datetime.fromisoformat},
+    "--end": {"help": "first time after a range", "type": datetime.fromisoformat},
+    "--width": {"help": 'width of a bar, such as "15 minutes"'},
+    "--train-until": {"help": "end of a model's training period", "type": datetime.fromisoformat},
 }
 
-_QUERY_OPTIONS = {
-    "start": {"help": "first time of a range", "type": datetime.fromisoformat},
-    "end": {"help": "first time after a range", "type": datetime.fromisoformat},
-    "symbols": {"help": "coins to show", "nargs": "+"},
-    "width": {"help": 'width of a bar, such as "15 minutes"'},
-    "train_until": {"help": "end of a model's training period", "type": datetime.fromisoformat},
-}
+_RANGE = ("start", "end")
+_QUERY_OPTIONS = (*_RANGE, "symbols", "width", "train_until")
 
 
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Carry landed trade messages through ticks and lake files into the bar table."""
     messages, order = _feed(spark, args, streaming=True)
     pairs, warehouse = landing.read_pairs(spark, args.pairs), Warehouse(spark, args.warehouse)
-    lane = StreamLane(messages, pairs, warehouse, _topic(warehouse, args), order=order)
+    max_lead = None if args.max_lead is None else timedelta(seconds=args.max_lead)
+    topic = _topic(warehouse, args)
+    lane = StreamLane(messages, pairs, warehouse, topic, order=order, max_lead=max_lead)
     return _run_streams(spark, lane.stages, args.every)
 
 
@@ -76,7 +80,8 @@ def archive(spark: SparkSession, args: Namespace) -> bool:
     warehouse = Warehouse(spark, args.warehouse)
     messages = landing.read_trade_messages(spark, args.landing, streaming=True)
     trades = well_formed_trades(messages, landing.read_pairs(spark, args.pairs))
-    writers = {f"{warehouse.progress}/archive": TradeArchive(warehouse).writer(trades)}
+    name, kind = ("settle", SettlingArchive) if args.settle else ("archive", TradeArchive)
+    writers = {f"{warehouse.progress}/{name}": kind(warehouse).writer(trades)}
     return _run_streams(spark, writers, args.every)
 
 
@@ -94,20 +99,31 @@ def ingest(spark: SparkSession, args: Namespace) -> bool:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> bool:
-    """Bring both marts up to date and run the data assertions."""
+    """Bring both marts up to date and run the data assertions, or do only some of that."""
     warehouse = Warehouse(spark, args.warehouse)
     raw = warehouse.raw_tables(landing.read_coins(spark, args.coins))
-    summary = refresh_warehouse(warehouse, raw, Refresh(now=args.now, full=args.full))
+    report = run_steps(warehouse, raw, args.steps, Refresh(args.now, args.full), args.models)
     if args.catalog:
-        warehouse.register(args.catalog)
-    _show(summary.orderBy("model"))
-    return summary.where(~F.col("passed")).isEmpty()
+        publish_catalog(warehouse, Databases.prefixed(args.catalog))
+    if report is None:
+        return True
+    _show(summarize_assertions(report).orderBy("model"))
+    return report.where(~F.col("passed")).isEmpty()
 
 
 def panel(spark: SparkSession, args: Namespace) -> bool:
-    """Show one of the dashboard's panels from the warehouse's tables."""
-    dashboard = Dashboard(Warehouse(spark, args.warehouse), landing.read_coins(spark, args.coins))
-    _show(getattr(dashboard, args.name)(**_options(getattr(Dashboard, args.name), args)))
+    """Show or write one of the dashboard's panels from the warehouse's tables."""
+    warehouse, coins = Warehouse(spark, args.warehouse), landing.read_coins(spark, args.coins)
+    compute = getattr(Dashboard(warehouse, coins, args.symbols), args.name)
+    _deliver(compute(**_options(compute, args, _RANGE)), args.output)
+    return True
+
+
+def dashboard(spark: SparkSession, args: Namespace) -> bool:
+    """Write all six panels from the warehouse's tables."""
+    warehouse, coins = Warehouse(spark, args.warehouse), landing.read_coins(spark, args.coins)
+    written = refresh_dashboard(warehouse, coins, args.output, args.symbols, args.start, args.end)
+    _show(written.groupBy("panel").count().orderBy("panel"))
     return True
 
 
@@ -143,19 +159,20 @@ def replay(spark: SparkSession, args: Namespace) -> bool:
 def compact(spark: SparkSession, args: Namespace) -> bool:
     """Rewrite the curated bar table with one bar per coin and minute."""
     warehouse = Warehouse(spark, args.warehouse)
-    maintenance.compact_bars(warehouse, warehouse.bars.read().select(schemas.BARS.names))
-    _show(warehouse.set_aside_bars.read().groupBy("reason").count())
+    done = maintenance.compact_bars(warehouse, warehouse.bars.scan(), args.start, args.end)
+    _show(done.set_aside.groupBy("reason").agg(F.sum("copies").alias("bars")))
     return True
 
 
 def query(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made query on a dataset folder."""
     function = ready_made_queries()[args.name]
-    result = function(spark, args.dataset, **_options(function, args))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    options = _options(function, args, _QUERY_OPTIONS)
+    # No fixed time suits every dataset, and a wrong one would silently give no rows.
+    for name, parameter in inspect.signature(function).parameters.items():
+        if isinstance(parameter.default, datetime) and name not in options:
+            raise SystemExit(f"{args.name} needs --{name.replace('_', '-')}")
+    _deliver(function(spark, args.dataset, **options), args.output)
     return True
 
 
@@ -182,30 +199,36 @@ def _parser() -> ArgumentParser:
             arguments.add_argument(name, **_SHARED_ARGUMENTS[name])
         return arguments
 
-    command(stream, "landing", "warehouse", "--pairs", "--bare", "--every", "--kafka", "--topic")
-    command(watch, "warehouse", "--every", "--kafka", "--topic")
-    command(archive, "landing", "warehouse", "--pairs", "--every")
+    on_topic = ("--every", "--kafka", "--topic")
+    command(stream, "landing", "warehouse", "--pairs", "--bare", *on_topic).add_argument(
+        "--max-lead", type=float, help="set aside ticks dated over so many seconds after arrival"
+    )
+    command(watch, "warehouse", *on_topic)
+    command(archive, "landing", "warehouse", "--pairs", "--every").add_argument(
+        "--settle", action="store_true", help="also keep each coin's daily prices and volume"
+    )
     command(ingest, "landing", "warehouse", "--coins", "--day")
 
-    arguments = command(refresh, "warehouse", "--coins")
-    arguments.add_argument("--now", type=datetime.fromisoformat, help="ISO time to look back from")
-    arguments.add_argument("--full", action="store_true", help="rebuild both marts whole")
-    arguments.add_argument("--catalog", help="list the tables in CATALOG_raw and CATALOG_mart")
+    option = command(refresh, "warehouse", "--coins").add_argument
+    option("--now", type=datetime.fromisoformat, help="ISO time to look back from")
+    option("--full", action="store_true", help="rebuild the marts whole")
+    option("--steps", nargs="+", choices=STEPS, default=STEPS, help="what to run (default: all)")
+    option("--models", nargs="+", choices=MODELS, default=MODELS, help="what the assertions test")
+    option("--catalog", help="publish the databases CATALOG_raw, CATALOG_staging and CATALOG_mart")
 
     command(replay, "landing", "warehouse", "--pairs", "--bare")
-    command(compact, "warehouse")
+    command(compact, "warehouse", "--start", "--end")
     command(restate, "landing", "warehouse", "--coins", "--day")
     command(quarantine, "landing", "warehouse", "--pairs", "--bare")
 
-    panels = command(panel, "warehouse", "--coins")
+    choice = ("--symbols", "--start", "--end")
+    panels = command(panel, "warehouse", "--coins", "--output", *choice)
     panels.add_argument("name", choices=Dashboard.PANELS)
-    queries = command(query)
+    board = command(dashboard, "warehouse", "--coins", *choice)
+    board.add_argument("output", help="new folder to write the panels to, as Parquet")
+    queries = command(query, "--output", *choice, "--width", "--train-until")
     queries.add_argument("name", choices=ready_made_queries(), metavar="name")
     queries.add_argument("dataset", help="folder with one <table>.parquet per table")
-    queries.add_argument("--output", help="new folder to write the result to, as Parquet")
-    for arguments in (panels, queries):
-        for name, details in _QUERY_OPTIONS.items():
-            arguments.add_argument(f"--{name.replace('_', '-')}", **details)
 
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser
@@ -237,12 +260,23 @@ def _run_streams(
     return True
 
 
-def _options(function: Callable, args: Namespace) -> dict:
-    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name))}
+def _options(function: Callable, args: Namespace, names: Sequence[str]) -> dict:
+    options = {name: value for name in names if (value := getattr(args, name))}
     if unknown := options.keys() - inspect.signature(function).parameters.keys():
         raise SystemExit(f"{args.name} does not take: {', '.join(sorted(unknown))}")
     return options
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print every row as tab-separated values, fetching one partition at a time."""
+    lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    lines.writerow(rows.columns)
+    texts = rows.select([F.col(name).cast("string") for name in rows.columns])
+    lines.writerows(texts.toLocalIterator())

@@ -21,18 +21,18 @@ ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 # Spark's own cast reads "2026" as a time and "10:30:00" as that time today, so shapes come first.
 _DATE_SHAPE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_DATE_TEXT = rf"\A{_DATE_SHAPE}\z"
-_TIME_TEXT = rf"\A{_DATE_SHAPE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z"
+DATE_TEXT = rf"\A{_DATE_SHAPE}\z"
+TIME_TEXT = rf"\A{_DATE_SHAPE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z"
 
 
 def parse_iso_time(text: Column) -> Column:
     """The instant that a full ISO date and time spells, UTC unless it has an offset; else null."""
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp"))
+    return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp"))
 
 
 def parse_iso_date(text: Column) -> Column:
     """The real date that `YYYY-MM-DD` text spells, else null."""
-    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def from_epoch_millis(millis: Column) -> Column:

@@ -2,46 +2,62 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, now_or
 from tickloom.operators import canonical, dashboard, staging
 from tickloom.operators.bars import BAR_KEY
+from tickloom.operators.symbols import coin_filter, tickers_of
+from tickloom.session import run_together
 from tickloom.sources.warehouse import Warehouse
 
+# Each panel's columns for the coin, the time and the value that it mainly shows.
+_HEADLINES = {
+    "live_prices": ("symbol", "event_timestamp", "price_usd"),
+    "price_trend": ("symbol", "event_timestamp", "avg_price"),
+    "volatility_ranking": ("symbol", "window_hour", "composite_volatility_score"),
+    "market_cap_ranking": ("ticker", "snapshot_date", "market_cap"),
+    "candle_table": ("ticker", "candle_time", "candle_change_pct"),
+    "price_change_ranking": ("ticker", "snapshot_date", "price_change"),
+}
+
 
 class Dashboard:
-    """One method per panel, over the tables as they are when the dashboard is made."""
-
-    PANELS = (
-        "live_prices",
-        "price_trend",
-        "volatility_ranking",
-        "market_cap_ranking",
-        "candle_table",
-        "price_change_ranking",
-    )
+    """One method per panel, over the tables as they are when the dashboard is made.
+
+    All panels show the `chosen` coins, or all without a choice, and rank them among themselves.
+    Coins are chosen by a list of ids or tickers in any case, or by a table with a `ticker` column.
+    """
+
+    PANELS = tuple(_HEADLINES)
 
-    def __init__(self, warehouse: Warehouse, coins: DataFrame):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        coins: DataFrame,
+        chosen: Sequence[str] | DataFrame | None = None,
+    ):
         raw = warehouse.raw_tables(coins)
-        self._bars = staging.stage_bars(raw.bars)
-        self._snapshots = canonical.latest_snapshots(staging.stage_markets(raw.markets), coins)
-        self._candles = canonical.distinct_candles(staging.stage_candles(raw.candles), coins)
-        self._volatility = warehouse.volatility_mart.read()
+        tables = (raw.bars, raw.markets, raw.candles, warehouse.volatility_mart.read())
+        if chosen is not None:
+            tickers = chosen if isinstance(chosen, DataFrame) else tickers_of(chosen, coins)
+            tables = map(coin_filter(tickers, coins), tables)
+        bars, markets, candles, self._volatility = tables
+        self._coins = coins
+        self._bars = staging.stage_bars(bars)
+        self._snapshots = canonical.latest_snapshots(staging.stage_markets(markets), coins)
+        self._candles = staging.stage_candles(candles)
 
     def live_prices(self) -> DataFrame:
-        return dashboard.live_prices(canonical.minute_prices(self._bars)).orderBy("symbol")
+        return dashboard.live_prices(self._bars).orderBy("symbol")
 
-    def price_trend(
-        self,
-        start: datetime | None = None,
-        end: datetime | None = None,
-        symbols: Sequence[str] | None = None,
-    ) -> DataFrame:
+    def price_trend(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The range ends now and is a day long, unless `end` or `start` says otherwise."""
         end = now_or(end)
-        return dashboard.price_trend(self._bars, start or end - DAY, end, symbols).orderBy(BAR_KEY)
+        return dashboard.price_trend(self._bars, start or end - DAY, end).orderBy(BAR_KEY)
 
     def volatility_ranking(self) -> DataFrame:
         return dashboard.volatility_ranking(self._volatility).orderBy("position")
@@ -50,8 +66,44 @@ class Dashboard:
         return dashboard.market_cap_ranking(self._snapshots).orderBy("position")
 
     def candle_table(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        newest = dashboard.candle_table(self._candles, start=start, end=end)
+        newest = dashboard.candle_table(self._candles, self._coins, start=start, end=end)
         return newest.orderBy("ticker", "position")
 
     def price_change_ranking(self) -> DataFrame:
         return dashboard.price_change_ranking(self._snapshots).orderBy("position")
+
+
+def refresh_dashboard(
+    warehouse: Warehouse,
+    coins: DataFrame,
+    output: str,
+    chosen: Sequence[str] | DataFrame | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Write all six panels whole, each to a new folder below `output`; the range is the trend's.
+
+    Returns what was written as one list of (panel, coin, shown_at, value, direction, position).
+    """
+    spark, board = warehouse.spark, Dashboard(warehouse, coins, chosen)
+
+    def write(name: str) -> DataFrame:
+        rows = board.price_trend(start, end) if name == "price_trend" else getattr(board, name)()
+        rows.write.parquet(f"{output}/{name}")
+        return _headlines(name, spark.read.schema(rows.schema).parquet(f"{output}/{name}"))
+
+    panels = run_together(spark, *(partial(write, name) for name in Dashboard.PANELS))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), panels)
+
+
+def _headlines(name: str, panel: DataFrame) -> DataFrame:
+    coin, time, value = map(F.col, _HEADLINES[name])
+    panel = panel.withColumnRenamed("candle_direction", "direction")
+    extras = {"direction": "string", "position": "long"}
+    return panel.select(
+        F.lit(name).alias("panel"),
+        coin.alias("coin"),
+        time.cast("timestamp").alias("shown_at"),
+        value.alias("value"),
+        *(F.col(extra).cast(kind) for extra, kind in extras.items() if extra in panel.columns),
+    )

@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 LOAD_KEY = ["symbol", "snapshot_date"]
 
+# In a list of days this stands for all snapshot_date texts that are no real date, however many.
+_UNDATED = "(undated)"
+
 
 class NoCandlesError(RuntimeError):
     """Not one candle survived, which points to the provider rather than to a single coin."""
@@ -128,7 +131,9 @@ def run_daily_ingest(
         load = partial(ingest, warehouse, coins=coins, now=now, skip_loaded=skip_loaded)
         wanted = _days_of(responses) if days is None else list(days)
         loads = _load_what_can_be_loaded(load, responses, wanted)
-        return _report(name, wanted, loads, table)
+        named = warehouse.spark.tvf.explode(F.lit(wanted).cast("array<string>"))
+        asked = responses if days is None else named.toDF("snapshot_date")
+        return _report(name, asked, loads, _on_days(table.read(), wanted))
 
     markets, candles = run_together(
         warehouse.spark,
@@ -139,11 +144,14 @@ def run_daily_ingest(
 
 
 def _days_of(rows: DataFrame) -> list[str]:
-    return sorted(day for (day,) in rows.select("snapshot_date").distinct().collect())
+    """The days that the rows have: a list that only the calendar can grow."""
+    day = F.coalesce(snapshot_day().cast("string"), F.lit(_UNDATED))
+    return sorted(label for (label,) in rows.select(day).distinct().collect())
 
 
 def _on_days(rows: DataFrame, days: list[str]) -> DataFrame:
-    return rows.where(F.col("snapshot_date").isin(days))
+    listed = F.col("snapshot_date").isin(days)
+    return rows.where(listed | snapshot_day().isNull() if _UNDATED in days else listed)
 
 
 def _load_what_can_be_loaded(
@@ -166,21 +174,21 @@ def _load_what_can_be_loaded(
     return [done for half in halves for done in _load_what_can_be_loaded(load, responses, half)]
 
 
-def _report(branch: str, days: list[str], loads: list[Load], table: Table) -> DataFrame:
+def _report(branch: str, asked: DataFrame, loads: list[Load], stored: DataFrame) -> DataFrame:
+    """A row for each snapshot_date in `asked`."""
     counted = {
+        "asked": [asked],
         "candidate_rows": [load.candidates for load in loads],
         "appended_rows": [load.appended for load in loads],
-        "table_rows": [_on_days(table.read(), days)],
+        "table_rows": [stored],
     }
-    every_day = table.spark.tvf.explode(F.lit(days).cast("array<string>")).select(
-        F.col("col").alias("snapshot_date"), F.lit(None).cast(schemas.STRING).alias("kind")
-    )
     tagged = [
         rows.select("snapshot_date", F.lit(kind).alias("kind"))
         for kind, frames in counted.items()
         for rows in frames
     ]
-    per_day = reduce(DataFrame.unionByName, tagged, every_day).groupBy("snapshot_date")
+    per_day = reduce(DataFrame.unionByName, tagged).groupBy("snapshot_date")
     counts = per_day.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in counted))
+    counts = counts.where(F.col("asked") > 0).drop("asked")
     status = F.when(F.col("candidate_rows") > 0, "ok").otherwise("failed")
     return materialize(counts.select(F.lit(branch).alias("branch"), "*", status.alias("status")))

@@ -1,20 +1,24 @@
 """Upkeep: replaying ticks, compacting bars, restating candles, quarantining messages."""
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.numbers import is_usable_price
-from tickloom.functions.times import now_or
+from tickloom.functions.times import HOUR, as_utc, now_or
 from tickloom.operators.bars import BAR_KEY, TickOrder, price_bars
 from tickloom.operators.canonical import BAR_RANKING, distinct_candles
-from tickloom.operators.lookup import lookup
+from tickloom.operators.lookup import broadcast_if_small, lookup
 from tickloom.operators.picking import keep_greatest
 from tickloom.operators.responses import CANDLE_PRICES, candle_elements, candle_rows
 from tickloom.operators.staging import stage_bars, stage_candles
 from tickloom.operators.trades import REJECTIONS, with_outcome
 from tickloom.quality.feed_audits import outcomes_by_hour
-from tickloom.session import materialize, run_together
+from tickloom.session import materialize
+from tickloom.sources.storage import HOUR_PARTITION, Table, in_time_range
 from tickloom.sources.warehouse import Warehouse
 
 CANDLE_KEY = ["ticker", "candle_time"]
@@ -45,33 +49,60 @@ def replay_ticks(warehouse: Warehouse, ticks: DataFrame, order: TickOrder = "arr
     return merged.select(*schemas.BARS.names, "origin")
 
 
-def compact_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
-    """Write one bar per coin and minute to the curated table, and return it.
+@dataclass(frozen=True)
+class Compaction:
+    """What one compaction stored. Its `bars` and the `copies` set aside add up to its input."""
+
+    bars: DataFrame
+    set_aside: DataFrame
+
+
+def compact_bars(
+    warehouse: Warehouse,
+    bars: DataFrame,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> Compaction:
+    """Write one bar per coin and minute to the curated table, for the hours of [start, end).
 
     Every other input row goes to `warehouse.set_aside_bars`, as `unusable_price`, `exact_repeat`
-    of the winner or `conflicting_bar`.
+    of the winner or `conflicting_bar`; equal ones are stored once, with their number of `copies`.
+    An hour that has nothing to store in one of the tables keeps its older rows there, so all rows
+    are labelled with the time of their compaction.
     """
-    numbered = materialize(bars.withColumn("row_id", F.monotonically_increasing_id()))
-    usable = stage_bars(numbered)
-    winners = keep_greatest(usable, BAR_KEY, [*BAR_RANKING, "row_id"], copies=F.count("*"))
-
-    contested = winners.where(F.col("copies") > 1).select(
-        *BAR_KEY, F.col("row_id").alias("winner_id"), F.struct(*BAR_RANKING).alias("winner")
-    )
-    repeats_winner = F.struct(*BAR_RANKING) == F.col("winner")
-    losers = lookup(usable, contested, BAR_KEY).where(F.col("row_id") != F.col("winner_id"))
-    unusable = numbered.where(~is_usable_price(F.col("price_usd")))
-    set_aside = losers.select(
-        *schemas.BARS.names,
-        F.when(repeats_winner, "exact_repeat").otherwise("conflicting_bar").alias("reason"),
-    ).unionByName(unusable.select(*schemas.BARS.names, F.lit("unusable_price").alias("reason")))
-
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.compact_bars.replace_partitions(winners),
-        lambda: warehouse.set_aside_bars.replace_partitions(set_aside),
+    if any(bound and as_utc(bound).timestamp() % HOUR.total_seconds() for bound in (start, end)):
+        raise ValueError("Hours are replaced whole, so start and end must be on the hour")
+    names, copies = schemas.BARS.names, F.col("copies")
+    bars = in_time_range(bars, "event_timestamp", start, end).select(names)
+    usable = stage_bars(bars).select(names)
+
+    # Most minutes have one bar. Only their keys are shuffled to find those that have more.
+    crowded = usable.groupBy(BAR_KEY).agg(F.count("*").alias("copies")).where(copies > 1)
+    contested = broadcast_if_small(crowded.select(BAR_KEY))
+    versions = materialize(_counted(usable.join(contested, BAR_KEY, "left_semi")))
+    winners = keep_greatest(versions, BAR_KEY, BAR_RANKING, copies=F.sum(copies))
+    unrivalled = usable.join(contested, BAR_KEY, "left_anti").withColumn("copies", F.lit(1))
+
+    rank = F.struct(*BAR_RANKING)
+    won = rank == F.col("winner")
+    losers = lookup(versions, winners.select(*BAR_KEY, rank.alias("winner")), BAR_KEY).select(
+        *names,
+        (copies - won.cast("int")).alias("copies"),
+        F.when(won, "exact_repeat").otherwise("conflicting_bar").alias("reason"),
     )
-    return warehouse.compact_bars.read()
+    unusable = _counted(bars.where(~is_usable_price(F.col("price_usd"))))
+    unusable = unusable.withColumn("reason", F.lit("unusable_price"))
+
+    label = F.lit(now_or(None))
+
+    def store(table: Table, rows: DataFrame) -> DataFrame:
+        table.replace_partitions(rows.withColumn("compacted_at", label))
+        hours = in_time_range(table.scan(), "event_timestamp", start, end)
+        return hours.where(F.col("compacted_at") == label).drop("compacted_at", HOUR_PARTITION)
+
+    # The curated table goes last, because it may be the input.
+    set_aside = store(warehouse.set_aside_bars, losers.where(copies > 0).unionByName(unusable))
+    return Compaction(store(warehouse.compact_bars, unrivalled.unionByName(winners)), set_aside)
 
 
 def restate_candles(warehouse: Warehouse, responses: DataFrame, coins: DataFrame) -> DataFrame:
@@ -103,3 +134,7 @@ def quarantine_trades(warehouse: Warehouse, messages: DataFrame, pairs: DataFram
     judged = materialize(with_outcome(messages, pairs).withColumns(texts))
     warehouse.rejected_trades.append_missing(judged.where(rejected))
     return outcomes_by_hour(judged)
+
+
+def _counted(bars: DataFrame) -> DataFrame:
+    return bars.groupBy(schemas.BARS.names).agg(F.count("*").alias("copies"))

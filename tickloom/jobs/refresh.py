@@ -1,5 +1,6 @@
 """The transformation job: staging views over the raw tables, both marts, then the assertions."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
@@ -14,13 +15,16 @@ from tickloom.operators.symbols import SymbolMatch
 from tickloom.quality.rules import check
 from tickloom.quality.suites import MODEL_RULES
 from tickloom.session import materialize, run_together
-from tickloom.sources.storage import HourlyTable, in_time_range
+from tickloom.sources.storage import DAY_PARTITION, HourlyTable, day_label, in_time_range
 from tickloom.sources.warehouse import RawTables, Warehouse
 
 # How far back an incremental refresh of each mart looks for new bars.
 PRICE_LOOKBACK = 2 * HOUR
 VOLATILITY_LOOKBACK = 6 * HOUR
 
+STEPS = ("staging", "price_mart", "volatility_mart", "assertions")
+MODELS = tuple(MODEL_RULES)
+
 # View names belong to the session, so another job could redefine one just before it is read.
 _VIEW_LOCK = Lock()
 
@@ -73,8 +77,8 @@ def refresh_price_mart(
 ) -> datetime | None:
     """Bring the enriched-price mart up to date. Returns where it started, None for a full build."""
     start = refresh.start(warehouse.price_mart, PRICE_LOOKBACK)
-    bars = in_time_range(staged_bars(raw.bars), "event_timestamp", start)
-    rows = marts.price_mart(bars, staged_markets(raw.markets), raw.coins, refresh.match)
+    bars = in_time_range(staging.stage_bars(raw.bars), "event_timestamp", start)
+    rows = marts.price_mart(bars, staging.stage_markets(raw.markets), raw.coins, refresh.match)
     warehouse.price_mart.replace_partitions(rows)
     return start
 
@@ -84,12 +88,8 @@ def refresh_volatility_mart(
 ) -> datetime | None:
     """Bring the volatility mart up to date. Returns where it started, None for a full build."""
     start = refresh.start(warehouse.volatility_mart, VOLATILITY_LOOKBACK)
-    bars = in_time_range(staged_bars(raw.bars), "event_timestamp", start)
-    candles = staged_candles(raw.candles)
-    if start is not None:
-        # An hour takes its whole day's candles, including those from before the start.
-        candles = candles.where(F.col("candle_date") >= start.date())
-    rows = marts.volatility_mart(bars, candles, raw.coins, refresh.match)
+    bars = in_time_range(staging.stage_bars(raw.bars), "event_timestamp", start)
+    rows = marts.volatility_mart(bars, _candles_from(raw.candles, start), raw.coins, refresh.match)
     warehouse.volatility_mart.replace_partitions(rows)
     return start
 
@@ -113,34 +113,45 @@ def refresh_marts(warehouse: Warehouse, raw: RawTables, refresh: Refresh = Refre
     )
 
 
+def run_steps(
+    warehouse: Warehouse,
+    raw: RawTables,
+    steps: Collection[str] = STEPS,
+    refresh: Refresh = Refresh(),
+    models: Collection[str] = MODELS,
+) -> DataFrame | None:
+    """Run some of `STEPS`, in that order; no step does another's work.
+
+    `staging` defines the three views, and each mart step refreshes only its own mart. `assertions`
+    tests the `models` as they stand, keeps its report in `warehouse.assertion_reports` and returns
+    it. Failed assertions neither stop the run nor remove rows.
+    """
+    if unknown := {*steps} - {*STEPS} | {*models} - {*MODELS}:
+        raise ValueError(f"There is no step or model {', '.join(sorted(unknown))}")
+    warehouse.create()
+    if "staging" in steps:
+        staged_bars(raw.bars)
+        staged_markets(raw.markets)
+        staged_candles(raw.candles)
+    builders = {"price_mart": refresh_price_mart, "volatility_mart": refresh_volatility_mart}
+    if wanted := [name for name in builders if name in steps]:
+        builds = (partial(builders[name], warehouse, raw, refresh) for name in wanted)
+        run_together(warehouse.spark, *builds)
+    for name in wanted:
+        _view(name, getattr(warehouse, name).scan())
+    return _check_models(warehouse, raw, models, refresh.now) if "assertions" in steps else None
+
+
 def refresh_warehouse(
     warehouse: Warehouse, raw: RawTables, refresh: Refresh = Refresh()
 ) -> DataFrame:
-    """Refresh the marts, run all assertions and return one summary row per model.
+    """Run all steps and return one summary row per model. All five are left registered as views."""
+    return summarize_assertions(run_steps(warehouse, raw, STEPS, refresh))
 
-    Failed assertions neither stop the run nor remove rows. Each refresh's full report is kept in
-    `warehouse.assertion_reports`, and all five models are left registered as views.
-    """
-    warehouse.create()
-    _refresh_both(warehouse, raw, refresh)
-    models = {
-        "staged_bars": staged_bars(raw.bars),
-        "staged_markets": staged_markets(raw.markets),
-        "staged_candles": staged_candles(raw.candles),
-        "price_mart": _view("price_mart", warehouse.price_mart.scan()),
-        "volatility_mart": _view("volatility_mart", warehouse.volatility_mart.scan()),
-    }
-    reports = [
-        check(rows, MODEL_RULES[name](raw.coins)).withColumn("model", F.lit(name))
-        for name, rows in models.items()
-    ]
-    refreshed_at = F.lit(now_or(refresh.now))
-    report = materialize(
-        reduce(DataFrame.unionByName, reports).withColumn("refreshed_at", refreshed_at)
-    )
-    warehouse.assertion_reports.replace_partitions(report)
-    per_model = report.groupBy("model", "row_count")
-    return per_model.agg(
+
+def summarize_assertions(report: DataFrame) -> DataFrame:
+    """Per model of an assertion report: its rows, assertions, failures and whether all passed."""
+    return report.groupBy("model", "row_count").agg(
         F.count("*").alias("assertions"),
         F.count_if(~F.col("passed")).alias("failed_assertions"),
         F.sum("failures").alias("failures"),
@@ -148,6 +159,36 @@ def refresh_warehouse(
     )
 
 
+def _check_models(
+    warehouse: Warehouse, raw: RawTables, models: Collection[str], now: datetime | None
+) -> DataFrame:
+    readers = {
+        "staged_bars": partial(staging.stage_bars, raw.bars),
+        "staged_markets": partial(staging.stage_markets, raw.markets),
+        "staged_candles": partial(staging.stage_candles, raw.candles),
+        "price_mart": warehouse.price_mart.read,
+        "volatility_mart": warehouse.volatility_mart.read,
+    }
+    reports = [
+        check(read(), MODEL_RULES[name](raw.coins)).select(F.lit(name).alias("model"), "*")
+        for name, read in readers.items()
+        if name in models
+    ]
+    report = reduce(DataFrame.unionByName, reports).withColumn("refreshed_at", F.lit(now_or(now)))
+    report = materialize(report)
+    warehouse.assertion_reports.replace_partitions(report)
+    return report
+
+
+def _candles_from(candles: DataFrame, start: datetime | None) -> DataFrame:
+    """The staged candles that hours from `start` on need: those of its whole day and later."""
+    if start is None:
+        return staging.stage_candles(candles)
+    if DAY_PARTITION in candles.columns:
+        candles = candles.where(F.col(DAY_PARTITION) >= day_label(F.lit(start)))
+    return staging.stage_candles(candles).where(F.col("candle_date") >= start.date())
+
+
 def _refresh_both(warehouse: Warehouse, raw: RawTables, refresh: Refresh) -> list[datetime | None]:
     return run_together(
         warehouse.spark,

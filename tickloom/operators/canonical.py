@@ -12,7 +12,7 @@ from tickloom import schemas
 from tickloom.functions.market import cap_category
 from tickloom.functions.times import MINUTE, micros
 from tickloom.operators.bars import BAR_KEY
-from tickloom.operators.picking import keep_greatest
+from tickloom.operators.picking import keep_greatest, newest_rows
 from tickloom.operators.series import with_recent_past
 from tickloom.operators.symbols import with_ticker
 
@@ -67,9 +67,13 @@ def minute_returns(prices: DataFrame, coin: str = "symbol") -> DataFrame:
     return with_returns(prices, coin).where(F.col("earlier_price").isNotNull())
 
 
-def distinct_candles(staged_candles: DataFrame, coins: DataFrame) -> DataFrame:
-    """The latest statement of each ticker's candle at each readable instant."""
+def distinct_candles(
+    staged_candles: DataFrame, coins: DataFrame, newest: int | None = None
+) -> DataFrame:
+    """The latest statement of a ticker's candle at each readable instant, or its `newest` few."""
     timed = with_ticker(staged_candles.where(F.col("candle_time").isNotNull()), coins)
+    if newest is not None:
+        timed = newest_rows(timed, "ticker", "candle_time", newest)
     latest = keep_greatest(timed, ["ticker", "candle_time"], _CANDLE_RANKING)
     return latest.select(schemas.CANDLE_HISTORY.names)
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.market import candle_shape, price_direction
 from tickloom.operators.bars import BAR_KEY
-from tickloom.operators.canonical import distinct_bars
-from tickloom.operators.picking import keep_greatest, top_rows
+from tickloom.operators.canonical import distinct_bars, distinct_candles, minute_prices
+from tickloom.operators.picking import keep_greatest, newest_rows, top_rows
 from tickloom.operators.responses import CANDLE_PRICES
 from tickloom.operators.series import Series
-from tickloom.sources.storage import in_time_range
+from tickloom.sources.storage import in_time_range, with_symbols
 
 
 def bar_price_direction(prices: DataFrame) -> DataFrame:
@@ -23,8 +23,9 @@ def bar_price_direction(prices: DataFrame) -> DataFrame:
     return _with_direction(paired)
 
 
-def live_prices(prices: DataFrame) -> DataFrame:
-    """Each coin's latest price and its direction against the one before."""
+def live_prices(staged_bars: DataFrame) -> DataFrame:
+    """Each coin's latest price, however old, and its direction against the one before."""
+    prices = minute_prices(newest_rows(staged_bars, "symbol", "event_timestamp", 2))
     last_two = top_rows(prices, ["symbol"], [F.desc("event_timestamp")], 2)
     latest = last_two.groupBy("symbol").agg(
         F.max("event_timestamp").alias("event_timestamp"),
@@ -40,7 +41,7 @@ def price_trend(
     """The average price of every minute in [start, end), for all coins or the given symbols."""
     bars = in_time_range(staged_bars, "event_timestamp", start, end)
     if symbols is not None:
-        bars = bars.where(F.col("symbol").isin([symbol.upper() for symbol in symbols]))
+        bars = with_symbols(bars, symbols)
     return distinct_bars(bars).select(*BAR_KEY, "avg_price")
 
 
@@ -67,14 +68,16 @@ def market_cap_ranking(latest_snapshots: DataFrame, limit: int = 100) -> DataFra
 
 
 def candle_table(
-    candles: DataFrame,
+    staged_candles: DataFrame,
+    coins: DataFrame,
     limit: int = 48,
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
     """Each ticker's newest distinct candles, optionally within [start, end), with their shape."""
-    in_range = in_time_range(candles, "candle_time", start, end)
-    newest = top_rows(in_range, ["ticker"], [F.desc("candle_time")], limit)
+    in_range = in_time_range(staged_candles, "candle_time", start, end)
+    candles = distinct_candles(in_range, coins, newest=limit)
+    newest = top_rows(candles, ["ticker"], [F.desc("candle_time")], limit)
     return newest.withColumns(candle_shape()).select(
         "ticker", "position", "candle_time", *CANDLE_PRICES, "candle_change_pct", "candle_direction"
     )

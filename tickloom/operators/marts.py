@@ -9,6 +9,7 @@ from tickloom.functions.numbers import PERCENT_PLACES, percent_of
 from tickloom.functions.times import HOUR, floor_time
 from tickloom.operators.canonical import latest_snapshots
 from tickloom.operators.lookup import broadcast_if_small, lookup
+from tickloom.operators.picking import newest_rows
 from tickloom.operators.symbols import SymbolMatch, match_dictionary, with_ticker
 
 
@@ -90,9 +91,19 @@ def volatility_mart(
 
     Both sides are aggregated first, so the join sees at most 24 rows per symbol and day.
     """
-    coins = match_dictionary(coins, match)
-    hours = with_ticker(hourly_volatility(staged_bars), coins)
-    dated = hours.withColumn("candle_date", F.to_date("window_hour"))
+    return _scored(hourly_volatility(staged_bars), staged_candles, match_dictionary(coins, match))
+
+
+def latest_volatility(
+    staged_bars: DataFrame, staged_candles: DataFrame, coins: DataFrame
+) -> DataFrame:
+    """Each coin's last row of `volatility_mart`, without joining candles to its other hours."""
+    hours = newest_rows(hourly_volatility(staged_bars), "symbol", "window_hour", 1)
+    return _scored(hours, staged_candles, coins)
+
+
+def _scored(hours: DataFrame, staged_candles: DataFrame, coins: DataFrame) -> DataFrame:
+    dated = with_ticker(hours, coins).withColumn("candle_date", F.to_date("window_hour"))
     days = daily_candle_metrics(staged_candles, coins)
     joined = lookup(dated, days, ["ticker", "candle_date"], "left")
     score = volatility_score(F.col("hourly_range_pct"), F.col("avg_candle_change_pct"))

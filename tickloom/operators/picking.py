@@ -37,3 +37,9 @@ def top_rows(
         rows = rows.orderBy(*order).limit(limit)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
+
+
+def newest_rows(rows: DataFrame, key: str, time: str, instants: int) -> DataFrame:
+    """All rows of each key's latest few `instants`. As in `top_rows`, no others are shuffled."""
+    age = F.dense_rank().over(Window.partitionBy(key).orderBy(F.desc(time)))
+    return rows.withColumn("_age", age).where(F.col("_age") <= instants).drop("_age")

@@ -1,12 +1,18 @@
 """Matching a coin across lanes: the stream names it by id (bitcoin), listings by ticker (BTC)."""
 
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.sources.storage import with_symbols
+
 SymbolMatch = Literal["ticker", "literal"]
 
+# Up to this many symbols are written into a filter that a scan can use; more are joined.
+MAX_LISTED_SYMBOLS = 1000
+
 
 def with_ticker(rows: DataFrame, coins: DataFrame) -> DataFrame:
     """Add `ticker`: that of the coin whose id is the symbol, else the symbol, in upper case.
@@ -22,3 +28,20 @@ def with_ticker(rows: DataFrame, coins: DataFrame) -> DataFrame:
 def match_dictionary(coins: DataFrame, match: SymbolMatch) -> DataFrame:
     """The dictionary to translate with: `literal` matching uses none, so spellings must agree."""
     return {"ticker": coins, "literal": coins.limit(0)}[match]
+
+
+def tickers_of(symbols: Sequence[str], coins: DataFrame) -> DataFrame:
+    """The `ticker` of each coin that is named by its id or its ticker, in any case."""
+    named = coins.sparkSession.tvf.explode(F.lit(list(symbols)).cast("array<string>"))
+    return with_ticker(named.toDF("symbol"), coins).select("ticker")
+
+
+def coin_filter(tickers: DataFrame, coins: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose symbol is any spelling of one of the `tickers`."""
+    names = coins.select(F.upper("coin_id").alias("symbol")).union(tickers.select("ticker"))
+    chosen = with_ticker(names, coins).join(tickers, "ticker", "left_semi")
+    spellings = chosen.select(F.col("symbol").alias("spelling"))
+    listed = [spelling for (spelling,) in spellings.take(MAX_LISTED_SYMBOLS + 1)]
+    if len(listed) <= MAX_LISTED_SYMBOLS:
+        return lambda rows: with_symbols(rows, sorted(set(listed)))
+    return lambda rows: rows.join(spellings, F.upper("symbol") == F.col("spelling"), "left_semi")

@@ -1,5 +1,7 @@
 """Ticks on the wire: JSON objects of symbol, price_usd and an ISO event_timestamp."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,10 @@ _TICK_SHAPE = "struct<symbol:variant, price_usd:string, event_timestamp:string>"
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
-    """Topic records: the symbol as key, the tick as UTF-8 JSON and its seq beside it."""
+    """Topic records: the symbol as key, the tick as UTF-8 JSON, and its arrival beside them."""
     value = F.to_json(F.struct(*TICK_FIELDS), {"timestampFormat": ISO_TIME_FORMAT})
-    return ticks.select(
-        F.col("symbol").cast("binary").alias("key"), value.cast("binary").alias("value"), "seq"
-    )
+    key = F.col("symbol").cast("binary").alias("key")
+    return ticks.select(key, value.cast("binary").alias("value"), "seq", "received_at")
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
@@ -41,11 +42,24 @@ def well_formed_ticks(messages: DataFrame, untimed_at_epoch: bool = False) -> Da
     Symbols stay as written, and repeats and prices of any sign stay. A tick without a readable
     time is dropped, or with `untimed_at_epoch` dated 1970-01-01.
     """
+    return _readable(messages, untimed_at_epoch).select("seq", *TICK_FIELDS)
+
+
+def with_lead_check(messages: DataFrame, max_lead: timedelta) -> DataFrame:
+    """The messages of `well_formed_ticks` with their tick's fields, and whether it is `too_early`.
+
+    That is a tick dated more than `max_lead` after its message's received_at, if it has one.
+    """
+    too_early = F.col("event_timestamp") > F.col("received_at") + max_lead
+    return _readable(messages).withColumn("too_early", F.coalesce(too_early, F.lit(False)))
+
+
+def _readable(messages: DataFrame, untimed_at_epoch: bool = False) -> DataFrame:
     time = floor_time("event_timestamp", MILLISECOND)
     if untimed_at_epoch:
         time = F.coalesce(time, F.timestamp_millis(F.lit(0)))
-    ticks = decode_ticks(messages).withColumn("event_timestamp", time)
-    return ticks.select("seq", *TICK_FIELDS).dropna(subset=TICK_FIELDS)
+    ticks = _decode(messages).drop("tick").withColumn("event_timestamp", time)
+    return ticks.dropna(subset=TICK_FIELDS)
 
 
 def _decode(messages: DataFrame) -> DataFrame:

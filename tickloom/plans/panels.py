@@ -4,9 +4,16 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.operators import dashboard
-from tickloom.plans.inputs import Inputs
+from tickloom.jobs.dashboard import refresh_dashboard
+from tickloom.jobs.refresh import refresh_volatility_mart
+from tickloom.operators import dashboard, marts
+from tickloom.plans.inputs import Inputs, new_warehouse
+from tickloom.session import scratch_folder
+
+TREND_START = datetime(2026, 3, 11, 15)
+TREND_END = datetime(2026, 3, 12, 7)
 
 
 def bar_price_direction(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,14 +23,14 @@ def bar_price_direction(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each coin's latest price and its direction."""
-    return dashboard.live_prices(Inputs(spark, folder).prices())
+    return dashboard.live_prices(Inputs(spark, folder).staged_bars())
 
 
 def price_trend(
     spark: SparkSession,
     folder: str,
-    start: datetime = datetime(2026, 3, 11, 15),
-    end: datetime = datetime(2026, 3, 12, 7),
+    start: datetime = TREND_START,
+    end: datetime = TREND_END,
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Average prices minute by minute over a range of UTC time."""
@@ -32,7 +39,9 @@ def price_trend(
 
 def volatility_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All coins by the volatility score of their latest hour."""
-    return dashboard.volatility_ranking(Inputs(spark, folder).volatility_mart())
+    inputs = Inputs(spark, folder)
+    latest = marts.latest_volatility(inputs.staged_bars(), inputs.staged_candles(), inputs.coins())
+    return dashboard.volatility_ranking(latest)
 
 
 def market_cap_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,9 +51,22 @@ def market_cap_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def candle_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each coin's 48 newest candles."""
-    return dashboard.candle_table(Inputs(spark, folder).distinct_candles())
+    inputs = Inputs(spark, folder)
+    return dashboard.candle_table(inputs.staged_candles(), inputs.coins())
 
 
 def price_change_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All coins by their 24-hour price change, each at its latest snapshot."""
     return dashboard.price_change_ranking(Inputs(spark, folder).latest_snapshots())
+
+
+def dashboard_refresh_run(
+    spark: SparkSession, folder: str, start: datetime = TREND_START, end: datetime = TREND_END
+) -> DataFrame:
+    """Load a warehouse, and serve all six panels from it for the large-cap coins."""
+    inputs, warehouse = Inputs(spark, folder), new_warehouse(spark)
+    warehouse.append_raw(inputs.raw_tables())
+    refresh_volatility_mart(warehouse, warehouse.raw_tables(inputs.coins()))
+    large = inputs.latest_snapshots().where(F.col("market_cap_category") == "large_cap")
+    output = scratch_folder(spark, "dashboard")
+    return refresh_dashboard(warehouse, inputs.coins(), output, large.select("ticker"), start, end)

@@ -22,7 +22,7 @@ def publish_ticks(spark: SparkSession, folder: str) -> DataFrame:
         inputs.stream("trade_messages"), inputs.read("coin_pairs"), topic
     )
     drain(publisher, f"{work}/progress")
-    return decode_ticks(topic.read())
+    return decode_ticks(topic.read()).drop("received_at")
 
 
 def stream_minute_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ def merge_replayed_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_bar_table(spark: SparkSession, folder: str) -> DataFrame:
     """The bar table rewritten with one bar per coin and minute."""
-    return maintenance.compact_bars(new_warehouse(spark), Inputs(spark, folder).read("minute_bars"))
+    bars = Inputs(spark, folder).read("minute_bars")
+    return maintenance.compact_bars(new_warehouse(spark), bars).bars
 
 
 def merge_restated_candles(spark: SparkSession, folder: str) -> DataFrame:

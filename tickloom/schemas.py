@@ -51,7 +51,7 @@ TICK_MESSAGES = declare(
     required=["seq", "shard", "received_at"],
 )
 
-TOPIC_RECORDS = declare(key=BINARY, value=BINARY, seq=LONG)
+TOPIC_RECORDS = declare(key=BINARY, value=BINARY, seq=LONG, received_at=TIMESTAMP)
 
 BAR_FILES = declare(
     object_path=STRING,
@@ -161,7 +161,7 @@ VOLATILITY_MART = declare(
 
 # Curated tables, with one row per key
 
-COMPACT_BARS = declare(BARS, copies=LONG)
+COMPACT_BARS = declare(BARS, copies=LONG, compacted_at=TIMESTAMP)
 
 CANDLE_HISTORY = declare(
     ticker=STRING,
@@ -202,11 +202,30 @@ ARCHIVED_TRADES = declare(
     symbol=STRING,
     price_usd=DOUBLE,
     event_timestamp=TIMESTAMP,
+    quantity=DOUBLE,
+    received_at=TIMESTAMP,
     required=["seq", "pair", "event_timestamp"],
 )
 
 TRADE_ID_RANGES = declare(pair=STRING, has_id=BOOLEAN, hour=STRING, least=LONG, greatest=LONG)
 
+HIGHEST_TRADE_IDS = declare(pair=STRING, has_id=BOOLEAN, highest=LONG)
+
+TRADING_FIGURES = declare(
+    open_price=DOUBLE,
+    close_price=DOUBLE,
+    min_price=DOUBLE,
+    max_price=DOUBLE,
+    trades=LONG,
+    volume=DOUBLE,
+    turnover_usd=DOUBLE,
+    late_trades=LONG,
+)
+
+TRADING_HOURS = declare(declare(symbol=STRING, trade_hour=TIMESTAMP), TRADING_FIGURES)
+
+TRADING_DAYS = declare(declare(symbol=STRING, trade_date=DATE), TRADING_FIGURES)
+
 BREAKOUT_ALERTS = declare(
     symbol=STRING,
     window_start=TIMESTAMP,
@@ -223,6 +242,10 @@ BREAKOUT_ALERTS = declare(
 
 REJECTED_TRADES = declare(TRADE_MESSAGES, outcome=STRING)
 
+REJECTED_TICKS = declare(
+    seq=LONG, shard=INT, message_key=STRING, received_at=TIMESTAMP, body=STRING, reason=STRING
+)
+
 REJECTED_BAR_LINES = declare(source_file=STRING, line=STRING, reason=STRING)
 
 REJECTED_CANDLES = declare(
@@ -234,7 +257,7 @@ REJECTED_CANDLES = declare(
     reason=STRING,
 )
 
-SET_ASIDE_BARS = declare(BARS, reason=STRING)
+SET_ASIDE_BARS = declare(COMPACT_BARS, reason=STRING)
 
 ASSERTION_REPORT = declare(
     model=STRING,

@@ -1,6 +1,7 @@
 """Folder lookups through Hadoop's file system layer, so any path that Spark can read works."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,22 @@ def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
                 yield file.getLen()
 
 
+def read_number(spark: SparkSession, path: str) -> int | None:
+    """The number that `write_number` left at a path; None if it is missing or was cut short."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location) or file_system.getFileStatus(location).getLen() < 8:
+        return None
+    with closing(file_system.open(location)) as file:
+        return file.readLong()
+
+
+def write_number(spark: SparkSession, path: str, number: int) -> None:
+    """Make a 64-bit number the contents of a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.writeLong(number)
+
+
 def _is_data(name: str) -> bool:
     return not name.startswith(("_", "."))
 

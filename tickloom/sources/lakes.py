@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tickloom import schemas
 from tickloom.functions.times import ISO_TIME_FORMAT, parse_iso_date
 from tickloom.sources.folders import make_folder
-from tickloom.sources.storage import Table
+from tickloom.sources.storage import Table, among_few_writers
 
 _DAY_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
 _HOUR_FOLDERS = {**_DAY_FOLDERS, "hour": "HH"}
@@ -44,7 +44,8 @@ class BarLake:
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         """A sink whose commit log shows readers each bar exactly once, whatever fails."""
         return (
-            bars.withColumns(_folders(F.col("window_end"), _HOUR_FOLDERS))
+            among_few_writers(bars, "window_end")
+            .withColumns(_folders(F.col("window_end"), _HOUR_FOLDERS))
             .writeStream.format("json")
             .options(path=self.path, timestampFormat=ISO_TIME_FORMAT)
             .partitionBy(*_HOUR_FOLDERS)

@@ -16,9 +16,15 @@ from pyspark.sql.types import StructField, StructType
 
 from tickloom import schemas
 from tickloom.functions.times import MICROSECOND, as_utc
-from tickloom.sources.folders import existing, has_data, make_folder, partition_values, qualified
+from tickloom.sources import folders
 
 HOUR_PARTITION = "part_hour"
+DAY_PARTITION = "part_day"
+# The upper-cased symbol. Tables that keep symbols as they were written store and cluster by it.
+SYMBOL_KEY = "symbol_key"
+
+HOUR_WRITERS_SETTING = "spark.tickloom.streams.writersPerHour"
+DEFAULT_HOUR_WRITERS = 2
 
 # A partition is named by the numbers in its folder path, joined by dashes.
 _PARTITION_NAME = re.compile(r"[0-9+-]+")
@@ -29,6 +35,20 @@ def hour_label(time: Column) -> Column:
     return F.date_format(time, "yyyy-MM-dd-HH")
 
 
+def day_label(time: Column) -> Column:
+    """The name of the daily partition that holds `time`. Rows without a time sort first."""
+    return F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit("0000-00-00"))
+
+
+def with_symbols(rows: DataFrame, symbols: Sequence[str]) -> DataFrame:
+    """Keep the symbols, in any case. A scan with `SYMBOL_KEY` skips other coins' row groups."""
+    wanted = [symbol.upper() for symbol in symbols]
+    if SYMBOL_KEY in rows.columns:
+        # Files that another program wrote may lack the key.
+        rows = rows.where(F.col(SYMBOL_KEY).isin(wanted) | F.col(SYMBOL_KEY).isNull())
+    return rows.where(F.upper("symbol").isin(wanted))
+
+
 def in_time_range(
     rows: DataFrame, time: str, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
@@ -47,6 +67,12 @@ def in_time_range(
     return rows
 
 
+def among_few_writers(stream: DataFrame, time: str) -> DataFrame:
+    """Deal each hour of a stream's results to a few tasks, since each task leaves its own file."""
+    writers = int(stream.sparkSession.conf.get(HOUR_WRITERS_SETTING, str(DEFAULT_HOUR_WRITERS)))
+    return stream.repartition(hour_label(F.col(time)), F.pmod(F.hash("symbol"), F.lit(writers)))
+
+
 class Table:
     """A folder of Parquet files.
 
@@ -67,32 +93,25 @@ class Table:
         self.schema = schema
         self.partition_by = dict(partition_by or {})
         self.cluster_by = list(cluster_by)
+        key = {SYMBOL_KEY: F.upper("symbol")} if SYMBOL_KEY in cluster_by else {}
+        self._derived = key | self.partition_by
 
     def create(self) -> None:
         """Create the table, empty, if it is missing."""
-        make_folder(self.spark, self.path)
+        folders.make_folder(self.spark, self.path)
 
-    def register(self, name: str) -> None:
-        """List the table in the session's catalog, or bring the listed partitions up to date."""
-        self.create()
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._stored_schema().toDDL()}) "
-            f"USING parquet {layout} LOCATION :path",
-            args={"name": name, "path": qualified(self.spark, self.path)},
-        )
-        if self.partition_by:
-            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
-        self.spark.catalog.refreshTable(name)
+    def stored_schema(self) -> StructType:
+        """The declared columns, followed by those that are derived from them on writing."""
+        return schemas.declare(self.schema, **dict.fromkeys(self._derived, schemas.STRING))
 
     def is_empty(self) -> bool:
         """Whether the table is missing or holds no data file."""
-        return not has_data(self.spark, self.path)
+        return not folders.has_data(self.spark, self.path)
 
     def scan(self) -> DataFrame:
         """The rows stored now, with the partition columns for filters to prune on."""
         self.create()
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return self.spark.read.schema(self.stored_schema()).parquet(self.path)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now, or those of some partitions, under the declared schema.
@@ -102,12 +121,12 @@ class Table:
         """
         if partitions is None or not self.partition_by:
             return self.scan().select(self.schema.names)
-        folders = [self._folder(name) for name in partitions if _PARTITION_NAME.fullmatch(name)]
-        return self.spark.read.schema(self.schema).parquet(*existing(self.spark, folders))
+        paths = [self._folder(name) for name in partitions if _PARTITION_NAME.fullmatch(name)]
+        return self.spark.read.schema(self.schema).parquet(*folders.existing(self.spark, paths))
 
     def partitions(self) -> list[str]:
         """Names of a partitioned table's stored partitions, from its folder names alone."""
-        found = partition_values(self.spark, self.path, list(self.partition_by))
+        found = folders.partition_values(self.spark, self.path, list(self.partition_by))
         return sorted("-".join(values) for values in found)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -118,17 +137,37 @@ class Table:
         return sorted(label for (label,) in labels.collect())
 
     def append(self, rows: DataFrame, keep_together: Sequence[str] = ()) -> None:
-        """Add rows. Those that agree on `keep_together` share a file, so they appear at once."""
+        """Add rows. Without partitions, those that agree on `keep_together` appear at once."""
         self._writer(rows, keep_together).mode("append").parquet(self.path)
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add the rows that are not stored yet, so that repeating a load adds nothing twice."""
+    def append_missing(self, rows: DataFrame, origin: Sequence[str] = ()) -> None:
+        """Add the rows that are not stored yet, so that repeating a load adds nothing twice.
+
+        Only stored rows of the same partitions and the same non-null `origin` are compared.
+        """
         if rows.isEmpty():
             return
         if not self.is_empty():
-            rows = self._conform(rows).exceptAll(self.read(self.partitions_of(rows)))
+            stored = self.read(self.partitions_of(rows))
+            if origin:
+                stored = stored.join(rows.select(*origin).distinct(), list(origin), "left_semi")
+            rows = self._conform(rows).exceptAll(stored.select(self.schema.names))
         self.append(rows)
 
+    def append_batch(self, rows: DataFrame, batch_id: int, origin: Sequence[str] = ()) -> None:
+        """Add a stream's batch exactly once, without reading the table unless it is a replay.
+
+        A batch's id is noted before its rows are written, so a higher id is certainly new.
+        """
+        note = f"{self.path}/_highest_batch"
+        highest = folders.read_number(self.spark, note)
+        if highest is None or batch_id > highest:
+            folders.write_number(self.spark, note, batch_id)
+        if highest is None or batch_id <= highest:
+            self.append_missing(rows, origin)
+        elif not rows.isEmpty():
+            self.append(rows)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that `rows` fall in, and leave the others' files untouched."""
         if not self.partition_by:
@@ -149,12 +188,9 @@ class Table:
         levels = zip_longest(self.partition_by, values, fillvalue="")
         return "/".join([self.path, *(f"{column}={value}" for column, value in levels)])
 
-    def _stored_schema(self) -> StructType:
-        return schemas.declare(self.schema, **dict.fromkeys(self.partition_by, schemas.STRING))
-
     def _writer(self, rows: DataFrame, keep_together: Sequence[str] = ()) -> DataFrameWriter:
-        rows = self._conform(rows).withColumns(self.partition_by)
-        if keep_together:
+        rows = self._conform(rows).withColumns(self._derived)
+        if keep_together and not self.partition_by:
             rows = rows.repartition(*keep_together)
         else:
             # Unlike a repartition, a rebalance splits a hot partition over several tasks.

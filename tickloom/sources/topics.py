@@ -1,8 +1,8 @@
 """The tick topic, on a Kafka cluster or in a folder.
 
-Both take (key, value, seq) records and hand back (seq, message_key, body) messages. `seq` is the
-order in which trades arrived. It travels beside the value because Spark publishes from many tasks
-at once, so the order inside the topic says nothing about it.
+Both take (key, value, seq, received_at) records and hand back (seq, message_key, received_at, body)
+messages. `seq` is the order in which trades arrived. It travels beside the value because Spark
+publishes from many tasks at once, so the order inside the topic says nothing about it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,16 +85,18 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Messages from rows of the Kafka source.
 
     Without a `seq` header the offset stands in for it. That is the arrival order for a producer
-    that sends one by one, since all of a coin's records go to one partition.
+    that sends one by one, since all of a coin's records go to one partition. A record counts as
+    received at its Kafka timestamp.
     """
     header = F.get(F.filter("headers", lambda entry: entry["key"] == SEQ_HEADER), 0)
     seq = F.coalesce(header["value"].cast("string").try_cast("long"), F.col("offset"))
-    return _messages(rows.withColumn("seq", seq))
+    return _messages(rows.withColumns({"seq": seq, "received_at": F.col("timestamp")}))
 
 
 def _messages(records: DataFrame) -> DataFrame:
     return records.select(
         "seq",
         F.col("key").cast("string").alias("message_key"),
+        "received_at",
         F.col("value").cast("string").alias("body"),
     )

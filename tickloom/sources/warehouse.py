@@ -2,17 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.session import configure
-from tickloom.sources.folders import qualified
+from tickloom.functions.times import parse_iso_time
+from tickloom.session import configure, run_together
 from tickloom.sources.lakes import BarLake, DailyLake
-from tickloom.sources.storage import HourlyTable, Table
+from tickloom.sources.storage import DAY_PARTITION, SYMBOL_KEY, HourlyTable, Table, day_label
 from tickloom.sources.topics import FolderTopic
 
-_LIVE_PRICE_BUCKETS = 4
+_BUCKETS = 4
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,17 @@ class Warehouse:
         self.market_lake = DailyLake(spark, f"{root}/lake/markets", schemas.MARKETS)
         self.candle_lake = DailyLake(spark, f"{root}/lake/candles", schemas.CANDLES)
 
-        self.bars = HourlyTable(spark, f"{root}/raw/bars", schemas.STORED_BARS)
-        self.markets = Table(spark, f"{root}/raw/markets", schemas.MARKETS)
-        self.candles = Table(spark, f"{root}/raw/candles", schemas.CANDLES)
+        self.bars = HourlyTable(
+            spark, f"{root}/raw/bars", schemas.STORED_BARS, cluster_by=SYMBOL_KEY
+        )
+        self.markets = Table(spark, f"{root}/raw/markets", schemas.MARKETS, cluster_by=[SYMBOL_KEY])
+        self.candles = Table(
+            spark,
+            f"{root}/raw/candles",
+            schemas.CANDLES,
+            partition_by={DAY_PARTITION: day_label(parse_iso_time(F.col("candle_time")))},
+            cluster_by=[SYMBOL_KEY],
+        )
 
         self.price_mart = HourlyTable(spark, f"{root}/mart/prices", schemas.PRICE_MART)
         self.volatility_mart = HourlyTable(
@@ -53,17 +61,24 @@ class Warehouse:
             spark,
             f"{root}/curated/candles",
             schemas.CANDLE_HISTORY,
-            partition_by={"part_day": F.date_format("candle_time", "yyyy-MM-dd")},
+            partition_by={DAY_PARTITION: day_label(F.col("candle_time"))},
             cluster_by=["ticker", "candle_time"],
         )
         self.trade_sketches = HourlyTable(
             spark, f"{root}/curated/trade_sketches", schemas.TRADE_SKETCHES, time="received_hour"
         )
+        self.trading_hours = HourlyTable(
+            spark, f"{root}/curated/trading_hours", schemas.TRADING_HOURS, time="trade_hour"
+        )
+        self.trading_days = Table(
+            spark,
+            f"{root}/curated/trading_days",
+            schemas.TRADING_DAYS,
+            partition_by={DAY_PARTITION: day_label(F.col("trade_date"))},
+        )
 
-        # Coins are hashed into buckets, so that an update rewrites only the buckets it touches.
-        bucket = F.pmod(F.xxhash64("symbol"), F.lit(_LIVE_PRICE_BUCKETS)).cast("string")
         self.live_prices = Table(
-            spark, f"{root}/live/prices", schemas.LIVE_PRICES, {"bucket": bucket}
+            spark, f"{root}/live/prices", schemas.LIVE_PRICES, _bucketed_by("symbol")
         )
         self.alerts = HourlyTable(
             spark, f"{root}/live/alerts", schemas.BREAKOUT_ALERTS, time="window_start"
@@ -73,12 +88,26 @@ class Warehouse:
             spark, f"{root}/archive/trades", schemas.ARCHIVED_TRADES, cluster_by="pair"
         )
         self.trade_id_ranges = Table(
-            spark, f"{root}/archive/id_ranges", schemas.TRADE_ID_RANGES, cluster_by=["pair"]
+            spark,
+            f"{root}/archive/id_ranges",
+            schemas.TRADE_ID_RANGES,
+            partition_by={DAY_PARTITION: F.substring_index("hour", "-", 3)},
+            cluster_by=["pair"],
+        )
+        self.highest_trade_ids = Table(
+            spark,
+            f"{root}/archive/highest_ids",
+            schemas.HIGHEST_TRADE_IDS,
+            partition_by=_bucketed_by("pair"),
+            cluster_by=["pair"],
         )
 
         self.rejected_trades = HourlyTable(
             spark, f"{root}/rejects/trades", schemas.REJECTED_TRADES, "received_at", "outcome"
         )
+        self.rejected_ticks = HourlyTable(
+            spark, f"{root}/rejects/ticks", schemas.REJECTED_TICKS, "received_at", "reason"
+        )
         self.rejected_bar_lines = Table(
             spark, f"{root}/rejects/bar_lines", schemas.REJECTED_BAR_LINES, cluster_by=["reason"]
         )
@@ -100,22 +129,21 @@ class Warehouse:
         for table in (self.bars, self.markets, self.candles, self.price_mart, self.volatility_mart):
             table.create()
 
-    def register(self, prefix: str) -> None:
-        """List the raw tables and marts for SQL users, in `<prefix>_raw` and `<prefix>_mart`."""
-        layers = {
-            "raw": {"bars": self.bars, "markets": self.markets, "candles": self.candles},
-            "mart": {"prices": self.price_mart, "volatility": self.volatility_mart},
-        }
-        catalog = qualified(self.spark, f"{self.root}/catalog")
-        for layer, tables in layers.items():
-            self.spark.sql(
-                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-                args={"name": f"{prefix}_{layer}", "path": f"{catalog}/{layer}"},
-            )
-            for name, table in tables.items():
-                table.register(f"{prefix}_{layer}.{name}")
+    def append_raw(self, raw: RawTables) -> None:
+        """Add bars, snapshots and candles that were collected elsewhere, all unchanged."""
+        run_together(
+            self.spark,
+            lambda: self.bars.append(raw.bars),
+            lambda: self.markets.append(raw.markets),
+            lambda: self.candles.append(raw.candles),
+        )
 
     def raw_tables(self, coins: DataFrame) -> RawTables:
         """The raw tables as they are now, with the dictionary of tracked coins."""
         bars = self.bars.scan().drop("source_file")
-        return RawTables(bars, self.markets.read(), self.candles.read(), coins)
+        return RawTables(bars, self.markets.scan(), self.candles.scan(), coins)
+
+
+def _bucketed_by(key: str) -> dict[str, Column]:
+    """Partitions by a key's hash, so that an update rewrites only the buckets that it touches."""
+    return {"bucket": F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("string")}

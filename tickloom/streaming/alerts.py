@@ -7,16 +7,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom import schemas
 from tickloom.functions.times import MINUTE
 from tickloom.sources.storage import HourlyTable
-from tickloom.streaming.runner import for_each_batch, with_watermark
+from tickloom.streaming.clock import on_real_clock, on_stream_clock
+from tickloom.streaming.runner import for_each_batch
 
 _MINUTE_KEY = ["symbol", "window_start"]
 
 
 def alert_writer(ticks: DataFrame, table: HourlyTable) -> DataStreamWriter:
     """When a minute closes, append its first break in each direction, exactly once."""
-    return for_each_batch(
-        price_levels(ticks), lambda levels: table.append_missing(first_breakouts(levels))
-    )
+
+    def store(levels: DataFrame, batch_id: int) -> None:
+        table.append_batch(on_real_clock(first_breakouts(levels)), batch_id)
+
+    return for_each_batch(price_levels(ticks), store)
 
 
 def price_levels(ticks: DataFrame) -> DataFrame:
@@ -24,10 +27,11 @@ def price_levels(ticks: DataFrame) -> DataFrame:
 
     Each minute is the second half of a two-minute window. Its ticks are grouped by price `level`,
     since only the first tick at a price can be the first to break out. The ticks of the first half
-    form one more group, with a null level, which gives the range to compare with. No tick is held
-    in state, and a busy coin's levels are spread over all tasks.
+    form one more group, with a null level, which gives the range to compare with. The state has a
+    row for each distinct price of an open minute, and a busy coin's are spread over all tasks.
+    Times are on the stream's clock.
     """
-    priced = with_watermark(ticks.where(F.col("price_usd") > 0))
+    priced = on_stream_clock(ticks.where(F.col("price_usd") > 0))
     placed = priced.select(
         F.window("event_timestamp", "2 minutes", "1 minute").alias("span"),
         "symbol",

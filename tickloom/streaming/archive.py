@@ -7,46 +7,72 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom import schemas
 from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.trades import first_deliveries
-from tickloom.sources.storage import hour_label
+from tickloom.session import materialize, run_together
+from tickloom.sources.storage import Table, hour_label
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runner import for_each_batch
 
+# Each pair counts up its trade ids, and the seqs of its trades that have none.
+_SEQUENCE = ["pair", "has_id"]
+
 
 class TradeArchive:
     """Trades by hour, beside the range of ids that each pair has in each hour.
 
     Stream state cannot remember every trade for good, so the archive itself is the memory. Trade
-    ids count up within a pair, which lets the ranges narrow each lookup to the few hours that can
-    hold an earlier copy.
+    ids count up within a pair, so a trade above its pair's highest id is new without any lookup.
+    For the others, the ranges narrow the search to the few hours that can hold an earlier copy.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.trades = warehouse.trades
         self.id_ranges = warehouse.trade_id_ranges
+        self.highest_ids = warehouse.highest_trade_ids
 
     def writer(self, trades: DataFrame) -> DataStreamWriter:
         """A sink that archives a stream of well-formed trades."""
-        return for_each_batch(trades.select(schemas.ARCHIVED_TRADES.names), self.add)
+        narrow = trades.select(schemas.ARCHIVED_TRADES.names)
+        return for_each_batch(narrow, lambda delivery, _: self.add(delivery))
 
     def add(self, delivery: DataFrame) -> None:
         """Append the first copy of each trade that the archive lacks."""
-        ranges = broadcast_if_small(_id_ranges(delivery))
-        fresh = first_deliveries(delivery, ["price_usd", "event_timestamp"])
-        if hours := self.hours_to_search(ranges):
-            stored = self.trades.read(hours).withColumns(_identity())
-            known = _overlapping(stored, "number", "number", ranges)
-            fresh = fresh.withColumns(_identity()).join(known, ["pair", *_identity()], "left_anti")
+        numbered = delivery.withColumns(_identity())
+        details = ["price_usd", "event_timestamp", "quantity", "received_at"]
+        fresh = first_deliveries(delivery, details)
+        if not self.highest_ids.is_empty():
+            compared = numbered.join(self.highest_ids.read(), _SEQUENCE)
+            doubtful = broadcast_if_small(_id_ranges(compared.where("number <= highest")))
+            if hours := self.hours_to_search(doubtful):
+                stored = self.trades.read(hours).withColumns(_identity())
+                known = _overlapping(stored, "number", "number", doubtful)
+                fresh = fresh.withColumns(_identity())
+                fresh = fresh.join(known, [*_SEQUENCE, "number"], "left_anti")
         # Ranges go first: one without its trades costs a lookup, while the reverse doubles trades.
-        self.id_ranges.append(ranges)
+        self._widen_ranges(materialize(_id_ranges(numbered)))
         self.trades.append(fresh)
 
     def hours_to_search(self, ranges: DataFrame) -> list[str]:
         """The archived hours in which some pair's ids overlap the given id ranges."""
-        if self.id_ranges.is_empty():
+        if ranges.isEmpty():
             return []
         hours = _overlapping(self.id_ranges.read(), "least", "greatest", ranges).select("hour")
         return sorted(hour for (hour,) in hours.distinct().collect())
 
+    def _widen_ranges(self, ranges: DataFrame) -> None:
+        """Merge a delivery's ranges into one row per pair and hour, and one per pair."""
+
+        def merge(table: Table, rows: DataFrame, keys: list[str], *extremes: Column) -> None:
+            together = table.read(table.partitions_of(rows)).unionByName(rows)
+            table.replace_partitions(together.groupBy(*keys).agg(*extremes))
+
+        tops = ranges.select(*_SEQUENCE, F.col("greatest").alias("highest"))
+        ends = F.min("least").alias("least"), F.max("greatest").alias("greatest")
+        run_together(
+            ranges.sparkSession,
+            lambda: merge(self.id_ranges, ranges, [*_SEQUENCE, "hour"], *ends),
+            lambda: merge(self.highest_ids, tops, _SEQUENCE, F.max("highest").alias("highest")),
+        )
+
 
 def _identity() -> dict[str, Column]:
     """What tells a pair's trades apart: the id, or for a trade without one its message's seq."""
@@ -55,7 +81,7 @@ def _identity() -> dict[str, Column]:
 
 def _id_ranges(trades: DataFrame) -> DataFrame:
     hour = hour_label(F.col("event_timestamp")).alias("hour")
-    groups = trades.withColumns(_identity()).groupBy("pair", "has_id", hour)
+    groups = trades.groupBy(*_SEQUENCE, hour)
     return groups.agg(F.min("number").alias("least"), F.max("number").alias("greatest"))
 
 

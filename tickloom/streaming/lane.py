@@ -4,24 +4,22 @@ The stages meet only at the topic and the lake and keep their own progress, so e
 resumed or run on its own.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.operators.bars import BAR_WIDTH, TickOrder, parse_bar_lines, price_bars
-from tickloom.operators.ticks import encode_ticks, well_formed_ticks
+from tickloom.operators.ticks import TICK_FIELDS, encode_ticks, well_formed_ticks, with_lead_check
 from tickloom.operators.trades import well_formed_trades
 from tickloom.session import run_together
 from tickloom.sources.lakes import BarLake
+from tickloom.sources.storage import Table
 from tickloom.sources.topics import Topic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import (
-    ALLOWED_DISORDER,
-    StreamReport,
-    drain,
-    for_each_batch,
-    with_watermark,
-)
+from tickloom.streaming import clock
+from tickloom.streaming.runner import StreamReport, drain, for_each_batch, set_aside
 
 
 def tick_publisher(trade_messages: DataFrame, pairs: DataFrame, topic: Topic) -> DataStreamWriter:
@@ -33,28 +31,51 @@ def bar_writer(
     tick_messages: DataFrame,
     lake: BarLake,
     width: str = BAR_WIDTH,
-    disorder: str = ALLOWED_DISORDER,
+    disorder: str = clock.ALLOWED_DISORDER,
     order: TickOrder = "arrival",
+    max_lead: timedelta | None = None,
 ) -> DataStreamWriter:
-    """Write each bar to the lake once, when its window closes. Later ticks for it are dropped."""
-    ticks = with_watermark(well_formed_ticks(tick_messages), disorder)
-    return lake.writer(price_bars(ticks, width, order))
+    """Write each bar to the lake once, when its window closes. Later ticks for it are dropped.
+
+    All coins share one clock, so a single tick dated years ahead would close every window for
+    good. With `max_lead`, ticks dated more than that after their arrival affect nothing; run
+    `early_tick_writer` beside this stream to keep them.
+    """
+    clock.require_aligned(tick_messages.sparkSession, width)
+    if max_lead is None:
+        ticks = well_formed_ticks(tick_messages)
+    else:
+        checked = with_lead_check(tick_messages, max_lead).select("seq", *TICK_FIELDS, "too_early")
+        ticks = set_aside(checked, F.col("too_early"))
+    bars = price_bars(clock.on_stream_clock(ticks, disorder), width, order)
+    return lake.writer(clock.on_real_clock(bars))
+
+
+def early_tick_writer(
+    tick_messages: DataFrame, quarantine: Table, max_lead: timedelta
+) -> DataStreamWriter:
+    """Keep each message that `bar_writer` sets aside under `max_lead`, once and unchanged."""
+    early = with_lead_check(tick_messages, max_lead).where("too_early")
+    messages = early.select(*tick_messages.columns, F.lit("dated_after_arrival").alias("reason"))
+    return for_each_batch(messages, quarantine.append_batch)
 
 
 def bar_loader(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load a stream of (source_file, line) into the bar table, and set bad lines aside.
 
-    The bar table is plain Parquet, so that repairs can rewrite its hours. A batch that is replayed
-    after a failure is recognized by its source files and adds only what is still missing.
+    The bar table is plain Parquet, so that repairs can rewrite its hours. Only a batch that is
+    replayed after a failure is compared with the rows stored from its files.
     """
     warehouse.bars.create()
 
-    def load(parsed: DataFrame) -> None:
-        loadable = F.col("reason").isNull()
+    def load(parsed: DataFrame, batch_id: int) -> None:
+        def append(table: Table, wanted: Column) -> None:
+            table.append_batch(parsed.where(wanted), batch_id, ["source_file"])
+
         run_together(
             parsed.sparkSession,
-            lambda: warehouse.bars.append_missing(parsed.where(loadable)),
-            lambda: warehouse.rejected_bar_lines.append_missing(parsed.where(~loadable)),
+            lambda: append(warehouse.bars, F.col("reason").isNull()),
+            lambda: append(warehouse.rejected_bar_lines, F.col("reason").isNotNull()),
         )
 
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
@@ -65,7 +86,8 @@ class StreamLane:
     """All three stages behind one entry point.
 
     The topic, the lake and the progress folder lie inside the warehouse unless they are given.
-    `stages` maps each stage's checkpoint to its writer, in order, for `keep_running`.
+    `stages` maps each stage's checkpoint to its writer, in order, for `keep_running`. With
+    `max_lead`, ticks dated too far ahead go to the warehouse's rejected ticks instead of into bars.
     """
 
     def __init__(
@@ -77,15 +99,20 @@ class StreamLane:
         lake: BarLake | None = None,
         progress: str | None = None,
         order: TickOrder = "arrival",
+        max_lead: timedelta | None = None,
     ):
         topic = topic or warehouse.tick_topic
         lake = lake or warehouse.bar_lake
         progress = progress or warehouse.progress
+        messages = topic.stream()
         self.stages = {
             f"{progress}/publish_ticks": tick_publisher(trade_messages, pairs, topic),
-            f"{progress}/write_bars": bar_writer(topic.stream(), lake, order=order),
+            f"{progress}/write_bars": bar_writer(messages, lake, order=order, max_lead=max_lead),
             f"{progress}/load_bars": bar_loader(lake.stream_lines(), warehouse),
         }
+        if max_lead is not None:
+            keeper = early_tick_writer(messages, warehouse.rejected_ticks, max_lead)
+            self.stages[f"{progress}/keep_early_ticks"] = keeper
 
     def drain(self) -> list[StreamReport]:
         """Carry everything that is waiting through all stages, then stop."""

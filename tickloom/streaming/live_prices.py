@@ -23,5 +23,5 @@ def live_price_updater(ticks: DataFrame, table: Table) -> DataStreamWriter:
         F.max("price_usd").alias("max_price"),
         F.count("*").alias("ticks"),
     )
-    writer = for_each_batch(current, lambda changed: table.upsert(changed, ["symbol"]))
+    writer = for_each_batch(current, lambda changed, _: table.upsert(changed, ["symbol"]))
     return writer.outputMode("update")

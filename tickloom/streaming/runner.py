@@ -1,21 +1,22 @@
 """Running a stream until its input is used up, or for good."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 log = logging.getLogger(__name__)
 
-# How far a tick may trail the newest one, of any coin, before its window is closed without it.
-ALLOWED_DISORDER = "10 seconds"
+_SET_ASIDE = "set_aside"
 
 
 @dataclass(frozen=True)
 class StreamReport:
-    """What one run did.
+    """What one run, or one batch, did.
 
     Spark drops late ticks after pre-aggregating them, so `late_groups` is above zero exactly when
     ticks were dropped, but several ticks of one window may count as one.
@@ -23,24 +24,25 @@ class StreamReport:
 
     input_rows: int
     late_groups: int
+    set_aside: int
 
 
-def with_watermark(ticks: DataFrame, disorder: str = ALLOWED_DISORDER) -> DataFrame:
-    """Let a window close once any tick is at least `disorder` past its end."""
-    return ticks.withWatermark("event_timestamp", disorder)
+def set_aside(stream: DataFrame, unwanted: Column) -> DataFrame:
+    """Leave out the `unwanted` rows, and count them in the stream's reports."""
+    return stream.observe(_SET_ASIDE, F.count_if(unwanted).alias("rows")).where(~unwanted)
 
 
-def for_each_batch(stream: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A sink that computes each batch once and, unless it is empty, hands it to `store`.
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that computes each batch once and, unless it is empty, hands it and its id to `store`.
 
     A batch is handed over again after a failure, so storing it twice must change nothing.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.count():
-                store(batch)
+                store(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -54,18 +56,51 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> StreamReport:
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    batches = query.recentProgress
+    return _report(checkpoint, query.recentProgress)
+
+
+def keep_running(writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
+    """Start processing new input every `interval`, such as "10 seconds", until stopped.
+
+    Ticks that are dropped or set aside are logged after each batch.
+    """
+    spark = SparkSession.active()
+    spark.streams.addListener(_BatchReporter(spark, checkpoint))
+    named = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
+    return named.trigger(processingTime=interval).start()
+
+
+class _BatchReporter(StreamingQueryListener):
+    """Reports every batch of the query with a given name, for as long as that query runs."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.streams = spark.streams
+        self.name = name
+        self.run_id = None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name and self.run_id is None:
+            self.run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId == self.run_id:
+            _report(self.name, [event.progress])
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run_id:
+            self.streams.removeListener(self)
+
+
+def _report(name: str, batches: Sequence[StreamingQueryProgress]) -> StreamReport:
+    states = [state for batch in batches for state in batch.stateOperators]
+    counts = [batch.observedMetrics.get(_SET_ASIDE) for batch in batches]
     report = StreamReport(
         input_rows=sum(batch.numInputRows for batch in batches),
-        late_groups=sum(
-            state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators
-        ),
+        late_groups=sum(state.numRowsDroppedByWatermark for state in states),
+        set_aside=sum(count["rows"] for count in counts if count),
     )
     if report.late_groups:
-        log.warning("%s: dropped %d groups of late ticks", checkpoint, report.late_groups)
+        log.warning("%s: dropped %d groups of late ticks", name, report.late_groups)
+    if report.set_aside:
+        log.warning("%s: set %d ticks aside", name, report.set_aside)
     return report
-
-
-def keep_running(writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
-    """Start processing new input every `interval`, such as "10 seconds", until stopped."""
-    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()

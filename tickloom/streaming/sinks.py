@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.sources.storage import HOUR_PARTITION, hour_label
+from tickloom.sources.storage import HOUR_PARTITION, among_few_writers, hour_label
 
 
 class StreamTable:
@@ -21,7 +21,8 @@ class StreamTable:
 
     def writer(self) -> DataStreamWriter:
         """The sink that appends the stream's rows."""
-        labelled = self.stream.withColumn(HOUR_PARTITION, hour_label(F.col(self.time)))
+        dealt = among_few_writers(self.stream, self.time)
+        labelled = dealt.withColumn(HOUR_PARTITION, hour_label(F.col(self.time)))
         writer = labelled.writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(HOUR_PARTITION)
 

@@ -8,14 +8,15 @@ from tickloom.functions.statistics import deviation
 from tickloom.functions.times import HOUR
 from tickloom.operators.bars import price_bars, window_statistics
 from tickloom.operators.marts import summarize_hours, with_market_context
-from tickloom.streaming.runner import with_watermark
+from tickloom.streaming.clock import on_real_clock, on_stream_clock, require_aligned
 
 
 def sliding_volatility(
     ticks: DataFrame, width: str = "5 minutes", slide: str = "1 minute"
 ) -> DataFrame:
     """Mean, deviation and range of each coin's positive prices over overlapping windows."""
-    priced = with_watermark(ticks.where(F.col("price_usd") > 0))
+    require_aligned(ticks.sparkSession, slide)
+    priced = on_stream_clock(ticks.where(F.col("price_usd") > 0))
     spread = F.max("price_usd") - F.min("price_usd")
     figures = {
         "ticks": F.count("*"),
@@ -24,30 +25,32 @@ def sliding_volatility(
         "range_pct": percent_of(spread, F.avg("price_usd")),
     }
     windows = priced.groupBy(F.window("event_timestamp", width, slide), "symbol")
-    return windows.agg(*(figure.alias(name) for name, figure in figures.items())).select(
+    results = windows.agg(*(figure.alias(name) for name, figure in figures.items())).select(
         "symbol",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         *figures,
     )
+    return on_real_clock(results)
 
 
 def activity_sessions(ticks: DataFrame, pause: str = "60 seconds") -> DataFrame:
     """Each coin's bursts of ticks; a silence longer than `pause` ends one."""
     position = F.struct("event_timestamp", "seq")
-    sessions = with_watermark(ticks).groupBy("symbol", F.session_window("event_timestamp", pause))
-    return sessions.agg(
+    sessions = on_stream_clock(ticks).groupBy("symbol", F.session_window("event_timestamp", pause))
+    bursts = sessions.agg(
         F.min("event_timestamp").alias("first_at"),
         F.max("event_timestamp").alias("last_at"),
         F.count("*").alias("ticks"),
         F.min_by("price_usd", position).alias("open_price"),
         F.max_by("price_usd", position).alias("close_price"),
-    ).drop("session_window")
+    )
+    return on_real_clock(bursts.drop("session_window"))
 
 
 def enriched_bars(ticks: DataFrame, context: DataFrame, coins: DataFrame) -> DataFrame:
     """Minute bars with a positive close, beside the `market_context` of their coin."""
-    bars = price_bars(_upper_cased(ticks)).where(F.col("price_usd") > 0)
+    bars = on_real_clock(price_bars(_upper_cased(ticks))).where(F.col("price_usd") > 0)
     return with_market_context(bars, context, coins).select(
         "symbol",
         "event_timestamp",
@@ -75,7 +78,7 @@ def hourly_volatility(ticks: DataFrame) -> DataFrame:
         *(name for name in bars.columns if name != "window"),
     )
     hours = placed.where(F.col("bar_end") < F.col("hour.end")).groupBy("hour", "symbol")
-    return summarize_hours(hours).select(
+    results = summarize_hours(hours).select(
         "symbol",
         (F.col("hour.end") - HOUR).alias("window_hour"),
         "window_count",
@@ -85,7 +88,8 @@ def hourly_volatility(ticks: DataFrame) -> DataFrame:
         "hourly_high",
         "hourly_range_pct",
     )
+    return on_real_clock(results)
 
 
 def _upper_cased(ticks: DataFrame) -> DataFrame:
-    return with_watermark(ticks.withColumn("symbol", F.upper("symbol")))
+    return on_stream_clock(ticks.withColumn("symbol", F.upper("symbol")))
