@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from tests.support.awkward import awkward_tables
 from tests.support.building import write_dataset
+from tests.support.comparing import tuples
 from tickloom.operators.series import BLOCK_ROWS_SETTING
 from tickloom.plans.catalog import ready_made_queries
 from tickloom.session import build_session
@@ -91,3 +92,14 @@ def dataset(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def worked(spark, tmp_path):
+    """The sorted rows of the ready-made query `name` on a dataset of the given tables."""
+
+    def run(name: str, *options, **tables: list) -> list[tuple]:
+        result = ready_made_queries()[name](spark, write_dataset(tmp_path, **tables), *options)
+        return tuples(result, *result.columns)
+
+    return run
