@@ -1,6 +1,7 @@
 """Collision counting against computing every cosine."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -77,3 +78,11 @@ def test_unusable_vectors_link_with_nothing(spark):
     rows = by_id(embedding_groups(table))
     got = [(rows[at]["n_links"], rows[at]["component_id"]) for at in range(len(vectors))]
     assert got == [(2, 0)] * 3 + [(0, at) for at in range(3, len(vectors))]
+
+
+def test_repeated_and_null_ids_are_vectors_of_their_own(spark):
+    table = table_of([[1.0, 0.0], [1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [-1.0, 0.0]], [1] * 5)
+    table = table.set_column(0, "vec_id", pa.array([7, 7, None, 7, None]))
+    rows = Counter(embedding_groups(spark.createDataFrame(table)).collect())
+    alone = {(7, 0, 7, True): 1, (None, 0, None, False): 1}
+    assert rows == {(7, 2, 7, True): 2, (None, 2, 7, False): 1} | alone

@@ -3,12 +3,21 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, texts_in
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    document_table,
+    documents,
+    prose,
+    texts_in,
+    write_corpus,
+)
 from tickloom.llm import reports, stages
 from tickloom.llm.vocabularies import vocabulary_path
 from tickloom.session import stored
@@ -68,3 +77,25 @@ def test_scans_read_the_text_once(spark, sample, query, python_steps):
     assert len(re.findall(r"EvalPython|InArrow|InPandas", plan)) == python_steps
     assert plan.count("FileScan") == 1
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    "query, column, expected",
+    [
+        (reports.quality_verdicts, "n_words", [0, 1, 3, 3, 3]),
+        (reports.secret_findings, "n_secrets", [0] * 5),
+        (reports.personal_data_findings, "n_email", [0, 0, 0, 0, 1]),
+        (reports.source_mix, "n_tokens", [0, 1, 3, 3, 3]),
+        (reports.license_findings, "labels", ["", "", *["proprietary"] * 3]),
+        (reports.language_model_scores, "n_trigram", [0, 0, 1, 1, 1]),
+        (reports.token_digests, "n_tokens", [0, 3, 3, 3, 5]),
+    ],
+)
+def test_rows_with_repeated_or_null_ids_each_get_a_result(spark, tmp_path, query, column, expected):
+    texts = [*["All rights reserved"] * 3, "a@b.example", None]
+    nulls = dict.fromkeys(["lang", "source", "n_chars"], [None] * 5)
+    table = document_table(texts, doc_id=[1, 1, None, 1, None], **nulls)
+    for clashing in ("row", "words", "spans", "topic", "score", column):
+        table = table.append_column(clashing, pa.array(["?"] * 5))
+    result = query(spark, write_corpus(tmp_path, documents=table)).toArrow()
+    assert sorted(result[column].to_pylist()) == expected

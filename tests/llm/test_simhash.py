@@ -1,6 +1,7 @@
 """SimHash groups against comparing every pair."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -105,3 +106,13 @@ def test_the_first_of_each_group_stays_with_its_columns(spark):
     clashing = {name: F.lit(name) for name in ("fingerprint", "component_id", "node", "row")}
     docs = documents(spark, texts, doc_id=[5, 6, -1, 9, 8]).withColumns(clashing)
     assert by_id(drop_near_duplicates(docs)) == by_id(docs.where("doc_id IN (6, -1, 8)"))
+
+
+def test_one_row_of_each_group_stays_although_ids_repeat_or_are_null(spark):
+    seeds, ids = [1, 1, 1, 1, 2, 3, 3, 4, 5], [1, 1, 2, None, 2, None, None, None, 9]
+    docs = documents(spark, [prose(seed, 80) for seed in seeds], doc_id=ids)
+    kept = sorted(drop_near_duplicates(docs).select("text", "doc_id").collect())
+    firsts = {1: 1, 2: 2, 3: None, 4: None, 5: 9}
+    assert kept == sorted((prose(seed, 80), doc_id) for seed, doc_id in firsts.items())
+    groups = Counter(simhash_groups(docs).select("doc_id", "component_id").collect())
+    assert groups == Counter(zip(ids, map(firsts.get, seeds)))

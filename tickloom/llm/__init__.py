@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training.
 
-Nothing else in tickloom imports this package. A corpus is a DataFrame with a unique, non-null
-whole-number `doc_id` and a `text`. Operators that add columns keep all others, and replace any of
-the same name.
+Nothing else in tickloom imports this package. A corpus is a DataFrame with a whole-number `doc_id`
+and a `text`, and every row is a document. Operators that add columns keep all others, and replace
+any of the same name.
 """

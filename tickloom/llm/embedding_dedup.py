@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.linking import MEETING, arrange_meetings, join_trees, smallest_reachable
+from tickloom.llm.linking import MEETING, arrange_meetings, join_trees, with_component_ids
 from tickloom.operators.lookup import lookup
 from tickloom.session import spread_out, stored
 
@@ -75,8 +75,9 @@ def embedding_groups(
     threshold; no pair below it links. `n_links` counts a vector's direct links, copies included.
     `component_id` is the smallest vec_id that links lead to, and that vector is `kept`. A null
     label, or a vector that is null, empty, zero or has a null or non-finite component, links with
-    nothing. vec_id must be unique; other columns are ignored, and no rows give no rows. A task
-    holds about twice `tile_rows` vectors, whatever the size of a label.
+    nothing. Rows with a repeated or null vec_id are vectors like any other, though null is never
+    the smallest id nor kept. Other columns are ignored, and no rows give no rows. A task holds
+    about twice `tile_rows` vectors, whatever the size of a label.
     """
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     is_usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
@@ -85,12 +86,12 @@ def embedding_groups(
     members = vectors.select("vec_id", "label", "embedding", digest)
     usable = members.where(F.col("digest").isNotNull())
     classes = usable.groupBy("digest").agg(
-        F.min("vec_id").cast("long").alias("node"),
+        F.min("vec_id").alias("least_id"),
         F.count("*").alias("copies"),
         F.first("label").alias("label"),
         F.first("embedding").alias("embedding"),
     )
-    classes = stored(classes, "vectors")
+    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     meetings = arrange_meetings(_routed(classes, plan, tile_rows), tile_rows)
     groups = spread_out(meetings, *MEETING).groupBy(*MEETING)
@@ -98,15 +99,13 @@ def embedding_groups(
     found = stored(groups.applyInArrow(lambda met: _link(met, plan), schema), "vector-links")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = degrees.join(smallest_reachable(found), "node")
-    results = classes.join(linked, "node", "left").select(
-        "digest",
-        (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-        F.coalesce("component_id", "node").alias("component_id"),
-    )
+    n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+    results = with_component_ids(classes, found).join(degrees, "node", "left")
+    results = results.select("digest", n_links, "component_id")
     grouped = lookup(usable.select("vec_id", "digest"), results, ["digest"]).drop("digest")
     alone = members.where(F.col("digest").isNull()).select("vec_id", F.lit(0), "vec_id")
-    return grouped.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
+    return grouped.union(alone).withColumn("kept", kept)
 
 
 def _routed(classes: DataFrame, plan: CollisionPlan, tile_rows: int) -> DataFrame:

@@ -28,8 +28,8 @@ from tickloom.session import stored
 
 # Runs of digits, lower-case ASCII letters and anything beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Templates travel with every task, so their size is limited.
-MAX_TEMPLATE_WORDS = 200_000
+# The index, which repeats a template's words for each word of its prefix, is broadcast.
+MAX_INDEX_WORDS = 5_000_000
 
 
 def license_matches(
@@ -42,7 +42,7 @@ def license_matches(
     words that are in the block. Null and empty texts match nothing.
     """
     index = _TemplateIndex(docs, templates, threshold)
-    return index.join(_words(docs).select("doc_id", index.blocks().alias("blocks")))
+    return index.join(_words(docs).withColumn("blocks", index.blocks()), "doc_id")
 
 
 def scan_licenses(
@@ -56,10 +56,12 @@ def scan_licenses(
     `mentions` has a (start, label) for each place where the words of one of `phrases` stand in a
     row. `labels` are the sorted, distinct labels of mentions and of `license_matches`, and `score`
     is the best containment among the matches, or 0. A null or empty text has no words, mentions or
-    labels. Other columns are ignored, and an empty corpus gives no rows.
+    labels. Each row gets its own result, even with a repeated or null doc_id. Other columns are
+    ignored, and an empty corpus gives no rows.
     """
     index = _TemplateIndex(docs, templates, threshold)
     summaries = _words(docs).select(
+        F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         _mentions(phrases).alias("mentions"),
@@ -67,9 +69,9 @@ def scan_licenses(
     )
     summaries = stored(summaries, "license-blocks")
     outcome = F.collect_set("label").alias("matched"), F.max("containment").alias("best")
-    matched = index.join(summaries).groupBy("doc_id").agg(*outcome)
+    matched = index.join(summaries, "row").groupBy("row").agg(*outcome)
     labels = F.array_union(F.col("mentions")["label"], F.coalesce("matched", F.array()))
-    return summaries.join(matched, "doc_id", "left").select(
+    return summaries.join(matched, "row", "left").select(
         "doc_id",
         "n_words",
         "mentions",
@@ -99,8 +101,6 @@ class _TemplateIndex:
         texts = [_split(text) for _, text in templates]
         if not (texts and all(texts) and 0 < threshold <= 1):
             raise ValueError("Give templates that have words, and a threshold in (0, 1]")
-        if sum(map(len, texts)) > MAX_TEMPLATE_WORDS:
-            raise ValueError(f"Templates may have {MAX_TEMPLATE_WORDS} words in all")
         self._order = _rarest_first(docs, sorted(set().union(*texts)))
         ranks = {word: rank for rank, word in enumerate(self._order, 1)}
         self._templates = []
@@ -109,6 +109,8 @@ class _TemplateIndex:
             needed = math.ceil(Fraction(str(threshold)) * len(wanted))
             reach = 1 << (len(words) - 1).bit_length()
             self._templates.append(_Template(number, label, reach, wanted, needed))
+        if sum(len(each.prefix()) * len(each.wanted) for each in self._templates) > MAX_INDEX_WORDS:
+            raise ValueError("These templates are too many or too long; scan for them in portions")
 
     def blocks(self) -> Column:
         """(reach, start, ranks) for each block of `words` with a word of some template's prefix."""
@@ -119,8 +121,8 @@ class _TemplateIndex:
         promising = F.arrays_overlap("words", _literal(sorted(set().union(*prefixes.values()))))
         return F.when(promising, blocks)
 
-    def join(self, summaries: DataFrame) -> DataFrame:
-        """The matches among the `blocks` of each doc_id."""
+    def join(self, summaries: DataFrame, key: str) -> DataFrame:
+        """The matches among each row's `blocks`, under the row's `key`."""
         fields = "template: int, label: string, reach: int, wanted: array<int>, needed: int"
         entries = [
             {**asdict(template), "template_place": place, "rank": rank}
@@ -130,7 +132,7 @@ class _TemplateIndex:
         index = literal_table(
             summaries.sparkSession, entries, f"{fields}, template_place: int, rank: int"
         )
-        blocks = summaries.select("doc_id", F.inline("blocks"))
+        blocks = summaries.select(key, F.inline("blocks"))
         probes = blocks.select("*", F.posexplode("ranks").alias("block_place", "rank"))
 
         size, needed = F.size("ranks"), F.col("needed")
@@ -144,7 +146,7 @@ class _TemplateIndex:
         overlap = F.size(F.array_intersect("ranks", "wanted"))
         containment = (overlap / F.size("wanted")).alias("containment")
         matches = candidates.where(overlap >= needed)
-        return matches.select("doc_id", "template", "label", "start", containment)
+        return matches.select(key, "template", "label", "start", containment)
 
     def _blocks_with(self, prefix_words: set[str], reach: int) -> Column:
         order = _literal(self._order)

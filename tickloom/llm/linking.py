@@ -43,8 +43,15 @@ def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = higher
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """(node, component_id) for the nodes of undirected (node, neighbour) links."""
-    components = stored(connected_components(links), "components")
-    smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    return lookup(components, smallest, ["component"]).select("node", "component_id")
+def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each node's `group`, and as `component_id` the smallest `least_id` of that group.
+
+    A group is all that undirected (node, neighbour) links connect, named by one of its nodes.
+    """
+    linked = connected_components(links).join(nodes.select("node", "least_id"), "node")
+    linked = stored(linked.withColumnRenamed("component", "group"), "components")
+    smallest = linked.groupBy("group").agg(F.min("least_id").alias("component_id"))
+    reached = lookup(linked, smallest, ["group"]).drop("least_id")
+    alone = {"group": "node", "component_id": "least_id"}
+    labelled = nodes.join(reached, "node", "left")
+    return labelled.withColumns({name: F.coalesce(name, own) for name, own in alone.items()})

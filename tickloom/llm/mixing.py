@@ -100,7 +100,8 @@ def plan_mix(
 
     The draw depends only on `seed` and doc_id, so it is the same under any partitioning or retry.
     With the default of one epoch, `rate` is a probability and `copies` is 0 or 1. Equal texts are
-    drawn independently, and an empty corpus gives no rows.
+    drawn independently, but rows with the same or a null doc_id share their random number. An empty
+    corpus gives no rows.
     """
     cells = calibrate(docs, targets, budget_share, **options)
     rates = broadcast_if_small(cells.select(F.to_json("cell").alias("cell"), "rate"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Words, bounds_of, hashes
 from tickloom.llm.columns import whole_text
-from tickloom.llm.linking import MEETING, arrange_meetings, join_trees, smallest_reachable
+from tickloom.llm.linking import MEETING, arrange_meetings, join_trees, with_component_ids
 from tickloom.operators.lookup import broadcast_if_small, lookup
 from tickloom.session import spread_out, stored
 
@@ -54,26 +54,38 @@ def simhash_groups(
     """(doc_id, fingerprint, component_id) for every document; no rows for an empty corpus.
 
     Fingerprints link if they differ in at most `radius` bits, and `component_id` is the smallest
-    doc_id that links lead to. Texts without words form one group. A task compares about
+    doc_id that links lead to. Texts without words form one group. Rows with a repeated or null
+    doc_id are documents like any other, though null is never the smallest id. A task compares about
     `tile_rows` fingerprints with as many others at a time, whatever the size of their bucket.
     """
-    if not 0 <= radius <= MAX_RADIUS:
-        raise ValueError(f"radius must be between 0 and {MAX_RADIUS}")
-    fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    members = stored(docs.select("doc_id", fingerprint), "fingerprints")
-    classes = stored(members.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "classes")
-    reached = smallest_reachable(_links(classes, radius, tile_rows))
-    labelled = lookup(members, classes.join(reached, "node", "left"), ["fingerprint"])
-    component = F.coalesce("component_id", "node").alias("component_id")
-    return labelled.select("doc_id", "fingerprint", component)
+    return _groups(docs, shingle_words, radius, tile_rows).drop("group")
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Of each of `simhash_groups` under `options`, the row with the smallest doc_id, unchanged."""
-    groups = simhash_groups(docs, **options)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    return packed.join(broadcast_if_small(copies), "doc_id", "left_anti").select("row.*")
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, radius: int = 3, tile_rows: int = 8192
+) -> DataFrame:
+    """One row of each of `simhash_groups`, unchanged: one with the smallest doc_id.
+
+    Only ids are shuffled, unless the dropped ones are too many to broadcast. Rows that their id
+    does not tell apart, because it is null or repeated, are fingerprinted again to pick among them.
+    """
+    groups = stored(_groups(docs, shingle_words, radius, tile_rows), "groups")
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    per_id = groups.groupBy("doc_id")
+    ids = per_id.agg(F.count("*").alias("rows"), F.bool_or(is_first).alias("first"))
+    is_ambiguous = F.col("doc_id").isNull() | (F.col("rows") > 1)
+    ids = stored(ids.where(is_ambiguous | ~F.col("first")), "dropped")
+
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    dropped = broadcast_if_small(ids.select("doc_id"))
+    kept = packed.dropna(subset=["doc_id"]).join(dropped, "doc_id", "left_anti").select("row")
+    if not (open_ids := ids.where("first").select(F.col("doc_id").alias("open_id"))).isEmpty():
+        rivals = packed.join(open_ids, F.col("doc_id").eqNullSafe(F.col("open_id")), "left_semi")
+        rivals = rivals.withColumn("fingerprint", simhash("text", shingle_words))
+        rivals = lookup(rivals, groups.drop("doc_id").distinct(), ["fingerprint"]).where(is_first)
+        picked = rivals.groupBy("group").agg(F.min_by("row", F.to_json("row")).alias("row"))
+        kept = kept.union(picked.select("row"))
+    return kept.select("row.*")
 
 
 def bucket_masks(n_fingerprints: int, radius: int) -> list[int]:
@@ -158,22 +170,30 @@ def _shingles(words: Words, width: int) -> Iterator[tuple[np.ndarray, pa.Array]]
         yield words.owners[portion], pc.binary_join_element_wise(*parts, space)
 
 
+def _groups(docs: DataFrame, shingle_words: int, radius: int, tile_rows: int) -> DataFrame:
+    if not 0 <= radius <= MAX_RADIUS:
+        raise ValueError(f"radius must be between 0 and {MAX_RADIUS}")
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    members = stored(docs.select("doc_id", fingerprint), "fingerprints")
+    classes = members.groupBy(F.col("fingerprint").alias("node"))
+    classes = stored(classes.agg(F.min("doc_id").alias("least_id")), "classes")
+    classes = with_component_ids(classes, _links(classes.select("node"), radius, tile_rows))
+    labelled = lookup(members, classes.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
+    return labelled.select("doc_id", "fingerprint", "component_id", "group")
+
+
 def _links(classes: DataFrame, radius: int, tile_rows: int) -> DataFrame:
-    """(node, neighbour) links that connect exactly what the links within the radius connect."""
+    """(node, neighbour) fingerprints that connect exactly what links within the radius connect."""
     n_classes = classes.count()
     masks = bucket_masks(n_classes, radius)
-    keys = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    keys = (F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)
     bucketed = classes.withColumn("bucket", F.explode(F.array(*keys)))
     # Most meetings are tiny, so Python is handed rooms full of them.
     room_rows = min(tile_rows, _CHANCE_BUCKET_ROWS)
     n_rooms = math.ceil(n_classes * len(masks) / room_rows) + 1
     meeting = F.xxhash64(*MEETING)
     seated = arrange_meetings(bucketed, tile_rows).select(
-        F.pmod(meeting, F.lit(n_rooms)).alias("room"),
-        meeting.alias("meeting"),
-        "side",
-        "fingerprint",
-        F.col("node").cast("long"),
+        F.pmod(meeting, F.lit(n_rooms)).alias("room"), meeting.alias("meeting"), "side", "node"
     )
     rooms = spread_out(seated, "room").groupBy("room")
     return rooms.applyInArrow(lambda room: _link_room(room, radius), "node long, neighbour long")
@@ -182,7 +202,7 @@ def _links(classes: DataFrame, radius: int, tile_rows: int) -> DataFrame:
 def _link_room(room: pa.Table, radius: int) -> pa.Table:
     room = room.sort_by([("meeting", "ascending"), ("side", "ascending")])
     meetings, sides, nodes = (room[name].to_numpy() for name in ("meeting", "side", "node"))
-    fingerprints = room["fingerprint"].to_numpy().view(np.uint64)
+    fingerprints = nodes.view(np.uint64)
     planes = bit_planes(fingerprints)
     queries, blocks = _blocks_to_search(meetings, sides)
     roots = np.arange(len(nodes))
