@@ -20,7 +20,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Words, bounds_of, hashes, occurrences
@@ -55,7 +56,7 @@ def backoff_scores(
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("order must be at least 1, and discount above 0 and at most 1")
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), _compressed(whole_text("text")).alias("text"))
     (size,) = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()
     n_slabs = (size or 0) // slab_bytes + 1
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -83,6 +84,17 @@ def backoff_scores(
     return _normalized(stored(sums, "backoff"))
 
 
+def _compressed(text: Column) -> Column:
+    """Texts are fetched once for every pass, and the shuffle's fast codec does little for prose."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        encoded = texts.cast(pa.binary()).to_pylist()
+        return pa.array(map(zstandard.ZstdCompressor().compress, encoded), pa.binary())
+
+    return compress(text)
+
+
 def _normalized(sums: DataFrame) -> DataFrame:
     """Divide the counts of lone words by the number of words in all other documents."""
     by_order = F.col("n_by_order")
@@ -106,7 +118,8 @@ class _Slab:
     def __init__(self, docs: pa.Table, returned: Sequence[pa.ChunkedArray]):
         self.number = docs["slab"][0]
         self.doc_ids = docs["doc_id"]
-        self.words = Words.of(pc.ascii_lower(docs["text"].combine_chunks()))
+        texts = map(zstandard.ZstdDecompressor().decompress, docs["text"].to_pylist())
+        self.words = Words.of(pc.ascii_lower(pa.array(texts, pa.string())))
         trimmed = pc.ascii_trim(self.words.distinct, PUNCTUATION)
         self._word_hashes = self._gram_hashes = hashes(trimmed)[self.words.numbers]
         self._ends = np.arange(len(self._word_hashes))
