@@ -26,8 +26,9 @@ from tickloom.llm.columns import ascii_lower, literal_table, record, whole_text
 from tickloom.llm.license_texts import PHRASES, TEMPLATES
 from tickloom.session import stored
 
-# Runs of digits, lower-case ASCII letters and anything beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters, digits and anything beyond ASCII. The other characters are listed
+# one by one, which Java tests in a single table lookup; it would try ranges one after the other.
+LICENSE_WORD = "[^" + "".join(rf"\x{at:02x}" for at in range(128) if not chr(at).isalnum()) + "]++"
 # The index, which repeats a template's words for each word of its prefix, is broadcast.
 MAX_INDEX_WORDS = 5_000_000
 
