@@ -78,9 +78,9 @@ def test_the_recent_past_is_visible_across_blocks(spark, values):
     assert_same_rows(records(result), records(plain))
 
 
-@pytest.mark.parametrize("max_age", [None, 5 * HOUR])
+@pytest.mark.parametrize(("max_age", "block"), [(None, None), (None, 3 * HOUR), (5 * HOUR, None)])
 @given(points, points)
-def test_asof_join_finds_the_latest_match(spark, max_age, questions, answers):
+def test_asof_join_finds_the_latest_match(spark, max_age, block, questions, answers):
     def match(key, time):
         oldest = time - (max_age or timedelta(days=999))
         known = [
@@ -89,7 +89,8 @@ def test_asof_join_finds_the_latest_match(spark, max_age, questions, answers):
         return max(known, default=(None, None))
 
     left, right = frame(spark, POINTS, questions * 2), frame(spark, POINTS, answers)
-    result = asof_join(left, right.toDF("key", "known", "fact"), ["key"], "time", "known", max_age)
+    right = right.toDF("key", "known", "fact")
+    result = asof_join(left, right, ["key"], "time", "known", max_age, block)
     expected = [dict(zip(result.columns, (*row, *match(*row[:2])))) for row in questions * 2]
     assert_same_rows(records(result), expected)
 

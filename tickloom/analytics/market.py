@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import percent_change, percent_of
-from tickloom.functions.times import HOUR, floor_time, parse_iso_time
+from tickloom.functions.times import DAY, HOUR, floor_time, parse_iso_time
 from tickloom.operators.asof import asof_join
 from tickloom.operators.bars import BAR_KEY
 from tickloom.operators.canonical import minute_prices, minute_returns
@@ -77,7 +77,7 @@ def asof_enriched_bars(prices: DataFrame, staged_markets: DataFrame, coins: Data
     facts = ["snapshot_date", "market_cap", "market_cap_rank", TIER]
     known = keep_greatest(loads, ["ticker", "known_at"], facts)
     bars = with_ticker(prices.select(*BAR_KEY, "price_usd"), coins)
-    enriched = asof_join(bars, known, ["ticker"], "event_timestamp", "known_at")
+    enriched = asof_join(bars, known, ["ticker"], "event_timestamp", "known_at", block=DAY)
     return enriched.select(*BAR_KEY, "price_usd", "known_at", *facts)
 
 

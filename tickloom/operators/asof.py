@@ -6,7 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import Running, Series, with_recent_past
+from tickloom.functions.times import period_number
+from tickloom.operators.series import BLOCK, Running, Series, with_recent_past
 
 
 def asof_join(
@@ -16,12 +17,14 @@ def asof_join(
     left_time: str,
     right_time: str,
     max_age: timedelta | None = None,
+    block: timedelta | None = None,
 ) -> DataFrame:
     """Give each left row the columns of its key's latest right row at or before its time.
 
     They are null without such a row, or if it is more than `max_age` older. `right` must have at
     most one row per key and time, and apart from the keys share no column name with `left`.
-    The work is linear in both sides: no row is ever paired with more than its match.
+    The work is linear in both sides: no row is ever paired with more than its match. If no key
+    can have very many rows within some `block` of time, naming it saves a sort of both sides.
     """
     facts = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
     questions = left.select(*keys, F.col(left_time).alias("_at"), F.struct("*").alias("_left"))
@@ -35,10 +38,15 @@ def asof_join(
         latest = F.last("_right", ignorenulls=True).over(so_far)
         return {"_right": F.when(latest[right_time] >= F.col("_at") - max_age, latest)}
 
-    if max_age is None:
-        # Nulls sort first, so an answer comes before the questions of the same instant.
-        series = Series.by_sort(timeline, keys, ["_at", "_left"])
-        matched = series.with_running(_right=Running(F.max, F.col("_right")))
-    else:
+    newest = Running(F.max, F.col("_right"))
+    if max_age is not None:
         matched = with_recent_past(timeline, keys, "_at", max_age, recent_answer)
+    elif block is not None:
+        # An answer comes before the questions of the same instant.
+        turn = 2 * F.unix_micros("_at") + F.isnotnull("_left").cast("int")
+        blocks = timeline.withColumns({BLOCK: period_number("_at", block), "_turn": turn})
+        matched = Series(blocks, keys, "_turn").with_running(_right=newest)
+    else:
+        # Nulls sort first, which puts answers first here too.
+        matched = Series.by_sort(timeline, keys, ["_at", "_left"]).with_running(_right=newest)
     return matched.where(F.col("_left").isNotNull()).select("_left.*", "_right.*")
