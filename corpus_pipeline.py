@@ -1,10 +1,15 @@
-"""From raw documents to training tokens: filter, deduplicate, redact, mix and tokenize."""
+"""From raw documents to training tokens: filter, deduplicate, redact, mix and tokenize.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+"""
+
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import stages
 from tickloom.llm.reports import read_table
-from tickloom.session import stored
+from tickloom.session import build_session, stored
 
 STAGES = [
     ("quality_rules", stages.filter_quality),
@@ -25,3 +30,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a corpus into training tokens.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder to write the token ids to, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
