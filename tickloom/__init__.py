@@ -1,3 +1,3 @@
 """Coin-market data on Spark: trade streams and daily listings in, marts and analytics out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
