@@ -74,13 +74,13 @@ def hashes(texts: pa.Array) -> np.ndarray:
 
 def occurrences(keys: np.ndarray) -> np.ndarray:
     """For each key, how often it occurs among all of them."""
-    numbers = numbered(keys)
-    return np.bincount(numbers)[numbers]
-
-
-def numbered(keys: np.ndarray) -> np.ndarray:
-    """Small numbers from 0 that are equal exactly where the keys are."""
-    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+    order = np.argsort(keys)
+    ascending = keys[order]
+    lasts = np.flatnonzero(ascending[1:] != ascending[:-1])
+    runs = np.diff(lasts, prepend=-1, append=len(keys) - 1)
+    counts = np.empty(len(keys), np.int64)
+    counts[order] = np.repeat(runs, runs)
+    return counts
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Memo, Words, bounds_of, numbered, occurrences
+from tickloom.llm.batches import Memo, Words, bounds_of, occurrences
 from tickloom.llm.columns import whole_text
 from tickloom.llm.vocabularies import broadcast_vocabulary, vocabulary_path
 
@@ -236,7 +236,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     windows = words.owners[starts] * base + words.numbers[starts]
     for step in range(1, REPEAT_WINDOW):
         if len(windows) and int(windows.max() + 1) * base > np.iinfo(np.int64).max:
-            windows = numbered(windows)
+            _, windows = np.unique(windows, return_inverse=True)
         windows = windows * base + words.numbers[starts + step]
     repeated = starts[occurrences(windows) > 1]
     covered = np.zeros(len(words.numbers), bool)
