@@ -12,11 +12,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import WORD, literal_table
-from tickloom.operators.lookup import broadcast_if_small, lookup
+from tickloom.operators.lookup import broadcast_if_small
 from tickloom.session import stored
 
 _log = logging.getLogger(__name__)
@@ -77,13 +77,17 @@ def calibrate(
     cells = stored(docs.groupBy(_cell(list(targets)).alias("cell")).agg(supply), "cells")
     budget = budget_share * cells.agg(F.zeroifnull(F.sum("tokens"))).first()[0]
     goals = _goals(cells, list(targets.values()), budget, max_epochs)
+    for axis in range(len(targets)):
+        own = goals.where(F.col("axis") == axis).select("value", "goal")
+        cells = cells.withColumn(f"value_{axis}", F.col("cell")[axis])
+        cells = cells.join(own.toDF(f"value_{axis}", f"goal_{axis}"), f"value_{axis}")
 
     cells = cells.withColumn("weight", F.lit(float(budget_share)))
     moved = math.inf
     for _ in range(max_sweeps):
         cells = cells.withColumn("moved", F.lit(0.0))
         for axis in range(len(targets)):
-            cells = _rake(cells, axis, goals, max_epochs)
+            cells = _rake(cells, axis, max_epochs)
         cells = stored(cells, "raked")
         before, moved = moved, cells.agg(F.zeroifnull(F.sum("moved"))).first()[0]
         if moved <= tolerance * budget or _STALLED * before <= moved <= before / _STALLED:
@@ -162,26 +166,20 @@ def _with_shares(margins: DataFrame, target: Target) -> DataFrame:
     return margins.join(shares, "value", "left").fillna(0.0, "share")
 
 
-def _rake(cells: DataFrame, axis: int, goals: DataFrame, max_epochs: float) -> DataFrame:
+def _rake(cells: DataFrame, axis: int, max_epochs: float) -> DataFrame:
     """Rescale the weights so that each value of one column supplies its goal."""
 
     def drawn(weight: Column) -> Column:
         return F.col("tokens") * F.least(weight, F.lit(max_epochs))
 
-    weight = F.col("weight")
-    valued = cells.withColumn("value", F.col("cell")[axis])
-    margins = valued.groupBy("value").agg(
-        F.sum(drawn(weight)).alias("drawn"),
-        F.sum(F.when(weight < max_epochs, drawn(weight))).alias("adjustable"),
-    )
-    lacking = F.col("goal") - F.col("drawn")
+    weight, goal = F.col("weight"), F.col(f"goal_{axis}")
+    margin = Window.partitionBy(f"value_{axis}")
+    supplied = F.sum(drawn(weight)).over(margin)
     # Cells at the cap cannot grow, so the others must make up all that is lacking.
-    base = F.when(lacking > 0, F.col("adjustable")).otherwise(F.col("drawn"))
-    factor = F.when(F.col("goal") > 0, 1 + F.zeroifnull(F.try_divide(lacking, base)))
-    factors = margins.join(goals.where(F.col("axis") == axis), "value")
-    factors = factors.select("value", F.zeroifnull(factor).alias("factor"))
-    raked = weight * F.col("factor")
+    below_cap = F.sum(F.when(weight < max_epochs, drawn(weight))).over(margin)
+    change = F.try_divide(goal - supplied, F.when(goal > supplied, below_cap).otherwise(supplied))
+    factor = F.when(goal > 0, 1 + F.zeroifnull(change)).otherwise(0.0)
+    raked = F.col("raked")
     moved = F.col("moved") + F.abs(drawn(raked) - drawn(weight))
-    return lookup(valued, factors, ["value"]).select(
-        "cell", "tokens", raked.alias("weight"), moved.alias("moved")
-    )
+    rescaled = cells.withColumn("raked", weight * factor)
+    return rescaled.withColumns({"weight": raked, "moved": moved}).drop("raked")
