@@ -30,8 +30,11 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def literal_array(rows: Sequence[Mapping], fields: str) -> Column:
+    """A few configured rows as one constant array of structs."""
+    return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) -> DataFrame:
     """A few configured rows as a DataFrame that needs no Python worker to be read."""
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>"))
-    )
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, fields)))

@@ -2,18 +2,19 @@
 
 A generous pattern proposes candidates. A forest, trained from labelled findings, then votes on
 each by its length, character transitions, dictionary coverage, path and neighbouring words. The
-trees are compiled to a SQL expression, so a scan is one pass over the text without a shuffle.
+trees are walked by array functions, so a scan is one pass over the text without a shuffle.
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import let, record
+from tickloom.llm.columns import let, literal_array, record
 from tickloom.llm.secret_features import CONTEXT_CHARS, describe
 from tickloom.session import materialize
 
@@ -33,15 +34,46 @@ CANDIDATE = rf"{_KEY_FILE}|{_ASSIGNED}|(?<![\w+/-])(?:{_WEB_TOKEN}|{_LONG_RUN})"
 _FINDING = ("value", "before", "after", "path")
 
 
+@dataclass(frozen=True)
+class Node:
+    """Sends a candidate to node `low` if its `feature` is at most `limit`, else to node `high`.
+
+    A leaf leads to itself, and has a `vote` of 1 if it stands for secrets.
+    """
+
+    low: int
+    high: int
+    feature: int = 0
+    limit: float = 0.0
+    vote: int = 0
+
+
 @dataclass(frozen=True)
 class SecretForest:
-    """A trained forest: SQL for the share of trees that call the feature array `f` a secret."""
+    """A trained forest as plain data: all trees' nodes, and the position of each tree's root."""
+
+    nodes: Sequence[Node]
+    roots: Sequence[int]
+    depth: int
+
+    def score(self, features: Column) -> Column:
+        """The share of trees that call an array of features a secret."""
+        fields = "low: int, high: int, feature: int, limit: double, vote: int"
+        nodes = literal_array(list(map(asdict, self.nodes)), fields)
+        votes = let(nodes, lambda nodes: let(features, lambda known: self._votes(nodes, known)))
+        return votes / len(self.roots)
+
+    def _votes(self, nodes: Column, features: Column) -> Column:
+        def descend(place: Column, _: Column) -> Column:
+            node = nodes[place]
+            is_low = features[node["feature"]] <= node["limit"]
+            return F.when(is_low, node["low"]).otherwise(node["high"])
 
-    votes_sql: str
+        def add_vote(votes: Column, root: Column) -> Column:
+            leaf = F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)
+            return votes + nodes[leaf]["vote"]
 
-    def scores(self, feature_arrays: Column) -> Column:
-        """The score of each array of features."""
-        return F.call_function("transform", feature_arrays, F.expr(f"f -> {self.votes_sql}"))
+        return F.aggregate(F.lit(list(self.roots)), F.lit(0), add_vote)
 
 
 def train_secret_forest(
@@ -71,14 +103,15 @@ def train_secret_forest(
         featureSubsetStrategy="0.4",
         seed=seed,
     ).fit(training)
-    votes = " + ".join(_tree_sql(tree.toDebugString) for tree in forest.trees)
-    return SecretForest(f"({votes}) / {n_trees}")
+    nodes = []
+    roots = [_read_tree(tree.toDebugString, nodes) for tree in forest.trees]
+    return SecretForest(nodes, roots, max_depth)
 
 
 def score_findings(findings: DataFrame, forest: SecretForest) -> DataFrame:
     """Add the forest's `score` to (value, before, after, path), such as another scanner's hits."""
     texts = (F.coalesce(name, F.lit("")) for name in _FINDING)
-    return findings.withColumn("score", forest.scores(F.array(_features(*texts)))[0])
+    return findings.withColumn("score", forest.score(_features(*texts)))
 
 
 def scan_secrets(
@@ -109,7 +142,7 @@ def _scan(forest: SecretForest, path: str | None, threshold: float) -> Column:
     def judged(pieces: Column) -> Column:
         values, gaps = pieces["values"], pieces["gaps"]
         return let(
-            forest.scores(_described(values, gaps, origin)),
+            F.transform(_described(values, gaps, origin), forest.score),
             lambda scores: record(
                 findings=_findings(values, gaps, scores, threshold),
                 redacted=F.when(F.isnotnull("text"), _redacted(values, gaps, scores, threshold)),
@@ -181,12 +214,16 @@ def _running_totals(steps: Column) -> Column:
     return F.slice(F.aggregate(firsts, F.array(F.lit(0)).cast("array<int>"), add_run), 2, size)
 
 
-def _tree_sql(description: str) -> str:
-    """Turn a tree's nested `If`, `Else` and `Predict` lines into nested SQL conditions."""
-    nodes = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\d)", description))
+def _read_tree(description: str, nodes: list[Node]) -> int:
+    """Append the nodes of a tree's `If`, `Else` and `Predict` lines; return its root's position."""
+    lines = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\d)", description))
 
-    def branch() -> str:
-        feature, limit, vote = next(nodes)
-        return vote or f"if(f[{feature}] <= {limit}D, {branch()}, {branch()})"
+    def branch() -> int:
+        feature, limit, vote = next(lines)
+        if vote:
+            nodes.append(Node(len(nodes), len(nodes), vote=int(vote)))
+        else:
+            nodes.append(Node(branch(), branch(), int(feature), float(limit)))
+        return len(nodes) - 1
 
     return branch()
