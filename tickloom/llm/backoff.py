@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Words, bounds_of, hashes, occurrences
+from tickloom.llm.batches import Words, bounds_of, hashes
 from tickloom.llm.columns import whole_text
 from tickloom.llm.packing import pack_counts, pack_hashes, unpack_counts, unpack_hashes
 from tickloom.session import stored
@@ -133,16 +133,33 @@ class _Slab:
 
     def _receive(self, totals: np.ndarray) -> None:
         owners = self.words.owners
-        _, grams = np.unique(self.next_grams(), return_inverse=True)
-        own = occurrences(owners[self._ends] * len(totals) + grams)
+        ends = self._ends[_stable_order(self.next_grams())]
+        # In this order, each n-gram is a run of places and each of its documents a run within that.
+        new_gram = _differs_from_previous(self._gram_hashes[ends])
+        starts = np.flatnonzero(new_gram | _differs_from_previous(owners[ends]))
+        own = np.diff(starts, append=len(ends))
         elsewhere = np.zeros(len(owners), np.int64)
-        elsewhere[self._ends] = totals[grams] - own
+        elsewhere[ends] = np.repeat(totals[np.cumsum(new_gram[starts]) - 1] - own, own)
         self.elsewhere.append(elsewhere)
         shared = elsewhere > 0
         self._ends = 1 + np.flatnonzero(shared[:-1] & shared[1:] & (owners[:-1] == owners[1:]))
         self._gram_hashes = _scrambled(np.roll(self._gram_hashes, 1)) + self._word_hashes
 
 
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable argsort of hashes, mostly done by a far faster sort with positions as low bits."""
+    low_bits = np.uint64((1 << len(values).bit_length()) - 1)
+    tagged = values & ~low_bits | np.arange(len(values), dtype=np.uint64)
+    nearly = (np.sort(tagged) & low_bits).view(np.int64)
+    return nearly[np.argsort(values[nearly], kind="stable")]
+
+
+def _differs_from_previous(values: np.ndarray) -> np.ndarray:
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs
+
+
 def _scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer, so that the order of an n-gram's words matters to its hash."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
