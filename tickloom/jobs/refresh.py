@@ -1,9 +1,9 @@
 """The transformation job: staging views over the raw tables, both marts, then the assertions."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -129,17 +129,29 @@ def run_steps(
     if unknown := {*steps} - {*STEPS} | {*models} - {*MODELS}:
         raise ValueError(f"There is no step or model {', '.join(sorted(unknown))}")
     warehouse.create()
-    if "staging" in steps:
-        staged_bars(raw.bars)
-        staged_markets(raw.markets)
-        staged_candles(raw.candles)
+    readers = {
+        "staged_bars": partial(staging.stage_bars, raw.bars),
+        "staged_markets": partial(staging.stage_markets, raw.markets),
+        "staged_candles": partial(staging.stage_candles, raw.candles),
+        "price_mart": warehouse.price_mart.scan,
+        "volatility_mart": warehouse.volatility_mart.scan,
+    }
     builders = {"price_mart": refresh_price_mart, "volatility_mart": refresh_volatility_mart}
-    if wanted := [name for name in builders if name in steps]:
-        builds = (partial(builders[name], warehouse, raw, refresh) for name in wanted)
+    # Opening a mart lists its files, so no model is opened twice.
+    model = cache(lambda name: readers[name]())
+
+    def build(name: str) -> None:
+        builders[name](warehouse, raw, refresh)
+        _view(name, model(name))
+
+    if "staging" in steps:
+        for name in readers.keys() - builders.keys():
+            _view(name, model(name))
+    if builds := [partial(build, name) for name in builders if name in steps]:
         run_together(warehouse.spark, *builds)
-    for name in wanted:
-        _view(name, getattr(warehouse, name).scan())
-    return _check_models(warehouse, raw, models, refresh.now) if "assertions" in steps else None
+    if "assertions" not in steps:
+        return None
+    return _check_models(warehouse, {name: model(name) for name in models}, raw.coins, refresh.now)
 
 
 def refresh_warehouse(
@@ -160,19 +172,11 @@ def summarize_assertions(report: DataFrame) -> DataFrame:
 
 
 def _check_models(
-    warehouse: Warehouse, raw: RawTables, models: Collection[str], now: datetime | None
+    warehouse: Warehouse, models: Mapping[str, DataFrame], coins: DataFrame, now: datetime | None
 ) -> DataFrame:
-    readers = {
-        "staged_bars": partial(staging.stage_bars, raw.bars),
-        "staged_markets": partial(staging.stage_markets, raw.markets),
-        "staged_candles": partial(staging.stage_candles, raw.candles),
-        "price_mart": warehouse.price_mart.read,
-        "volatility_mart": warehouse.volatility_mart.read,
-    }
     reports = [
-        check(read(), MODEL_RULES[name](raw.coins)).select(F.lit(name).alias("model"), "*")
-        for name, read in readers.items()
-        if name in models
+        check(rows, MODEL_RULES[name](coins)).select(F.lit(name).alias("model"), "*")
+        for name, rows in models.items()
     ]
     report = reduce(DataFrame.unionByName, reports).withColumn("refreshed_at", F.lit(now_or(now)))
     report = materialize(report)
