@@ -11,7 +11,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom import schemas
 from tickloom.functions.times import now_or
 from tickloom.operators.lookup import lookup
 from tickloom.operators.responses import candle_elements, candle_rows, market_rows
