@@ -44,6 +44,27 @@ def test_a_rerun_replaces_its_lake_day(spark, warehouse, skip_loaded, stored):
     )
 
 
+def test_a_rerun_finishes_a_load_that_stopped_between_two_files(spark, warehouse, monkeypatch):
+    day_before = [CANDLE[0] - 86_400_000, *CANDLE[1:]]
+    responses = candles(spark, (DAY, [day_before, CANDLE, CANDLE]))
+    append = warehouse.candles.append
+
+    def append_one_day_and_stop(rows, **options):
+        append(rows.where(F.col("candle_time").startswith(EVE)), **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.candles, "append", append_one_day_and_stop)
+        ingest.ingest_candles(warehouse, responses, read_coins(spark))
+    assert warehouse.candles.read().count() == 1
+
+    restated = candles(spark, (DAY, [day_before, [*CANDLE[:4], 1.75]]))
+    for landed in (responses, restated, restated):
+        ingest.ingest_candles(warehouse, landed, read_coins(spark))
+        stored = warehouse.candles.read().withColumn("day", F.left("candle_time", F.lit(10)))
+        assert tuples(stored, "day", "close") == [(EVE, 1.5), (DAY, 1.5), (DAY, 1.5)]
+
+
 def test_rejected_candles_are_set_aside_once(spark, warehouse):
     responses = candles(spark, (DAY, [CANDLE, None, CANDLE]))
     for _ in range(2):

@@ -80,9 +80,12 @@ def file_and_load(rows: DataFrame, lake: DailyLake, table: Table, skip_loaded: b
     With `skip_loaded`, a symbol and day that the table already holds is left out. Rows whose
     snapshot_date is not a real date have no folder, and go straight to the table.
     """
-    days, _ = run_together(lake.spark, lambda: _days_of(rows), lambda: lake.replace_days(rows))
-    fresh = lake.read(days).unionByName(rows.where(snapshot_day().isNull()))
+    days = _days_of(rows)
     may_be_loaded = skip_loaded and not table.is_empty()
+    if may_be_loaded and table.partition_by:
+        _finish_earlier_load(lake.read(days), table)
+    lake.replace_days(rows)
+    fresh = lake.read(days).unionByName(rows.where(snapshot_day().isNull()))
     if may_be_loaded:
         loaded = _on_days(table.read(), days).select(LOAD_KEY).distinct()
         fresh = materialize(lookup(fresh, loaded, LOAD_KEY, "left_anti"))
@@ -142,6 +145,17 @@ def run_daily_ingest(
     return markets.unionByName(candles)
 
 
+def _finish_earlier_load(filed: DataFrame, table: Table) -> None:
+    """Append the rest of each symbol and day of which a stopped load left only some files.
+
+    Such a part would pass for loaded. The lake still has that load's rows, under the same stamp.
+    """
+    if partitions := table.partitions_of(filed):
+        stamped_key = [*LOAD_KEY, "ingested_at"]
+        begun = table.read(partitions).select(stamped_key).distinct()
+        table.append_missing(materialize(lookup(filed, begun, stamped_key)), stamped_key)
+
+
 def _days_of(rows: DataFrame) -> list[str]:
     """The days that the rows have: a list that only the calendar can grow."""
     day = F.coalesce(snapshot_day().cast("string"), F.lit(_UNDATED))
