@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, texts_in
-from tickloom.llm import batches, reports
+from tickloom.llm import batches, bpe, reports
 from tickloom.llm.bpe import BytePairCodec, Decoder, Encoder
 from tickloom.llm.vocabularies import vocabulary_path
 
@@ -65,6 +66,27 @@ def test_jumbles_runs_and_long_words_encode_like_the_library(coders):
     assert_like_library(coders, [*jumbles, *runs, prose(1, 5000).replace(" ", ""), "a" * 200_001])
 
 
+@pytest.mark.parametrize("passes", [0, 1, 3])
+def test_fragments_that_are_finished_alone_encode_like_the_library(coders, monkeypatch, passes):
+    monkeypatch.setattr(bpe, "_PASSES_IN_STEP", passes)
+    monkeypatch.setattr(batches, "MEMO_BYTES", 0)
+    chance = random.Random(passes)
+    jumbles = ["".join(chance.choices(PIECES, k=30)) for _ in range(500)]
+    runs = [unit * count for unit in ("a", "!", "ha") for count in range(40)]
+    assert_like_library(coders, [*jumbles, *runs, prose(passes, 500)])
+
+
+def test_long_text_without_a_cut_is_encoded_in_a_few_seconds(coders):
+    library, encoder, _ = coders
+    tokens = sorted(token for token in library.get_vocab() if token.isascii() and token.isalpha())
+    # Any letter may stand next to an `a` inside some token, so no cut is forced.
+    text = "a".join(random.Random(0).choices(tokens, k=80_000)).lower()
+    started = time.process_time()
+    ids = encoder.encode(pa.array([text]))
+    assert time.process_time() - started < 10
+    assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+
+
 def test_forgetting_known_chunks_changes_nothing(coders, monkeypatch):
     monkeypatch.setattr(batches, "MEMO_BYTES", 3000)
     for seed in range(6):

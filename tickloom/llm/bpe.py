@@ -3,15 +3,17 @@
 If two bytes never stand side by side inside any token, no merge can ever join them. Every such
 place is a certain cut: the fragments between cuts are encoded on their own and their ids are
 concatenated. Short fragments repeat a lot, so a task encodes each distinct one once, and merges
-all of them in step as arrays.
+all of them in step as arrays. The rare fragment that outlasts those steps is finished alone.
 
 The tokenizer file's own normalizer and word splitter are applied through the tokenizers library,
 so their Unicode rules are exactly the published ones. Cutting, merging and decoding happen here.
 """
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,9 @@ from tickloom.llm.columns import whole_text
 from tickloom.llm.vocabularies import broadcast_vocabulary
 
 _NO_MERGE = np.iinfo(np.int32).max
+_MERGED_AWAY = -1
+# A pass costs a fragment's whole length, and long unbroken text would need thousands of them.
+_PASSES_IN_STEP = 64
 _ASCII_SPACES = list(b" \t\n\v\f\r")
 _LAST_BYTES_OF_SPACES = sorted({chr(at).encode()[-1] for at in range(0x3001) if chr(at).isspace()})
 # Normalizers that treat the two sides of a cut before white space independently.
@@ -151,25 +156,58 @@ class Encoder:
     def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         """In each pass every unfinished fragment merges all places of its best-ranked pair."""
         owners = np.repeat(np.arange(len(lengths)), lengths)
-        standing = np.ones(len(symbols), bool)
         live = np.arange(len(symbols))
         ranks = self._ranks(symbols, owners, live, np.roll(live, -1))
-        while len(live):
+        for _ in range(_PASSES_IN_STEP):
+            if not len(live):
+                break
             starts = np.flatnonzero(np.diff(owners[live], prepend=-1))
             best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(live)))
             busy = best != _NO_MERGE
             places = _without_overlaps(np.flatnonzero(busy & (ranks == best)))
             symbols[live[places]] = self._products[ranks[places]]
-            standing[live[places + 1]] = busy[places + 1] = False
+            symbols[live[places + 1]], busy[places + 1] = _MERGED_AWAY, False
             ranks[places] = -1
             live, ranks = live[busy], ranks[busy]
             merged = np.flatnonzero(ranks < 0)
             stale = np.concatenate([merged - 1, merged])
             following = live.take(stale + 1, mode="wrap") if len(live) else live
             ranks[stale] = self._ranks(symbols, owners, live[stale], following)
+        for unfinished in np.split(live, np.flatnonzero(np.diff(owners[live], prepend=-1)))[1:]:
+            symbols[unfinished] = self._merge_alone(symbols[unfinished])
+        standing = symbols != _MERGED_AWAY
         bounds = bounds_of(np.bincount(owners[standing], minlength=len(lengths)))
         return pa.ListArray.from_arrays(bounds, symbols[standing])
 
+    def _merge_alone(self, fragment: np.ndarray) -> memoryview:
+        """Merge one fragment from a heap of its pairs, best-ranked first and then leftmost.
+
+        Its symbols are linked in a ring, which is closed by one that merges with nothing.
+        """
+        symbols = np.append(fragment, _MERGED_AWAY).data
+        before, after = (np.roll(np.arange(len(symbols)), step).data for step in (1, -1))
+        rank_of, products, waiting = self._rank_of, self._products.data, []
+
+        def offer(place: int) -> None:
+            if (rank := rank_of.get((symbols[place], symbols[after[place]]))) is not None:
+                heapq.heappush(waiting, rank * len(symbols) + place)
+
+        for place in range(len(fragment)):
+            offer(place)
+        while waiting:
+            rank, left = divmod(heapq.heappop(waiting), len(symbols))
+            right = after[left]
+            if rank_of.get((symbols[left], symbols[right])) == rank:
+                symbols[left], symbols[right] = products[rank], _MERGED_AWAY
+                after[left], before[after[right]] = after[right], left
+                offer(before[left])
+                offer(left)
+        return symbols[:-1]
+
+    @cached_property
+    def _rank_of(self) -> dict[tuple[int, int], int]:
+        return {divmod(pair, 1 << 32): rank for rank, pair in enumerate(self._pairs)}
+
     def _ranks(
         self, symbols: np.ndarray, owners: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> np.ndarray:
