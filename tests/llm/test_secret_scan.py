@@ -4,6 +4,7 @@ import base64
 import random
 import re
 import string
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests.support.building import frame
 from tickloom.llm import reports
 from tickloom.llm.secret_examples import starter_findings
 from tickloom.llm.secret_scan import (
+    CANDIDATE,
     redact_secrets,
     scan_secrets,
     score_findings,
@@ -31,9 +33,9 @@ def mixed(length: int) -> str:
     return "".join(CHANCE.choices(string.ascii_letters + string.digits, k=length))
 
 
-def key_file() -> str:
-    body = base64.encodebytes(CHANCE.randbytes(600)).decode()
-    return f"-----BEGIN RSA PRIVATE KEY-----\n{body}-----END RSA PRIVATE KEY-----"
+def key_file(n_bytes: int = 600, label: str = "RSA PRIVATE KEY", headers: str = "") -> str:
+    body = base64.encodebytes(CHANCE.randbytes(n_bytes)).decode()
+    return f"-----BEGIN {label}-----\n{headers}{body}-----END {label}-----"
 
 
 # Lines unlike the starter findings, with a maker of the value that stands in each.
@@ -99,6 +101,26 @@ def test_spans_and_redaction_agree_in_a_long_key_dump(spark, forest):
     assert row["redacted"] == re.sub('"[0-9a-f]+"', '"[SECRET]"', text)
 
 
+def test_key_files_go_whole_whatever_their_size_and_wrapping(spark, forest):
+    keys = [
+        key_file(30_000),
+        key_file(label="PGP PRIVATE KEY BLOCK", headers="Version: Made-up 2.0 (test)\n\n"),
+        key_file(headers="Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"),
+    ]
+    whole = [*keys, *(key.replace("\n", "\n    ") for key in keys), keys[0].replace("\n", r"\n")]
+    cut_off = [key[: key.index("-----END")].rstrip() for key in whole]
+    texts = [f'It reads "{key}". Keep this.' for key in whole + cut_off]
+    redacted = redact_secrets(documents(spark, texts), forest).select("text").collect()
+    assert [text[:80] for (text,) in redacted] == ['It reads "[SECRET]". Keep this.'] * len(texts)
+
+
+def test_keys_that_are_never_closed_cost_no_search_for_their_end(spark):
+    docs = documents(spark, ["-----BEGIN PRIVATE KEY----- " * 50_000 + "a-" * 200_000])
+    started = time.monotonic()
+    assert docs.select(F.regexp_count("text", F.lit(CANDIDATE))).first() == (50_000,)
+    assert time.monotonic() - started < 10
+
+
 def test_clean_and_odd_rows_pass_unchanged_with_clashing_columns(spark, forest):
     names = ("findings", "redacted", "path", "row", "document", "values", "f")
     docs = documents(spark, ODD_TEXTS * 2).withColumns({name: F.lit(name) for name in names})

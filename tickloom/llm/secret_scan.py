@@ -20,9 +20,14 @@ from tickloom.session import materialize
 
 REDACTED = "[SECRET]"
 
+_KEY_LABEL = r"[A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADERS = r"(?:\s{1,16}+(?:Version|Comment|Proc-Type|DEK-Info): (?:(?!-----).)*+)*+"
+# A body stops at the next five dashes, so keys that are never closed cost no search for their end.
+_KEY_BODY = r"(?:[\w\s+/=:,\\]++|-(?!----))*+"
+# A key that was cut off ends at the first blank inside a line, unless more key follows that.
+_CUT_OFF_BODY = r"(?:[\w+/=\\]++|[\r\n]\s*+|[ \t]++(?=[\w+/]{40}))*+"
 _KEY_FILE = (
-    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----"
-    r"(?:[\w\s+/=:,\\-]{0,16384}?-----END [A-Z ]{0,24}PRIVATE KEY-----|[\w\r\n+/=]*+)"
+    rf"-----BEGIN {_KEY_LABEL}{_KEY_HEADERS}(?:{_KEY_BODY}-----END {_KEY_LABEL}|{_CUT_OFF_BODY})"
 )
 _LEAD = r"[=:][ \t]{0,4}+"
 _ASSIGNED = rf"""{_LEAD}(?:["'](?!\w+://)[^\s"']{{8,}}+|(?!(?:\w+:)?//)[^\s"'@&,;()<>]{{8,}}+)"""
