@@ -50,6 +50,24 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert tokens[doc_id]["token_ids"] == library.encode(row["text"]).ids
 
 
+def test_a_corpus_s_own_findings_remove_its_false_positives(spark, tmp_path):
+    # All tokens are made up for the test. Those with 12 leading zeros are this corpus's dummies.
+    chance = random.Random(0)
+    dummy, *triaged = ("0" * 12 + chance.randbytes(26).hex() for _ in range(301))
+    lines = [f'token = "{value}"' for value in (dummy, chance.randbytes(20).hex())]
+    context = {"before": 'token = "', "after": '"', "path": None, "is_secret": False, "note": "?"}
+    findings = pa.Table.from_pylist([context | {"value": value} for value in triaged])
+    findings = findings.set_column(2, "path", findings["path"].cast(pa.string()))
+
+    def redacted(folder: str) -> list[str]:
+        rows = by_id(stages.remove_secrets(spark, documents(spark, lines), folder))
+        return [rows[doc_id]["text"] for doc_id in (0, 1)]
+
+    assert redacted(str(tmp_path)) == ['token = "[SECRET]"'] * 2
+    folder = write_corpus(tmp_path, secret_findings=findings)
+    assert redacted(folder) == [lines[0], 'token = "[SECRET]"']
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
 def test_later_stages_take_odd_rows_too(spark, odd_corpus, name, stage):
     result = by_id(stage(spark, reports.read_table(spark, odd_corpus, "documents"), odd_corpus))

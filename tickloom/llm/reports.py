@@ -17,8 +17,7 @@ from tickloom.llm.fertility import judge_quality
 from tickloom.llm.licenses import scan_licenses
 from tickloom.llm.mixing import plan_mix
 from tickloom.llm.personal_data import BASE_RULES, personal_spans
-from tickloom.llm.secret_examples import starter_findings
-from tickloom.llm.secret_scan import scan_secrets, train_secret_forest
+from tickloom.llm.secret_scan import scan_secrets
 from tickloom.llm.simhash import simhash_groups
 from tickloom.session import configure, stored
 from tickloom.sources.dataset import spread_if_small
@@ -42,7 +41,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's candidates and secrets, with its source standing in for a file path."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
-    scanned = scan_secrets(docs, train_secret_forest(starter_findings(spark)), path="source")
+    scanned = scan_secrets(docs, stages.secret_forest(spark, folder), path="source")
     secrets = F.filter("findings", lambda finding: finding["is_secret"])
     return scanned.select(
         "doc_id",

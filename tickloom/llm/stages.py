@@ -12,11 +12,13 @@ from tickloom.llm.bpe import BytePairCodec
 from tickloom.llm.fertility import drop_low_quality
 from tickloom.llm.mixing import Temperature, plan_mix, vocabulary_topic, word_count
 from tickloom.llm.secret_examples import starter_findings
-from tickloom.llm.secret_scan import redact_secrets, train_secret_forest
+from tickloom.llm.secret_scan import SecretForest, redact_secrets, train_secret_forest
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.llm.vocabularies import vocabulary_path
 from tickloom.session import configure
+from tickloom.sources.folders import has_data
 
+FINDINGS_FILE = "secret_findings.parquet"
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Dominant sources, languages and topics give way to rare ones, without repeating any document.
 MIX_TARGETS = {"topic": Temperature(0.7), "lang": Temperature(0.7), "source": Temperature(0.7)}
@@ -37,8 +39,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret by `[SECRET]` and bring `n_chars` up to date; all documents stay."""
-    forest = train_secret_forest(starter_findings(configure(spark)))
-    return redact_secrets(docs, forest, path="source").withColumn(
+    return redact_secrets(docs, secret_forest(spark, folder), path="source").withColumn(
         "n_chars", F.coalesce(F.length("text"), "n_chars")
     )
 
@@ -65,6 +66,17 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def secret_forest(spark: SparkSession, folder: str) -> SecretForest:
+    """A forest from the starter findings and, if the corpus has a `FINDINGS_FILE`, from its own.
+
+    That table holds triaged (value, before, after, path, is_secret); other columns are ignored.
+    """
+    findings = starter_findings(configure(spark))
+    if has_data(spark, path := f"{str(folder).rstrip('/')}/{FINDINGS_FILE}"):
+        findings = findings.union(spark.read.parquet(path).select(findings.columns))
+    return train_secret_forest(findings)
+
+
 def mixing_profiles(docs: DataFrame, *more) -> DataFrame:
     """What mixing needs to know of each document, and `more` columns."""
     topic, n_tokens = vocabulary_topic("text").alias("topic"), word_count("text").alias("n_tokens")
