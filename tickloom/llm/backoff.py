@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Words, bounds_of, hashes
+from tickloom.llm.batches import bounds_of, cut_bytes, raw_bytes
 from tickloom.llm.columns import whole_text
 from tickloom.llm.packing import pack_counts, pack_hashes, unpack_counts, unpack_hashes
 from tickloom.session import stored
@@ -89,12 +89,22 @@ def _compressed(text: Column) -> Column:
 
     @F.arrow_udf("binary")
     def compress(texts: pa.Array) -> pa.Array:
-        encoded = texts.cast(pa.binary()).to_pylist()
-        return pa.array(map(zstandard.ZstdCompressor().compress, encoded), pa.binary())
+        spaced = _spaced_words(texts).to_pylist()
+        return pa.array(map(zstandard.ZstdCompressor().compress, spaced), pa.binary())
 
     return compress(text)
 
 
+def _spaced_words(texts: pa.Array) -> pa.Array:
+    """Each text as its lower-cased and trimmed words, with one space after every word."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    words = pieces.flatten()
+    spaces = pc.if_else(pc.equal(words, ""), "", " ")
+    spaced = pc.binary_join_element_wise(pc.ascii_trim(words, PUNCTUATION), spaces, "")
+    data, bounds = raw_bytes(spaced)
+    return cut_bytes(data, bounds[pieces.offsets.to_numpy()])
+
+
 def _normalized(sums: DataFrame) -> DataFrame:
     """Divide the counts of lone words by the number of words in all other documents."""
     by_order = F.col("n_by_order")
@@ -119,9 +129,11 @@ class _Slab:
         self.number = docs["slab"][0]
         self.doc_ids = docs["doc_id"]
         texts = map(zstandard.ZstdDecompressor().decompress, docs["text"].to_pylist())
-        self.words = Words.of(pc.ascii_lower(pa.array(texts, pa.string())))
-        trimmed = pc.ascii_trim(self.words.distinct, PUNCTUATION)
-        self._word_hashes = self._gram_hashes = hashes(trimmed)[self.words.numbers]
+        data, bounds = raw_bytes(pa.array(texts, pa.large_binary()))
+        spaces = np.flatnonzero(data == ord(" "))
+        self.first_words = np.searchsorted(spaces, bounds)
+        self.owners = np.repeat(np.arange(len(docs)), np.diff(self.first_words))
+        self._word_hashes = self._gram_hashes = _word_hashes(data, spaces + 1)
         self._ends = np.arange(len(self._word_hashes))
         self.elsewhere = []
         for parcels in returned:
@@ -132,7 +144,7 @@ class _Slab:
         return self._gram_hashes[self._ends]
 
     def _receive(self, totals: np.ndarray) -> None:
-        owners = self.words.owners
+        owners = self.owners
         ends = self._ends[_stable_order(self.next_grams())]
         # In this order, each n-gram is a run of places and each of its documents a run within that.
         new_gram = _differs_from_previous(self._gram_hashes[ends])
@@ -146,6 +158,18 @@ class _Slab:
         self._gram_hashes = _scrambled(np.roll(self._gram_hashes, 1)) + self._word_hashes
 
 
+def _word_hashes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash words that lie back to back: eight bytes at a time, each with the length then left."""
+    lengths = np.diff(ends, prepend=0)
+    n_parts = (lengths + 7) >> 3
+    bounds = bounds_of(n_parts)
+    left = np.repeat(lengths + 8 * bounds[:-1], n_parts) - np.arange(0, 8 * bounds[-1], 8)
+    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    surplus_bits = (8 * np.maximum(8 - left, 0)).view(np.uint64)
+    parts = eight_from[np.repeat(ends, n_parts) - left] << surplus_bits
+    return np.add.reduceat(_scrambled(_scrambled(parts) + left.view(np.uint64)), bounds[:-1])
+
+
 def _stable_order(values: np.ndarray) -> np.ndarray:
     """A stable argsort of hashes, mostly done by a far faster sort with positions as low bits."""
     low_bits = np.uint64((1 << len(values).bit_length()) - 1)
@@ -162,9 +186,12 @@ def _differs_from_previous(values: np.ndarray) -> np.ndarray:
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer, so that the order of an n-gram's words matters to its hash."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
+    values = values ^ values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def _partial_counts(slab: _Slab, n_shards: int) -> pa.Table:
@@ -190,21 +217,21 @@ def _join_count_table(shard: pa.Table) -> pa.Table:
 
 
 def _document_sums(slab: _Slab, discount: float) -> pa.Table:
-    words, order = slab.words, len(slab.elsewhere)
+    owners, n_texts, order = slab.owners, len(slab.doc_ids), len(slab.elsewhere)
     matched = np.minimum(slab.elsewhere[0], 1)
     ratios = np.maximum(slab.elsewhere[0], 1.0)
     for contexts, grams in zip(slab.elsewhere, slab.elsewhere[1:]):
         known = np.flatnonzero(grams)
         matched[known] += 1
         ratios[known] = grams[known] / contexts[known - 1]
-    places = np.arange(len(matched)) - bounds_of(words.per_text())[words.owners]
+    places = np.arange(len(matched)) - slab.first_words[owners]
     logs = np.log10(ratios) + (np.minimum(places + 1, order) - matched) * math.log10(discount)
     width = order + 1
-    by_order = np.bincount(words.owners * width + matched, minlength=words.n_texts * width)
+    by_order = np.bincount(owners * width + matched, minlength=n_texts * width)
     return pa.table(
         {
             "doc_id": slab.doc_ids,
-            "log10_sum": np.bincount(words.owners, logs, words.n_texts).astype(np.float64),
-            "n_by_order": pa.ListArray.from_arrays(np.arange(words.n_texts + 1) * width, by_order),
+            "log10_sum": np.bincount(owners, logs, n_texts).astype(np.float64),
+            "n_by_order": pa.ListArray.from_arrays(np.arange(n_texts + 1) * width, by_order),
         }
     )
