@@ -1,4 +1,4 @@
-"""The filtered similarity join against comparing every block with every template."""
+"""The filtered similarity join against comparing every window with every template."""
 
 import random
 import re
@@ -21,7 +21,7 @@ def every_match(words: list[str], templates, threshold: float) -> list[tuple]:
     for number, (label, text) in enumerate(templates):
         wanted = set(words_of(text))
         reach = next(2**power for power in range(20) if 2**power >= len(words_of(text)))
-        for start in range(0, len(words), reach):
+        for start in (at for at, word in enumerate(words) if word in wanted):
             share = len(wanted.intersection(words[start : start + 2 * reach])) / len(wanted)
             if share >= threshold:
                 found.append((number, label, start, share))
@@ -73,6 +73,25 @@ def test_no_filter_loses_or_repeats_a_match(spark, threshold):
     assert sorted(map(tuple, matches)) == sorted(expected)
 
 
+def test_a_notice_is_found_at_every_offset(spark):
+    notices = [
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Creative Commons Attribution a b c d License",
+        "Creative Commons Attribution a b c d e License",
+    ]
+    texts = ["word " * offset + notice for notice in notices for offset in range(16)]
+    wanted = {"creative", "commons", "attribution", "license"}
+    held = [
+        any(wanted <= set(words[start : start + 8]) for start in range(len(words)))
+        for words in map(words_of, texts)
+    ]
+    assert held == [True] * 32 + [False] * 16
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    found = [(rows[at]["labels"], rows[at]["score"]) for at in range(len(texts))]
+    assert found[:16].count((["cc-by"], 1)) == 16
+    assert found == [(["cc-by"], 1) if is_held else ([], 0) for is_held in held]
+
+
 def test_notices_are_found_through_wrapping_comment_marks_and_small_edits(spark):
     header = (
         " * Redistribution and use in source\n * and binary forms, with or without changes,\n"

@@ -1,14 +1,15 @@
 """License scanning as an exact set-similarity join, in built-in functions only.
 
-A block of text matches a template if it contains enough of the template's distinct words. Words
-are ordered by the number of documents that have them, rarest first. A match must then share a
-word from the first few of both sides, so only these prefixes are joined; length and positional
-filters (Xiao, Wang, Lin and Yu, 2008) discard more pairs before their overlap is counted. None of
-the filters loses a match.
-
-Blocks are overlapping windows of words, so wrapping and comment marks do not matter. A template's
-`reach` is its length rounded up to a power of two. Its blocks are twice that long and start at
-every multiple of it, so any passage of `reach` words lies whole inside a block.
+A window of words matches a template if it contains enough of the template's distinct words, so
+wrapping and comment marks do not matter. A template's `reach` is its length rounded up to a power
+of two. Its windows are twice that long and may start anywhere.
+
+Candidates are blocks of three times the reach that start at every multiple of it, so each window
+lies whole inside the block in whose first third it starts. Words are ordered by the number of
+documents that have them, rarest first. A block with a match must then share a word from the first
+few of both sides, so only these prefixes are joined; length and positional filters (Xiao, Wang, Lin
+and Yu, 2008) discard more pairs before the overlap of each window is counted. None of the filters
+loses a match.
 """
 
 import math
@@ -36,11 +37,12 @@ MAX_INDEX_WORDS = 5_000_000
 def license_matches(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.9
 ) -> DataFrame:
-    """(doc_id, template, label, start, containment) for every block that matches a template.
+    """(doc_id, template, label, start, containment) for every window that matches a template.
 
-    `templates` are (label, text), and `template` is a position among them. `start` is the block's
-    first word, from 0. `containment`, at least `threshold`, is the share of the template's distinct
-    words that are in the block. Null and empty texts match nothing.
+    `templates` are (label, text), and `template` is a position among them. `start` is the window's
+    first word, from 0. Windows are listed if that is a word of the template; any other window holds
+    no more than the next such one. `containment`, at least `threshold`, is the share of the
+    template's distinct words that are in the window. Null and empty texts match nothing.
     """
     index = _TemplateIndex(docs, templates, threshold)
     return index.join(_words(docs).withColumn("blocks", index.blocks()), "doc_id")
@@ -83,7 +85,7 @@ def scan_licenses(
 
 @dataclass(frozen=True)
 class _Template:
-    """A template's distinct words as ascending ranks, and how many of them a block must have."""
+    """A template's distinct words as ascending ranks, and how many of them a window must have."""
 
     template: int
     label: str
@@ -114,7 +116,10 @@ class _TemplateIndex:
             raise ValueError("These templates are too many or too long; scan for them in portions")
 
     def blocks(self) -> Column:
-        """(reach, start, ranks) for each block of `words` with a word of some template's prefix."""
+        """(reach, start, ranked) for each block of `words` with a word of some template's prefix.
+
+        `ranked` has the rank of each of the block's words in turn, or 0 if no template has it.
+        """
         prefixes = defaultdict(set)
         for template in self._templates:
             prefixes[template.reach].update(self._order[rank - 1] for rank in template.prefix())
@@ -133,7 +138,8 @@ class _TemplateIndex:
         index = literal_table(
             summaries.sparkSession, entries, f"{fields}, template_place: int, rank: int"
         )
-        blocks = summaries.select(key, F.inline("blocks"))
+        ranks = F.sort_array(F.array_distinct(F.array_remove("ranked", 0)))
+        blocks = summaries.select(key, F.inline("blocks")).withColumn("ranks", ranks)
         probes = blocks.select("*", F.posexplode("ranks").alias("block_place", "rank"))
 
         size, needed = F.size("ranks"), F.col("needed")
@@ -144,22 +150,31 @@ class _TemplateIndex:
         room = F.least(size - F.col("block_place"), F.size("wanted") - F.col("template_place"))
         pairs = probes.join(F.broadcast(index), ["reach", "rank"])
         candidates = pairs.where(long_enough & in_block_prefix & (room >= needed) & is_first_shared)
-        overlap = F.size(F.array_intersect("ranks", "wanted"))
+        candidates = candidates.where(F.size(F.array_intersect("ranks", "wanted")) >= needed)
+
+        openings = F.posexplode(F.slice("ranked", 1, F.col("reach"))).alias("offset", "opening")
+        windows = candidates.select("*", openings)
+        window = F.slice("ranked", F.col("offset") + 1, 2 * F.col("reach"))
+        overlap = F.size(F.array_intersect(window, "wanted"))
+        start = (F.col("start") + F.col("offset")).alias("start")
         containment = (overlap / F.size("wanted")).alias("containment")
-        matches = candidates.where(overlap >= needed)
-        return matches.select(key, "template", "label", "start", containment)
+        matches = windows.where(F.array_contains("wanted", F.col("opening")) & (overlap >= needed))
+        return matches.select(key, "template", "label", start, containment)
 
     def _blocks_with(self, prefix_words: set[str], reach: int) -> Column:
         order = _literal(self._order)
 
         def covering(place: Column) -> Column:
             start = place - place % reach
-            return F.array(F.greatest(start - reach, F.lit(0)), start)
+            return F.sequence(F.greatest(start - 2 * reach, F.lit(0)), start, F.lit(reach))
+
+        def rank(word: Column) -> Column:
+            known = word.isin(self._order)
+            return F.when(known, F.array_position(order, word).cast("int")).otherwise(0)
 
         def block(start: Column) -> Column:
-            known = F.array_intersect(order, F.slice("words", start + 1, 2 * reach))
-            ranks = F.transform(known, lambda word: F.array_position(order, word).cast("int"))
-            return record(reach=F.lit(reach), start=start, ranks=F.sort_array(ranks))
+            ranked = F.transform(F.slice("words", start + 1, 3 * reach), rank)
+            return record(reach=F.lit(reach), start=start, ranked=ranked)
 
         hits = F.transform("words", lambda word, at: F.when(word.isin(sorted(prefix_words)), at))
         starts = F.flatten(F.transform(F.array_compact(hits), covering))
