@@ -87,6 +87,43 @@ def test_unseen_lines_are_judged_rightly(spark, forest, cases, is_secret):
     assert len(wrong) <= 0.02 * len(lines), wrong
 
 
+def test_a_named_credential_goes_whole_whatever_its_length_or_padding(spark, forest):
+    # Passwords made up for the test.
+    cases = [
+        ("DB_PASSWORD={}", "P@ssw0rd2024!"),
+        ('password = "{}"', "hunter2"),
+        ("password =          {}\nport = 80", "kT9xw2LmQ7vb"),
+        ("password" + " " * 70 + "=" + "\t " * 70 + "{}  \r\nnext", "kT9xw2LmQ7vb"),
+        ("password={}", "Summer2024&Co99"),
+        ("\ufeff😀 pwd: {}\n\ufeff", "a(9;Z<q>,7)x"),
+        ('{{"key":1,"password":"{}","port":80}}', r"Blue 7 \"Otters\" swim!"),
+        ("password: {}\nport: 80", "Tilo4 mara Kesu92!"),
+        ("token: see the note on {} for all of the details", "ghp_" + "a1B2c3D4e5F6" * 3),
+    ]
+    docs = documents(spark, [line.format(value) for line, value in cases])
+    rows = by_id(scan_secrets(docs, forest))
+    assert [row["redacted"] for row in rows.values()] == [
+        line.format("[SECRET]") for line, _ in cases
+    ]
+    for row, (_, value) in zip(rows.values(), cases):
+        secrets = [row["text"][f["start"] : f["end"]] for f in row["findings"] if f["is_secret"]]
+        assert secrets == [value]
+
+
+def test_harmless_values_of_credential_names_are_proposed_and_rejected(spark, forest):
+    cases = [
+        ("token = {}", "None"),
+        ("max_tokens: {}", "4096"),
+        ("password = {}", 'os.environ["DB_PASSWORD"]'),
+        ("Author: {}", "Mara Lindqvist"),
+        ("Here is the key: {}", "nobody knew where the ferry had gone."),
+    ]
+    docs = documents(spark, [line.format(value) for line, value in cases])
+    for row, (_, value) in zip(by_id(scan_secrets(docs, forest)).values(), cases):
+        assert value in [row["text"][f["start"] : f["end"]] for f in row["findings"]]
+        assert row["redacted"] == row["text"]
+
+
 def test_the_path_decides_a_doubtful_password(spark, forest):
     docs = documents(spark, ['password = "Lomira482!"'] * 2, source=["app/.env", "tests/login.py"])
     rows = by_id(scan_secrets(docs, forest, path="source"))

@@ -15,6 +15,7 @@ from tickloom.llm.secret_features import DICTIONARY
 # Shapes of values, as formats over the ingredients that `starter_findings` lists.
 _HEX = ("%1$.32s", "%1$.40s", "%1$.64s", "%1$.40S", "%1$.24s")
 _RANDOM = ("%2$.24s", "%2$.32s", "%2$.48s", "%3$.40s", "%3$.43s=")
+_SHORT_IDS = ("%2$.8s", "%2$.10s", "%2$.12s", "%2$.16s")
 _UUID = ("%1$.8s-%4$.4s-4%1$.3s-a%4$.3s-%1$.12s",)
 _ISSUED = (
     "AKIA%2$.16S",
@@ -27,6 +28,18 @@ _ISSUED = (
     "-----BEGIN PRIVATE KEY-----\n%3$.64s\n%2$.64s\n-----END PRIVATE KEY-----",
 )
 _PASSWORDS = ("%2$.10s", "%2$.14s!", "%7$.7s%4$.3s!", "%7$.1S%7$.6s#%4$.4s", "%5$s%4$.2s%7$.4S")
+_TYPED_PASSWORDS = (
+    "%7$.5s%4$.1s",
+    "%7$.6s%4$.2s",
+    "%7$.4s%4$.3s",
+    "%2$.5s%4$.1s",
+    "%7$.1S@%7$.5s%4$.4s!",
+    "%7$.1S%7$.5s%4$.4s&%2$.4s",
+    "%2$.3s(%4$.2s;%7$.2S<%1$.2s",
+    "%7$.1S%7$.4s %4$.2s %2$.5s!",
+    "%7$.1S%7$.3s%4$.1s %7$.5s %2$.4s%4$.2s#",
+)
+_PASSPHRASES = ("%7$.7s %7$.5s %5$s %7$.6s", "%7$.1S%7$.4s %4$.1s %7$.7s %7$.4s!")
 _PLACEHOLDERS = (
     "your_%5$s_%6$s_here",
     "YOUR-%5$S-%6$S",
@@ -50,6 +63,28 @@ _NAMES = (
     "%7$.12s.",
 )
 _NUMBERS = ("%4$.20s", "%4$.10s", "20%4$.2s-01-15T10:%4$.2s:00Z")
+_LITERALS = ("None", "null", "true", "False", "Bearer", "{", "%4$.1s", "%4$.3s", "%5$s", "%5$s,")
+_CODE = ('os.environ["%5$S_%6$S"]', "os.environ[", "get_%5$s()", "self.%5$s", "%5$s(%6$s, %4$.1s);")
+_PROSE = (
+    "%7$.3s",
+    "%7$.6s",
+    "%7$.1S%7$.4s",
+    "%7$.1S%7$.4s %5$.1S%7$.7s",
+    "%7$.5s of the %5$s, %7$.3s %7$.8s.",
+    "%7$.4s %7$.7s in %4$.4s and the %7$.5s %6$s was %7$.9s",
+)
+# The rest of a line that only holds a secret, which is a candidate of its own.
+_LINES = (
+    "Bearer %2$.40s",
+    "Bearer %2$.44s' %5$s",
+    "%1$.40s and the %7$.6s %5$s",
+    "%7$.3s the %5$s of %2$.36s is %7$.6s",
+    "%7$.4s a %6$s on sk_live_%2$.24s to the %7$.5s of our %5$s",
+    "use the %5$s %2$.48s when %7$.3s is in the %6$s and not %7$.7s",
+    '%4$.2s,"%5$s":"%2$.8s"}',
+    "%7$.4s, %6$s='%2$.6s %4$.2s!')",
+    "%4$.1s;%5$s=%2$.9s",
+)
 
 # Where values stand: the text before one, with a place for its name, and the text after it.
 _ASSIGNMENTS = (
@@ -69,6 +104,8 @@ def _assigned_to(*names: str) -> list[tuple[str, str]]:
 
 
 _AS_CREDENTIAL = [*_assigned_to(*_CREDENTIALS), ("Authorization: Bearer ", "\n")]
+_AS_QUOTED = [place for place in _AS_CREDENTIAL if place[0][-1] in "\"'"]
+_AS_UNQUOTED = [place for place in _AS_CREDENTIAL if place not in _AS_QUOTED]
 _AS_LOGIN = [("postgres://%5$s:", "@%6$s.example/%5$s")]
 _AS_HARMLESS = [*_assigned_to(*_HARMLESS), ("commit ", "\n"), ("data:image/png;base64,", '"')]
 _AS_LINK = [("https://%5$s.example/%6$s?v=", "&%5$s"), ("https://%5$s.", " %6$s")]
@@ -87,12 +124,19 @@ _RECIPES = (
     (True, _PASSWORDS, _AS_CREDENTIAL, _SETTINGS + _ELSEWHERE),
     (True, _PASSWORDS + _RANDOM, _AS_LOGIN, _SETTINGS + _ELSEWHERE),
     (True, _RANDOM, _AS_ANYTHING, _SETTINGS),
+    (True, _TYPED_PASSWORDS, _AS_CREDENTIAL, _SETTINGS + _ELSEWHERE),
+    (True, _TYPED_PASSWORDS + _PASSPHRASES * 3, _AS_QUOTED, _SETTINGS + _ELSEWHERE),
     (False, _HEX + _UUID + _RANDOM, _AS_HARMLESS + _AS_LINK * 8, _ANYWHERE),
     (False, _HEX + _UUID + _NUMBERS, _AS_ANYTHING, _ANYWHERE),
     (False, _RANDOM + _PASSWORDS, _AS_ANYTHING, _TESTS + _ELSEWHERE),
     (False, _PASSWORDS, _AS_CREDENTIAL + _AS_LOGIN * 8, _TESTS),
     (False, _PLACEHOLDERS + _NAMES, _AS_CREDENTIAL + _AS_LOGIN * 4, _ANYWHERE),
     (False, _NAMES + _NUMBERS, _AS_ANYTHING + _AS_LINK, _ANYWHERE),
+    (False, _LITERALS + _CODE, _AS_CREDENTIAL, _ANYWHERE),
+    (False, _PROSE, _AS_UNQUOTED, _ANYWHERE),
+    (False, _LINES, _AS_UNQUOTED, _ANYWHERE),
+    (False, _SHORT_IDS, _AS_LINK, _ANYWHERE),
+    (False, _PASSWORDS + _TYPED_PASSWORDS, _AS_HARMLESS + _AS_LINK * 8, _ANYWHERE),
 )
 
 

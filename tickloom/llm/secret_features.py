@@ -60,13 +60,17 @@ def describe(value: Column, before: Column, after: Column, path: Column) -> dict
         "upper_share": share("[A-Z]"),
         "hex_share": share("[0-9a-fA-F-]"),
         "separator_share": share("[_./-]"),
+        "words": F.regexp_count(value, F.lit(r"[^ \t]++")),
+        "blank_share": share(r"[ \t]"),
         "vowel_share": share("(?i)[aeiou]"),
         "dictionary_coverage": share(known_words, F.lower(value)),
         "issued_prefix": value.rlike(ISSUED_PREFIXES),
         "placeholder": value.rlike(f"(?i){PLACEHOLDERS}"),
+        "inner_assignment": value.rlike(r"""[\s,;]["']?\w++["']?[ \t]*+[=:]"""),
         "test_path": path.rlike(f"(?i){TEST_PATHS}"),
         "settings_path": path.rlike(f"(?i){SETTINGS_PATHS}"),
         "assigned": before.rlike(r"""[=:][ \t]*["']?\z"""),
+        "quoted": before.rlike(r"""["']\z"""),
         "credential_name": named(CREDENTIAL_NAMES),
         "harmless_name": named(HARMLESS_NAMES),
         "in_url": before.rlike(r"://\S*\z"),

@@ -1,12 +1,13 @@
 """Secret scanning with a random forest against false positives, in built-in functions only.
 
-A generous pattern proposes candidates. A forest, trained from labelled findings, then votes on
+Generous patterns propose candidates. A forest, trained from labelled findings, then votes on
 each by its length, character transitions, dictionary coverage, path and neighbouring words. The
 trees are walked by array functions, so a scan is one pass over the text without a shuffle.
 """
 
+import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import let, literal_array, record
-from tickloom.llm.secret_features import CONTEXT_CHARS, describe
+from tickloom.llm.secret_features import CONTEXT_CHARS, CREDENTIAL_NAMES, describe
 from tickloom.session import materialize
 
 REDACTED = "[SECRET]"
@@ -29,13 +30,25 @@ _CUT_OFF_BODY = r"(?:[\w+/=\\]++|[\r\n]\s*+|[ \t]++(?=[\w+/]{40}))*+"
 _KEY_FILE = (
     rf"-----BEGIN {_KEY_LABEL}{_KEY_HEADERS}(?:{_KEY_BODY}-----END {_KEY_LABEL}|{_CUT_OFF_BODY})"
 )
-_LEAD = r"[=:][ \t]{0,4}+"
+_LEAD = r"[=:][ \t]*+"
 _ASSIGNED = rf"""{_LEAD}(?:["'](?!\w+://)[^\s"']{{8,}}+|(?!(?:\w+:)?//)[^\s"'@&,;()<>]{{8,}}+)"""
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++"
 _LONG_RUN = r"""(?=[\w+/-]{20})(?=[0-9]|.[a-z_+/-]*+[A-Z0-9])[\w+/-]++(?:==?+(?![\w"']))?"""
 # A private key file, any assigned value, or a long run that is more than a lower-case word.
 CANDIDATE = rf"{_KEY_FILE}|{_ASSIGNED}|(?<![\w+/-])(?:{_WEB_TOKEN}|{_LONG_RUN})"
 
+_NAME = (
+    rf"""(?<![\w.-])(?=[\w.-]++["'\] \t]*+[=:])(?>[\w.-]*?(?i:{CREDENTIAL_NAMES}))[\w.-]*+"""
+    r"""["'\] \t]*+[=:](?:[=>]++(?=[ \t"']))?+[ \t]*+"""
+)
+_NAMED_LEAD = rf"""{_NAME}(?:"{{3}}|'{{3}}|["'])?+"""
+_QUOTED = r"""(?<=")(?:[^"\\\r\n]++|\\.?)++|(?<=')(?:[^'\\\r\n]++|\\.?|'')++"""
+# Without quotes a value may end with its line, at a blank or at a delimiter. The two shorter
+# readings also reach the later assignments of a line.
+_UNQUOTED = (r"\S(?:[ \t]*+\S)*+", rf"(?!{_NAME})\S++", rf"""(?!{_NAME})[^\s"'&,;(){{}}<>]++""")
+# The value of a credential name, of any length and after any padding, in each of its readings.
+_NAMED = tuple(rf"""{_NAMED_LEAD}(?:{_QUOTED}|(?<!["']){value})""" for value in _UNQUOTED)
+
 _FINDING = ("value", "before", "after", "path")
 
 
@@ -63,10 +76,17 @@ class SecretForest:
 
     def score(self, features: Column) -> Column:
         """The share of trees that call an array of features a secret."""
+        return self.scores(F.array(features))[0]
+
+    def scores(self, described: Column) -> Column:
+        """The `score` of each of several arrays of features, for one reading of the nodes."""
         fields = "low: int, high: int, feature: int, limit: double, vote: int"
         nodes = literal_array(list(map(asdict, self.nodes)), fields)
-        votes = let(nodes, lambda nodes: let(features, lambda known: self._votes(nodes, known)))
-        return votes / len(self.roots)
+
+        def shares(nodes: Column) -> Column:
+            return F.transform(described, lambda known: self._votes(nodes, known) / len(self.roots))
+
+        return let(nodes, shares)
 
     def _votes(self, nodes: Column, features: Column) -> Column:
         def descend(place: Column, _: Column) -> Column:
@@ -125,9 +145,10 @@ def scan_secrets(
     """Add the `findings` of each whole `text`, and the text with its secrets `redacted`.
 
     `findings` has a (start, end, score, is_secret) for every candidate, in code points from 0 with
-    `end` exclusive. A candidate is a secret if at least `threshold` of the trees say so. `path`
-    names the column with the document's file or origin; null or no path is an unremarkable one. A
-    null text has no findings and stays null. Each row is scanned alone.
+    `end` exclusive. Candidates may overlap; those inside a longer secret are left out. A candidate
+    is a secret if at least `threshold` of the trees say so. `path` names the column with the
+    document's file or origin; null or no path is an unremarkable one. A null text has no findings
+    and stays null. Each row is scanned alone.
     """
     scanned = docs.withColumn("findings", _scan(forest, path, threshold))
     return scanned.withColumns({name: F.col("findings")[name] for name in ("findings", "redacted")})
@@ -144,24 +165,54 @@ def _scan(forest: SecretForest, path: str | None, threshold: float) -> Column:
     text = F.coalesce("text", F.lit(""))
     origin = F.coalesce(path, F.lit("")) if path else F.lit("")
 
-    def judged(pieces: Column) -> Column:
+    def features(found: Column) -> Column:
+        return _features(found["value"], found["before"], found["after"], origin)
+
+    def finding(found: Column, score: Column) -> Column:
+        is_secret = score >= threshold
+        return record(start=found["start"], end=found["end"], score=score, is_secret=is_secret)
+
+    def judged(candidates: Column) -> Column:
+        scores = F.when(F.size(candidates) > 0, forest.scores(F.transform(candidates, features)))
+        return F.zip_with(candidates, scores.otherwise(F.array()), finding)
+
+    def outcome(findings: Column) -> Column:
+        secrets = F.filter(findings, lambda finding: finding["is_secret"])
+        return record(findings=findings, redacted=let(secrets, _redacted))
+
+    general = _candidates(text, CANDIDATE, rf"""^{_LEAD}["']?""")
+    readings = (_candidates(text, pattern, f"^{_NAMED_LEAD}") for pattern in _NAMED)
+    named = F.when(text.rlike(_NAME), F.concat(*readings)).otherwise(F.array())
+    candidates = let(F.sort_array(F.concat(general, named)), _without_repeats)
+    return let(_outermost(let(candidates, judged)), outcome)
+
+
+def _candidates(text: Column, pattern: str, lead: str) -> Column:
+    """(start, end, value, before, after) for each match of `pattern`, less its `lead`."""
+
+    def located(pieces: Column) -> Column:
         values, gaps = pieces["values"], pieces["gaps"]
-        return let(
-            F.transform(_described(values, gaps, origin), forest.score),
-            lambda scores: record(
-                findings=_findings(values, gaps, scores, threshold),
-                redacted=F.when(F.isnotnull("text"), _redacted(values, gaps, scores, threshold)),
-            ),
-        )
 
-    matches = F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
-    return let(let(matches, lambda matches: _pieces(text, matches)), judged)
+        def candidate(end: Column, index: Column) -> Column:
+            earlier = F.concat_ws("", F.get(values, index - 1), gaps[index])
+            return record(
+                start=end - F.length(values[index]),
+                end=end,
+                value=values[index],
+                before=F.right(_unpadded(earlier), F.lit(CONTEXT_CHARS)),
+                after=F.left(gaps[index + 1], F.lit(CONTEXT_CHARS)),
+            )
 
+        steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
+        return F.transform(let(steps, lambda steps: _running(steps, operator.add)), candidate)
 
-def _pieces(text: Column, matches: Column) -> Column:
+    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return let(let(matches, lambda matches: _pieces(text, pattern, lead, matches)), located)
+
+
+def _pieces(text: Column, pattern: str, lead: str, matches: Column) -> Column:
     """A text's candidate `values`, and the `gaps` before, between and after them."""
-    rest = F.when(F.size(matches) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
-    lead = rf"""^{_LEAD}["']?"""
+    rest = F.when(F.size(matches) > 0, F.split(text, pattern)).otherwise(F.array(text))
 
     def up_to_value(gap: Column, match: Column) -> Column:
         return F.concat_ws("", gap, F.regexp_extract(match, lead, 0))
@@ -172,44 +223,69 @@ def _pieces(text: Column, matches: Column) -> Column:
     )
 
 
-def _described(values: Column, gaps: Column, path: Column) -> Column:
-    def features(value: Column, index: Column) -> Column:
-        earlier = F.concat_ws("", F.get(values, index - 1), gaps[index])
-        before = F.right(earlier, F.lit(CONTEXT_CHARS))
-        after = F.left(gaps[index + 1], F.lit(CONTEXT_CHARS))
-        return let(before, lambda before: _features(value, before, after, path))
-
-    return F.transform(values, features)
+def _unpadded(text: Column) -> Column:
+    """Runs of blanks as one, so that aligning a value does not part it from its name."""
+    return F.regexp_replace(text, r"[ \t]{2,}+", " ")
 
 
 def _features(value: Column, before: Column, after: Column, path: Column) -> Column:
-    return F.array(*describe(value, before, after, path).values())
+    return F.array(*describe(value, _unpadded(before), after, path).values())
+
+
+def _without_repeats(ordered: Column) -> Column:
+    return F.filter(ordered, lambda item, index: ~item.eqNullSafe(F.get(ordered, index - 1)))
+
+
+def _outermost(findings: Column) -> Column:
+    """Findings in text order, each span once with its best score, and none inside a secret."""
+
+    def keyed(found: Column) -> Column:
+        return record(start=found["start"], end=-found["end"], score=-found["score"], found=found)
+
+    def uncovered(ordered: Column) -> Column:
+        def kept(covered: Column) -> Column:
+            def is_new(found: Column, index: Column) -> Column:
+                previous = F.get(ordered, index - 1)
+                same = (previous["start"] == found["start"]) & (previous["end"] == found["end"])
+                return (index == 0) | ~same & (found["end"] > F.get(covered, index - 1))
+
+            return F.filter(ordered, is_new)
+
+        ends = F.transform(ordered, lambda found: found["end"] * found["is_secret"].cast("int"))
+        return let(let(ends, lambda ends: _running(ends, F.greatest)), kept)
+
+    return let(F.sort_array(F.transform(findings, keyed))["found"], uncovered)
 
 
-def _findings(values: Column, gaps: Column, scores: Column, threshold: float) -> Column:
-    def finding(end: Column, index: Column) -> Column:
-        start, score = end - F.length(values[index]), scores[index]
-        return record(start=start, end=end, score=score, is_secret=score >= threshold)
+def _redacted(secrets: Column) -> Column:
+    """`text` less its `secrets`, whose starts and ends ascend; overlapping ones go as one."""
 
-    steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-    return F.transform(let(steps, _running_totals), finding)
+    # With four bytes for each code point, a piece is cut without counting from the text's start.
+    def joined(points: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            # Decoding drops one leading byte order mark, which must not be the text's own.
+            cut = F.substring(points, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), cut), "UTF-32")
 
+        def up_to_end(secret: Column, index: Column) -> Column:
+            done = F.zeroifnull(F.get(secrets, index - 1)["end"])
+            replaced = F.concat(piece(done, secret["start"]), F.lit(REDACTED))
+            return F.when(secret["start"] >= done, replaced)
 
-def _redacted(values: Column, gaps: Column, scores: Column, threshold: float) -> Column:
-    def with_next_value(gap: Column, index: Column) -> Column:
-        is_secret = F.get(scores, index) >= threshold
-        return F.concat_ws("", gap, F.when(is_secret, REDACTED).otherwise(F.get(values, index)))
+        rest = piece(F.element_at(secrets, -1)["end"], F.shiftright(F.length(points), 2))
+        return F.concat(F.array_join(F.transform(secrets, up_to_end), ""), rest)
 
-    return F.array_join(F.transform(gaps, with_next_value), "")
+    points = F.encode(F.make_valid_utf8("text"), "UTF-32")
+    return F.when(F.size(secrets) > 0, let(points, joined)).otherwise(F.col("text"))
 
 
-def _running_totals(steps: Column) -> Column:
-    """An array's running totals. Appending copies an array, so totals are appended in runs."""
+def _running(steps: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """An array's running totals under `combine`. Appending copies an array, so it goes in runs."""
     size = F.size(steps)
     run = F.ceil(F.sqrt(size + 1)).cast("int")
 
     def add_step(totals: Column, step: Column) -> Column:
-        return F.array_append(totals, F.element_at(totals, -1) + step)
+        return F.array_append(totals, combine(F.element_at(totals, -1), step))
 
     def add_run(totals: Column, first: Column) -> Column:
         longer = F.aggregate(F.slice(steps, first, run), F.slice(totals, -1, 1), add_step)
