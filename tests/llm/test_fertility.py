@@ -82,6 +82,29 @@ def test_prose_is_kept_and_each_kind_of_junk_leaves_its_band(spark):
     ]
 
 
+def random_words(alphabet: str) -> str:
+    chance = random.Random(2)
+    return " ".join("".join(chance.choices(alphabet, k=chance.randint(2, 6))) for _ in range(200))
+
+
+def test_texts_without_letters_are_rejected_in_any_language(spark):
+    # Junk made up for the test: digits, symbols, box and dingbat glyphs, and Arabic-Indic digits.
+    alphabets = ["0123456789", "#*$%&|<>+=~^!?", "─│┌┐└┘├┤✂✈✓✦❤", "٠١٢٣٤٥٦٧٨٩"]
+    texts = [random_words(alphabet) for alphabet in alphabets for _ in range(3)]
+    rows = by_id(judge_quality(documents(spark, texts, lang=["en", "xx", None] * 4))).values()
+    assert sum(row["kept"] for row in rows) == 0
+    verdicts = {(row["base_failed"], row["script"], row["rejected_by"]) for row in rows}
+    assert verdicts == {(False, None, "no_letters")}
+
+
+def test_letters_of_unlisted_scripts_and_higher_planes_are_letters(spark):
+    # Words made up for the test, from Georgian, Adlam and rare Han letters.
+    texts = [random_words(alphabet) for alphabet in ("აბგდევზთიკლმ", "𞤢𞤣𞤤𞤥𞤦𞤧𞤨𞤩", "𠀀𠀁𠀂𰀀")]
+    rows = by_id(judge_quality(documents(spark, texts))).values()
+    assert [row["script"] for row in rows] == ["Other", "Other", "Han"]
+    assert all(row["rejected_by"] != "no_letters" for row in rows)
+
+
 def test_a_language_band_overrides_its_script_band(spark):
     bands = {("Latin", "en"): Band(9, 10, 1, 0), ("Latin", None): Band(1, 10, 1, 0)}
     docs = documents(spark, [ENGLISH] * 3 + [RUSSIAN], lang=["en", "xx", None, "en"])

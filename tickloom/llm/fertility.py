@@ -31,6 +31,7 @@ REPEAT_WINDOW = 3
 # Plain prose is about as varied as this many equally likely tokens, if it is long enough to show.
 PROSE_VARIETY = 256
 
+NO_LETTERS = "no_letters"
 OTHER_SCRIPT = "Other"
 SCRIPT_LETTERS = {
     OTHER_SCRIPT: r"\p{L}",
@@ -94,12 +95,13 @@ def judge_quality(
     """Add the columns of `measure_texts`, then `base_failed`, `rejected_by` and `kept`.
 
     `base_failed` marks too few words or too many repeated ones. `rejected_by` names the first
-    measure outside the document's band, or is null. A document is `kept` if it passes both. A null
-    or unlisted `lang` gets its script's band, and a script without a band passes. Null and empty
-    texts have no words and so fail; each row is judged alone, so repeats get equal verdicts.
+    measure outside the document's band, is `NO_LETTERS` if it has words but not one letter, or is
+    null. A document is `kept` if it passes both. A null or unlisted `lang` gets its script's band,
+    and a script without a band passes. Null and empty texts have no words and so fail; each row is
+    judged alone, so repeats get equal verdicts.
     """
     measured = measure_texts(docs, vocabularies)
-    verdict = F.lit(None).cast("string")
+    verdict = F.when(F.isnull("script") & (F.col("n_words") > 0), NO_LETTERS)
     for script, language in sorted(bands, key=lambda key: key[1] is not None):
         applies = F.col("script") == script
         if language is not None:
@@ -123,7 +125,7 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str] | None = None) ->
     - `n_words`, `word_chars` (their code points) and `n_symbols` (characters among `#*$%&|<>`)
     - `n_dup_lines`: lines with a word that equal an earlier line
     - `n_repeat_words`: words inside any three-word window that occurs twice or more
-    - `script`: the one in which most of the words are written, by length
+    - `script`: the one in which most of the words are written, by length; null without letters
     - `chars_per_token`, `byte_fallback_share`, `token_entropy` (bits), and `relative_entropy`, the
       share of the entropy that a text of this length can be expected to reach
 
@@ -189,11 +191,15 @@ def _load_rank_file(content: bytes) -> tuple[Callable, Sequence[bool]]:
 
 def _script_finder() -> Callable[[pa.Array], pa.Array]:
     """A function that numbers each word's script from 1, with 0 for a word without letters."""
-    characters = "".join(map(chr, range(0x10000)))
+    # Unicode has letters in its first four planes only.
+    characters = np.arange(0x40000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     table = np.zeros(len(characters), np.int8)
     for number, letters in enumerate(SCRIPT_LETTERS.values(), 1):
         for run in regex.finditer(f"[{letters}]+", characters):
             table[run.start() : run.end()] = number
+    # A script also has digits and signs of its own.
+    for run in regex.finditer(r"\P{L}+", characters):
+        table[run.start() : run.end()] = 0
 
     def find(words: pa.Array) -> pa.Array:
         points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
@@ -247,7 +253,9 @@ def _repeated_words(words: Words) -> np.ndarray:
 def _main_script(words: Words, scripts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     kinds = len(SCRIPT_LETTERS) + 1
     totals = np.bincount(words.owners * kinds + scripts, lengths, words.n_texts * kinds)
-    return pa.array(list(SCRIPT_LETTERS)).take(totals.reshape(-1, kinds)[:, 1:].argmax(axis=1))
+    lettered = totals.reshape(-1, kinds)[:, 1:]
+    main = pa.array(lettered.argmax(axis=1), mask=~lettered.any(axis=1))
+    return pa.array(list(SCRIPT_LETTERS)).take(main)
 
 
 def _fertility(words: Words, word_chars: np.ndarray, tokenizer: _WordTokenizer) -> np.ndarray:
