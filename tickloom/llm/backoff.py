@@ -11,17 +11,19 @@ An n-gram leaves a slab once however often it occurs there, so frequent ones mak
 does not leave at all if one of its two shorter parts occurs in no other document, since then it
 cannot either. Everything that a slab sends to one shard travels in one packed row: a Spark row
 for each n-gram would make the shuffles many times larger than the text.
+
+Rows with the same id and words are exploded and scored once, and counted as often as they occur.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import bounds_of, cut_bytes, raw_bytes
@@ -34,9 +36,11 @@ PUNCTUATION = "!\"'(),.:;?[]"
 
 _SLABS_PER_TASK = 16
 _ROW_BYTES = 64
+_COPIES_AT_ONCE = 1024
+_TEXTS = "doc_id long, text binary, copies long"
 _PARTIAL_COUNTS = "slab int, shard int, high binary, low binary, counts binary"
 _JOINED_COUNTS = "slab int, shard int, counts binary"
-_SUMS = "doc_id long, log10_sum double, n_by_order array<long>"
+_SUMS = "doc_id long, log10_sum double, n_by_order array<long>, copies long"
 
 
 def backoff_scores(
@@ -56,14 +60,16 @@ def backoff_scores(
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("order must be at least 1, and discount above 0 and at most 1")
-    texts = docs.select(F.col("doc_id").cast("long"), _compressed(whole_text("text")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    texts = texts.mapInArrow(_compressed, _TEXTS)
     (size,) = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()
     n_slabs = (size or 0) // slab_bytes + 1
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = max(n_tasks, n_slabs // _SLABS_PER_TASK)
-    # A document's slab follows from its id, so a retried task explodes exactly the same n-grams.
-    slab = F.pmod(F.xxhash64("doc_id"), F.lit(n_slabs)).cast("int")
+    # A document's slab follows from its id and words, so a retried task explodes the same n-grams.
+    slab = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_slabs)).cast("int")
     slabs = texts.withColumn("slab", slab).repartition(n_tasks, "slab")
+    slabs = slabs.groupBy("slab", "doc_id", "text").agg(F.sum("copies").alias("copies"))
 
     def per_slab(step: Callable, known: DataFrame | None, schema: str) -> DataFrame:
         if known is None:
@@ -81,18 +87,20 @@ def backoff_scores(
         counts = returned.agg(in_hash_order.alias(f"counts_{length}"))
         known = counts if known is None else known.join(counts.hint("merge"), "slab")
     sums = per_slab(partial(_document_sums, discount=discount), known, _SUMS)
-    return _normalized(stored(sums, "backoff"))
-
+    return _normalized(stored(_one_row_per_copy(sums), "backoff"))
 
-def _compressed(text: Column) -> Column:
-    """Texts are fetched once for every pass, and the shuffle's fast codec does little for prose."""
 
-    @F.arrow_udf("binary")
-    def compress(texts: pa.Array) -> pa.Array:
-        spaced = _spaced_words(texts).to_pylist()
-        return pa.array(map(zstandard.ZstdCompressor().compress, spaced), pa.binary())
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct rows with their number of copies, and their words compressed.
 
-    return compress(text)
+    Texts are fetched once for every pass, and the shuffle's fast codec does little for prose.
+    """
+    compress = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        texts = pa.array(map(compress, _spaced_words(batch["text"]).to_pylist()), pa.binary())
+        rows = pa.table({"doc_id": batch["doc_id"], "text": texts})
+        counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+        yield from counted.rename_columns({"count_all": "copies"}).to_batches()
 
 
 def _spaced_words(texts: pa.Array) -> pa.Array:
@@ -105,6 +113,13 @@ def _spaced_words(texts: pa.Array) -> pa.Array:
     return cut_bytes(data, bounds[pieces.offsets.to_numpy()])
 
 
+def _one_row_per_copy(sums: DataFrame) -> DataFrame:
+    """Repeat rows in two steps, so that no array is as long as a row has copies."""
+    left = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE)))
+    copy = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE))))
+    return sums.withColumn("left", left).withColumn("copy", copy).drop("copies", "left", "copy")
+
+
 def _normalized(sums: DataFrame) -> DataFrame:
     """Divide the counts of lone words by the number of words in all other documents."""
     by_order = F.col("n_by_order")
@@ -128,6 +143,7 @@ class _Slab:
     def __init__(self, docs: pa.Table, returned: Sequence[pa.ChunkedArray]):
         self.number = docs["slab"][0]
         self.doc_ids = docs["doc_id"]
+        self.copies = docs["copies"].to_numpy()
         texts = map(zstandard.ZstdDecompressor().decompress, docs["text"].to_pylist())
         data, bounds = raw_bytes(pa.array(texts, pa.large_binary()))
         spaces = np.flatnonzero(data == ord(" "))
@@ -143,6 +159,15 @@ class _Slab:
         """The hashes of those n-grams of the next length that other documents may share."""
         return self._gram_hashes[self._ends]
 
+    def count_next_grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct `next_grams` in ascending order, and their counts over all copies."""
+        grams, counts = np.unique(self.next_grams(), return_counts=True)
+        if (copied := self.copies > 1).any():
+            ends = self._ends[copied[self.owners[self._ends]]]
+            places = np.searchsorted(grams, self._gram_hashes[ends])
+            np.add.at(counts, places, self.copies[self.owners[ends]] - 1)
+        return grams, counts
+
     def _receive(self, totals: np.ndarray) -> None:
         owners = self.owners
         ends = self._ends[_stable_order(self.next_grams())]
@@ -196,7 +221,7 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
 
 def _partial_counts(slab: _Slab, n_shards: int) -> pa.Table:
     """A row for each shard, which owns a range of hashes; shard 0 always hears from the slab."""
-    grams, counts = np.unique(slab.next_grams(), return_counts=True)
+    grams, counts = slab.count_next_grams()
     owners = ((grams >> 32) * n_shards >> 32).astype(np.int32)
     shards = np.union1d(owners, np.int32(0))
     bounds = np.append(np.searchsorted(owners, shards), len(grams))
@@ -233,5 +258,6 @@ def _document_sums(slab: _Slab, discount: float) -> pa.Table:
             "doc_id": slab.doc_ids,
             "log10_sum": np.bincount(owners, logs, n_texts).astype(np.float64),
             "n_by_order": pa.ListArray.from_arrays(np.arange(n_texts + 1) * width, by_order),
+            "copies": slab.copies,
         }
     )
