@@ -12,6 +12,7 @@ from tickloom.jobs.dashboard import Dashboard
 from tickloom.operators import dashboard, marts
 from tickloom.operators.lookup import BROADCAST_BYTES_SETTING, lookup
 from tickloom.operators.staging import stage_bars
+from tickloom.operators.trades import first_deliveries
 from tickloom.plans.catalog import ready_made_queries
 from tickloom.plans.inputs import Inputs
 from tickloom.session import configure
@@ -32,6 +33,18 @@ def plan_of(capsys):
     return run_and_explain
 
 
+@pytest.fixture
+def shuffles_of(capsys):
+    """The names of the columns that each shuffle in a DataFrame's plan moves."""
+
+    def explain(rows):
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+        return [re.findall(r"(\w+)#\d+", columns) for columns in inputs]
+
+    return explain
+
+
 @pytest.fixture
 def crowded(spark):
     """A session in which a few kilobytes count as too much to broadcast or give to one task."""
@@ -81,6 +94,17 @@ def test_filters_and_columns_reach_the_scan_and_rows_are_reduced_before_shuffles
     assert re.search(r"WindowGroupLimit .* 2, Partial", plan)
 
 
+def test_one_aggregate_picks_all_columns_of_a_first_delivery(spark, sample, plan_of):
+    first = first_deliveries(Inputs(spark, sample).trades(), ["price_usd", "quantity"])
+    assert plan_of(first).count("partial_min") == 1
+
+
+def test_turnover_is_shuffled_without_copies_for_its_running_totals(spark, sample, shuffles_of):
+    shuffles = shuffles_of(ready_made_queries()["turnover_bars"](spark, sample))
+    (of_trades,) = (columns for columns in shuffles if "seq" in columns)
+    assert [name for name in of_trades if re.search("dollars|units", name)] == ["dollars", "units"]
+
+
 @pytest.mark.parametrize(("name", "limit"), [("live_prices", 2), ("candle_table", 48)])
 def test_panels_limit_each_coin_before_the_first_shuffle(spark, sample, plan_of, name, limit):
     plan = plan_of(ready_made_queries()[name](spark, sample))

@@ -67,6 +67,20 @@ def test_running_aggregates_carry_across_blocks(spark, cut, values):
     assert_same_rows(records(result), records(plain))
 
 
+@given(points)
+def test_a_named_column_is_totalled_and_keeps_its_own_values(spark, values):
+    rows = frame(spark, POINTS, values)
+    result = Series.by_time(rows, ["key"], "time").with_running(
+        total=Running(F.sum, "value", inclusive=False), peak=Running(F.max, F.col("value"))
+    )
+    whole = Window.partitionBy("key").orderBy("time")
+    earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
+    plain = rows.withColumns(
+        {"total": F.sum("value").over(earlier), "peak": F.max("value").over(whole)}
+    )
+    assert_same_rows(records(result), records(plain))
+
+
 @given(points)
 def test_the_recent_past_is_visible_across_blocks(spark, values):
     def columns(window):

@@ -58,6 +58,26 @@ def test_turnover_that_cannot_be_held_names_its_trade(worked, quantity, fault):
         worked("turnover_bars", trade_messages=trades((1, quantity), (1, 1)), coin_pairs=PAIRS)
 
 
+def test_turnover_counts_only_the_first_delivery_whatever_it_lacks(worked):
+    feed = [
+        # A first delivery without a quantity is void, and hides its complete redelivery.
+        trade_message(1, "10:00", 1, t=1),
+        trade_message(2, "10:01", 2, q=1, t=1),
+        trade_message(4, "09:00", 9, q=9, t=2),
+        trade_message(None, "09:01", 8, q=8, t=2),
+        trade_message(3, "10:03", 3, q=1, t=2),
+        trade_message(5, "10:05", 5, "BTCUSDC", q=1, t=2),
+        *[trade_message(6, "10:06", 6, q=1)] * 2,
+        trade_message(7, "10:06", 7, q=1),
+        trade_message(None, "10:08", 8, q=1, t=3),
+        trade_message(None, "10:09", 9, q=1),
+    ]
+    assert worked("turnover_bars", trade_messages=feed, coin_pairs=[*PAIRS, ("BTCUSDC", None)]) == [
+        ("bitcoin", 0, at("10:03"), at("10:06"), 3, 7, 3, 7, 4, 21),
+        (None, 0, at("10:05"), at("10:05"), 5, 5, 5, 5, 1, 5),
+    ]
+
+
 def test_pairs_are_compared_only_in_minutes_in_which_both_traded(worked):
     log = [
         trade_message(1, "10:00:00", 98, q=1, t=1),

@@ -25,7 +25,7 @@ def trade_flow_bars(trades: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     quantity, seller = F.col("quantity"), F.col("seller_initiated")
     turnover = F.sum(F.col("price_usd") * quantity)
     start = floor_time("event_timestamp", width).alias("window_start")
-    periods = _executed(trades, "seller_initiated").groupBy("symbol", start)
+    periods = _executed(trades, "quantity", "seller_initiated").groupBy("symbol", start)
     return periods.agg(
         F.count("*").alias("trades"),
         F.sum(quantity).alias("volume"),
@@ -48,8 +48,8 @@ def turnover_bars(trades: DataFrame, bar_dollars: int = 10_000) -> DataFrame:
     dollars = _or_fail(F.col("dollars"), "turnover").alias("dollars")
     narrow = executed.select("symbol", *order, "price_usd", dollars, "units")
     summed = Series.by_sort(narrow, ["symbol"], order).with_running(
-        earlier_dollars=Running(F.sum, F.col("dollars"), inclusive=False),
-        earlier_units=Running(F.sum, F.col("units"), inclusive=False),
+        earlier_dollars=Running(F.sum, "dollars", inclusive=False),
+        earlier_units=Running(F.sum, "units", inclusive=False),
         trade_no=Running(F.sum, F.lit(1)),
     )
     earlier = F.col("earlier_dollars") + _quotient(F.col("earlier_units"), _UNITS_PER_DOLLAR)
@@ -75,7 +75,7 @@ def pair_price_divergence(trades: DataFrame, limit_pct: float = 0.5) -> DataFram
     minute = floor_time("event_timestamp", MINUTE).alias("window_start")
     volume = F.sum("quantity")
     vwap = F.sum(F.col("price_usd") * F.col("quantity")) / volume
-    per_pair = _executed(trades).groupBy("symbol", minute, "pair")
+    per_pair = _executed(trades, "quantity").groupBy("symbol", minute, "pair")
     figures = per_pair.agg(F.count("*").alias("trades"), volume.alias("volume"), vwap.alias("vwap"))
     key, own = figures.columns[:2], figures.columns[2:]
     first, second = (figures.toDF(*key, *(f"{name}_{side}" for name in own)) for side in "ab")
@@ -140,9 +140,10 @@ def distinct_trade_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def _executed(trades: DataFrame, *extra: str) -> DataFrame:
-    """First deliveries with a positive price and quantity, keeping the `extra` columns too."""
-    first = first_deliveries(trades, ["event_timestamp", "price_usd", "quantity", *extra])
-    return first.where(was_executed())
+    """First deliveries with a positive price and quantity: time, price and the `extra` columns."""
+    judged = trades.withColumn("executed", was_executed())
+    first = first_deliveries(judged, ["event_timestamp", "price_usd", *extra, "executed"])
+    return first.where("executed").drop("executed")
 
 
 def _exact_turnover() -> dict[str, Column]:

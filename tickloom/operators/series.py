@@ -38,10 +38,12 @@ class Running:
     """An aggregate over all of a series' earlier rows and, if `inclusive`, the row itself.
 
     `aggregate` must also combine its own partial results, as sum, product, min and max do.
+    `value` is shuffled as one more column, unless it is the name of one that the rows have.
+    Only one of the totals that are computed together may name a given column.
     """
 
     aggregate: Callable[[str], Column]
-    value: Column
+    value: Column | str
     inclusive: bool = True
 
 
@@ -86,19 +88,23 @@ class Series:
 
     def with_running(self, **totals: Running) -> DataFrame:
         """Add running aggregates over each key's whole series."""
-        rows = self.rows.withColumns({name: total.value for name, total in totals.items()})
+        values = {name: total.value for name, total in totals.items()}
+        added = {name: value for name, value in values.items() if isinstance(value, Column)}
+        sources = {name: name if name in added else value for name, value in values.items()}
+        aggregates = {name: total.aggregate(sources[name]) for name, total in totals.items()}
+        rows = self.rows.withColumns(added)
         blocks = rows.groupBy(*self.keys, BLOCK).agg(
-            *(total.aggregate(name).alias(name) for name, total in totals.items())
+            *(aggregates[name].alias(sources[name]) for name in totals)
         )
         earlier = _up_to(Window.partitionBy(*self.keys).orderBy(BLOCK), inclusive=False)
         # These rows have no value in the order column, which sorts them first in their blocks.
         openings = blocks.withColumns(
-            {name: total.aggregate(name).over(earlier) for name, total in totals.items()}
+            {sources[name]: aggregates[name].over(earlier) for name in totals}
         )
 
         def running(window: WindowSpec) -> dict[str, Column]:
             return {
-                name: total.aggregate(name).over(_up_to(window, total.inclusive))
+                name: aggregates[name].over(_up_to(window, total.inclusive))
                 for name, total in totals.items()
             }
 

@@ -77,9 +77,10 @@ def first_deliveries(trades: DataFrame, columns: Sequence[str]) -> DataFrame:
     Gives pair, symbol, trade_id, seq and `columns`.
     """
     own_seq = F.when(F.col("trade_id").isNull(), F.col("seq")).alias("own_seq")
-    first = [F.min_by(column, "seq").alias(column) for column in columns]
+    # Every min_by shuffles a copy of seq beside its value, so one picks all the columns.
+    first = F.min_by(F.struct("seq", *columns), "seq").alias("first")
     deliveries = trades.groupBy("pair", "symbol", "trade_id", own_seq)
-    return deliveries.agg(F.min("seq").alias("seq"), *first).drop("own_seq")
+    return deliveries.agg(first).select("pair", "symbol", "trade_id", "first.*")
 
 
 def _decode(messages: DataFrame) -> DataFrame:
