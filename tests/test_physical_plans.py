@@ -105,6 +105,17 @@ def test_turnover_is_shuffled_without_copies_for_its_running_totals(spark, sampl
     assert [name for name in of_trades if re.search("dollars|units", name)] == ["dollars", "units"]
 
 
+def test_a_backtest_shuffles_block_summaries_instead_of_holdings(
+    spark, sample, shuffles_of, monkeypatch
+):
+    # Without checkpoints the plan shows the whole query.
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    shuffles = shuffles_of(ready_made_queries()["backtest_trend_rules"](spark, sample))
+    moved = {name for columns in shuffles for name in columns}
+    assert "price_usd" in moved
+    assert not moved & {"log_return", "held_5_30", "traded_5_30"}
+
+
 @pytest.mark.parametrize(("name", "limit"), [("live_prices", 2), ("candle_table", 48)])
 def test_panels_limit_each_coin_before_the_first_shuffle(spark, sample, plan_of, name, limit):
     plan = plan_of(ready_made_queries()[name](spark, sample))

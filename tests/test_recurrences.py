@@ -125,3 +125,20 @@ def test_trend_rules_whose_means_span_many_blocks(spark):
     prices = history("A", values, timedelta(hours=7))
     result = backtests.backtest_trend_rules(frame(spark, PRICES, prices))
     assert_same_rows(records(result), brute_force.trend_rules(prices))
+
+
+def test_trend_rules_on_a_nameless_coin_a_long_gap_and_a_single_price(spark):
+    chance = random.Random(8)
+    values = list(accumulate((chance.uniform(0.97, 1.03) for _ in range(400)), mul))
+    nameless = history(None, values, timedelta(hours=5))
+    paused = history("A", values, timedelta(hours=9))
+    del paused[150:220]
+    coins = [nameless, paused, history("B", [3.0], timedelta(minutes=1))]
+    result = backtests.backtest_trend_rules(frame(spark, PRICES, sum(coins, [])))
+    assert_same_rows(records(result), sum(map(brute_force.trend_rules, coins), []))
+
+
+def test_trend_rules_on_prices_without_a_time(spark):
+    prices = [("A", None, 9.0), ("A", at("10:00"), 2.0), ("A", at("10:01"), 3.0), ("B", None, 1.0)]
+    result = backtests.backtest_trend_rules(frame(spark, PRICES, prices), [1], [2])
+    assert sorted(result.collect()) == [("A", 1, 2, 0, 1, 1, 1.5), ("B", 1, 2, 0, 1, 1, None)]

backtest_trend_rules: sum up each block where its rows already lie

Symptom: backtest_trend_rules shuffled every price three times and computed its moving means twice.
Evidence: on 0.07 GB, the running equity shuffled each price with all rules' holdings and growth (54 of 101 MB), and the window stage ran once for the block totals (40 s) and once for the rows (45 s).
Fix: each block's trades, growth and lowest point are taken in the task that computes its holdings, and the running total runs over one row per coin and block.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1187 -> 796 s, shuffle 1.13 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 5444 -> 3350 s, shuffle 6.76 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 155 -> 176 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1203 -> 693 s, shuffle 1.13 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -4,12 +4,13 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY
 from tickloom.operators.bars import BAR_KEY
-from tickloom.operators.series import Running, Series
+from tickloom.operators.series import BLOCK, Running, Series
+from tickloom.session import materialize
 
 # Two means that differ by less than this factor differ only by rounding.
 _MARGIN = 1.000000001
@@ -43,29 +44,56 @@ def backtest_trend_rules(
             columns |= {f"held_{name}": held, f"traded_{name}": held != holds}
         return columns
 
-    def log_growth(name: str) -> Column:
-        gain = F.when(F.col(f"held_{name}"), F.col("log_return")).otherwise(0.0)
-        return gain + F.when(F.col(f"traded_{name}"), math.log1p(-cost)).otherwise(0.0)
-
     def outcome(name: str) -> Column:
+        least = F.zeroifnull(f"opening_{name}") + F.col(f"least_{name}")
         return F.struct(
             F.lit(rules[name][0]).alias("fast_bars"),
             F.lit(rules[name][1]).alias("slow_bars"),
-            F.count_if(f"traded_{name}").alias("trades"),
-            F.exp(F.sum(log_growth(name))).alias("final_equity"),
-            F.exp(F.min(f"log_equity_{name}")).alias("least_equity"),
+            F.zeroifnull(F.sum(f"trades_{name}")).alias("trades"),
+            F.exp(F.sum(f"growth_{name}")).alias("final_equity"),
+            F.exp(F.min(least)).alias("least_equity"),
         )
 
     history = _series(prices.select(*BAR_KEY, price))
-    traded = history.with_neighbours(holdings, before=max(*fast_bars, *slow_bars) + 1)
-    equities = _series(traded).with_running(
-        **{f"log_equity_{name}": Running(F.sum, log_growth(name)) for name in rules}
+    reach = max(*fast_bars, *slow_bars) + 1
+    traded = history.with_neighbours(holdings, before=reach, keep_block=True)
+    # Running totals read their rows twice, which would compute the moving means twice.
+    blocks = materialize(_block_summaries(traded, list(rules), cost))
+    equities = _series(blocks).with_running(
+        **{f"opening_{name}": Running(F.sum, f"growth_{name}", inclusive=False) for name in rules}
     )
-    hold_equity = F.max_by(price, "event_timestamp") / F.min_by(price, "event_timestamp")
+    first_price = F.min_by("first_price", "event_timestamp")
+    hold_equity = F.max_by("last_price", "event_timestamp") / first_price
     outcomes = F.array(*map(outcome, rules)).alias("outcomes")
     per_coin = equities.groupBy("symbol").agg(outcomes, hold_equity.alias("hold_equity"))
     return per_coin.select("symbol", F.inline("outcomes"), "hold_equity")
 
 
+def _block_summaries(traded: DataFrame, rules: Sequence[str], cost: float) -> DataFrame:
+    """Per coin and block, each rule's trades and its log growth at the end and at its lowest.
+
+    The rows already lie together and in order by block, so this needs no shuffle and no sort.
+    """
+    window = Window.partitionBy("symbol", BLOCK).orderBy("event_timestamp")
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    running, figures = {}, []
+    for name in rules:
+        gain = F.when(F.col(f"held_{name}"), F.col("log_return")).otherwise(0.0)
+        growth = gain + F.when(F.col(f"traded_{name}"), math.log1p(-cost)).otherwise(0.0)
+        running[f"grown_{name}"] = F.sum(growth).over(so_far)
+        figures += [
+            F.count_if(f"traded_{name}").alias(f"trades_{name}"),
+            F.sum(growth).alias(f"growth_{name}"),
+            F.min(f"grown_{name}").alias(f"least_{name}"),
+        ]
+    blocks = traded.withColumns(running).groupBy("symbol", BLOCK)
+    return blocks.agg(
+        F.min("event_timestamp").alias("event_timestamp"),
+        F.min_by("price_usd", "event_timestamp").alias("first_price"),
+        F.max_by("price_usd", "event_timestamp").alias("last_price"),
+        *figures,
+    )
+
+
 def _series(rows: DataFrame) -> Series:
     return Series.by_time(rows, ["symbol"], "event_timestamp", _BLOCK)

@@ -76,15 +76,21 @@ class Series:
         block = floor_divide(F.col(_PLACE), block_rows(rows.sparkSession))
         return cls(placed.withColumn(BLOCK, block), keys, _PLACE)
 
-    def with_neighbours(self, columns: WindowColumns, before: int = 0, after: int = 0) -> DataFrame:
-        """Add window `columns` that look at most `before` rows back and `after` rows ahead."""
+    def with_neighbours(
+        self, columns: WindowColumns, before: int = 0, after: int = 0, keep_block: bool = False
+    ) -> DataFrame:
+        """Add window `columns` that look at most `before` rows back and `after` rows ahead.
+
+        With `keep_block` the rows keep `BLOCK`; further steps per key and block need no shuffle.
+        """
         ascending, descending = F.asc(self.order), F.desc(self.order)
         lent = []
         if before:
             lent.append(self._edge_rows(before, ascending, descending))
         if after:
             lent.append(self._edge_rows(after, descending, ascending))
-        return self._evaluate(self.rows, lent, columns)
+        rows = self._evaluate(self.rows, lent, columns)
+        return rows if keep_block else rows.drop(BLOCK)
 
     def with_running(self, **totals: Running) -> DataFrame:
         """Add running aggregates over each key's whole series."""
@@ -108,7 +114,7 @@ class Series:
                 for name, total in totals.items()
             }
 
-        return self._evaluate(rows, [openings], running)
+        return self._evaluate(rows, [openings], running).drop(BLOCK)
 
     def with_position(self, name: str = "position") -> DataFrame:
         """Number each key's rows from 1."""
@@ -145,14 +151,14 @@ def with_recent_past(
     own = period_number(time, width)
     blocks = F.sequence(own, period_number(F.col(time) + reach, width))
     spread = rows.withColumn(BLOCK, F.explode(blocks)).withColumn(_LENT, F.col(BLOCK) != own)
-    return _per_block(spread, keys, F.unix_micros(time), columns)
+    return _per_block(spread, keys, F.unix_micros(time), columns).drop(BLOCK)
 
 
 def _per_block(
     rows: DataFrame, keys: Sequence[str], order: Column, columns: WindowColumns
 ) -> DataFrame:
     window = Window.partitionBy(*keys, BLOCK).orderBy(order)
-    return rows.withColumns(dict(columns(window))).where(~F.col(_LENT)).drop(BLOCK, _PLACE, _LENT)
+    return rows.withColumns(dict(columns(window))).where(~F.col(_LENT)).drop(_PLACE, _LENT)
 
 
 def _up_to(window: WindowSpec, inclusive: bool) -> WindowSpec:
