@@ -292,6 +292,51 @@ def test_id_ranges_do_not_grow_with_the_number_of_batches(spark, warehouse, monk
     assert len(data_files(archive.id_ranges.path)) == 1
 
 
+def test_a_delivery_is_read_once_for_its_id_ranges_and_once_for_its_trades(spark, warehouse):
+    def trades(*ids):
+        return [(number, "P", number, "p", 1.0, at("08:00"), 1.0, None) for number in ids]
+
+    reads = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(trades(2, 3, 4), 1).map(lambda r: reads.add(1) or r)
+    archive = TradeArchive(warehouse)
+    archive.add(frame(spark, schemas.ARCHIVED_TRADES, trades(1, 3)))
+    archive.add(spark.createDataFrame(counted, schemas.ARCHIVED_TRADES))
+    assert tuples(archive.trades.read(), "seq") == [(1,), (2,), (3,), (4,)]
+    assert reads.value == 2 * 3
+
+
+def test_a_later_delivery_may_hold_new_pairs_repeats_and_trades_without_id(spark, warehouse):
+    archive = TradeArchive(warehouse)
+
+    def step(*trades):
+        rows = [(seq, pair, number, None, 1.0, at("08:00")) for seq, pair, number in trades]
+        archive.add(frame(spark, schemas.ARCHIVED_TRADES, rows))
+        return [seq for (seq,) in tuples(archive.trades.read(), "seq")]
+
+    assert step((1, "P", 5)) == [1]
+    second = [(2, "P", 5), (3, "P", 4), (4, "P", 9), (5, "Q", 5), (6, "P", None)]
+    assert step(*second, *second) == [1, 3, 4, 5, 6]
+    assert step() == step(*second, (7, "Q", 5)) == [1, 3, 4, 5, 6]
+    assert tuples(archive.id_ranges.read(), "pair", "has_id", "least", "greatest") == [
+        ("P", False, 6, 6),
+        ("P", True, 4, 9),
+        ("Q", True, 5, 5),
+    ]
+
+
+def test_an_old_id_among_new_ones_opens_only_its_own_hour(spark, warehouse, monkeypatch):
+    def trades(*ids_and_times):
+        rows = [(number, "P", number, "p", 1.0, at(moment)) for number, moment in ids_and_times]
+        return frame(spark, schemas.ARCHIVED_TRADES, rows)
+
+    archive, opened = TradeArchive(warehouse), []
+    archive.add(trades((1, "08:00"), (2, "09:00"), (3, "10:00")))
+    read = archive.trades.read
+    monkeypatch.setattr(archive.trades, "read", lambda hours: opened.extend(hours) or read(hours))
+    archive.add(trades((1, "11:00"), (4, "11:00")))
+    assert opened == ["2026-04-15-08"]
+
+
 def test_a_late_trade_restates_only_its_own_day(spark, run, warehouse, monkeypatch):
     archive, eve = SettlingArchive(warehouse), "2026-04-14"
 

@@ -39,16 +39,21 @@ class TradeArchive:
         numbered = delivery.withColumns(_identity())
         details = ["price_usd", "event_timestamp", "quantity", "received_at"]
         fresh = first_deliveries(delivery, details)
-        if not self.highest_ids.is_empty():
-            compared = numbered.join(self.highest_ids.read(), _SEQUENCE)
-            doubtful = broadcast_if_small(_id_ranges(compared.where("number <= highest")))
+        if self.highest_ids.is_empty():
+            ranges = materialize(_id_ranges(numbered))
+        else:
+            # One pass gives each range, and how far into it the archive may have the ids already.
+            compared = numbered.join(self.highest_ids.read(), _SEQUENCE, "left")
+            in_doubt = F.when(F.col("number") <= F.col("highest"), F.col("number"))
+            ranges = broadcast_if_small(_id_ranges(compared, F.max(in_doubt).alias("doubt_end")))
+            doubtful = ranges.dropna(subset="doubt_end").withColumn("greatest", F.col("doubt_end"))
             if hours := self.hours_to_search(doubtful):
                 stored = self.trades.read(hours).withColumns(_identity())
                 known = _overlapping(stored, "number", "number", doubtful)
                 fresh = fresh.withColumns(_identity())
                 fresh = fresh.join(known, [*_SEQUENCE, "number"], "left_anti")
         # Ranges go first: one without its trades costs a lookup, while the reverse doubles trades.
-        self._widen_ranges(materialize(_id_ranges(numbered)))
+        self._widen_ranges(ranges.select(self.id_ranges.schema.names))
         self.trades.append(fresh)
 
     def hours_to_search(self, ranges: DataFrame) -> list[str]:
@@ -79,10 +84,10 @@ def _identity() -> dict[str, Column]:
     return {"has_id": F.col("trade_id").isNotNull(), "number": F.coalesce("trade_id", "seq")}
 
 
-def _id_ranges(trades: DataFrame) -> DataFrame:
+def _id_ranges(trades: DataFrame, *extra: Column) -> DataFrame:
     hour = hour_label(F.col("event_timestamp")).alias("hour")
     groups = trades.groupBy(*_SEQUENCE, hour)
-    return groups.agg(F.min("number").alias("least"), F.max("number").alias("greatest"))
+    return groups.agg(F.min("number").alias("least"), F.max("number").alias("greatest"), *extra)
 
 
 def _overlapping(rows: DataFrame, first: str, last: str, ranges: DataFrame) -> DataFrame:
