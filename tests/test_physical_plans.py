@@ -105,6 +105,14 @@ def test_turnover_is_shuffled_without_copies_for_its_running_totals(spark, sampl
     assert [name for name in of_trades if re.search("dollars|units", name)] == ["dollars", "units"]
 
 
+def test_turnover_takes_the_fraction_of_each_amount_once(spark, sample, capsys, monkeypatch):
+    # Without checkpoints the plan shows the whole query.
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    ready_made_queries()["turnover_bars"](spark, sample).explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert max(len(re.findall(r"% 1\b", step)) for step in steps) == 2
+
+
 def test_a_backtest_shuffles_block_summaries_instead_of_holdings(
     spark, sample, shuffles_of, monkeypatch
 ):

@@ -43,7 +43,7 @@ def turnover_bars(trades: DataFrame, bar_dollars: int = 10_000) -> DataFrame:
     bar that a trade falls in would depend on the order of the additions. A trade of 1e28 dollars
     or more, or one whose bar number needs more than 64 bits, fails the query by its seq.
     """
-    executed = _executed(trades.withColumns(_exact_turnover()), "dollars", "units")
+    executed = _executed(_exact_turnover(trades), "dollars", "units")
     order = ["event_timestamp", "seq"]
     dollars = _or_fail(F.col("dollars"), "turnover").alias("dollars")
     narrow = executed.select("symbol", *order, "price_usd", dollars, "units")
@@ -146,26 +146,34 @@ def _executed(trades: DataFrame, *extra: str) -> DataFrame:
     return first.where("executed").drop("executed")
 
 
-def _exact_turnover() -> dict[str, Column]:
-    """Price times quantity by long multiplication, since the product may need over 38 digits."""
+def _exact_turnover(trades: DataFrame) -> DataFrame:
+    """Price times quantity by long multiplication, since the product may need over 38 digits.
+
+    Adds `dollars` and `units`. Decimal remainders are slow, and Spark repeats an expression for
+    each use inside a condition, so the steps that are used more than once are columns too.
+    """
     price, quantity = (
         F.col(text).try_cast(f"decimal(38, {_AMOUNT_PLACES})")
         for text in ("price_text", "quantity_text")
     )
-    price_parts = (price % 1 * _PARTS).cast("long")
-    quantity_parts = (quantity % 1 * _PARTS).cast("long")
+    fractions = {
+        "price_parts": (price % 1 * _PARTS).cast("long"),
+        "quantity_parts": (quantity % 1 * _PARTS).cast("long"),
+    }
+    price_parts, quantity_parts, parts = map(F.col, [*fractions, "parts"])
     wholes = F.try_multiply(F.floor(price), F.floor(quantity))
-    parts = F.try_add(
+    crossed = F.try_add(
         F.try_multiply(F.floor(price), quantity_parts),
         F.try_multiply(F.floor(quantity), price_parts),
     )
     dollars = F.try_add(wholes, _quotient(parts, _PARTS))
     units = (parts % _PARTS).cast("long") * _PARTS + price_parts * quantity_parts
     vanishes = F.when((price == 0) | (quantity == 0), 0)
-    return {
+    turnover = {
         "dollars": vanishes.otherwise(dollars).try_cast("decimal(28, 0)"),
         "units": vanishes.otherwise(units).cast("decimal(18, 0)"),
     }
+    return trades.withColumns(fractions).withColumn("parts", crossed).withColumns(turnover)
 
 
 def _quotient(number: Column, divisor: int) -> Column:
